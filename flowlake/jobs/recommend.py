@@ -1,0 +1,31 @@
+"""Keeping the history of rebalancing recommendations, which the backtest later draws on."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowlake.functions.temporal import instant
+from flowlake.lake import catalog
+from flowlake.lake.warehouse import Warehouse
+from flowlake.plans.rebalancing import RebalancingPolicy, recommendations
+
+
+def record_recommendations(
+    warehouse: Warehouse,
+    status: DataFrame,
+    stations: DataFrame,
+    baseline: DataFrame,
+    first_run: datetime,
+    last_run: datetime,
+    policy: RebalancingPolicy = RebalancingPolicy(),
+) -> None:
+    """Make the hourly runs between two times and store them in place of any earlier attempt."""
+    advice = recommendations(status, stations, baseline, first_run, last_run, policy)
+    repeated = F.col("run_at").between(instant(first_run), instant(last_run))
+    span = range((last_run.date() - first_run.date()).days + 1)
+    days = [(first_run.date() + timedelta(days=offset)).isoformat() for offset in span]
+    history = warehouse.table(catalog.RECOMMENDATIONS)
+    history.rewrite(lambda stored: stored.where(~repeated).unionByName(advice), days)
