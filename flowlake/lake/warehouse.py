@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from flowlake.functions.temporal import utc_now
 from flowlake.lake import catalog
 from flowlake.lake.files import Folder
 from flowlake.lake.lease import lease
@@ -78,6 +79,10 @@ class Warehouse:
     def checkpoint_location(self, stream: str) -> str:
         return self.folder.url(f"_checkpoints/{stream}")
 
+    def new_model_location(self, name: str) -> str:
+        """A place for a newly fitted model; earlier fits stay beside it, in order of time."""
+        return self.folder.url(self.folder.fresh_name(f"models/{name}/{utc_now():%Y%m%dT%H%M%S}-"))
+
     def exclusive(self, job: str) -> AbstractContextManager[None]:
         """A block that only one run of `job` can be in at a time."""
         return lease(self.folder, job)

@@ -14,3 +14,12 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, *columns)
+
+
+def full_width(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition by `columns` over all shuffle partitions, for rows that are about to multiply.
+
+    Adaptive execution would size the partitions by the rows as they are now.
+    """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(width, *columns)

@@ -92,7 +92,8 @@ def status_reports(polls: DataFrame, with_payload: bool) -> DataFrame:
     """Each poll with its `reports`: an array of station id, report time and, if asked, JSON text.
 
     `reports` is null for an unusable poll: one without a list of stations, or with an entry that
-    lacks a string `station_id` or an integer `last_reported`.
+    lacks a string `station_id` or an integer `last_reported`. In the text, fractions pass through
+    a double, and Spark writes one beyond its range, such as 1e999, as the string "Infinity".
     """
     keys = _array_at(["data", "stations"], "struct<station_id variant, last_reported variant>")
     usable = F.expr("""forall(_keys, entry -> schema_of_variant(entry.station_id) <=> 'STRING'

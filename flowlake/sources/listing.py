@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 _PAGE = "Contents array<struct<Key string, ETag string, Size string>>, problem string"
 _EXACT_XML = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "problem"}
+# Spark's parser stops at the end of the root element and wouldn't notice anything after it.
+_TRAILING_CONTENT = r"(?s)</ListBucketResult\s*>(?:\s|<!--.*?-->)*+."
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,8 @@ class TripBucket:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page with its `entries`, or with `malformed` set and none."""
-    parsed = with_parsed(spread(pages, "page_id"), "page", F.from_xml("body", _PAGE, _EXACT_XML))
+    page = F.when(~F.col("body").rlike(_TRAILING_CONTENT), F.from_xml("body", _PAGE, _EXACT_XML))
+    parsed = with_parsed(spread(pages, "page_id"), "page", page)
     return parsed.selectExpr(
         "page_id",
         "fetched_at",

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from flowlake.lake.scratch import cached
+from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark, Table
 from flowlake.lake.warehouse import Warehouse
 
@@ -60,11 +60,9 @@ def run_upserts(
     """Mirror a streaming aggregation in a table; `finish` completes each batch's changed rows."""
 
     def apply_batch(changed: DataFrame, mark: Mark) -> None:
-        if table.snapshot().covers(mark):
-            # The table has this batch, but Spark's state moves on only if the batch is computed.
-            changed.count()
-            return
-        with cached(changed):
+        with Scratch(warehouse.spark) as scratch:
+            # Spark's state moves on only if the batch is computed, even one that the table has.
+            changed = scratch.stage(changed)
             table.merge(finish(changed), keys, mark, replacing=changed)
 
     run_stream(warehouse, name, aggregation, apply_batch, every)
