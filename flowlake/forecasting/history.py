@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.forecasting.track_record import SCHEMA, track_record
 from flowlake.functions.temporal import (
     DAY,
     HOUR,
@@ -20,8 +21,6 @@ from flowlake.operators.partitioning import full_width
 from flowlake.plans.flow import events_per_period, trip_events
 from flowlake.plans.stations import at_stations
 
-_WEEK = 7 * DAY
-
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -45,70 +44,30 @@ def hourly_events(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return at_stations(events_per_period(trip_events(trips, local=True), HOUR), stations)
 
 
-def station_series(events: DataFrame, split: TimeSplit, seconds: int) -> DataFrame:
-    """Every `period` from a station's first event to the end of the test span, quiet ones as 0.
-
-    Only stations with an event before the test span take part. The calendar bounds a station's
-    series, and the quiet periods are filled in after the shuffle.
-    """
-    test = split.test_periods(seconds)
-    in_order = Window.partitionBy("station_id").orderBy("period")
-    numbered = events.withColumn("period", F.floor(epoch_seconds("at") / seconds))
-    busy = (
-        full_width(numbered.where(F.col("period") < test.stop), "station_id")
-        .groupBy("station_id", "period")
-        .agg(F.expr("sum(departures) AS departures"), F.expr("sum(arrivals) AS arrivals"))
-        .withColumns(
-            {
-                "first": F.first("period").over(in_order),
-                "next": F.lead("period", 1, test.stop).over(in_order),
-            }
-        )
-        .where(F.col("first") < test.start)
-    )
-    return busy.selectExpr("*", "explode(sequence(0, int(next - period - 1))) AS later").selectExpr(
-        "station_id",
-        "period + later AS period",
-        f"period + later >= {test.start} AS is_test",
-        "IF(later = 0, departures, 0) AS departures",
-        "IF(later = 0, arrivals, 0) AS arrivals",
-    )
+def station_series(events: DataFrame, target: str, split: TimeSplit, seconds: int) -> DataFrame:
+    """Every `period` from a station's first day to the end of the test span, quiet ones as 0.
 
+    Only stations with an event before the test span take part. Each period has the value of the
+    SQL term `target`, and what the station's earlier periods say about it:
 
-def with_track_record(series: DataFrame, target: str, seconds: int) -> DataFrame:
-    """Add what the station's earlier periods say about a period's `target`, and nothing later.
+    - `level`: its mean number of events per period over the past week;
+    - `usual_share`: the target relative to that level, at this time on earlier days of this kind;
+    - `last_target`, `last_events` and `usual_last_share`: the period just before, and its usual.
 
-    `level` is its mean number of events per period over the past week. `usual_share` is how large
-    the target has been relative to that level, at this time of day on this kind of day. Together
-    they follow the season and the growth of the system.
+    Level and share together follow the season and the growth of the system. A task gets one
+    station's hourly sums at a time, so the calendar bounds it, however busy the station is.
     """
-    per_day, per_week = DAY // seconds, _WEEK // seconds
-    in_order = Window.partitionBy("station_id").orderBy("period")
-    alike = Window.partitionBy("station_id", "is_weekend", "time_of_day").orderBy("period")
-
-    def before(value: str, window: Window) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(F.expr(value)).over(earlier), F.lit(0))
-
-    past_week = F.col("_events") - F.lag("_events", per_week, 0).over(in_order)
-    # Day 0, the first of January 1970, was a Thursday.
-    calendar = {
-        "time_of_day": F.expr(f"pmod(period, {per_day})"),
-        "is_weekend": F.expr(f"pmod(floor(period / {per_day}), 7) IN (2, 3)"),
-    }
-    return (
-        series.withColumns(calendar | {"_events": before("departures + arrivals", in_order)})
-        .withColumns(
-            {
-                "level": (past_week + 1) / per_week,
-                "last_events": F.lag(F.expr("departures + arrivals"), 1, 0).over(in_order),
-                "last_target": F.lag(target, 1, 0).over(in_order),
-            }
-        )
-        .withColumn("usual_share", before(target, alike) / (before("level", alike) + 1))
-        .withColumn("usual_last_share", before("last_events", alike) / (before("level", alike) + 1))
-        .drop("_events")
+    test = split.test_periods(seconds)
+    busy = events.select(
+        "station_id",
+        F.floor(epoch_seconds("at") / seconds).alias("period"),
+        F.expr("departures + arrivals AS events"),
+        F.expr(f"{target} AS target"),
+    ).where(F.col("period") < test.stop)
+    series = full_width(busy, "station_id").groupBy("station_id").applyInArrow(
+        lambda station: track_record(station, DAY // seconds, test), SCHEMA
     )
+    return series.withColumn("is_test", F.col("period") >= test.start)
 
 
 def with_weather(series: DataFrame, weather_days: DataFrame, seconds: int) -> DataFrame:

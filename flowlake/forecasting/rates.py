@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flowlake.lake.scratch import Scratch
 
 MAX_BINS = 64
+_CELL_PARTITIONS = 4
 
 
 def binned(sql: str, step: float, low: int, high: int) -> str:
@@ -21,7 +22,7 @@ def binned(sql: str, step: float, low: int, high: int) -> str:
 
 
 def fit_and_predict(
-    series: DataFrame, features: Mapping[str, str], target: str, exposure: str, model_location: str
+    series: DataFrame, features: Mapping[str, str], exposure: str, model_location: str
 ) -> DataFrame:
     """Learn `target / exposure` where `is_test` is false, and add a `prediction` where it is true.
 
@@ -29,27 +30,22 @@ def fit_and_predict(
     fitted on the cells' weighted means are those that the single examples would give. All examples
     are thus read once, and the many passes of boosting cost the same at any scale.
     """
-    scratch = Scratch(series.sparkSession)
-    examples, found = scratch.stage_measuring(
-        series.selectExpr(
-            "station_id",
-            "period",
-            "is_test",
-            target,
-            # Whole thousandths add up to the same in any order, so the fit is reproducible.
-            f"ceil(({exposure}) * 1000) AS exposure",
-            *(f"{sql} AS {name}" for name, sql in features.items()),
-        ),
-        training="count_if(NOT is_test)",
+    # One grouping merges the training examples into cells and leaves each test example as it is.
+    identity = [F.expr(f"IF(is_test, {name}, NULL) AS {name}") for name in ("station_id", "period")]
+    bins = [F.expr(f"{sql} AS {name}") for name, sql in features.items()]
+    grouped = series.groupBy("is_test", *identity, *bins).agg(
+        F.expr("sum(target) AS target"),
+        # Whole thousandths add up to the same in any order, so the fit is reproducible.
+        F.expr(f"sum(ceil(({exposure}) * 1000)) / 1000 AS weight"),
     )
+    examples, found = Scratch(series.sparkSession).stage_measuring(grouped, rows="count(*)")
     held_out = examples.where("is_test")
-    if not found["training"]:
+    if not found["rows"]:
         return held_out.withColumn("prediction", F.lit(0.0))
     cells = (
         examples.where("NOT is_test")
-        .groupBy(*features)
-        .agg(F.expr(f"sum({target}) * 1000 / sum(exposure) AS rate"), F.expr("sum(exposure) / 1000 AS weight"))
-        .repartition(2, *features)
+        .selectExpr(*features, "weight", "target / weight AS rate")
+        .repartition(_CELL_PARTITIONS, *features)
         .sortWithinPartitions(*features)
     )
     trees = GBTRegressor(
@@ -66,4 +62,4 @@ def fit_and_predict(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = Pipeline(stages=[assembler, trees]).fit(cells)
     model.save(model_location)
-    return model.transform(held_out).withColumn("prediction", F.expr("predicted_rate * exposure / 1000"))
+    return model.transform(held_out).withColumn("prediction", F.expr("predicted_rate * weight"))

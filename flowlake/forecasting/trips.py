@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.forecasting.history import (
-    TimeSplit,
-    period_start_time,
-    station_series,
-    with_track_record,
-    with_weather,
-)
+from flowlake.forecasting.history import TimeSplit, period_start_time, station_series, with_weather
 from flowlake.forecasting.rates import binned, fit_and_predict
 from flowlake.functions.temporal import HOUR, instant
 from flowlake.operators.joins import stack
@@ -51,16 +45,16 @@ def net_flow_forecast(
     events: DataFrame, weather_days: DataFrame, split: TimeSplit, model_location: str
 ) -> DataFrame:
     """Each test hour's net flow, learned from the station's record, the calendar and the weather."""
-    series = station_series(events, split, HOUR).selectExpr("*", "arrivals - departures AS net_flow")
-    series = with_weather(with_track_record(series, "net_flow", HOUR), weather_days, HOUR)
+    series = station_series(events, "arrivals - departures", split, HOUR)
+    series = with_weather(series, weather_days, HOUR)
     features = _CONDITIONS | {
         "usual_bin": binned("asinh(usual_share * 4)", 0.2, -20, 20),
         "last_bin": binned("last_target / sqrt(last_events + 1)", 1, -2, 2),
     }
-    return fit_and_predict(series, features, "net_flow", "level", model_location).select(
+    return fit_and_predict(series, features, "level", model_location).select(
         "station_id",
         period_start_time(HOUR).alias("hour_local"),
-        F.expr("net_flow AS actual_net_flow"),
+        F.expr("target AS actual_net_flow"),
         F.expr("prediction AS predicted_net_flow"),
     )
 
@@ -69,17 +63,17 @@ def demand_forecast(
     events: DataFrame, weather_days: DataFrame, split: TimeSplit, model_location: str
 ) -> DataFrame:
     """Each test block's departures: the station's usual, scaled by what the conditions do to it."""
-    series = with_track_record(station_series(events, split, BLOCK_SECONDS), "departures", BLOCK_SECONDS)
+    series = station_series(events, "departures", split, BLOCK_SECONDS)
     series = with_weather(series, weather_days, BLOCK_SECONDS)
     features = _CONDITIONS | {
         "usual_bin": binned("sqrt(usual_share)", 0.3, 0, 6),
         "wind_bin": binned("wind_kmh", 15, 0, 3),
     }
     usual = "(usual_share + 0.01) * level"
-    return fit_and_predict(series, features, "departures", usual, model_location).select(
+    return fit_and_predict(series, features, usual, model_location).select(
         "station_id",
         period_start_time(BLOCK_SECONDS).alias("block_start"),
-        F.expr("departures AS actual_departures"),
+        F.expr("target AS actual_departures"),
         F.expr("greatest(prediction, 0D) AS predicted_departures"),
     )
 

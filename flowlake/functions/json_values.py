@@ -1,38 +1,34 @@
-"""Strict conversions of JSON values that were read as variants.
+"""Conversions of JSON values that were read as variants, as SQL terms for use in lambdas.
 
 A variant keeps what a typed JSON read loses: an absent key (SQL null) differs from a JSON null,
-and the string "7" from the number 7. Each function takes the path of a variant column and gives
-null where the value is absent, null or of the wrong kind.
+and the string "7" from the number 7. A conversion is null for what it doesn't accept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_DIGITS = r"r'^-?[0-9]+\z'"
 
 
-def is_blank(path: str) -> Column:
+def is_kind(value: str, *kinds: str) -> str:
+    """Whether the value is of a kind as `schema_of_variant` names it; never null."""
+    return f"(schema_of_variant({value}) RLIKE '^({'|'.join(kinds)})') IS TRUE"
+
+
+def is_blank(value: str) -> str:
     """Whether the key is absent or its value is null."""
-    return F.expr(f"{path} IS NULL OR is_variant_null({path})")
+    return f"({value} IS NULL OR is_variant_null({value}))"
 
 
-def identifier(path: str) -> Column:
-    """A string unchanged, or an integer as its digits, also one too large for a bigint."""
-    return F.expr(f"""
-        CASE WHEN schema_of_variant({path}) IN ('STRING', 'BIGINT')
-               OR (schema_of_variant({path}) LIKE 'DECIMAL(%,0)'
-                   AND try_cast({path} AS bigint) IS NULL)
-             THEN CAST({path} AS string)
-        END""")
+def identifier(value: str, text: str) -> str:
+    """A string unchanged, or an integer of any size as its digits. `text` is the value's own."""
+    return f"IF({is_kind(value, 'STRING')} OR {text} RLIKE {_DIGITS}, {text}, NULL)"
 
 
-def lenient_integer(path: str, sql_type: str) -> Column:
+def lenient_integer(value: str, text: str, sql_type: str) -> str:
     """Any number (half to even), a boolean or a string of digits, if `sql_type` can hold it."""
-    return F.expr(f"""
-        CASE WHEN schema_of_variant({path}) IN ('BIGINT', 'BOOLEAN')
-             THEN try_cast({path} AS {sql_type})
-             WHEN schema_of_variant({path}) RLIKE '^(DECIMAL|DOUBLE)'
-             THEN try_cast(bround(try_cast({path} AS decimal(38, 18))) AS {sql_type})
-             WHEN CAST({path} AS string) RLIKE r'^-?[0-9]+\\z'
-             THEN try_cast({path} AS {sql_type})
-        END""")
+    return f"""
+        CASE WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS {sql_type})
+             WHEN {is_kind(value, "BOOLEAN")} THEN CAST({text} = 'true' AS {sql_type})
+             WHEN {is_kind(value, "DECIMAL", "DOUBLE")}
+             THEN try_cast(bround(try_cast({value} AS decimal(38, 18))) AS {sql_type})
+        END"""

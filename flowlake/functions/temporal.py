@@ -18,6 +18,8 @@ LOCAL_ZONE = "America/New_York"
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+_MICROS = 1_000_000
+_ANY_FORMAT = "yyyy"
 
 # Seconds since 1970 of the first and the last second of the years 1 to 9999.
 FIRST_SECOND = -62_135_596_800
@@ -34,19 +36,20 @@ def instant(value: datetime) -> Column:
 
 
 def epoch_seconds(time: ColumnOrName) -> Column:
-    """Whole seconds since 1970. Counting from the year 1 makes the cast cut downwards."""
-    return (as_column(time) - instant(datetime.min)).cast("bigint") + FIRST_SECOND
+    """Seconds since 1970, cut down to whole ones."""
+    return F.unix_seconds(_with_zone(time))
 
 
 def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
-    return as_column(time) + F.lit(seconds).cast("interval second")
+    shift = seconds.cast("bigint") if isinstance(seconds, Column) else seconds
+    return _without_zone(F.timestamp_micros(F.unix_micros(_with_zone(time)) + shift * _MICROS))
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """The UTC time of a count of seconds since 1970; null outside the years 1 to 9999."""
     seconds = as_column(seconds)
     in_range = seconds.between(FIRST_SECOND, LAST_SECOND)
-    return F.when(in_range, plus_seconds(instant(datetime(1970, 1, 1)), seconds))
+    return F.when(in_range, _without_zone(F.timestamp_seconds(seconds)))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -60,8 +63,8 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def exact_minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Like `minutes_between`, but fractions of seconds count."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(20,6)")
-    return seconds.cast("double") / MINUTE
+    micros = F.unix_micros(_with_zone(end)) - F.unix_micros(_with_zone(start))
+    return micros / float(MINUTE * _MICROS)
 
 
 def to_utc(wall_time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
@@ -70,16 +73,15 @@ def to_utc(wall_time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     Spark reads the repeated hour as summer time. Converting the time an hour later and stepping
     back gives the later reading there, and nothing later than the plain conversion elsewhere.
     """
-    wall = epoch_seconds(wall_time)
-
-    def convert(seconds: Column) -> Column:
-        return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(seconds), zone))
-
-    return plus_seconds(wall_time, F.greatest(convert(wall), convert(wall + HOUR) - HOUR) - wall)
+    plain, hour_later = (
+        F.unix_micros(F.to_utc_timestamp(_with_zone(time), zone))
+        for time in (wall_time, plus_seconds(wall_time, HOUR))
+    )
+    return _without_zone(F.timestamp_micros(F.greatest(plain, hour_later - HOUR * _MICROS)))
 
 
 def to_local(utc_time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+    return _without_zone(F.from_utc_timestamp(_with_zone(utc_time), zone))
 
 
 def date_of(time: ColumnOrName) -> Column:
@@ -92,9 +94,7 @@ def month_start(time: ColumnOrName) -> Column:
 
 def period_start(time: ColumnOrName, seconds: int) -> Column:
     """The start of the period of this length that holds `time`; periods align with midnight."""
-    origin = instant(datetime.min)
-    elapsed = (as_column(time) - origin).cast("bigint")
-    return plus_seconds(origin, F.floor(elapsed / seconds) * seconds)
+    return _without_zone(F.timestamp_seconds(F.floor(epoch_seconds(time) / seconds) * seconds))
 
 
 def hour_start(time: ColumnOrName) -> Column:
@@ -114,3 +114,16 @@ def time_key(time: ColumnOrName) -> Column:
 def day_of_week(time: ColumnOrName) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(date_of(time)) - 1
+
+
+def _with_zone(time: ColumnOrName) -> Column:
+    """The same clock reading as an instant in UTC.
+
+    Given a format, Spark's parsing functions relabel a timestamp and leave its value as it is. The
+    format itself goes unused. Unlike a cast, this ignores the session's zone and costs nothing.
+    """
+    return F.to_timestamp(time, _ANY_FORMAT)
+
+
+def _without_zone(utc_instant: Column) -> Column:
+    return F.to_timestamp_ntz(utc_instant, F.lit(_ANY_FORMAT))

@@ -73,6 +73,14 @@ def build(
     return report
 
 
+def check(warehouse: Warehouse, target: str | None = None) -> BuildReport:
+    """Run and record the checks of a target's models as they are stored."""
+    suites = suites_for(select_models(target))
+    report = BuildReport(checks=run_suites(warehouse.spark, suites, warehouse.read))
+    record_results(warehouse, report.checks, report.invocation_id)
+    return report
+
+
 def _write_in_order(warehouse: Warehouse, names: Collection[str], options: BuildOptions) -> None:
     order = TopologicalSorter({name: set(MODELS[name].parents) & set(names) for name in names})
     order.prepare()

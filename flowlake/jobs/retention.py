@@ -20,6 +20,8 @@ def expire_partitions(table: Table, as_of: date, keep_days: int = RETENTION_DAYS
     The other partitions' files aren't touched. Dropped files are removed at once if this run wrote
     them, and otherwise show up in `Table.unused_folders`.
     """
+    if table.spec.partition is None:
+        raise ValueError(f"{table.spec.name} has no partitions to expire")
     column, expression = table.spec.partition
     oldest_kept = as_of - timedelta(days=keep_days)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,15 +15,12 @@ from flowlake.jobs.stations import refresh_station_list
 from flowlake.jobs.trip_ingest import ingest_trip_files
 from flowlake.lake import catalog
 from flowlake.lake.warehouse import Warehouse
-from flowlake.plans.freshness import source_freshness
-from flowlake.quality.alerts import Alert, check_alerts, dead_letter_alerts, stale_source_alerts
+from flowlake.quality.alerts import Alert, check_alerts, dead_letter_alerts, judge_freshness
 from flowlake.session import run_together
 from flowlake.sources.listing import TripBucket
 from flowlake.streaming.consume import consume_messages
 from flowlake.streaming.publish import publish_changes
 
-log = logging.getLogger(__name__)
-
 _SHARED_MODELS = ("station_snapshot_scd2", "dim_station", "dim_date", "dim_time")
 TRIP_MODELS = ("stg_trips", *_SHARED_MODELS, "dim_member_type", "dim_rideable_type", "fct_trip")
 STATUS_MODELS = ("stg_station_status", *_SHARED_MODELS, "fct_station_status")
@@ -63,18 +59,15 @@ def run_status_cycle(
     with warehouse.exclusive("status-cycle"):
         loaded = _load_status(warehouse, polls)
         bronze, queue = warehouse.read(catalog.STATION_STATUS), warehouse.read(catalog.DEAD_LETTERS)
-        built, freshness, alerts = run_together(
+        built, (freshness, stale), waiting = run_together(
             warehouse.spark,
             [
                 lambda: build(warehouse, STATUS_MODELS, "warn", BuildOptions(incremental=True)),
-                lambda: source_freshness(bronze, as_of or utc_now()).first(),
+                lambda: judge_freshness(bronze, as_of or utc_now()),
                 lambda: dead_letter_alerts(queue),
             ],
         )
-    log.info("%d readings loaded; freshness: %s", loaded, freshness.asDict())
-    if freshness.status == "error":
-        alerts += stale_source_alerts(1, freshness.checked_at)
-    return CycleReport(loaded, built, freshness.status, alerts + check_alerts(built.checks))
+    return CycleReport(loaded, built, freshness, waiting + stale + check_alerts(built.checks))
 
 
 def bootstrap(
@@ -84,6 +77,7 @@ def bootstrap(
     discovery: DataFrame,
     information_polls: DataFrame,
     status_polls: DataFrame,
+    bucket: TripBucket = TripBucket(),
 ) -> None:
     """Fill landing, bronze and meta from the raw sources alone; `status_polls` is a stream."""
     layers = ("landing", "bronze", "meta")
@@ -91,7 +85,7 @@ def bootstrap(
     run_together(
         warehouse.spark,
         [
-            lambda: ingest_trip_files(warehouse, pages, archives),
+            lambda: ingest_trip_files(warehouse, pages, archives, bucket=bucket),
             lambda: refresh_station_list(warehouse, discovery, information_polls),
             lambda: _load_status(warehouse, status_polls),
         ],

@@ -44,7 +44,8 @@ class Folder:
 
     def is_own(self, name: str) -> bool:
         """Whether `name` is, or lies directly in, something that `fresh_name` gave out."""
-        return name in self._made or name.rpartition("/")[0] in self._made
+        parent, _, child = name.rpartition("/")
+        return name in self._made or (parent in self._made and child != "..")
 
     def remove_own(self, name: str, at_exit: bool = False) -> None:
         """Remove what this object made itself, now or when the application ends."""

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +51,7 @@ class Scratch:
         rows.write.partitionBy(*partition_by).parquet(url)
         return self._spark.read.schema(rows.schema).parquet(url)
 
-    def stage_measuring(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    def stage_measuring(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
         """Stage `rows`, and evaluate SQL aggregates over them in the same pass."""
         figures = Observation()
         metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
@@ -63,12 +61,3 @@ class Scratch:
 def stage(rows: DataFrame) -> DataFrame:
     """Stage rows that must stay readable for the rest of the application."""
     return Scratch(rows.sparkSession).stage(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a bounded result, such as a micro-batch, at hand for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -11,12 +11,12 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.lake.files import Folder
 from flowlake.lake.journal import Journal
-from flowlake.operators.joins import with_keys_of, without_keys_of
+from flowlake.operators.joins import stack, with_keys_of, without_keys_of
 from flowlake.schemas import Schema, ddl
 
 # The folder name that Spark gives to the partition of null values.
@@ -70,6 +70,7 @@ class Table:
         self._commits = Journal(self._folder, "_commits")
         self._latest = Snapshot()
         self._superseded: dict[str, int] = {}
+        self._last_scan: tuple[Sequence[str], DataFrame | None] = ((), None)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the current one. Version 0 is the absent table."""
@@ -98,12 +99,9 @@ class Table:
         """The ISO dates that have a folder, in order."""
         return sorted({_partition_of(name) for name in self.snapshot().folders} - {NULL_PARTITION})
 
-    def partitions_of(self, *frames: DataFrame) -> set[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in; at most one per calendar day."""
-        name = f"coalesce(CAST({self.spec.partition.expression} AS string), '{NULL_PARTITION}')"
-        names = frames[0].selectExpr(name)
-        for rows in frames[1:]:
-            names = names.union(rows.selectExpr(name))
+        names = rows.select(_partition_name(self.spec.partition.expression))
         return {row[0] for row in names.distinct().collect()}
 
     def read(
@@ -112,6 +110,10 @@ class Table:
         """The rows of the table, or of some partitions. An absent table reads as empty."""
         return self._read(self.snapshot(version), partitions)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` belong in."""
+        return self.read(self.partitions_of(rows) if self._has_partitions() else None)
+
     def partitions_written_since(self, version: int | None) -> set[str] | None:
         """The partitions that got new files after a version; None stands for all of them."""
         if version is None:
@@ -146,9 +148,12 @@ class Table:
         partitions: Collection[str] | None = None,
         mark: Mark | None = None,
     ) -> int:
-        """Replace the rows of some partitions, by default all, with `change(those rows)`."""
+        """Replace the rows of some partitions, by default all, with `change(those rows)`.
+
+        New rows that belong in other partitions are added to those.
+        """
         current = self.snapshot() if partitions is None else self._in_own_folders()
-        kept = [] if partitions is None else _outside(current.folders, partitions)
+        kept = _outside(current.folders, partitions)
         return self._write(current, change(self._read(current, partitions)), kept, [], mark)
 
     def fold_in(
@@ -169,17 +174,16 @@ class Table:
         """Upsert: `rows` take the place of the stored rows that have their keys, nulls equal.
 
         With `replacing`, the stored rows that have its keys go instead. Only the partitions that
-        gain or lose a row are rewritten. `rows` is read more than once, so stage or cache it.
+        lose a row are rewritten. `rows` is read more than once, so stage it if it is costly.
         """
         if self.snapshot().covers(mark):
             return
-        outgoing = rows if replacing is None else replacing
-        touched = None
+        outgoing, incoming = rows if replacing is None else replacing, self._conform(rows)
+        losing = None
         if self._has_partitions():
-            touched = self.partitions_of(rows, with_keys_of(self.read(), outgoing, keys))
-        incoming = self._conform(rows)
+            losing = self.partitions_of(with_keys_of(self.read(), outgoing, keys))
         self.rewrite(
-            lambda stored: without_keys_of(stored, outgoing, keys).union(incoming), touched, mark
+            lambda stored: without_keys_of(stored, outgoing, keys).union(incoming), losing, mark
         )
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
@@ -223,27 +227,32 @@ class Table:
         return self.snapshot()
 
     def _read(self, snapshot: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
-        schema, partition = self.spec.schema, self.spec.partition
-        folders = [
-            self._folder.url(name)
-            for name in snapshot.folders
-            if partitions is None or _partition_of(name) in partitions
-        ]
         parts = []
-        if folders:
-            reader = self.spark.read.schema(ddl(schema))
-            if partition and partition.column in schema:
-                reader = reader.option("basePath", self._folder.url("data"))
-            parts.append(reader.parquet(*folders).selectExpr(*schema))
+        if wanted := set(snapshot.folders) - set(_outside(snapshot.folders, partitions)):
+            parts.append(self._scan(snapshot.folders, wanted, partitions))
         if snapshot.adopted:
-            adopted = self.spark.read.schema(ddl(schema)).parquet(*snapshot.adopted)
+            adopted = self.spark.read.schema(ddl(self.spec.schema)).parquet(*snapshot.adopted)
             if partitions is not None:
-                name = F.coalesce(F.expr(partition.expression).cast("string"), F.lit(NULL_PARTITION))
+                name = _partition_name(self.spec.partition.expression)
                 adopted = adopted.where(name.isin(*partitions))
             parts.append(adopted)
-        if not parts:
-            return self._conform(self.spark.range(0).limit(0))
-        return parts[0] if len(parts) == 1 else parts[0].union(parts[1])
+        return stack(*parts) if parts else self._conform(self.spark.range(0).limit(0))
+
+    def _scan(
+        self, folders: Sequence[str], wanted: Collection[str], partitions: Collection[str] | None
+    ) -> DataFrame:
+        """Folders never change, so the listing of a whole version is kept and used again."""
+        listed, rows = self._last_scan
+        if listed != folders:
+            schema, partition = self.spec.schema, self.spec.partition
+            reader = self.spark.read.schema(ddl(schema | {partition.column: "date"} if partition else schema))
+            urls = map(self._folder.url, sorted(wanted))
+            rows = reader.option("basePath", self._folder.url("data")).parquet(*urls)
+            if len(wanted) == len(folders):
+                self._last_scan = folders, rows
+        elif partitions is not None:
+            rows = rows.where(_partition_name(self.spec.partition.column).isin(*partitions))
+        return rows.selectExpr(*self.spec.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Match columns by name: absent ones become null and unknown ones are left out."""
@@ -305,7 +314,13 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _outside(folders: Iterable[str], partitions: Collection[str]) -> list[str]:
+def _partition_name(date: str) -> Column:
+    return F.expr(f"coalesce(string({date}), '{NULL_PARTITION}')")
+
+
+def _outside(folders: Iterable[str], partitions: Collection[str] | None) -> list[str]:
+    if partitions is None:
+        return []
     return [name for name in folders if _partition_of(name) not in partitions]
 
 

@@ -21,5 +21,8 @@ def full_width(rows: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution would size the partitions by the rows as they are now.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(width, *columns)
+    return rows.repartition(shuffle_width(rows), *columns)
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.functions.temporal import date_of, plus_seconds
+from flowlake.functions.temporal import date_of, period_start, plus_seconds
 from flowlake.lake.scratch import stage
 from flowlake.operators.joins import lookup, stack
+from flowlake.operators.partitioning import shuffle_width
+
+# A hot key's ranges are hashed to tasks whole, so several per task keep the tasks even.
+_RANGES_PER_TASK = 3
 
 
 def last_time_per_day(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -146,10 +150,9 @@ def pauses(rows: DataFrame, keys: Sequence[str], time: str, longer_than: int) ->
     No such pause fits inside a period of that length, so each period is first reduced to its
     earliest and latest time. The result has the keys, `pause_start` and `pause_end`.
     """
-    period = F.expr(f"CAST({time} - TIMESTAMP_NTZ '0001-01-01' AS bigint) DIV {longer_than}")
     periods = (
         rows.where(f"{time} IS NOT NULL")
-        .groupBy(*keys, period)
+        .groupBy(*keys, period_start(time, longer_than))
         .agg(F.min(time).alias("pause_end"), F.max(time).alias("_last_at"))
     )
     in_order = Window.partitionBy(*keys).orderBy("pause_end")
@@ -166,9 +169,8 @@ def with_running_total(
     The rows are cut into ranges of about equal size, which splits a hot key wherever its rows
     crowd. A range sums its own rows and adds what the key brought along from earlier ranges.
     """
-    ranges = stage(
-        rows.repartitionByRange(key, *order_by).withColumn("_range", F.spark_partition_id())
-    )
+    cut = rows.repartitionByRange(_RANGES_PER_TASK * shuffle_width(rows), key, *order_by)
+    ranges = stage(cut.withColumn("_range", F.spark_partition_id()))
     earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(key, "_range")

@@ -5,7 +5,7 @@ What trips don't explain of a station's change in bikes was done by a truck, or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import (
@@ -49,7 +49,7 @@ def station_flow_hourly(trips: DataFrame, status: DataFrame, stations: DataFrame
     The observed change runs from the last reading before the hour to the last one in it. `has_gap`
     warns that the station was silent for long, so that the change may belong to earlier hours.
     """
-    moved = at_stations(events_per_period(trip_events(trips), HOUR), stations)
+    moved = at_stations(trip_events(trips), stations).withColumn("at", hour_start("at"))
     readings = bike_counts(status).select(
         "station_id", hour_start("observed_at_utc").alias("at"), "observed_at_utc", "num_bikes_available"
     )
@@ -88,14 +88,27 @@ def station_flow_hourly(trips: DataFrame, status: DataFrame, stations: DataFrame
 
 
 def truck_visits(
-    trips: DataFrame, status: DataFrame, stations: DataFrame, min_bikes: int = TRUCK_MIN_BIKES
+    trips: DataFrame,
+    status: DataFrame,
+    stations: DataFrame,
+    min_bikes: int = TRUCK_MIN_BIKES,
+    observations: DataFrame | None = None,
 ) -> DataFrame:
     """The jumps between two close readings of a station that trips don't explain.
 
     Trips and readings share one timeline, so the trips between two readings are a difference of
     running sums and no range join is needed. A station's day has at most two rows per second.
+    Trips far from any reading are left out early. `observations` may be a cheaper table than
+    `status` to take the times `observed_at_utc` from.
     """
-    moved = at_stations(events_per_period(trip_events(trips), 1), stations).selectExpr(
+    hours = (status if observations is None else observations).select(
+        hour_start("observed_at_utc").alias("hour")
+    )
+    or_before = F.explode(F.array("hour", plus_seconds("hour", -HOUR))).alias("hour")
+    # At most two rows for each hour of the calendar.
+    watched = F.broadcast(hours.distinct().select(or_before))
+    events = trip_events(trips).join(watched, hour_start("at") == F.col("hour"), "left_semi")
+    moved = at_stations(events_per_period(events, 1), stations).selectExpr(
         "station_id", "at", "arrivals - departures AS net_trips"
     )
     readings = bike_counts(status).selectExpr(
@@ -110,7 +123,7 @@ def truck_visits(
     in_order = Window.partitionBy("station_id", "day").orderBy("at", "bikes")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def change(name: str):
+    def change(name: str) -> Column:
         return F.col(name) - F.lag(name).over(in_order)
 
     steps = (

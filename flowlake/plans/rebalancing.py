@@ -9,12 +9,9 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.functions.geo import cartesian_km, is_on_earth
 from flowlake.functions.temporal import HOUR, hour_start, instant, plus_seconds, to_local
-from flowlake.lake.scratch import stage
 from flowlake.operators.joins import lookup
-from flowlake.operators.matching import greedy_matching
-from flowlake.operators.spatial import cell_of, pairs_within
+from flowlake.operators.nearest_pairs import nearest_pairs
 from flowlake.plans.demand import with_expected_flow
 from flowlake.plans.flow import TRUCK_MIN_BIKES
 from flowlake.plans.silver import bike_counts
@@ -117,42 +114,21 @@ def transfer_pairs(
 
     `bikes` is what the donor can spare or the receiver lacks of the target, whichever is less.
     """
-    radius_km = (max_metres + 1) / 1000
-    located = current_stations(stations, "lat", "lng").where(is_on_earth("lat", "lng"))
-    located = located.withColumn("cell", cell_of(cartesian_km("lat", "lng"), radius_km))
-    acting = advice.where(F.col("action") != NO_ACTION).selectExpr(
-        "station_id",
+    acting = advice.where(F.col("action") != NO_ACTION)
+    points = lookup(acting, current_stations(stations, "lat", "lng"), ["station_id"]).selectExpr(
         "run_at",
-        "action",
+        "station_id AS id",
+        f"action = '{REMOVE_BIKES}' AS is_source",
+        "lat",
+        "lng",
         f"abs(bikes_available + expected_demand - capacity * {policy.target_ratio}D) AS excess",
     )
-    acting = stage(lookup(acting, located, ["station_id"], "inner"))
-
-    def side(action: str, name: str) -> DataFrame:
-        columns = (f"{column} AS {name}_{column}" for column in ("lat", "lng", "cell", "excess"))
-        return acting.where(F.col("action") == action).selectExpr(
-            "run_at", f"station_id AS {name}", *columns
-        )
-
-    nearby = pairs_within(
-        side(REMOVE_BIKES, "source"),
-        ("source_lat", "source_lng"),
-        side(BRING_BIKES, "target"),
-        ("target_lat", "target_lng"),
-        radius_km,
-        on=["run_at"],
-    )
-    candidates = nearby.selectExpr(
+    return nearest_pairs(points, "run_at", max_metres).selectExpr(
         "run_at",
-        "source",
-        "target",
-        "source_cell",
-        "target_cell",
-        "floor(distance_km * 1000 + 0.5D) AS distance_m",
+        "source AS donor_id",
+        "target AS receiver_id",
+        "distance_m",
         "floor(least(source_excess, target_excess)) AS bikes",
-    ).where(F.col("distance_m") <= max_metres)
-    return greedy_matching(candidates, "run_at", "distance_m", tile_bits=5).selectExpr(
-        "run_at", "source AS donor_id", "target AS receiver_id", "distance_m", "bikes"
     )
 
 

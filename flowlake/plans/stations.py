@@ -100,18 +100,24 @@ def station_xref(trips: DataFrame, stations: DataFrame, radius_km: float = 0.2)
         start_station_id, started_at, start_station_name, start_lat, start_lng,
         end_station_id, ended_at, end_station_name, end_lat, end_lng
     ) AS (code, seen_at, seen_name, seen_lat, seen_lng)""").where("code != ''")
-    facts = ["seen_at", "seen_name", "seen_lat", "seen_lng"]
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in facts))
-    latest = greatest_per_key(sightings.withColumn("complete", complete), ["code"], ["complete", *facts])
     stations = stage(stations.where("is_current"))
-    codes = stage(lookup(latest, station_codes(stations).select("code", "station_id"), ["code"]))
+    matched = lookup(sightings, station_codes(stations).select("code", "station_id"), ["code"])
+    # Only the sightings of unknown codes matter. The others collapse before anything is sorted.
+    facts = ["seen_at", "seen_name", "seen_lat", "seen_lng"]
+    matters = " AND ".join(["station_id IS NULL", *(f"{name} IS NOT NULL" for name in facts)])
+    evidence = matched.selectExpr(
+        "code", "station_id", *(f"IF({matters}, {name}, NULL) AS {name}" for name in facts)
+    )
+    codes = stage(greatest_per_key(evidence.distinct(), ["code"], facts))
 
-    unknown = codes.where("station_id IS NULL AND complete").select(
+    unknown = codes.where("seen_at IS NOT NULL").select(
         "code", normalised_name("seen_name").alias("name"), "seen_lat", "seen_lng"
     )
-    named = stations.select(
-        F.col("station_id").alias("namesake"), normalised_name("station_name").alias("name"), "lat", "lng"
-    ).where("name != ''")
+    named = (
+        stations.groupBy(normalised_name("station_name").alias("name"), "lat", "lng")
+        .agg(F.min("station_id").alias("namesake"))
+        .where("name != ''")
+    )
     candidates = pairs_within(
         unknown, ("seen_lat", "seen_lng"), named, ("lat", "lng"), radius_km, on=["name"]
     )

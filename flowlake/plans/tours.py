@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.geo import cartesian_km, haversine_km, is_on_earth
 from flowlake.functions.temporal import HOUR, MINUTE, date_of, epoch_seconds, plus_seconds, to_local
 from flowlake.lake.scratch import stage
 from flowlake.operators.components import with_components
-from flowlake.operators.joins import lookup
+from flowlake.operators.joins import lookup, without_keys_of
 from flowlake.operators.matching import greedy_matching
 from flowlake.operators.spatial import cell_of, pairs_within
 from flowlake.plans.stations import current_stations
 
 _TILE_BITS = 5
+# Coordinates that more stations than this share are a placeholder, not a place.
+_STATIONS_PER_SPOT = 10
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class TruckHabits:
     max_leg_km: float = 3.0
     max_leg_minutes: int = 45
     speed_kmh: float = 25.0
+    stop_minutes: int = 5
     shift_change: int = 4
     same_kind_penalty_minutes: int = 10
 
@@ -39,21 +42,24 @@ def truck_tours(
     readings leave. The most plausible of these legs are taken first, one into and one out of each
     visit, and the chains that they form are the tours. `bikes_on_board` is the load after the stop,
     had the truck set out with as few bikes as the tour allows.
+
+    A jump that the very next reading undoes is a faulty count. Both halves are marked `is_glitch`
+    and, like visits to stations of unknown position, stay on their own.
     """
-    cell = cell_of(cartesian_km("lat", "lng"), habits.max_leg_km)
     shift_time = plus_seconds(to_local("to_utc"), -habits.shift_change * HOUR)
-    located = lookup(visits, current_stations(stations, "lat", "lng"), ["station_id"])
+    located = lookup(visits, _known_positions(stations, habits), ["station_id"])
     stops = stage(
         located.withColumns(
             {
                 # Ids sort by time, so a tour is named after its first stop.
                 "visit": F.expr("concat(string(to_utc), '@', station_id)"),
                 "service_date": date_of(shift_time),
-                "cell": F.when(is_on_earth("lat", "lng"), cell),
             }
         )
     )
-    legs = greedy_matching(_possible_legs(stops, habits), "service_date", "cost", _TILE_BITS)
+    stops = _with_glitches(stops)
+    possible = _possible_legs(stops.where("NOT is_glitch"), habits)
+    legs = greedy_matching(possible, "service_date", "cost", _TILE_BITS)
     toured = with_components(stops, "visit", legs, _TILE_BITS, ["service_date"])
 
     # A tour's stops have strictly increasing times within one day, which bounds these windows.
@@ -74,11 +80,31 @@ def truck_tours(
         F.expr("abs(unexplained_delta) AS bikes"),
         haversine_km(*came_from, "lat", "lng").alias("leg_km"),
         (set_out_with - F.col("delivered")).alias("bikes_on_board"),
+        "is_glitch",
     )
 
 
+def _known_positions(stations: DataFrame, habits: TruckHabits) -> DataFrame:
+    placed = current_stations(stations, "lat", "lng").where(is_on_earth("lat", "lng"))
+    placeholders = placed.groupBy("lat", "lng").count().where(f"count > {_STATIONS_PER_SPOT}")
+    cell = cell_of(cartesian_km("lat", "lng"), habits.max_leg_km)
+    return without_keys_of(placed, placeholders, ["lat", "lng"]).withColumn("cell", cell)
+
+
+def _with_glitches(stops: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("station_id", "service_date").orderBy("to_utc")
+
+    def jump(time: str, sign: str) -> Column:
+        return F.expr(f"struct({time} AS at, {sign}unexplained_delta AS bikes)")
+
+    undone = F.lead(jump("from_utc", "-")).over(in_order).eqNullSafe(jump("to_utc", "+"))
+    undoes = F.lag(jump("to_utc", "-")).over(in_order).eqNullSafe(jump("from_utc", "+"))
+    return stops.withColumn("is_glitch", undone | undoes)
+
+
 def _possible_legs(stops: DataFrame, habits: TruckHabits) -> DataFrame:
-    """The feasible legs. Their `cost` in seconds favours short ones that alternate in kind."""
+    """The feasible legs. Their `cost` is in seconds: driving counts twice, and time that is
+    unaccounted for and two stops of the same kind count against a leg too."""
 
     def side(name: str) -> DataFrame:
         return stops.select(
@@ -89,26 +115,30 @@ def _possible_legs(stops: DataFrame, habits: TruckHabits) -> DataFrame:
             *(F.expr(f"{c} AS {name}_{c}") for c in ("station_id", "kind", "lat", "lng", "cell")),
         )
 
+    # Time is cut into slots as long as the longest leg, which thus ends in its own or the next.
+    longest = habits.max_leg_minutes * MINUTE
+    own_or_next = f"explode(sequence(source_to DIV {longest}, source_to DIV {longest} + 1))"
     nearby = pairs_within(
-        side("source"),
+        side("source").withColumn("slot", F.expr(own_or_next)),
         ("source_lat", "source_lng"),
-        side("target"),
+        side("target").withColumn("slot", F.expr(f"target_to DIV {longest}")),
         ("target_lat", "target_lng"),
         habits.max_leg_km,
-        on=["service_date"],
+        on=["service_date", "slot"],
     )
     drive = f"distance_km / {habits.speed_kmh}D * {HOUR}"
+    needed = f"({drive} + {habits.stop_minutes * MINUTE})"
     apart = "(target_from + target_to - source_from - source_to) / 2"
     penalty = f"IF(source_kind = target_kind, {habits.same_kind_penalty_minutes * MINUTE}, 0)"
     feasible = nearby.where(f"""source_station_id != target_station_id
         AND target_to > source_to
-        AND target_to >= source_from + {drive}
-        AND target_to <= source_to + {habits.max_leg_minutes * MINUTE}""")
+        AND target_to >= source_from + {needed}
+        AND target_to <= source_to + {longest}""")
     return feasible.selectExpr(
         "service_date",
         "source",
         "target",
         "source_cell",
         "target_cell",
-        f"bigint(abs({apart}) + {drive} + {penalty}) AS cost",
+        f"bigint({needed} + {drive} + abs({apart} - {needed}) + {penalty}) AS cost",
     )

@@ -60,6 +60,10 @@ class Data:
         """Silver readings with the bronze columns up to `through`."""
         return silver.stg_station_status(self.read("bronze_station_status"), through)
 
+    def observations(self) -> DataFrame:
+        """Bronze readings with their time. All copies share it, so no deduplication is needed."""
+        return silver.with_observation_time(self.read("bronze_station_status"))
+
     def stations(self) -> DataFrame:
         return dim_station(station_history(self.read("station_loads")))
 
@@ -67,5 +71,5 @@ class Data:
         return facts.fct_trip(self.trips("member_casual"), station_codes(stations))
 
     def status_fact(self, stations: DataFrame) -> DataFrame:
-        days = facts.reporting_days(silver.with_observation_time(self.read("bronze_station_status")))
+        days = facts.reporting_days(self.observations())
         return facts.fct_station_status(self.status(), stations, days)

@@ -13,6 +13,7 @@ from flowlake.jobs.stations import refresh_station_list
 from flowlake.lake import catalog
 from flowlake.lake.scratch import Scratch
 from flowlake.plans import audits
+from flowlake.plans.manifest import plan_loads
 from flowlake.queries.data import Data
 from flowlake.schemas import LINEAGE
 from flowlake.sources import archives, feeds, listing
@@ -28,6 +29,13 @@ def resolve_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.period_files(bucket_listing_scan(spark, data_dir))
 
 
+def pending_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the next ingest: the listed archives that it would load, and which to fetch."""
+    manifest = Data(spark, data_dir).read("ingestion_manifest")
+    pending = plan_loads(resolve_period_files(spark, data_dir), manifest).where("needs_load")
+    return pending.select("source_key", "source_url", "etag", "size_bytes", "needs_download")
+
+
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trip archive can be loaded and, if not, its first fault."""
     return archives.verdicts(archives.parse_archives(Data(spark, data_dir).read("trip_archives")))
@@ -92,6 +100,12 @@ def station_information_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.read(catalog.STATION_INFORMATION).drop(*LINEAGE)
 
 
+def station_information_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station of every usable archived station document, for replay and audit."""
+    documents = feeds.usable_station_lists(Data(spark, data_dir).read("information_polls"))
+    return documents.selectExpr("poll_id", "url", "fetched_at", "inline(stations)")
+
+
 def status_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the archived status documents as a typed row, for replay and audit."""
     return feeds.status_entries(Data(spark, data_dir).read("status_polls"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlake.lake import catalog
 from flowlake.lake.scratch import Scratch, stage
 from flowlake.plans import availability, dimensions, freshness, health, stations
-from flowlake.plans.silver import with_observation_time
 from flowlake.quality import checks, suites
 from flowlake.quality.alerts import stale_source_alerts
 from flowlake.queries.data import WEEK_END, WEEK_START, Data
@@ -40,10 +39,9 @@ def dimension_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "explode(array(date(started_at_utc), date(ended_at_utc))) AS date_day",
     )
     trip_values = stage(trip_values.distinct())
-    readings = with_observation_time(data.read("bronze_station_status"))
     models = {
         "dim_station": data.stations(),
-        "dim_date": dimensions.dim_date(trip_values, readings),
+        "dim_date": dimensions.dim_date(trip_values, data.observations()),
         "dim_time": dimensions.dim_time(spark),
         "dim_member_type": dimensions.dim_member_type(trip_values),
         "dim_rideable_type": dimensions.dim_rideable_type(trip_values),
@@ -114,6 +112,11 @@ def station_gap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.gap_windows(Data(spark, data_dir).read("bronze_station_status"))
 
 
+def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of more than 15 minutes in which no reading at all reached bronze."""
+    return freshness.collector_outages(Data(spark, data_dir).read("bronze_station_status"))
+
+
 def check_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded run of the data tests: outcomes, error rate and time spent."""
     return health.run_summaries(Data(spark, data_dir).read("test_results"))

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.jobs.recommend import record_recommendations
+from flowlake.jobs.marts import record_recommendations
 from flowlake.lake import catalog
 from flowlake.plans import availability, demand, flow, rebalancing, stations, tours
 from flowlake.plans.availability import FillThresholds
@@ -52,7 +52,7 @@ def inferred_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single truck visits: jumps between two readings of a station that trips don't explain."""
     data = Data(spark, data_dir)
     layers = data.trips("end_station_id"), data.status("num_bikes_disabled")
-    return flow.truck_visits(*layers, data.stations())
+    return flow.truck_visits(*layers, data.stations(), observations=data.observations())
 
 
 def truck_tour_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from flowlake.lake import catalog
 from flowlake.lake.scratch import stage
 from flowlake.operators.joins import stack
 from flowlake.plans import dimensions, stations
-from flowlake.plans.silver import with_observation_time
 from flowlake.quality.checks import enforce
 from flowlake.quality.suites import HISTORY_SUITE
 from flowlake.queries.data import WEEK_END, Data
@@ -65,9 +64,8 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar from the first to the last day that a trip or a reading touches."""
     data = Data(spark, data_dir)
-    # All copies of a reading have the same time, so there is no need to choose among them.
-    readings = with_observation_time(data.read("bronze_station_status"))
-    return data.store(catalog.DIM_DATE, dimensions.dim_date(data.trips("ended_at"), readings))
+    calendar = dimensions.dim_date(data.trips("ended_at"), data.observations())
+    return data.store(catalog.DIM_DATE, calendar)
 
 
 def small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

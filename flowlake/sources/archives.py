@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlake.operators.evaluation import with_column_once
 from flowlake.operators.joins import without_keys_of
 from flowlake.schemas import TRIP_FIELDS
 from flowlake.sources import unzip
-from flowlake.sources.json_documents import with_parsed
 
 # What the text of a typed field must look like; Spark's casts alone accept much more.
 _FORMATS = {
@@ -21,7 +21,9 @@ _FORMATS = {
 }
 _POSITIONS = [f"_{position}" for position in range(len(TRIP_FIELDS))]
 _CSV_RECORD = ", ".join(f"{name} string" for name in [*_POSITIONS, "problem"])
-_CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "problem"}
+_WHOLE_RECORD = r"\A" + ",".join([unzip.FIELD_PATTERN] * len(TRIP_FIELDS)) + r"\z"
+_MAX_FIELDS = 1_024
+_CSV_DIALECT = {"escape": '"', "maxColumns": str(_MAX_FIELDS), "columnNameOfCorruptRecord": "problem"}
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,9 +109,11 @@ def loadable_records(parsed: DataFrame) -> DataFrame:
 def _with_fields(rows: DataFrame, line: str) -> DataFrame:
     """Replace the bytes in `line` by their 13 fields, or by null if that isn't what they are."""
     text = F.try_validate_utf8(F.col(line).cast("string"))
+    # The CSV parser fails the whole job on a record with very many fields, so long ones are vetted.
+    text = F.when((F.length(line) < _MAX_FIELDS) | text.rlike(_WHOLE_RECORD), text)
     fields = f"array({', '.join(f'_csv.{name}' for name in _POSITIONS)})"
     return (
-        with_parsed(rows, "_csv", F.from_csv(text, _CSV_RECORD, _CSV_DIALECT))
+        with_column_once(rows, "_csv", F.from_csv(text, _CSV_RECORD, _CSV_DIALECT))
         .withColumn(line, F.expr(f"IF(_csv IS NOT NULL AND _csv.problem IS NULL, {fields}, NULL)"))
         .drop("_csv")
     )

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.functions.json_values import is_blank, is_kind
 from flowlake.operators.dedupe import greatest_per_key
+from flowlake.operators.evaluation import with_column_once
 from flowlake.operators.joins import lookup
 from flowlake.operators.partitioning import spread
-from flowlake.schemas import STATION_FIELDS
-from flowlake.sources.json_documents import json_object, with_parsed
-from flowlake.sources.messages import STATUS_ENTRY, status_columns
+from flowlake.schemas import STATION_FIELDS, ddl
+from flowlake.sources.json_documents import array_at, json_object, texts_at
+from flowlake.sources.messages import status_entry
 
 STATION_FEEDS = ("station_information", "station_status")
 
-# The kinds of JSON value, as `schema_of_variant` names them, that each column type takes.
-_ACCEPTED_KINDS = {"string": "STRING", "double": "BIGINT|DECIMAL|DOUBLE", "bigint": "BIGINT"}
+_STATIONS = ("data", "stations")
+# The kinds of JSON value that each column type of the station list takes.
+_ACCEPTED_KINDS = {
+    "string": ["STRING"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "bigint": ["BIGINT"],
+}
 
 
 def feed_urls(
@@ -27,10 +34,11 @@ def feed_urls(
 
     The status is 'found', 'not_found', or 'bad_document' if there is no list of feeds.
     """
-    feeds = _objects_at(["data", language, "feeds"], "name variant, url variant")
-    listed = with_parsed(discovery, "_feeds", feeds).drop("body")
-    is_wanted = """schema_of_variant(feed.name) = 'STRING' AND string(feed.name) = feed_name
-        AND schema_of_variant(feed.url) = 'STRING'"""
+    # Elements are read one by one, so that one which is no object spoils none of the others.
+    elements = texts_at("body", ["data", language, "feeds"])
+    feeds = F.expr(f"transform({elements}, feed -> {json_object('feed', 'name variant, url variant')})")
+    listed = with_column_once(discovery, "_feeds", feeds).drop("body")
+    is_wanted = f"string(feed.name) = feed_name AND {is_kind('feed.url', 'STRING')}"
     status = """CASE WHEN _feeds IS NULL THEN 'bad_document'
         WHEN url IS NULL THEN 'not_found' ELSE 'found' END"""
     return (
@@ -53,18 +61,15 @@ def usable_station_lists(polls: DataFrame) -> DataFrame:
 
     Such a document lists at least one station, and each has an id and no value of a wrong kind.
     """
-    entry = ", ".join(f"{name} variant" for name in STATION_FIELDS)
-    well_typed = " AND ".join(
-        f"nvl(schema_of_variant(entry.{name}), 'VOID') RLIKE '^(VOID|{_ACCEPTED_KINDS[sql_type]})'"
+    rules = [is_kind("entry.station_id", "STRING")] + [
+        f"({is_blank(f'entry.{name}')} OR {is_kind(f'entry.{name}', *_ACCEPTED_KINDS[sql_type])})"
         for name, sql_type in STATION_FIELDS.items()
-    )
-    has_id = "schema_of_variant(entry.station_id) <=> 'STRING'"
-    typed = ", ".join(f"{name} {sql_type}" for name, sql_type in STATION_FIELDS.items())
-    stations = _array_at(["data", "stations"], f"struct<{entry}>")
+    ]
+    stations = array_at("body", _STATIONS, f"struct<{ddl(dict.fromkeys(STATION_FIELDS, 'variant'))}>")
     return (
-        with_parsed(spread(polls, "poll_id"), "stations", stations)
-        .where(f"size(stations) > 0 AND forall(stations, entry -> {has_id} AND {well_typed})")
-        .withColumn("stations", F.expr(f"CAST(stations AS array<struct<{typed}>>)"))
+        with_column_once(spread(polls, "poll_id"), "stations", F.expr(stations))
+        .where(f"size(stations) > 0 AND forall(stations, entry -> {' AND '.join(rules)})")
+        .withColumn("stations", F.expr(f"try_cast(stations AS array<struct<{ddl(STATION_FIELDS)}>>)"))
         .drop("body")
     )
 
@@ -79,23 +84,19 @@ def current_station_list(discovery: DataFrame, polls: DataFrame) -> DataFrame:
 
 def status_entries(polls: DataFrame) -> DataFrame:
     """Every entry of every status document as a typed row; what doesn't convert is null."""
-    entries = spread(polls, "poll_id").select(
-        "poll_id",
-        "fetched_at",
-        F.posexplode(_objects_at(["data", "stations"], STATUS_ENTRY)).alias("entry_index", "entry"),
-    )
-    fields = [column.alias(name) for name, column in status_columns("entry").items()]
-    return entries.select("poll_id", "entry_index", "fetched_at", *fields)
+    elements = f"posexplode({texts_at('body', _STATIONS)}) AS (entry_index, payload)"
+    entries = spread(polls, "poll_id").selectExpr("poll_id", "fetched_at", elements)
+    typed = with_column_once(entries, "entry", status_entry("payload"))
+    return typed.select("poll_id", "entry_index", "fetched_at", "entry.*").drop("reason")
 
 
 def status_reports(polls: DataFrame, with_payload: bool) -> DataFrame:
     """Each poll with its `reports`: an array of station id, report time and, if asked, JSON text.
 
     `reports` is null for an unusable poll: one without a list of stations, or with an entry that
-    lacks a string `station_id` or an integer `last_reported`. In the text, fractions pass through
-    a double, and Spark writes one beyond its range, such as 1e999, as the string "Infinity".
+    lacks a string `station_id` or an integer `last_reported`.
     """
-    keys = _array_at(["data", "stations"], "struct<station_id variant, last_reported variant>")
+    keys = array_at("body", _STATIONS, "struct<station_id variant, last_reported variant>")
     usable = F.expr("""forall(_keys, entry -> schema_of_variant(entry.station_id) <=> 'STRING'
         AND schema_of_variant(entry.last_reported) <=> 'BIGINT')""")
     parts = [
@@ -103,10 +104,10 @@ def status_reports(polls: DataFrame, with_payload: bool) -> DataFrame:
         F.expr("CAST(_keys.last_reported AS array<bigint>) AS last_reported"),
     ]
     if with_payload:
-        parts.append(_array_at(["data", "stations"], "string").alias("payload"))
-    parsed = with_parsed(spread(polls, "poll_id"), "_keys", keys)
+        parts.append(F.expr(texts_at("body", _STATIONS)).alias("payload"))
+    parsed = with_column_once(spread(polls, "poll_id"), "_keys", F.expr(keys))
     reports = F.when(usable, F.arrays_zip(*parts))
-    return with_parsed(parsed, "reports", reports).drop("body", "_keys")
+    return with_column_once(parsed, "reports", reports).drop("body", "_keys")
 
 
 def report_entries(polls: DataFrame) -> DataFrame:
@@ -114,23 +115,3 @@ def report_entries(polls: DataFrame) -> DataFrame:
     about_poll = [name for name in polls.columns if name != "reports"]
     entries = polls.selectExpr(*about_poll, "posexplode(reports) AS (entry_index, report)")
     return entries.select(*about_poll, "entry_index", "report.*")
-
-
-def _array_at(path: Sequence[str], element_type: str) -> Column:
-    """The array at `path` in `body`; null if there is none or an element has another shape."""
-    fields = f"`{path[-1]}` array<{element_type}>"
-    for name in reversed(path[:-1]):
-        fields = f"`{name}` struct<{fields}>"
-    value = json_object("body", fields)
-    for name in path:
-        value = value[name]
-    return value
-
-
-def _objects_at(path: Sequence[str], fields: str) -> Column:
-    """The array of objects at `path` in `body`, with null for an element that is no object.
-
-    The rare document that has such an element is read again, element by element.
-    """
-    one_by_one = F.transform(_array_at(path, "string"), lambda text: json_object(text, fields))
-    return F.coalesce(_array_at(path, f"struct<{fields}>"), one_by_one)

@@ -1,39 +1,48 @@
-"""Reading text that must be exactly one well-formed JSON object."""
+"""Reading text that must be exactly one well-formed JSON object.
 
-from __future__ import annotations
+The readers are SQL terms, so that they can be nested inside array lambdas.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-from flowlake.functions.columns import ColumnOrName
+from collections.abc import Sequence
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "problem",
-}
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'problem')"""
 
 
-def json_object(text: ColumnOrName, fields: str) -> Column:
-    """The object's `fields`; null if the text is anything else or a field has another shape.
+def json_object(text: str, fields: str, result: str = "object") -> str:
+    """`result` over the parsed `object`; null for any other text, or if a field has another shape.
 
     `from_json` stops after the first value and would accept whatever follows it. Wrapping the
     text in an envelope makes it read to the end. Of repeated keys the last counts.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}'))
+    envelope = f"""concat('{{"body":[', {text}, '],"complete":true}}')"""
     schema = f"body array<struct<{fields}>>, complete boolean, problem string"
+    whole = f"""filter(
+        array(from_json({envelope}, '{schema}', {_STANDARD_JSON})),
+        read -> read.complete AND read.problem IS NULL
+            AND size(read.body) = 1 AND get(read.body, 0) IS NOT NULL)"""
+    return f"get(transform(get({whole}, 0).body, object -> {result}), 0)"
 
-    def unwrap(read: Column) -> Column:
-        whole = read["complete"] & read["problem"].isNull() & (F.size(read["body"]) == 1)
-        return F.when(whole, F.get(read["body"], 0))
 
-    return F.get(F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON)), unwrap), 0)
+def array_at(text: str, path: Sequence[str], element_type: str) -> str:
+    """The array under a path of keys; null if there is none or an element has another shape."""
+    *parents, last = keys = [f"`{key}`" for key in path]
+    fields = f"{last} array<{element_type}>"
+    for key in reversed(parents):
+        fields = f"{key} struct<{fields}>"
+    return json_object(text, fields, ".".join(["object", *keys]))
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add an expensive column that is computed once per row.
+def texts_at(text: str, path: Sequence[str]) -> str:
+    """The elements of the array under a path of keys, each object as its own JSON text.
 
-    After a plain projection, Catalyst would copy the parser into every filter on the column.
-    Filters don't move below a generator.
+    Spark rewrites a number too large for a double as the string "Infinity". Unless the document
+    uses that word itself, such a string is turned back into a number.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(parsed)))
+    restored = """regexp_replace(element, '"(-?)Infinity"', '$11e999')"""
+    return f"""transform({array_at(text, path, "string")}, element -> IF(
+        contains(element, 'Infinity') AND NOT contains({text}, 'Infinity'), {restored}, element))"""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from flowlake.lake.scratch import Scratch
 from flowlake.operators.dedupe import greatest_per_key
+from flowlake.operators.evaluation import with_column_once
 from flowlake.operators.partitioning import spread
-from flowlake.sources.json_documents import with_parsed
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ class TripBucket:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page with its `entries`, or with `malformed` set and none."""
     page = F.when(~F.col("body").rlike(_TRAILING_CONTENT), F.from_xml("body", _PAGE, _EXACT_XML))
-    parsed = with_parsed(spread(pages, "page_id"), "page", page)
+    parsed = with_column_once(spread(pages, "page_id"), "page", page)
     return parsed.selectExpr(
         "page_id",
         "fetched_at",

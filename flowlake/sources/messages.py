@@ -7,38 +7,59 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.functions import json_values
-from flowlake.schemas import STATUS_FIELDS
-from flowlake.sources.json_documents import json_object, with_parsed
+from flowlake.functions.json_values import identifier, lenient_integer
+from flowlake.operators.evaluation import let, with_column_once
+from flowlake.schemas import STATUS_FIELDS, ddl
+from flowlake.sources.json_documents import json_object
 
 REQUIRED_FIELDS = ("station_id", "last_reported")
-STATUS_ENTRY = ", ".join(f"{name} variant" for name in STATUS_FIELDS)
 
 
-def status_columns(entry: str) -> dict[str, Column]:
-    """The ten typed fields of a `STATUS_ENTRY` struct; what doesn't convert is null."""
-    return {
-        name: json_values.identifier(f"{entry}.{name}")
-        if sql_type == "string"
-        else json_values.lenient_integer(f"{entry}.{name}", sql_type)
-        for name, sql_type in STATUS_FIELDS.items()
-    }
+def status_entry(text: str, must_convert: Collection[str] = tuple(STATUS_FIELDS)) -> Column:
+    """The JSON in the column `text` as a struct of the ten status fields and a `reason`.
+
+    A field that is absent or doesn't convert is null. The reason is null for a valid entry, and
+    otherwise 'not_json_object', 'missing_key' (a required key is absent; a null value passes) or
+    'bad_value' (a field among `must_convert` doesn't convert).
+    """
+    return F.expr(f"""coalesce(
+        {_regular_entry(text)},
+        {_any_entry(text, must_convert)},
+        {_entry(dict.fromkeys(STATUS_FIELDS, "NULL"), "'not_json_object'")})""")
 
 
 def validate_messages(
     messages: DataFrame, must_convert: Collection[str] = tuple(STATUS_FIELDS)
 ) -> DataFrame:
-    """Add the ten status fields of each `payload`, and a `reason` that is null if it is valid.
+    """Add the fields and the `reason` of the `status_entry` in each message's `payload`."""
+    parsed = with_column_once(messages.drop("reason"), "_entry", status_entry("payload", must_convert))
+    return parsed.select("*", "_entry.*").drop("_entry")
 
-    The reasons are 'not_json_object', 'missing_key' (a required key is absent; a null value
-    passes) and 'bad_value' (a field among `must_convert` holds something that doesn't convert).
-    """
-    parsed = with_parsed(messages, "_entry", json_object("payload", STATUS_ENTRY))
-    lost_values = [F.isnull(name) & ~json_values.is_blank(f"_entry.{name}") for name in must_convert]
-    absent_key = F.expr(" OR ".join(f"_entry.{name} IS NULL" for name in REQUIRED_FIELDS))
-    reason = (
-        F.when(F.isnull("_entry"), "not_json_object")
-        .when(absent_key, "missing_key")
-        .when(F.array_contains(F.array(*lost_values), True), "bad_value")
-    )
-    return parsed.withColumns(status_columns("_entry")).withColumn("reason", reason).drop("_entry")
+
+def _regular_entry(text: str) -> str:
+    """Nearly all entries have just the expected types, and a typed read is several times faster."""
+    values = {name: f"object.{name}" for name in STATUS_FIELDS}
+    is_complete = "schema_of_variant(object.station_id) = 'STRING' AND isnotnull(object.last_reported)"
+    entry = f"IF({is_complete}, {_entry(values, 'NULL')}, NULL)"
+    return json_object(text, ddl(STATUS_FIELDS | {"station_id": "variant"}), entry)
+
+
+def _any_entry(text: str, must_convert: Collection[str]) -> str:
+    """Each field is read as text (`object`), which never fails, and as a variant for its `kind`."""
+    values = {
+        name: lenient_integer(f"kind.{name}", f"object.{name}", sql_type)
+        for name, sql_type in STATUS_FIELDS.items()
+    }
+    values["station_id"] = identifier("kind.station_id", "object.station_id")
+    absent = " OR ".join(f"(kind.{name} IS NULL AND object.{name} IS NULL)" for name in REQUIRED_FIELDS)
+    lost = " OR ".join(f"(typed.{name} IS NULL AND object.{name} IS NOT NULL)" for name in must_convert)
+    reason = f"CASE WHEN {absent} THEN 'missing_key' WHEN {lost} THEN 'bad_value' END"
+    judged = _entry({name: f"typed.{name}" for name in STATUS_FIELDS}, reason)
+    kinds = f"from_json({text}, '{ddl(dict.fromkeys(STATUS_FIELDS, 'variant'))}')"
+    entry = let("kind", kinds, let("typed", _entry(values, "NULL"), judged))
+    return json_object(text, ddl(dict.fromkeys(STATUS_FIELDS, "string")), entry)
+
+
+def _entry(values: dict[str, str], reason: str) -> str:
+    fields = (f"'{name}', CAST({values[name]} AS {kind})" for name, kind in STATUS_FIELDS.items())
+    return f"named_struct({', '.join(fields)}, 'reason', string({reason}))"

@@ -40,8 +40,9 @@ _UNREADABLE = (
     RuntimeError,
     ValueError,
 )
-_FIELD = rb'(?:"[^"]*+")*+(?!")[^,]*+'
-_ALL_QUOTES_CLOSED = re.compile(_FIELD + rb"(?:," + _FIELD + rb")*+")
+# One CSV field, quoted or bare. Python and Java read this pattern alike.
+FIELD_PATTERN = r'(?:"[^"]*+")*+(?!")[^,]*+'
+_ALL_QUOTES_CLOSED = re.compile(f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+".encode())
 
 
 def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

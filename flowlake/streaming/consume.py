@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.lake import catalog
-from flowlake.lake.scratch import cached, stage
+from flowlake.lake.scratch import Scratch, stage
 from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
 from flowlake.operators.joins import stack
@@ -32,18 +32,17 @@ def consume_messages(warehouse: Warehouse, messages: DataFrame, every: str | Non
     queue = warehouse.table(catalog.DEAD_LETTERS).create()
     total = 0
 
-    def apply_batch(batch: DataFrame, mark: Mark) -> None:
+    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
         nonlocal total
-        deliveries = spread(batch.select("message_id", "received_at", "payload"))
-        only_bad_payloads = F.expr("IF(reason IS NULL, NULL, payload)")
-        with cached(validate_messages(deliveries).withColumn("payload", only_bad_payloads)) as judged:
-            loaded, diverted = run_together(
-                warehouse.spark,
-                [
-                    lambda: bronze.append(_valid_readings(judged, mark), mark),
-                    lambda: queue.append(judged.where("reason IS NOT NULL").hint("rebalance"), mark),
-                ],
-            )
+        judged = validate_messages(spread(batch.select("message_id", "received_at", "payload")))
+        judged = scratch.stage(judged.withColumn("payload", F.expr("nvl2(reason, payload, NULL)")))
+        loaded, diverted = run_together(
+            warehouse.spark,
+            [
+                lambda: bronze.append(_valid_readings(judged, mark), mark),
+                lambda: queue.append(judged.where("reason IS NOT NULL").hint("rebalance"), mark),
+            ],
+        )
         log.info("batch %d: %d messages loaded, %d dead letters", mark.position, loaded, diverted)
         total += loaded
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import MINUTE, date_of, from_epoch_seconds, period_start
 from flowlake.lake import catalog
-from flowlake.lake.scratch import cached
+from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
 from flowlake.operators.joins import lookup, stack
@@ -53,7 +53,7 @@ def maintain_message_counts(
     figures = warehouse.table(catalog.MESSAGES_PER_MINUTE).create()
     firsts = warehouse.table(catalog.FIRST_DELIVERIES)
 
-    def apply_batch(batch: DataFrame, mark: Mark) -> None:
+    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
         deliveries = validate_messages(spread(batch)).select(
             period_start("received_at", MINUTE).alias("minute_utc"),
             F.isnull("reason").alias("valid"),
@@ -61,13 +61,12 @@ def maintain_message_counts(
             "last_reported",
             date_of(from_epoch_seconds("last_reported")).alias("observed_date"),
         )
-        with cached(deliveries):
-            valid = deliveries.where("valid").drop("valid")
-            known = firsts.read(firsts.partitions_of(valid) if firsts.has_files() else None)
-            counted = deliveries.selectExpr("minute_utc", "1 AS messages", "int(NOT valid) AS invalid")
-            changes = stack(counted, _fresh_changes(_earliest(valid), known))
-            figures.rewrite(lambda stored: _minute_totals(stack(changes, stored)), mark=mark)
-            firsts.fold_in(valid, _earliest, mark)
+        deliveries = scratch.stage(deliveries)
+        valid = deliveries.where("valid").drop("valid")
+        counted = deliveries.selectExpr("minute_utc", "1 AS messages", "int(NOT valid) AS invalid")
+        changes = stack(counted, _fresh_changes(_earliest(valid), firsts.read_near(valid)))
+        figures.rewrite(lambda stored: _minute_totals(stack(changes, stored)), mark=mark)
+        firsts.fold_in(valid, _earliest, mark)
 
     run_stream(warehouse, "message-counts", messages, apply_batch, every)
 

@@ -28,22 +28,21 @@ def publish_changes(warehouse: Warehouse, polls: DataFrame, every: str | None =
     seen = warehouse.table(catalog.STATUS_SEEN).create()
     unusable = warehouse.table(catalog.UNUSABLE_POLLS).create()
 
-    def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            parsed, found = scratch.stage_measuring(
-                status_reports(batch, with_payload=True),
-                polls="count(*)",
-                unusable="count_if(reports IS NULL)",
-            )
-            entries = report_entries(parsed.drop("system_id"))
-            messages = changed_entries(entries, seen.read(), slice_for(found["polls"])).selectExpr(
-                "*", "xxhash64(poll_id, entry_index) AS message_id", "fetched_at AS received_at"
-            )
-            writes = [lambda: topic.publish(messages, mark)]
-            if found["unusable"]:
-                log.warning("%d of %d polls were unusable", found["unusable"], found["polls"])
-                writes.append(lambda: unusable.append(parsed.where("reports IS NULL"), mark))
-            published, *_ = run_together(warehouse.spark, writes)
+    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
+        parsed, found = scratch.stage_measuring(
+            status_reports(batch, with_payload=True),
+            polls="count(*)",
+            unusable="count_if(reports IS NULL)",
+        )
+        entries = report_entries(parsed.drop("system_id"))
+        messages = changed_entries(entries, seen.read(), slice_for(found["polls"])).selectExpr(
+            "*", "xxhash64(poll_id, entry_index) AS message_id", "fetched_at AS received_at"
+        )
+        writes = [lambda: topic.publish(messages, mark)]
+        if found["unusable"]:
+            log.warning("%d of %d polls were unusable", found["unusable"], found["polls"])
+            writes.append(lambda: unusable.append(parsed.where("reports IS NULL"), mark))
+        published, *_ = run_together(warehouse.spark, writes)
         seen.merge(state_after(published, polled_at="received_at"), ["station_id"], mark)
 
     run_stream(warehouse, "publish", polls, apply_batch, every)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowlake.functions.temporal import hour_start
 from flowlake.jobs.status_fact import days_to_repair
 from flowlake.lake import catalog
-from flowlake.lake.scratch import cached
+from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
 from flowlake.operators.dedupe import greatest_per_key
@@ -59,7 +59,7 @@ def maintain_gaps(warehouse: Warehouse, bronze: DataFrame, every: str | None = N
     precedence = reading_precedence("num_bikes_available")
     columns = [*READING_KEY, *precedence]
 
-    def apply_batch(batch: DataFrame, mark: Mark) -> None:
+    def apply_batch(batch: DataFrame, mark: Mark, _: Scratch) -> None:
         def with_batch(stored: DataFrame) -> DataFrame:
             copies = batch.union(stored.select(*columns))
             return with_gap_and_lag(greatest_per_key(copies, READING_KEY, precedence), days.read())
@@ -78,15 +78,14 @@ def maintain_coverage(warehouse: Warehouse, bronze: DataFrame, every: str | None
     sessions = warehouse.table(catalog.COVERAGE_SESSIONS).create()
     counted = warehouse.table(catalog.COVERED_READINGS)
 
-    def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        known = counted.read(counted.partitions_of(batch) if counted.has_files() else None)
-        with cached(without_keys_of(batch.distinct(), known, READING_KEY)) as fresh:
-            spans = _spans(fresh, hour_start("observed_at_utc"))
-            reopened = _within_reach(sessions.read(), _spans(fresh))
-            joined = merge_spans(spans.union(reopened), "station_id", READING_HOLDS_SECONDS)
-            key = ["station_id", "session_start"]
-            sessions.merge(joined.toDF(*reopened.columns), key, mark, replacing=reopened)
-            counted.append(fresh, mark)
+    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
+        fresh = scratch.stage(without_keys_of(batch.distinct(), counted.read_near(batch), READING_KEY))
+        spans = _spans(fresh, hour_start("observed_at_utc"))
+        reopened = _within_reach(sessions.read(), _spans(fresh))
+        joined = merge_spans(spans.union(reopened), "station_id", READING_HOLDS_SECONDS)
+        key = ["station_id", "session_start"]
+        sessions.merge(joined.toDF(*reopened.columns), key, mark, replacing=reopened)
+        counted.append(fresh, mark)
 
     run_stream(warehouse, "coverage", _identified(bronze).select(*READING_KEY), apply_batch, every)
 

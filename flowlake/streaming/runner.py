@@ -18,20 +18,21 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, Mark], None],
+    apply_batch: Callable[[DataFrame, Mark, Scratch], None],
     every: str | None = None,
 ) -> None:
     """Work through what has arrived and return or, with an interval as `every`, keep running.
 
     After a stop Spark offers the unfinished batch again, with the same `Mark`. `apply_batch` passes
     the mark to each write, so those that were done are skipped. It must write the table that holds
-    its own memory last.
+    its own memory last. What it stages in the `Scratch` is removed after the batch.
     """
 
     def each_batch(batch: DataFrame, number: int) -> None:
         # Batch numbers restart with a new checkpoint; the query's id tells the two series apart.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_batch(batch, Mark(f"{name}-{query_id}", number))
+        with Scratch(warehouse.spark) as scratch:
+            apply_batch(batch, Mark(f"{name}-{query_id}", number), scratch)
         warehouse.vacuum(KEPT_VERSIONS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -59,10 +60,9 @@ def run_upserts(
 ) -> None:
     """Mirror a streaming aggregation in a table; `finish` completes each batch's changed rows."""
 
-    def apply_batch(changed: DataFrame, mark: Mark) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            # Spark's state moves on only if the batch is computed, even one that the table has.
-            changed = scratch.stage(changed)
-            table.merge(finish(changed), keys, mark, replacing=changed)
+    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
+        # Spark's state moves on only if the batch is computed, even one that the table has.
+        changed = scratch.stage(batch)
+        table.merge(finish(changed), keys, mark, replacing=changed)
 
     run_stream(warehouse, name, aggregation, apply_batch, every)

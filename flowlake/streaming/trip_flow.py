@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import hour_start
 from flowlake.lake import catalog
-from flowlake.lake.scratch import cached
+from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
 from flowlake.operators.joins import with_keys_of
@@ -24,13 +24,13 @@ def maintain_trip_flow(warehouse: Warehouse, bronze: DataFrame, every: str | Non
     flow = warehouse.table(catalog.TRIP_FLOW).create()
     rides = warehouse.table(catalog.COUNTED_RIDES)
 
-    def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        with (
-            cached(with_keys_of(rides.read(), batch, ["ride_id"])) as before,
-            cached(latest_trip_copies(batch.union(before), through="end_station_id")) as after,
-        ):
-            flow.fold_in(_contribution(after, 1).union(_contribution(before, -1)), _totals, mark)
-            rides.merge(after, ["ride_id"], mark)
+    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
+        before = rides.read()
+        if rides.has_files():
+            before = scratch.stage(with_keys_of(before, batch.select("ride_id").distinct(), ["ride_id"]))
+        after = scratch.stage(latest_trip_copies(before.union(batch), through="end_station_id"))
+        flow.fold_in(_contribution(after, 1).union(_contribution(before, -1)), _totals, mark)
+        rides.merge(after, ["ride_id"], mark, replacing=before)
 
     run_stream(warehouse, "trip-flow", bronze.select(*rides.spec.schema), apply_batch, every)
 

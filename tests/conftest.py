@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from flowlake.lake.warehouse import Warehouse
-from flowlake.session import build_session
+from flowlake.session import local_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -30,14 +30,11 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         # No result may depend on the session's zone. This one is off by half hours and has DST.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    session = build_session("local[*]", settings)
+    session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -129,7 +129,7 @@ def feed_url(body: str | None, name: str) -> tuple[str, str | None]:
     return "not_found", None
 
 
-def station_list(data_dir: str) -> list[dict]:
+def usable_stations(body: str | None) -> list[dict]:
     kinds = {"string": (str,), "double": (int, float), "bigint": (int,)}
 
     def is_sound(entry) -> bool:
@@ -143,14 +143,18 @@ def station_list(data_dir: str) -> list[dict]:
         row = {name: entry.get(name) for name in STATION_FIELDS}
         return row | {name: float(row[name]) for name in ("lat", "lon") if row[name] is not None}
 
+    entries = parse_json(body, "data", "stations")
+    return list(map(as_row, entries)) if isinstance(entries, list) and all(map(is_sound, entries)) else []
+
+
+def station_list(data_dir: str) -> list[dict]:
     urls, lists = {}, {}
     for fetch in in_order(data_dir, "feed_discovery", "fetch_id"):
         if (url := feed_url(fetch["body"], "station_information")[1]) is not None:
             urls[fetch["system_id"]] = url
     for poll in in_order(data_dir, "information_polls", "poll_id"):
-        entries = parse_json(poll["body"], "data", "stations")
-        if isinstance(entries, list) and entries and all(map(is_sound, entries)):
-            lists[poll["url"]] = [{"poll_id": poll["poll_id"]} | as_row(entry) for entry in entries]
+        if stations := usable_stations(poll["body"]):
+            lists[poll["url"]] = [{"poll_id": poll["poll_id"]} | station for station in stations]
     return [{"system_id": system} | row for system, url in urls.items() for row in lists.get(url, [])]
 
 
@@ -210,8 +214,7 @@ def filtered_polls(data_dir: str) -> tuple[list[dict], dict]:
                 "entry_index": index,
                 "station_id": entry["station_id"],
                 "last_reported": entry["last_reported"],
-                # The documented limit: a number too large for a double is passed on as a string.
-                "payload": json.dumps(entry).replace("Infinity", '"Infinity"'),
+                "payload": json.dumps(entry).replace("Infinity", "1e999"),
                 "received_at": poll["fetched_at"],
             }
             for index, entry in enumerate(poll["entries"] or [])

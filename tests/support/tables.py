@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from flowlake.queries.statements import statement
-from flowlake.schemas import INPUT_TABLES, Schema
+from flowlake.schemas import INPUT_TABLES, Schema, ddl
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -36,7 +36,8 @@ def arrow_table(schema: Schema | str, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def frame(spark, schema: Schema | str, rows: Iterable[dict | tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    declared = schema if isinstance(schema, str) else ddl(schema)
+    return spark.createDataFrame(arrow_table(schema, rows), declared)
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -80,6 +81,11 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def assert_has_rows(actual: DataFrame, expected: Iterable[dict]) -> None:
+    """Like `assert_same_rows`, but the expected rows may have further columns."""
+    assert_same_rows(actual, project(expected, actual.columns))
+
+
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, float)]

@@ -9,11 +9,7 @@ import pytest
 from flowlake.queries import ingestion, monitoring, operations, ridership, streams
 from flowlake.schemas import STATUS_FIELDS
 from tests.support import plain
-from tests.support.tables import assert_same_rows, project, read_table, rows_of, stated
-
-
-def assert_has(result, expected):
-    assert_same_rows(result, project(expected, result.columns))
+from tests.support.tables import assert_has_rows, assert_same_rows, project, read_table, rows_of, stated
 
 
 def test_bucket_listing_scan(spark, data_dir):
@@ -24,13 +20,23 @@ def test_resolve_period_files(spark, data_dir):
     assert_same_rows(ingestion.resolve_period_files(spark, data_dir), plain.period_files(data_dir))
 
 
+def test_pending_trip_files(spark, data_dir):
+    held = {(row["source_key"], row["etag"]): row["status"] for row in read_table(data_dir, "ingestion_manifest")}
+    expected = [
+        file | {"needs_download": status != "downloaded"}
+        for file in plain.period_files(data_dir)
+        if file["source_key"] and (status := held.get((file["source_key"], file["etag"]))) != "loaded"
+    ]
+    assert_has_rows(ingestion.pending_trip_files(spark, data_dir), expected)
+
+
 def test_archive_validation(spark, data_dir):
     expected = []
     for archive in read_table(data_dir, "trip_archives"):
         verdict, members, records = plain.read_archive(archive["content"])
         count = len(records) if verdict == "ok" else None
         expected.append(archive | {"verdict": verdict, "csv_members": members, "row_count": count})
-    assert_has(ingestion.archive_validation(spark, data_dir), expected)
+    assert_has_rows(ingestion.archive_validation(spark, data_dir), expected)
 
 
 def test_trip_archive_scan(spark, data_dir):
@@ -48,7 +54,7 @@ def test_trip_archive_scan(spark, data_dir):
 def test_trip_files_ingest(spark, data_dir):
     loads = plain.file_loads(data_dir, read_table(data_dir, "ingestion_manifest"))
     resolved = [load for load in loads if load["source_key"]]
-    assert_has(ingestion.trip_files_ingest(spark, data_dir), resolved)
+    assert_has_rows(ingestion.trip_files_ingest(spark, data_dir), resolved)
 
 
 def test_manifest_upsert(spark, data_dir):
@@ -63,7 +69,7 @@ def test_manifest_upsert(spark, data_dir):
             manifest[key] = old | load | {"status": "downloaded", "ingested_at": run_time}
         if load["outcome"] == "loaded":
             manifest[key] |= {"status": "loaded", "row_count": load["rows_loaded"]}
-    assert_has(result, manifest.values())
+    assert_has_rows(result, manifest.values())
 
 
 def test_trip_backfill(spark, data_dir):
@@ -82,7 +88,7 @@ def test_trip_backfill(spark, data_dir):
         load["rows_appended"] = len(load["records"])
         load["bronze_rows"] = in_bronze[load["source_key"]]
         load["silver_rows"] = in_silver[load["source_key"]]
-    assert_has(ingestion.trip_backfill(spark, data_dir), loads)
+    assert_has_rows(ingestion.trip_backfill(spark, data_dir), loads)
 
 
 def test_trips_monthly_run(spark, data_dir):
@@ -100,7 +106,7 @@ def test_feed_url_discovery(spark, data_dir):
         for name in ("station_information", "station_status"):
             status, url = plain.feed_url(fetch["body"], name)
             expected.append(fetch | {"feed_name": name, "status": status, "url": url})
-    assert_has(ingestion.feed_url_discovery(spark, data_dir), expected)
+    assert_has_rows(ingestion.feed_url_discovery(spark, data_dir), expected)
 
 
 def test_station_information_refresh(spark, data_dir):
@@ -108,13 +114,19 @@ def test_station_information_refresh(spark, data_dir):
     assert_same_rows(result, plain.station_list(data_dir))
 
 
+def test_station_information_scan(spark, data_dir):
+    polls = read_table(data_dir, "information_polls")
+    expected = [poll | station for poll in polls for station in plain.usable_stations(poll["body"])]
+    assert_has_rows(ingestion.station_information_scan(spark, data_dir), expected)
+
+
 def test_status_feed_scan(spark, data_dir):
     expected = []
     for poll in read_table(data_dir, "status_polls"):
         entries = plain.parse_json(poll["body"], "data", "stations")
         for index, entry in enumerate(entries if isinstance(entries, list) else []):
             expected.append(poll | {"entry_index": index} | plain.status_fields(entry)[0])
-    assert_has(ingestion.status_feed_scan(spark, data_dir), expected)
+    assert_has_rows(ingestion.status_feed_scan(spark, data_dir), expected)
 
 
 def test_warehouse_bootstrap(spark, data_dir):
@@ -160,19 +172,19 @@ def test_status_seen_state(spark, data_dir):
 def test_status_consume(spark, data_dir):
     judged = plain.validated(read_table(data_dir, "status_messages"))
     result = streams.status_consume(spark, data_dir)
-    assert_has(result.drop("_batch_id"), [row for row in judged if not row["reason"]])
+    assert_has_rows(result.drop("_batch_id"), [row for row in judged if not row["reason"]])
     assert result.where("_batch_id IS NULL").isEmpty()
 
 
 def test_status_dead_letters(spark, data_dir):
-    assert_has(streams.status_dead_letters(spark, data_dir), plain.dead_letters(data_dir))
+    assert_has_rows(streams.status_dead_letters(spark, data_dir), plain.dead_letters(data_dir))
 
 
 def test_dead_letter_alert(spark, data_dir, caplog):
     queue = plain.dead_letters(data_dir)
     queue.sort(key=lambda row: (row["received_at"], row["message_id"], row["payload"]))
     oldest = [row | {"place": n + 1, "queue_size": len(queue)} for n, row in enumerate(queue[:10])]
-    assert_has(streams.dead_letter_alert(spark, data_dir), oldest)
+    assert_has_rows(streams.dead_letter_alert(spark, data_dir), oldest)
     assert (f"{len(queue)} are waiting" in caplog.text) == bool(queue)
 
 
@@ -180,7 +192,7 @@ def test_dead_letter_replay(spark, data_dir):
     judged = plain.validated(plain.dead_letters(data_dir), {"station_id", "last_reported"})
     archived = {"outcome": "archived"} | dict.fromkeys(STATUS_FIELDS)
     expected = [row | (archived if row["reason"] else {"outcome": "recovered"}) for row in judged]
-    assert_has(streams.dead_letter_replay(spark, data_dir), expected)
+    assert_has_rows(streams.dead_letter_replay(spark, data_dir), expected)
 
 
 def test_stream_messages_per_minute(spark, data_dir):

@@ -4,24 +4,11 @@ from importlib.resources import files
 
 import pytest
 
-from flowlake.queries import (
-    forecasts,
-    ingestion,
-    monitoring,
-    operations,
-    ridership,
-    star_schema,
-    streams,
-)
+from flowlake.queries.registry import all_queries
 from tests.support.tables import assert_same_rows, stated
 
 STATEMENTS = {file.name.removesuffix(".sql") for file in (files("flowlake.queries") / "sql").iterdir()}
-QUERIES = {
-    name: query
-    for module in (ingestion, star_schema, monitoring, streams, ridership, operations, forecasts)
-    for name, query in vars(module).items()
-    if name in STATEMENTS
-}
+QUERIES = {name: query for name, query in all_queries().items() if name in STATEMENTS}
 
 
 @pytest.mark.parametrize("name", QUERIES)
