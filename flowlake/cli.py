@@ -122,7 +122,9 @@ def _backfill(call: Invocation) -> DataFrame:
 def _monthly(call: Invocation) -> bool:
     """Run the monthly batch, from archives to the trip fact."""
     selection = call.group, call.period, call.bucket()
-    return _summarise(runs.run_monthly_batch(call.open_warehouse(), *call.trip_source(), *selection))
+    return _summarise(
+        runs.run_monthly_batch(call.open_warehouse(), *call.trip_source(), *selection)
+    )
 
 
 @_command("stations", "--warehouse", "--data")
@@ -241,8 +243,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _summarise(report: BuildReport) -> bool:
-    log.info("built %s, skipped %s, ran %d checks", report.built, report.skipped, len(report.checks))
+    log.info(
+        "built %s, skipped %s, ran %d checks", report.built, report.skipped, len(report.checks)
+    )
     for result in report.checks:
         if result.status != "pass":
-            log.warning("%s %s.%s: %s", result.status, result.model, result.check_name, result.message)
+            log.warning(
+                "%s %s.%s: %s", result.status, result.model, result.check_name, result.message
+            )
     return report.succeeded

@@ -16,13 +16,16 @@ _RESTARTS = 10
 
 
 def usage_profiles(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each station's `events`, and their `profile`: the shares of 24 hours' departures, then arrivals."""
+    """Each station's `events` and `profile`: the shares of 24 hours' departures, then arrivals."""
     slots = (
         trip_events(trips, local=True)
         .groupBy("code", F.expr("arrivals * 24 + hour(at) AS slot"))
         .count()
         .groupBy("code")
-        .agg(F.expr("sum(count) AS events"), F.expr("map_from_entries(collect_list((slot, count))) AS counts"))
+        .agg(
+            F.expr("sum(count) AS events"),
+            F.expr("map_from_entries(collect_list((slot, count))) AS counts"),
+        )
     )
     return at_stations(slots, stations).selectExpr(
         "station_id",
@@ -38,7 +41,9 @@ def usage_clusters(profiles: DataFrame, clusters: int = 3) -> DataFrame:
         return profiles.selectExpr("station_id", "events", "0 AS cluster", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("profile"))
     centres = _fit_without_empty_cluster(points, clusters).clusterCenters()
-    to_centres = F.array(*(_distance_to(f"array({'D, '.join(map(str, centre))}D)") for centre in centres))
+    to_centres = F.array(
+        *(_distance_to(f"array({'D, '.join(map(str, centre))}D)") for centre in centres)
+    )
     assigned = points.withColumn("to_centres", to_centres).withColumn(
         "cluster", F.expr("int(array_position(to_centres, array_min(to_centres))) - 1")
     )
@@ -65,10 +70,14 @@ def _fit_without_empty_cluster(points: DataFrame, clusters: int) -> KMeansModel:
     kmeans = KMeans(k=clusters, predictionCol="cluster", maxIter=50, seed=0)
     model = kmeans.fit(points)
     if filled(model) < clusters:
-        distinct = points.groupBy("profile").agg(F.first("features").alias("features"), F.count("*").alias("stations"))
+        distinct = points.groupBy("profile").agg(
+            F.first("features").alias("features"), F.count("*").alias("stations")
+        )
         possible = distinct.limit(clusters).count()
         for seed in range(_RESTARTS):
             if filled(model) == possible:
                 break
-            model = kmeans.setParams(initMode="random", weightCol="stations", seed=seed).fit(distinct)
+            model = kmeans.setParams(
+                initMode="random", weightCol="stations", seed=seed
+            ).fit(distinct)
     return model

@@ -1,4 +1,4 @@
-"""Each station's trip history as a dense series of local periods, with what was known before each."""
+"""Each station's trips as a dense series of local periods, with what was known before each."""
 
 from __future__ import annotations
 

@@ -18,7 +18,8 @@ _CELL_PARTITIONS = 4
 
 def binned(sql: str, step: float, low: int, high: int) -> str:
     """A feature as a whole number of steps between two limits; a missing value lies below them."""
-    return f"IF(({sql}) IS NULL, {low - 1}, int(least(greatest(rint(({sql}) / {step}D), {low}), {high})))"
+    steps = f"int(least(greatest(rint(({sql}) / {step}D), {low}), {high}))"
+    return f"IF(({sql}) IS NULL, {low - 1}, {steps})"
 
 
 def fit_and_predict(

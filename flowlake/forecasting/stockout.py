@@ -27,7 +27,7 @@ _FEATURES = {
 
 
 def hourly_examples(status: DataFrame) -> DataFrame:
-    """The station hours that follow an hour with readings: whether it `went_empty`, and features."""
+    """The station hours that follow an hour with readings, with `went_empty` and features."""
     hours = (
         bike_counts(status)
         .withColumn("bikes", F.expr("greatest(num_bikes_available, 0)"))
@@ -43,7 +43,9 @@ def hourly_examples(status: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("station_id").orderBy("hour_utc")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     known_before = {
-        "last": F.lag(F.struct("hour_utc", "opening", "closing", "lowest", "readings")).over(in_order),
+        "last": F.lag(
+            F.struct("hour_utc", "opening", "closing", "lowest", "readings")
+        ).over(in_order),
         "empty_hours": F.count_if("went_empty").over(earlier),
         "earlier_hours": F.count("*").over(earlier),
     }
@@ -51,13 +53,15 @@ def hourly_examples(status: DataFrame) -> DataFrame:
         hours.withColumns(known_before)
         .where("last.hour_utc + INTERVAL 1 HOUR = hour_utc")
         .selectExpr(
-            "station_id", "hour_utc", "went_empty", *(f"{sql} AS {n}" for n, sql in _FEATURES.items())
+            "station_id", "hour_utc", "went_empty", *(
+                f"{sql} AS {n}" for n, sql in _FEATURES.items()
+            )
         )
     )
 
 
 def stockout_risk(status: DataFrame, test_from: datetime, model_location: str) -> DataFrame:
-    """Fit a logistic regression on the hours before `test_from` (UTC) and score those from then on."""
+    """Fit a logistic regression on the hours before `test_from` (UTC) and score the others."""
     examples, found = Scratch(status.sparkSession).stage_measuring(
         hourly_examples(status).withColumn("is_test", F.col("hour_utc") >= instant(test_from)),
         training="count_if(NOT is_test)",

@@ -44,7 +44,7 @@ def seasonal_forecast(events: DataFrame, split: TimeSplit) -> DataFrame:
 def net_flow_forecast(
     events: DataFrame, weather_days: DataFrame, split: TimeSplit, model_location: str
 ) -> DataFrame:
-    """Each test hour's net flow, learned from the station's record, the calendar and the weather."""
+    """Each test hour's net flow, learned from the station's record, calendar and weather."""
     series = station_series(events, "arrivals - departures", split, HOUR)
     series = with_weather(series, weather_days, HOUR)
     features = _CONDITIONS | {
@@ -79,7 +79,7 @@ def demand_forecast(
 
 
 def error_report(seasonal: DataFrame, learned: DataFrame) -> DataFrame:
-    """Mean absolute errors of predicting 0, of the baseline and of the model, by station and overall."""
+    """Mean absolute errors of predicting 0, the baseline and the model, by station and overall."""
     errors = {
         "zero_mae": "abs(actual_net_flow)",
         "baseline_mae": "abs_error",

@@ -32,13 +32,15 @@ def refresh_marts(warehouse: Warehouse, thresholds: FillThresholds = FillThresho
         (catalog.DAILY_SUMMARY, daily_summary(trips, status, warehouse.read(catalog.TEST_RESULTS))),
     ]
     writes = [partial(warehouse.store, table, rows) for table, rows in marts]
-    run_together(warehouse.spark, [*writes, partial(store_station_xref, warehouse, trips, stations)])
+    run_together(
+        warehouse.spark, [*writes, partial(store_station_xref, warehouse, trips, stations)]
+    )
 
 
 def recommend_hour(
     warehouse: Warehouse, as_of: datetime, policy: RebalancingPolicy = RebalancingPolicy()
 ) -> DataFrame:
-    """Record the run of the last full hour; return the stations to act on, the most urgent first."""
+    """Record the run of the last full hour; return the stations to act on, most urgent first."""
     run_at = as_of.replace(minute=0, second=0, microsecond=0)
     wall_time = run_at.replace(tzinfo=UTC).astimezone(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None)
     trips, status, stations = map(warehouse.read, _INPUTS)

@@ -68,7 +68,9 @@ def _derived(table: TableSpec, plan: Callable[..., DataFrame], *parents: TableSp
         warehouse.table(table).replace(plan(*map(warehouse.read, parents)), mark)
 
 
-def _unless_unchanged(warehouse: Warehouse, options: BuildOptions, *inputs: TableSpec) -> Mark | None:
+def _unless_unchanged(
+    warehouse: Warehouse, options: BuildOptions, *inputs: TableSpec
+) -> Mark | None:
     """In an incremental build, a mark that skips the write unless an input has a new version."""
     versions = sum(warehouse.table(table).snapshot().version for table in inputs)
     return Mark("inputs", versions) if options.incremental else None
@@ -111,14 +113,18 @@ def _dim_time(warehouse: Warehouse, options: BuildOptions) -> None:
 
 @_model(catalog.DIM_DATE, catalog.STG_TRIPS, catalog.STG_STATION_STATUS)
 def _dim_date(warehouse: Warehouse, options: BuildOptions) -> None:
-    calendar, status = warehouse.table(catalog.DIM_DATE), warehouse.table(catalog.STG_STATION_STATUS)
+    calendar, status = (
+        warehouse.table(catalog.DIM_DATE), warehouse.table(catalog.STG_STATION_STATUS)
+    )
     days = status.partitions()
     extends = options.incremental and calendar.exists()
     others = calendar.read() if extends else warehouse.read(catalog.STG_TRIPS)
     calendar.replace(dimensions.dim_date(status.read(days[:1] + days[-1:]), others))
 
 
-@_model(catalog.FCT_TRIP, catalog.STG_TRIPS, catalog.DIM_STATION, catalog.DIM_DATE, catalog.DIM_TIME)
+@_model(
+    catalog.FCT_TRIP, catalog.STG_TRIPS, catalog.DIM_STATION, catalog.DIM_DATE, catalog.DIM_TIME
+)
 def _fct_trip(warehouse: Warehouse, _: BuildOptions) -> None:
     codes = stations.station_codes(warehouse.read(catalog.DIM_STATION))
     trips = facts.fct_trip(warehouse.read(catalog.STG_TRIPS), codes)
@@ -143,6 +149,8 @@ def _fct_station_status(warehouse: Warehouse, options: BuildOptions) -> None:
 @_model(catalog.PLATFORM_HEALTH, catalog.FCT_TRIP, catalog.FCT_STATION_STATUS)
 def _platform_health(warehouse: Warehouse, options: BuildOptions) -> None:
     """This build's check results are recorded after it, so the mart shows the previous run's."""
-    inputs = map(warehouse.read, (catalog.FCT_TRIP, catalog.FCT_STATION_STATUS, catalog.TEST_RESULTS))
+    inputs = map(
+        warehouse.read, (catalog.FCT_TRIP, catalog.FCT_STATION_STATUS, catalog.TEST_RESULTS)
+    )
     figures = health.platform_health(*inputs, options.as_of or utc_now())
     warehouse.table(catalog.PLATFORM_HEALTH).replace(figures)

@@ -26,7 +26,9 @@ def expire_partitions(table: Table, as_of: date, keep_days: int = RETENTION_DAYS
     oldest_kept = as_of - timedelta(days=keep_days)
 
     def rows_per_day(name: str) -> DataFrame:
-        return table.read().groupBy(F.expr(f"{expression} AS {column}")).agg(F.count("*").alias(name))
+        return table.read().groupBy(F.expr(f"{expression} AS {column}")).agg(
+            F.count("*").alias(name)
+        )
 
     if table.snapshot().adopted:
         table.compact()

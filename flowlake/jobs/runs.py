@@ -42,7 +42,7 @@ def run_monthly_batch(
     periods: Sequence[str] | None = None,
     bucket: TripBucket = TripBucket(),
 ) -> BuildReport:
-    """From new archives to the trip fact. Faulty trips are quarantined, and the gate guards gold."""
+    """From new archives to the trip fact. Faulty trips are quarantined; the gate guards gold."""
     with warehouse.exclusive("monthly-batch"):
         ingest_trip_files(warehouse, pages, archives, groups, periods, bucket=bucket)
         return build(warehouse, TRIP_MODELS, "error", BuildOptions(quarantine=True))

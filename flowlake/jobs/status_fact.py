@@ -57,7 +57,7 @@ def refresh_status_fact(warehouse: Warehouse) -> None:
 
 
 def days_to_repair(days: Table, readings: DataFrame, changed: set[str] | None) -> set[str] | None:
-    """Enter readings in the table of each station's reporting days; tell which days' gaps are stale.
+    """Enter readings in the table of the stations' reporting days; tell which days are stale.
 
     Those are the `changed` days and, for each station that reported in one, its next day with a
     reading, however far off. None stands for all days, and then `readings` is the whole history.
@@ -65,7 +65,9 @@ def days_to_repair(days: Table, readings: DataFrame, changed: set[str] | None) -
     if changed is None:
         days.replace(reporting_days(readings))
         return None
-    days.fold_in(reporting_days(readings), lambda both: last_time_per_day(both, "station_id", "last_at"))
+    days.fold_in(
+        reporting_days(readings), lambda both: last_time_per_day(both, "station_id", "last_at")
+    )
     next_day = F.lead("day").over(Window.partitionBy("station_id").orderBy("day"))
     successors = (
         days.read()

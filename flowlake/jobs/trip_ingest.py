@@ -53,13 +53,18 @@ def ingest_trip_files(
         wanted = with_keys_of(archives, planned.where("needs_load"), ["source_key"])
         parsed, _ = run_together(
             warehouse.spark,
-            [lambda: scratch.stage(parse_archives(wanted)), lambda: _land(landing, archives, planned)],
+            [
+                lambda: scratch.stage(parse_archives(wanted)),
+                lambda: _land(landing, archives, planned),
+            ],
         )
         last_load.replace(plans.load_outcomes(planned, verdicts(parsed)))
         outcomes = last_load.read()
         manifest.rewrite(lambda stored: plans.with_downloads(stored, outcomes, now))
 
-        sound = outcomes.where("outcome = 'loaded'").selectExpr("source_key", "batch_id AS _batch_id")
+        sound = outcomes.where("outcome = 'loaded'").selectExpr(
+            "source_key", "batch_id AS _batch_id"
+        )
         records = lookup(parsed.where("is_record"), sound, ["source_key"], "inner").withColumns(
             {"_source_file": F.col("source_key"), "_ingested_at": _after_all_stored(bronze, now)}
         )
@@ -76,7 +81,7 @@ def backfill(
     last_period: str,
     bucket: TripBucket = TripBucket(),
 ) -> DataFrame:
-    """Load a range of months again for all groups, and report what each has in bronze and silver."""
+    """Load a range of months again for all groups; report what each has in bronze and silver."""
     periods = months_between(first_period, last_period)
     outcomes = ingest_trip_files(warehouse, pages, archives, None, periods, True, bucket)
     bronze = warehouse.read(catalog.TRIPS)

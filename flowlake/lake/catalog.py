@@ -36,7 +36,8 @@ _BY_INGESTION = _by_day("ingest_date", "_ingested_at")
 
 LANDED_ARCHIVES = _table("landing.trip_archives", schemas.TRIP_ARCHIVES)
 CONVERTED_TRIPS = _table(
-    "landing.converted_trips", schemas.TRIP_FIELDS | _columns("_source_file string, _batch_id string")
+    "landing.converted_trips",
+    schemas.TRIP_FIELDS | _columns("_source_file string, _batch_id string"),
 )
 TRIPS = _table("bronze.trips", schemas.BRONZE_TRIPS, _BY_INGESTION)
 STATION_STATUS = _table(

@@ -245,7 +245,9 @@ class Table:
         listed, rows = self._last_scan
         if listed != folders:
             schema, partition = self.spec.schema, self.spec.partition
-            reader = self.spark.read.schema(ddl(schema | {partition.column: "date"} if partition else schema))
+            reader = self.spark.read.schema(
+                ddl(schema | {partition.column: "date"} if partition else schema)
+            )
             urls = map(self._folder.url, sorted(wanted))
             rows = reader.option("basePath", self._folder.url("data")).parquet(*urls)
             if len(wanted) == len(folders):

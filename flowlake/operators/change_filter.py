@@ -97,7 +97,10 @@ def _chain(switches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     certain = F.expr("IF(_via_equal = _via_different, int(_via_equal) + _reversals, NULL)")
     return (
         switches.withColumns(
-            {"_via_equal": meets_trigger("if_equal"), "_via_different": meets_trigger("if_different")}
+            {
+                "_via_equal": meets_trigger("if_equal"),
+                "_via_different": meets_trigger("if_different"),
+            }
         )
         .withColumn("_reversals", F.count_if(F.expr("_via_different > _via_equal")).over(so_far))
         .withColumn("_certain", F.last(certain, ignorenulls=True).over(so_far))

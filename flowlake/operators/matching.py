@@ -24,7 +24,9 @@ def greedy_matching(candidates: DataFrame, scope: str, cost: str, tile_bits: int
     for mask in tile_masks(tile_bits):
         tiles = f"array_distinct(array(source_cell & {mask}, target_cell & {mask}))"
         in_order = (
-            candidates.selectExpr("*", f"size({tiles}) > 1 AS _crosses", f"explode({tiles}) AS _tile")
+            candidates.selectExpr(
+                "*", f"size({tiles}) > 1 AS _crosses", f"explode({tiles}) AS _tile"
+            )
             .repartition(scope, "_tile")
             .sortWithinPartitions(scope, "_tile", cost, "source", "target")
             .selectExpr(*columns, "_crosses", f"concat_ws('/', {scope}, _tile) AS _group")

@@ -27,7 +27,7 @@ def last_time_per_day(rows: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def with_previous_time(rows: DataFrame, key: str, time: str, days: DataFrame) -> DataFrame:
-    """Add `previous_at`, the key's latest earlier time. Rows without a time neither have nor are one.
+    """Add `previous_at`, the key's latest earlier time. Rows without a time stand apart.
 
     `days` is `last_time_per_day` of the whole history; `rows` may be any whole days of it. Each
     day's window is seeded with the last time of the key's previous day.

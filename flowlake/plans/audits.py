@@ -72,7 +72,10 @@ def distinct_ride_estimates(bronze: DataFrame) -> DataFrame:
     batches = bronze.groupBy("_batch_id").agg(
         F.expr("'batch' AS level"),
         F.expr("count(*) AS bronze_rows"),
-        *(F.expr(f"hll_sketch_agg({sql}, {_SKETCH_BITS}) AS {name}") for name, sql in hashes.items()),
+        *(
+            F.expr(f"hll_sketch_agg({sql}, {_SKETCH_BITS}) AS {name}")
+            for name, sql in hashes.items()
+        ),
     )
     overall = batches.selectExpr(
         "'all' AS level",

@@ -41,7 +41,9 @@ def ingestion_lag_minutes() -> Column:
 def fct_trip(trips: DataFrame, codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per silver trip. `codes` gives the `station_key` of each `code` and `scope`."""
     for end in ("start", "end"):
-        keys = codes.selectExpr(f"code AS {end}_station_id", *scope, f"station_key AS {end}_station_key")
+        keys = codes.selectExpr(
+            f"code AS {end}_station_id", *scope, f"station_key AS {end}_station_key"
+        )
         trips = lookup(trips, keys, [f"{end}_station_id", *scope])
     return trips.select(
         "ride_id",

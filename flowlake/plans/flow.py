@@ -29,9 +29,11 @@ TRUCK_MIN_BIKES = 5
 
 
 def trip_events(trips: DataFrame, *carry: str, local: bool = False) -> DataFrame:
-    """Each trip end that has a code and a time: `code`, `at`, and a 1 in `departures` or `arrivals`."""
+    """Each trip end with a code and a time: `code`, `at`, and a 1 in `departures` or `arrivals`."""
     clock = "" if local else "_utc"
-    ends = f"""stack(2, start_station_id, started_at{clock}, 1, 0, end_station_id, ended_at{clock}, 0, 1)
+    ends = f"""stack(2,
+        start_station_id, started_at{clock}, 1, 0,
+        end_station_id, ended_at{clock}, 0, 1)
         AS (code, at, departures, arrivals)"""
     return trips.selectExpr(*carry, ends).where("code != '' AND at IS NOT NULL")
 
@@ -51,7 +53,10 @@ def station_flow_hourly(trips: DataFrame, status: DataFrame, stations: DataFrame
     """
     moved = at_stations(trip_events(trips), stations).withColumn("at", hour_start("at"))
     readings = bike_counts(status).select(
-        "station_id", hour_start("observed_at_utc").alias("at"), "observed_at_utc", "num_bikes_available"
+        "station_id",
+        hour_start("observed_at_utc").alias("at"),
+        "observed_at_utc",
+        "num_bikes_available",
     )
     hours = (
         stack(moved, readings)
@@ -66,7 +71,9 @@ def station_flow_hourly(trips: DataFrame, status: DataFrame, stations: DataFrame
     )
     # A station has one row per hour here, however many trips and readings it has.
     earlier = (
-        Window.partitionBy("station_id").orderBy("hour_utc").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("station_id").orderBy("hour_utc").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
     )
     held_until = plus_seconds(F.max("last_at").over(earlier), READING_HOLDS_SECONDS)
     compared = hours.withColumns(
@@ -157,7 +164,9 @@ def event_balance(trips: DataFrame) -> DataFrame:
     events = trip_events(trips, "ride_id").selectExpr(
         "ride_id", "code", "at", "departures", "arrivals - departures AS change"
     )
-    balanced = with_running_total(events, "code", ["at", "departures", "ride_id"], "change", "balance")
+    balanced = with_running_total(
+        events, "code", ["at", "departures", "ride_id"], "change", "balance"
+    )
     return balanced.selectExpr(
         "ride_id",
         "IF(change < 0, 'bike_rented', 'bike_returned') AS event_type",

@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.functions.temporal import MINUTE, date_of, exact_minutes_between, instant, plus_seconds
+from flowlake.functions.temporal import (
+    MINUTE,
+    date_of,
+    exact_minutes_between,
+    instant,
+    plus_seconds,
+)
 from flowlake.operators.percentiles import distribution
 from flowlake.operators.sequences import pauses
 from flowlake.plans.facts import ingestion_lag_minutes

@@ -60,7 +60,9 @@ def platform_health(
 
     `trips` and `status` may be the silver tables or the facts.
     """
-    last_run = run_summaries(results).orderBy(F.desc("recorded_at"), F.desc("invocation_id")).limit(1)
+    last_run = run_summaries(results).orderBy(
+        F.desc("recorded_at"), F.desc("invocation_id")
+    ).limit(1)
     is_recent = F.col("observed_at_utc") >= instant(as_of - timedelta(hours=1))
     recent_lags = status.select(F.when(is_recent, ingestion_lag_minutes()).alias("lag"))
     readings = distribution(recent_lags, [], "lag", SLO_SHARE).selectExpr(
@@ -70,7 +72,9 @@ def platform_health(
         "rows AS station_observations_total",
     )
     figures = side_by_side([], last_run, readings, trips.selectExpr("count(*) AS trips_total"))
-    return figures.withColumn("recorded_at", instant(as_of)).select(*_counts_as_zero(PLATFORM_HEALTH))
+    return figures.withColumn("recorded_at", instant(as_of)).select(
+        *_counts_as_zero(PLATFORM_HEALTH)
+    )
 
 
 def daily_summary(trips: DataFrame, status: DataFrame, results: DataFrame) -> DataFrame:

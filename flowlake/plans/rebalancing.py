@@ -59,7 +59,9 @@ def recommendations(
         .agg(F.expr("max_by(num_bikes_available, observed_at_utc) AS bikes_available"))
     )
     with_docks = current_stations(stations, "capacity").where("capacity > 0")
-    sized = lookup(counts, with_docks, ["station_id"], "inner").withColumn("wall", to_local("run_at"))
+    sized = lookup(counts, with_docks, ["station_id"], "inner").withColumn(
+        "wall", to_local("run_at")
+    )
     projected = F.expr("(bikes_available + expected_demand) / capacity")
     weight = F.when(F.hour("wall").isin(*policy.peak_hours), policy.peak_weight).otherwise(1.0)
     action = (
@@ -93,12 +95,19 @@ def backtest(advice: DataFrame, flow: DataFrame, min_bikes: int = TRUCK_MIN_BIKE
     pairs = advice.join(observed, ["station_id", "run_at"]).selectExpr(
         "action AS recommended", "observed", "bikes"
     )
-    cells = ", ".join(f"struct('{one}', '{other}', NULL)" for one, other in product(ACTIONS, ACTIONS))
-    empty_cells = advice.sparkSession.range(0, 1, numPartitions=1).selectExpr(f"inline(array({cells}))")
+    cells = ", ".join(
+        f"struct('{one}', '{other}', NULL)" for one, other in product(ACTIONS, ACTIONS)
+    )
+    empty_cells = advice.sparkSession.range(0, 1, numPartitions=1).selectExpr(
+        f"inline(array({cells}))"
+    )
     table = (
         pairs.union(empty_cells)
         .groupBy("recommended", "observed")
-        .agg(F.expr("count(bikes) AS station_hours"), F.expr("coalesce(sum(bikes), 0) AS bikes_moved"))
+        .agg(
+            F.expr("count(bikes) AS station_hours"),
+            F.expr("coalesce(sum(bikes), 0) AS bikes_moved"),
+        )
     )
     recommended_hours = F.sum("station_hours").over(Window.partitionBy("recommended"))
     return table.withColumn("share", F.try_divide("station_hours", recommended_hours))

@@ -160,7 +160,11 @@ def trip_station_versions(trips: DataFrame, stations: DataFrame) -> DataFrame:
     timeline = code_timeline(stage(stations))
     for end, time in (("start", "started_at_utc"), ("end", "ended_at_utc")):
         spans = timeline.selectExpr(
-            "code", "since", "until", f"station_key AS {end}_station_key", f"capacity AS {end}_capacity"
+            "code",
+            "since",
+            "until",
+            f"station_key AS {end}_station_key",
+            f"capacity AS {end}_capacity",
         )
         holds = f"{end}_station_id = code AND since <= {time} AND (until IS NULL OR until > {time})"
         trips = trips.join(spans, F.expr(holds), "left").drop("code", "since", "until")
@@ -218,7 +222,11 @@ def rebalancing_zones(stations: DataFrame, walk_km: float = 0.4) -> DataFrame:
     zones = (
         members.where("component IS NOT NULL")
         .groupBy("component")
-        .agg(F.expr("min(station_id) AS id"), F.expr("count(*) AS size"), F.expr("sum(capacity) AS docks"))
+        .agg(
+            F.expr("min(station_id) AS id"),
+            F.expr("count(*) AS size"),
+            F.expr("sum(capacity) AS docks"),
+        )
     )
     return lookup(members, zones, ["component"]).selectExpr(
         "station_id",

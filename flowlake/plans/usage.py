@@ -60,7 +60,9 @@ def peak_hours(trips: DataFrame) -> DataFrame:
     """The local hours of each weekday, with their share of its trips and their rank."""
     hours = (
         _started(trips)
-        .groupBy(day_of_week("started_at").alias("day_of_week"), F.expr("hour(started_at) AS local_hour"))
+        .groupBy(
+            day_of_week("started_at").alias("day_of_week"), F.expr("hour(started_at) AS local_hour")
+        )
         .agg(F.expr("count(*) AS trips"))
     )
     weekday = Window.partitionBy("day_of_week")
@@ -150,7 +152,9 @@ def trip_growth(trips: DataFrame) -> DataFrame:
     """Each rider type's trips per local month, against the calendar month before."""
     months = (
         _started(trips)
-        .groupBy(month_start("started_at").alias("month_start"), F.expr("member_casual AS member_type"))
+        .groupBy(
+            month_start("started_at").alias("month_start"), F.expr("member_casual AS member_type")
+        )
         .agg(F.expr("count(*) AS trips"))
     )
     month_before = (
@@ -159,7 +163,9 @@ def trip_growth(trips: DataFrame) -> DataFrame:
         .rangeBetween(-1, -1)
     )
     compared = months.withColumn("previous_trips", F.zeroifnull(F.sum("trips").over(month_before)))
-    return compared.withColumn("growth_rate", ratio(F.expr("trips - previous_trips"), "previous_trips"))
+    return compared.withColumn(
+        "growth_rate", ratio(F.expr("trips - previous_trips"), "previous_trips")
+    )
 
 
 def duration_percentiles(trips: DataFrame, rank_error: float = 0.002) -> DataFrame:

@@ -58,13 +58,17 @@ def stale_source_alerts(errors: int, last_error_at: datetime | None) -> list[Ale
 def judge_freshness(bronze: DataFrame, as_of: datetime) -> tuple[str, list[Alert]]:
     """The freshness of the status table at one time, and an alert if it is 'error'."""
     verdict = source_freshness(bronze, as_of).first()
-    log.info("freshness is '%s'; the newest reading came at %s", verdict.status, verdict.last_loaded_at)
+    log.info(
+        "freshness is '%s'; the newest reading came at %s", verdict.status, verdict.last_loaded_at
+    )
     return verdict.status, stale_source_alerts(int(verdict.status == "error"), as_of)
 
 
 def check_alerts(results: Iterable[CheckResult]) -> list[Alert]:
     """One alert that names all checks that failed or couldn't run."""
-    failed = [f"{result.model}.{result.check_name}" for result in results if not all_clear([result])]
+    failed = [
+        f"{result.model}.{result.check_name}" for result in results if not all_clear([result])
+    ]
     return _raise("failed_checks", ", ".join(failed)) if failed else []
 
 

@@ -26,7 +26,10 @@ log = logging.getLogger(__name__)
 MESSAGE_LENGTH = 200
 
 _RESULT_SCHEMA = pa.schema(
-    {name: pa.string() for name in ("model", "check_name", "column_name", "rule", "status", "message")}
+    {
+        name: pa.string()
+        for name in ("model", "check_name", "column_name", "rule", "status", "message")
+    }
     | {"failures": pa.int64(), "execution_time": pa.float64()}
 )
 
@@ -109,7 +112,11 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
     """The failures of all checks, from a single scan of the rows."""
     candidates = ", ".join(
         f"{number}, {check.offends}, "
-        + (f"{check.min_repeats}, string({check.column})" if check.min_repeats else "0, string(NULL)")
+        + (
+            f"{check.min_repeats}, string({check.column})"
+            if check.min_repeats
+            else "0, string(NULL)"
+        )
         for number, check in enumerate(checks)
     )
     tallies = (
@@ -124,7 +131,9 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
     return [failures.get(number, 0) for number in range(len(checks))]
 
 
-def run_suites(spark: SparkSession, suites: Iterable[Suite], read: ModelReader) -> list[CheckResult]:
+def run_suites(
+    spark: SparkSession, suites: Iterable[Suite], read: ModelReader
+) -> list[CheckResult]:
     """Run every check, whatever becomes of the others. `read` gives a model's rows by name."""
     outcomes = run_together(spark, [partial(_run_suite, suite, read) for suite in suites])
     return [result for results in outcomes for result in results]

@@ -88,7 +88,9 @@ FACT_SUITES = [
             _station_known("start"),
             _station_known("end"),
             # Operators close a ride by force after about a day, so long ones are to be expected.
-            Check("duration_in_range", f"trip_duration_sec NOT BETWEEN {MINUTE} AND {DAY}").as_warning(),
+            Check(
+                "duration_in_range", f"trip_duration_sec NOT BETWEEN {MINUTE} AND {DAY}"
+            ).as_warning(),
         ],
         _with_station_parents,
     ),

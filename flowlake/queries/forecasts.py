@@ -26,7 +26,7 @@ def seasonal_naive_forecast(
 def net_flow_forecast(
     spark: SparkSession, data_dir: str, split: TimeSplit = LAST_TEN_DAYS
 ) -> DataFrame:
-    """Each station's hourly net flow, forecast by boosted trees on history, calendar and weather."""
+    """Each station's hourly net flow, forecast by boosted trees from history and weather."""
     data = Data(spark, data_dir)
     warehouse = data.warehouse()
     model = warehouse.new_model_location("net_flow")

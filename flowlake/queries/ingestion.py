@@ -121,7 +121,9 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_counts(names)
 
 
-def bronze_retention(spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 15)) -> DataFrame:
+def bronze_retention(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 6, 15)
+) -> DataFrame:
     """Expire the old partitions of a copy of bronze trips; each day's rows before and after."""
     bronze = Data(spark, data_dir).warehouse("bronze_trips").table(catalog.TRIPS)
     return expire_partitions(bronze, as_of)

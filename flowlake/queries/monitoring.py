@@ -75,7 +75,7 @@ def station_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load of the station list against the one before and against trips, to spot torn loads."""
+    """Each load of the station list against the one before and against trips; shows torn loads."""
     data = Data(spark, data_dir)
     return stations.load_audit(data.read("station_loads"), data.trips("end_station_id"))
 
@@ -86,7 +86,7 @@ def source_freshness(
     first_check: datetime = WEEK_START,
     last_check: datetime | None = WEEK_END + timedelta(hours=2),
 ) -> DataFrame:
-    """The freshness of the status table at every cycle, or without `last_check` at a single time."""
+    """The freshness of the status table at every cycle or, without `last_check`, at one time."""
     bronze = Data(spark, data_dir).read("bronze_station_status")
     verdicts, stale = Scratch(spark).stage_measuring(
         freshness.source_freshness(bronze, first_check, last_check),
@@ -127,7 +127,9 @@ def check_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.failure_incidents(Data(spark, data_dir).read("test_results"))
 
 
-def mart_platform_health(spark: SparkSession, data_dir: str, as_of: datetime = WEEK_END) -> DataFrame:
+def mart_platform_health(
+    spark: SparkSession, data_dir: str, as_of: datetime = WEEK_END
+) -> DataFrame:
     """One row on the last test run, the recent ingestion lag and the data volumes."""
     data = Data(spark, data_dir)
     warehouse = data.warehouse("test_results")
@@ -142,10 +144,14 @@ def daily_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily aggregates of trips, readings and tests, without any raw rows."""
     data = Data(spark, data_dir)
     layers = data.trips("ended_at"), data.status("station_id")
-    return data.store(catalog.DAILY_SUMMARY, health.daily_summary(*layers, data.read("test_results")))
+    return data.store(
+        catalog.DAILY_SUMMARY, health.daily_summary(*layers, data.read("test_results"))
+    )
 
 
-def _recorded(data: Data, to_run: Iterable[checks.Suite], models: Mapping[str, DataFrame]) -> DataFrame:
+def _recorded(
+    data: Data, to_run: Iterable[checks.Suite], models: Mapping[str, DataFrame]
+) -> DataFrame:
     results = checks.run_suites(data.spark, to_run, models.__getitem__)
     checks.record_results(data.warehouse(), results, str(uuid4()))
     log.info("the next layer %s be built", "may" if checks.all_clear(results) else "may not")

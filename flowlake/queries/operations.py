@@ -20,9 +20,11 @@ FIRST_RUN = WEEK_START + timedelta(hours=4)
 def station_status_current(
     spark: SparkSession, data_dir: str, thresholds: FillThresholds = FillThresholds()
 ) -> DataFrame:
-    """Each station's latest bike count, and whether it is nearly empty, low, normal or nearly full."""
+    """Each station's latest bike count, and whether that is critical, low, normal or near full."""
     data = Data(spark, data_dir)
-    rows = availability.current_status(data.status("num_docks_available"), data.stations(), thresholds)
+    rows = availability.current_status(
+        data.status("num_docks_available"), data.stations(), thresholds
+    )
     return data.store(catalog.STATION_STATUS_CURRENT, rows)
 
 
@@ -57,7 +59,9 @@ def inferred_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truck_tour_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred visits chained into the tours that trucks probably drove, stop by stop."""
-    return tours.truck_tours(inferred_rebalancing(spark, data_dir), Data(spark, data_dir).stations())
+    return tours.truck_tours(
+        inferred_rebalancing(spark, data_dir), Data(spark, data_dir).stations()
+    )
 
 
 def demand_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,9 @@ def rebalancing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.rebalancing_zones(Data(spark, data_dir).stations())
 
 
-def inventory_projection(spark: SparkSession, data_dir: str, as_of: datetime = WEEK_END) -> DataFrame:
+def inventory_projection(
+    spark: SparkSession, data_dir: str, as_of: datetime = WEEK_END
+) -> DataFrame:
     """Each station's stock over the next 24 hours without trucks: which will run empty or full."""
     data = Data(spark, data_dir)
     current = availability.current_status(data.status("num_docks_available"), data.stations())

@@ -78,11 +78,15 @@ def small_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         (catalog.DIM_RIDEABLE_TYPE, dimensions.dim_rideable_type(types)),
         (catalog.DIM_TIME, dimensions.dim_time(spark)),
     ]
-    members, bikes, hours = run_together(spark, [partial(warehouse.store, *pair) for pair in tables])
+    members, bikes, hours = run_together(
+        spark, [partial(warehouse.store, *pair) for pair in tables]
+    )
     return stack(
         members.selectExpr("'dim_member_type' AS dimension", "member_type AS dim_value"),
         bikes.selectExpr("'dim_rideable_type' AS dimension", "rideable_type AS dim_value"),
-        hours.selectExpr("'dim_time' AS dimension", "string(time_key) AS dim_value", "period_of_day"),
+        hours.selectExpr(
+            "'dim_time' AS dimension", "string(time_key) AS dim_value", "period_of_day"
+        ),
     )
 
 
@@ -120,7 +124,9 @@ def trip_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.trip_station_versions(data.trips("end_station_id"), data.stations())
 
 
-def warehouse_gated_build(spark: SparkSession, data_dir: str, as_of: datetime = WEEK_END) -> DataFrame:
+def warehouse_gated_build(
+    spark: SparkSession, data_dir: str, as_of: datetime = WEEK_END
+) -> DataFrame:
     """Build all models once with a strict and once with a lenient gate; what each build made."""
     data = Data(spark, data_dir)
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until its input is used up; the result is the table that it keeps."""
+"""The streaming jobs, each run until its input is used up. The result is the table it keeps."""
 
 from __future__ import annotations
 

@@ -23,7 +23,11 @@ _POSITIONS = [f"_{position}" for position in range(len(TRIP_FIELDS))]
 _CSV_RECORD = ", ".join(f"{name} string" for name in [*_POSITIONS, "problem"])
 _WHOLE_RECORD = r"\A" + ",".join([unzip.FIELD_PATTERN] * len(TRIP_FIELDS)) + r"\z"
 _MAX_FIELDS = 1_024
-_CSV_DIALECT = {"escape": '"', "maxColumns": str(_MAX_FIELDS), "columnNameOfCorruptRecord": "problem"}
+_CSV_DIALECT = {
+    "escape": '"',
+    "maxColumns": str(_MAX_FIELDS),
+    "columnNameOfCorruptRecord": "problem",
+}
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +50,9 @@ def parse_archives(archives: DataFrame) -> DataFrame:
         .mapInArrow(unzip.inflate, unzip.BLOCK_SCHEMA)
         .hint("rebalance", "source_key", "block")
     )
-    order = F.expr(f"array({', '.join(f'int(array_position(header, {n!r}))' for n in TRIP_FIELDS)})")
+    order = F.expr(
+        f"array({', '.join(f'int(array_position(header, {n!r}))' for n in TRIP_FIELDS)})"
+    )
     blocks = _with_fields(blocks, "header").withColumn("order", order)
     records = blocks.select(
         "source_key",

@@ -36,7 +36,9 @@ def feed_urls(
     """
     # Elements are read one by one, so that one which is no object spoils none of the others.
     elements = texts_at("body", ["data", language, "feeds"])
-    feeds = F.expr(f"transform({elements}, feed -> {json_object('feed', 'name variant, url variant')})")
+    feeds = F.expr(
+        f"transform({elements}, feed -> {json_object('feed', 'name variant, url variant')})"
+    )
     listed = with_column_once(discovery, "_feeds", feeds).drop("body")
     is_wanted = f"string(feed.name) = feed_name AND {is_kind('feed.url', 'STRING')}"
     status = """CASE WHEN _feeds IS NULL THEN 'bad_document'
@@ -65,11 +67,15 @@ def usable_station_lists(polls: DataFrame) -> DataFrame:
         f"({is_blank(f'entry.{name}')} OR {is_kind(f'entry.{name}', *_ACCEPTED_KINDS[sql_type])})"
         for name, sql_type in STATION_FIELDS.items()
     ]
-    stations = array_at("body", _STATIONS, f"struct<{ddl(dict.fromkeys(STATION_FIELDS, 'variant'))}>")
+    stations = array_at(
+        "body", _STATIONS, f"struct<{ddl(dict.fromkeys(STATION_FIELDS, 'variant'))}>"
+    )
     return (
         with_column_once(spread(polls, "poll_id"), "stations", F.expr(stations))
         .where(f"size(stations) > 0 AND forall(stations, entry -> {' AND '.join(rules)})")
-        .withColumn("stations", F.expr(f"try_cast(stations AS array<struct<{ddl(STATION_FIELDS)}>>)"))
+        .withColumn(
+            "stations", F.expr(f"try_cast(stations AS array<struct<{ddl(STATION_FIELDS)}>>)")
+        )
         .drop("body")
     )
 

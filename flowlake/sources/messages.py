@@ -32,14 +32,18 @@ def validate_messages(
     messages: DataFrame, must_convert: Collection[str] = tuple(STATUS_FIELDS)
 ) -> DataFrame:
     """Add the fields and the `reason` of the `status_entry` in each message's `payload`."""
-    parsed = with_column_once(messages.drop("reason"), "_entry", status_entry("payload", must_convert))
+    parsed = with_column_once(
+        messages.drop("reason"), "_entry", status_entry("payload", must_convert)
+    )
     return parsed.select("*", "_entry.*").drop("_entry")
 
 
 def _regular_entry(text: str) -> str:
     """Nearly all entries have just the expected types, and a typed read is several times faster."""
     values = {name: f"object.{name}" for name in STATUS_FIELDS}
-    is_complete = "schema_of_variant(object.station_id) = 'STRING' AND isnotnull(object.last_reported)"
+    is_complete = (
+        "schema_of_variant(object.station_id) = 'STRING' AND isnotnull(object.last_reported)"
+    )
     entry = f"IF({is_complete}, {_entry(values, 'NULL')}, NULL)"
     return json_object(text, ddl(STATUS_FIELDS | {"station_id": "variant"}), entry)
 
@@ -51,8 +55,12 @@ def _any_entry(text: str, must_convert: Collection[str]) -> str:
         for name, sql_type in STATUS_FIELDS.items()
     }
     values["station_id"] = identifier("kind.station_id", "object.station_id")
-    absent = " OR ".join(f"(kind.{name} IS NULL AND object.{name} IS NULL)" for name in REQUIRED_FIELDS)
-    lost = " OR ".join(f"(typed.{name} IS NULL AND object.{name} IS NOT NULL)" for name in must_convert)
+    absent = " OR ".join(
+        f"(kind.{name} IS NULL AND object.{name} IS NULL)" for name in REQUIRED_FIELDS
+    )
+    lost = " OR ".join(
+        f"(typed.{name} IS NULL AND object.{name} IS NOT NULL)" for name in must_convert
+    )
     reason = f"CASE WHEN {absent} THEN 'missing_key' WHEN {lost} THEN 'bad_value' END"
     judged = _entry({name: f"typed.{name}" for name in STATUS_FIELDS}, reason)
     kinds = f"from_json({text}, '{ddl(dict.fromkeys(STATUS_FIELDS, 'variant'))}')"

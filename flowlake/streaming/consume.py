@@ -78,5 +78,8 @@ def _drain(warehouse: Warehouse, version: int) -> DataFrame:
 
 
 def _valid_readings(judged: DataFrame, mark: Mark) -> DataFrame:
-    lineage = {"_ingested_at": F.col("received_at"), "_batch_id": F.lit(f"{mark.writer}-{mark.position}")}
+    lineage = {
+        "_ingested_at": F.col("received_at"),
+        "_batch_id": F.lit(f"{mark.writer}-{mark.position}"),
+    }
     return judged.where("reason IS NULL").withColumns(lineage)

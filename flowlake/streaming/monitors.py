@@ -37,7 +37,9 @@ def maintain_lag_windows(warehouse: Warehouse, bronze: DataFrame, every: str | N
             F.expr(f"count_if(lag < {SLO_MINUTES}) AS on_time"),
             F.expr("max(lag) AS max_lag_minutes"),
         )
-        .selectExpr("*", "window.start AS window_start", f"on_time >= {SLO_SHARE} * deliveries AS slo_met")
+        .selectExpr(
+            "*", "window.start AS window_start", f"on_time >= {SLO_SHARE} * deliveries AS slo_met"
+        )
     )
     run_upserts(warehouse, "lag-windows", windows, table, ["window_start"], every=every)
 
@@ -48,7 +50,7 @@ def maintain_message_counts(
     """Keep `messages_per_minute`: all deliveries, and how many were invalid, fresh or duplicates.
 
     A reading is fresh in the minute of its earliest delivery. Those minutes are kept in
-    `first_deliveries`, by the day of the reading, so a batch looks up only the days that it is about.
+    `first_deliveries` by the day of the reading, so a batch looks up only the days it is about.
     """
     figures = warehouse.table(catalog.MESSAGES_PER_MINUTE).create()
     firsts = warehouse.table(catalog.FIRST_DELIVERIES)
@@ -86,6 +88,8 @@ def _fresh_changes(earliest: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _minute_totals(parts: DataFrame) -> DataFrame:
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", "invalid", "fresh")]
+    sums = [
+        F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", "invalid", "fresh")
+    ]
     totals = parts.groupBy("minute_utc").agg(*sums)
     return totals.selectExpr("*", "messages - invalid - fresh AS duplicates")

@@ -79,7 +79,9 @@ def maintain_coverage(warehouse: Warehouse, bronze: DataFrame, every: str | None
     counted = warehouse.table(catalog.COVERED_READINGS)
 
     def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
-        fresh = scratch.stage(without_keys_of(batch.distinct(), counted.read_near(batch), READING_KEY))
+        fresh = scratch.stage(
+            without_keys_of(batch.distinct(), counted.read_near(batch), READING_KEY)
+        )
         spans = _spans(fresh, hour_start("observed_at_utc"))
         reopened = _within_reach(sessions.read(), _spans(fresh))
         joined = merge_spans(spans.union(reopened), "station_id", READING_HOLDS_SECONDS)

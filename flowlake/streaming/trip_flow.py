@@ -27,7 +27,9 @@ def maintain_trip_flow(warehouse: Warehouse, bronze: DataFrame, every: str | Non
     def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
         before = rides.read()
         if rides.has_files():
-            before = scratch.stage(with_keys_of(before, batch.select("ride_id").distinct(), ["ride_id"]))
+            before = scratch.stage(
+                with_keys_of(before, batch.select("ride_id").distinct(), ["ride_id"])
+            )
         after = scratch.stage(latest_trip_copies(before.union(batch), through="end_station_id"))
         flow.fold_in(_contribution(after, 1).union(_contribution(before, -1)), _totals, mark)
         rides.merge(after, ["ride_id"], mark, replacing=before)

@@ -50,7 +50,9 @@ def dataset(tmp_path_factory):
         if kind not in ("awkward", "empty"):
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
         if not (generated / name).exists():
-            write_tables(generated / name, awkward_tables(int(seed or 0)) if kind == "awkward" else {})
+            write_tables(
+                generated / name, awkward_tables(int(seed or 0)) if kind == "awkward" else {}
+            )
         return str(generated / name)
 
     return folder

@@ -110,7 +110,9 @@ def _trip(random: Random) -> dict:
     seconds = random.choice([-600, 0, 0.3, 59, 60, 600, 600, 1200, 3600, 86_400, 86_401])
     trip = {
         "ride_id": _hot(random, ["HOT", "hot", "", *map(str, range(900))]),
-        "rideable_type": random.choice(["classic_bike", "electric_bike"] * 9 + ["", "Classic_Bike"]),
+        "rideable_type": random.choice(
+            ["classic_bike", "electric_bike"] * 9 + ["", "Classic_Bike"]
+        ),
         "started_at": start,
         "ended_at": start + timedelta(seconds=seconds),
         "member_casual": random.choice(["member", "casual"] * 9 + ["member ", ""]),
@@ -173,7 +175,9 @@ def _station_loads(random: Random) -> list[dict]:
         listed = [version(n) if random.random() < 0.3 else row for n, row in enumerate(listed)]
         extras = [version(random.randrange(len(STATIONS))), version(0) | {"station_id": None}]
         for row in random.sample(listed, random.choice([5, 9, 10])) + extras:
-            rows.append(row | {"_ingested_at": loaded_at, "_batch_id": random.choice(["p", "q", None])})
+            rows.append(
+                row | {"_ingested_at": loaded_at, "_batch_id": random.choice(["p", "q", None])}
+            )
     return _with_repeats(random, rows)
 
 
@@ -187,7 +191,7 @@ def _archives(random: Random) -> list[dict]:
     sound = zip_of({"a.csv": trips()})
     tables = [
         *(trips() for _ in range(6)),
-        "﻿" + trips(quoting=csv.QUOTE_ALL, lineterminator="\n"),
+        "\ufeff" + trips(quoting=csv.QUOTE_ALL, lineterminator="\n"),
         trips(columns=sorted(TRIP_FIELDS)),
         "\n" + trips().replace("\r\n", "\r\n\r\n").rstrip(),
         HEADER,
@@ -200,8 +204,14 @@ def _archives(random: Random) -> list[dict]:
         trips() + "," * 12,
         trips() + " \n",
         record().encode().replace(b"member\n", b"\xff\n"),
-        *(record(time=time) for time in ("2025-02-30 10:00:00", "2025-01-01", "2025-01-01T10:00:00")),
-        *(record(time=f"2025-01-01 {time}") for time in ("24:00:00", "10:00:00.5", "10:00:00.1234567")),
+        *(
+            record(time=time)
+            for time in ("2025-02-30 10:00:00", "2025-01-01", "2025-01-01T10:00:00")
+        ),
+        *(
+            record(time=f"2025-01-01 {time}")
+            for time in ("24:00:00", "10:00:00.5", "10:00:00.1234567")
+        ),
         *(record(lat=lat) for lat in ("north", "NaN", " 40", "40d", "-.5", "+4e1")),
         *(record(name=name) for name in ('"two\r\n\nlines ""x"""', '5" pier', " #pad\\ ", '""')),
     ]
@@ -224,12 +234,27 @@ def _archives(random: Random) -> list[dict]:
 
 def _listings(random: Random, keys: list[str]) -> list[dict]:
     name = "-bikeshare-tripdata"
-    others = [f"A-202410{name}.csv.zip", f"Z-202411{name}.zip", f"2024{name}.zip", f"202413{name}.zip"]
-    others += [f"a &amp; b/202410{name}.zip", f" 202502{name}.zip", f"202502{name}.zip\n", "007", ""]
+    others = [
+        f"A-202410{name}.csv.zip",
+        f"Z-202411{name}.zip",
+        f"2024{name}.zip",
+        f"202413{name}.zip",
+    ]
+    others += [
+        f"a &amp; b/202410{name}.zip",
+        f" 202502{name}.zip",
+        f"202502{name}.zip\n",
+        "007",
+        "",
+    ]
 
     def entry(key: str) -> str:
-        etag = random.choice(["<ETag>&quot;e1&quot;</ETag>"] * 6 + ['<ETag>""e"2"</ETag>', "<ETag/>", ""])
-        size = random.choice(["<Size>12</Size>"] * 4 + ["<Size/>", "<Size>1.5</Size>", "<Size>x</Size>", ""])
+        etag = random.choice(
+            ["<ETag>&quot;e1&quot;</ETag>"] * 6 + ['<ETag>""e"2"</ETag>', "<ETag/>", ""]
+        )
+        size = random.choice(
+            ["<Size>12</Size>"] * 4 + ["<Size/>", "<Size>1.5</Size>", "<Size>x</Size>", ""]
+        )
         return f"<Key>{key}</Key>{etag}{size}"
 
     bodies = [listing_page(*map(entry, keys + others), "<Size>1</Size>"), listing_page(), "", None]
@@ -295,12 +320,20 @@ def _entry(random: Random, values: dict, odd_share: float) -> str:
 def _information_polls(random: Random) -> list[dict]:
     def station() -> str:
         values = {"station_id": random.choice(STATIONS), "short_name": random.choice(CODES)}
-        values |= {"name": random.choice(NAMES), "lat": 40.123456, "lon": -74, "capacity": 9, "x": [1]}
+        values |= {
+            "name": random.choice(NAMES),
+            "lat": 40.123456,
+            "lon": -74,
+            "capacity": 9,
+            "x": [1],
+        }
         return _entry(random, values, 0.3)
 
     bodies = [_feed([station() for _ in range(random.randrange(5))]) for _ in range(40)]
     bodies += [*BROKEN_JSON, None, _feed([station(), "null"]), _feed([station(), "3"])]
-    rows = [{"url": f"https://feeds.example/{random.randrange(5)}", "body": body} for body in bodies]
+    rows = [
+        {"url": f"https://feeds.example/{random.randrange(5)}", "body": body} for body in bodies
+    ]
     return _fetches(random, "poll_id", rows)
 
 
@@ -314,8 +347,14 @@ def _status_entry(random: Random, odd_share: float) -> str:
 
 
 def _status_polls(random: Random) -> list[dict]:
-    bodies = [_feed([_status_entry(random, 0.2) for _ in range(random.randrange(12))]) for _ in range(150)]
-    bodies += [*BROKEN_JSON, None, *(_feed([odd, _status_entry(random, 0)]) for odd in ("null", "4"))]
+    bodies = [
+        _feed([_status_entry(random, 0.2) for _ in range(random.randrange(12))]) for _ in range(150)
+    ]
+    bodies += [
+        *BROKEN_JSON,
+        None,
+        *(_feed([odd, _status_entry(random, 0)]) for odd in ("null", "4")),
+    ]
     rows = [{"system_id": f"sys-{random.randrange(3)}", "body": body} for body in bodies]
     return _fetches(random, "poll_id", rows, minutes=300)
 
@@ -323,7 +362,14 @@ def _status_polls(random: Random) -> list[dict]:
 def _status_messages(random: Random) -> list[dict]:
     valid = _status_entry(random, 0)
     payloads = [_status_entry(random, 0.5) for _ in range(200)] + BROKEN_JSON
-    payloads += [f"[{valid}]", f"{valid} x", valid + valid, f"{valid},{valid}", f"\n {valid} ", valid[:-1]]
+    payloads += [
+        f"[{valid}]",
+        f"{valid} x",
+        valid + valid,
+        f"{valid},{valid}",
+        f"\n {valid} ",
+        valid[:-1],
+    ]
     payloads += [valid.replace("0.1", "NaN"), valid.replace("}}", "},}")]
     for name in ("station_id", "last_reported", "is_renting"):
         payloads += [f'{valid[:-1]}, "{name}": {value}}}' for value in ODD_JSON_VALUES]
@@ -359,4 +405,7 @@ def _weather(random: Random) -> list[dict]:
         return random.choice([values, values, None])
 
     measures = ("temperature_c", "precipitation_mm", "wind_kmh")
-    return [{"day_utc": date(2025, 3, day)} | {name: hours() for name in measures} for day in range(9, 28)]
+    return [
+        {"day_utc": date(2025, 3, day)} | {name: hours() for name in measures}
+        for day in range(9, 28)
+    ]

@@ -41,13 +41,19 @@ def listed_objects(data_dir: str) -> list[dict]:
 def period_files(data_dir: str) -> list[dict]:
     periods = defaultdict(list)
     for row in listed_objects(data_dir):
-        name = re.fullmatch(r"([A-Z]+-|)(\d{4})(\d\d)-bikeshare-tripdata(\.csv)?\.zip", row["source_key"])
+        name = re.fullmatch(
+            r"([A-Z]+-|)(\d{4})(\d\d)-bikeshare-tripdata(\.csv)?\.zip", row["source_key"]
+        )
         if name and 1 <= int(name[3]) <= 12:
             url = f"https://tripdata.example/{row['source_key']}"
             periods[name[1].rstrip("-"), f"{name[2]}-{name[3]}"].append(row | {"source_url": url})
     return [
         {"file_group": group, "period": period, "matches": len(files)}
-        | ({"status": "resolved"} | files[0] if len(files) == 1 else {"status": "ambiguous"} | dict.fromkeys(files[0]))
+        | (
+            {"status": "resolved"} | files[0]
+            if len(files) == 1
+            else {"status": "ambiguous"} | dict.fromkeys(files[0])
+        )
         for (group, period), files in periods.items()
     ]
 
@@ -59,7 +65,9 @@ def read_archive(content: bytes) -> tuple[str, int | None, list[dict]]:
         members = {name: archive.read(name) for name in archive.namelist()}
     except (zipfile.BadZipFile, zlib.error, EOFError):
         return "bad_zip", None, []
-    tables = [name for name in members if name.endswith(".csv") and not name.startswith("__MACOSX/")]
+    tables = [
+        name for name in members if name.endswith(".csv") and not name.startswith("__MACOSX/")
+    ]
     if len(tables) != 1:
         return "member_count", len(tables), []
     text = members[tables[0]].decode("utf-8-sig", "surrogateescape")
@@ -102,7 +110,9 @@ def file_loads(data_dir: str, manifest: list[dict], reload: bool = False) -> lis
             verdict, _, records = read_archive(contents[key])
             outcome = "loaded" if verdict == "ok" else "rejected"
         lineage = {"_source_file": key, "_ingested_at": datetime.max, "_batch_id": batch}
-        file["downloaded"] = outcome in ("loaded", "rejected") and status not in ("downloaded", "loaded")
+        file["downloaded"] = (
+            outcome in ("loaded", "rejected") and status not in ("downloaded", "loaded")
+        )
         file["records"] = [record | lineage for record in records]
         loads.append(file | {"batch_id": batch, "outcome": outcome, "rows_loaded": len(records)})
     return loads
@@ -144,7 +154,9 @@ def usable_stations(body: str | None) -> list[dict]:
         return row | {name: float(row[name]) for name in ("lat", "lon") if row[name] is not None}
 
     entries = parse_json(body, "data", "stations")
-    return list(map(as_row, entries)) if isinstance(entries, list) and all(map(is_sound, entries)) else []
+    return list(map(as_row, entries)) if isinstance(entries, list) and all(
+        map(is_sound, entries)
+    ) else []
 
 
 def station_list(data_dir: str) -> list[dict]:
@@ -155,7 +167,9 @@ def station_list(data_dir: str) -> list[dict]:
     for poll in in_order(data_dir, "information_polls", "poll_id"):
         if stations := usable_stations(poll["body"]):
             lists[poll["url"]] = [{"poll_id": poll["poll_id"]} | station for station in stations]
-    return [{"system_id": system} | row for system, url in urls.items() for row in lists.get(url, [])]
+    return [
+        {"system_id": system} | row for system, url in urls.items() for row in lists.get(url, [])
+    ]
 
 
 def _fits(number, bits: int) -> bool:
@@ -202,12 +216,16 @@ def filtered_polls(data_dir: str) -> tuple[list[dict], dict]:
 
     def has_keys(entry) -> bool:
         is_object = isinstance(entry, dict)
-        return is_object and type(entry.get("station_id")) is str and _fits(entry.get("last_reported"), 64)
+        return is_object and type(entry.get("station_id")) is str and _fits(
+            entry.get("last_reported"), 64
+        )
 
     polls, state = in_order(data_dir, "status_polls", "poll_id"), {}
     for poll in polls:
         entries = parse_json(poll["body"], "data", "stations")
-        poll["entries"] = entries if isinstance(entries, list) and all(map(has_keys, entries)) else None
+        poll["entries"] = (
+            entries if isinstance(entries, list) and all(map(has_keys, entries)) else None
+        )
         poll["changes"] = [
             {
                 "poll_id": poll["poll_id"],
@@ -230,7 +248,11 @@ def published(data_dir: str) -> list[dict]:
 
 def seen_state(data_dir: str) -> list[dict]:
     return [
-        {"station_id": station, "last_reported": last["last_reported"], "seen_at": last["received_at"]}
+        {
+            "station_id": station,
+            "last_reported": last["last_reported"],
+            "seen_at": last["received_at"],
+        }
         for station, last in filtered_polls(data_dir)[1].items()
     ]
 
@@ -272,7 +294,9 @@ def is_located(point: dict) -> bool:
 
 
 def distance_km(one: dict, other: dict) -> float:
-    lat1, lng1, lat2, lng2 = (math.radians(point[axis]) for point in (one, other) for axis in ("lat", "lng"))
+    lat1, lng1, lat2, lng2 = (
+        math.radians(point[axis]) for point in (one, other) for axis in ("lat", "lng")
+    )
     across = math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across))
 

@@ -72,7 +72,9 @@ def project(rows: DataFrame | Iterable[dict], columns: Sequence[str]) -> list[di
     return [{name: row[name] for name in columns} for row in rows_of(rows)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]
+) -> None:
     """Equal as multisets, with the same columns; doubles may differ in their last digits."""
     found, wanted = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for one, other in zip(found, wanted, strict=False):

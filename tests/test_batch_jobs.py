@@ -43,7 +43,11 @@ def bucket(data):
 
 def trip(ride_id, ingested, started=None, **others):
     lineage = {"_source_file": "file", "_ingested_at": ingested, "_batch_id": "batch"}
-    return {"ride_id": ride_id, "started_at": started, "ended_at": datetime(2025, 1, 9)} | lineage | others
+    return {
+        "ride_id": ride_id,
+        "started_at": started,
+        "ended_at": datetime(2025, 1, 9),
+    } | lineage | others
 
 
 def test_ingest_survives_a_stop_after_every_write(warehouse, awkward, bucket):
@@ -54,15 +58,23 @@ def test_ingest_survives_a_stop_after_every_write(warehouse, awkward, bucket):
     loads = plain.file_loads(awkward, [])
     records = [record for load in loads for record in load["records"]]
     assert_has_rows(warehouse.read("trips").drop("_ingested_at"), records)
-    loaded = [load | {"row_count": load["rows_loaded"]} for load in loads if load["outcome"] == "loaded"]
-    assert_has_rows(warehouse.read("manifest").where("status = 'loaded'").drop("status", "ingested_at"), loaded)
+    loaded = [
+        load | {"row_count": load["rows_loaded"]} for load in loads if load["outcome"] == "loaded"
+    ]
+    assert_has_rows(
+        warehouse.read("manifest").where("status = 'loaded'").drop("status", "ingested_at"), loaded
+    )
     downloads = {load["source_key"] for load in loads if load["downloaded"]}
-    originals = [row for row in read_table(awkward, "trip_archives") if row["source_key"] in downloads]
+    originals = [
+        row for row in read_table(awkward, "trip_archives") if row["source_key"] in downloads
+    ]
     assert_has_rows(warehouse.read("trip_archives").drop("etag"), originals)
 
 
 def test_ingest_takes_groups_and_periods(warehouse, bucket):
-    outcomes = rows_of(ingest_trip_files(warehouse, *bucket, groups=["A"], periods=["2024-10", "2023-01"]))
+    outcomes = rows_of(
+        ingest_trip_files(warehouse, *bucket, groups=["A"], periods=["2024-10", "2023-01"])
+    )
     assert {(row["file_group"], row["period"], row["outcome"]) for row in outcomes} == {
         ("A", "2024-10", "ambiguous"),
         ("A", "2023-01", "not_found"),
@@ -75,7 +87,12 @@ def test_repeated_backfill_doubles_bronze_but_not_silver(spark, warehouse, bucke
     first = rows_of(backfill(warehouse, *bucket, "2024-11", "2025-01"))
     second = backfill(warehouse, *bucket, "2024-11", "2025-01")
     assert_same_rows(second, [row | {"bronze_rows": 2 * row["bronze_rows"]} for row in first])
-    assert warehouse.read("trips").selectExpr("min(_ingested_at)", "count(DISTINCT _ingested_at)").first() == (far_future, 3)
+    assert (
+        warehouse.read("trips").selectExpr(
+            "min(_ingested_at)", "count(DISTINCT _ingested_at)"
+        ).first()
+        == (far_future, 3)
+    )
     assert warehouse.read("last_trip_load").where("downloaded").isEmpty()
 
 
@@ -128,18 +145,27 @@ def test_health_mart_only_warns_before_the_first_test_run(spark, tmp_path, caplo
 
 def test_station_loads_merge_one_by_one_and_twice(warehouse, data):
     loads = data.read("station_loads")
-    for condition in ("year(_ingested_at) = 2024", "_ingested_at < TIMESTAMP_NTZ '2025-03-22'", "true", "true"):
+    for condition in (
+        "year(_ingested_at) = 2024", "_ingested_at < TIMESTAMP_NTZ '2025-03-22'", "true", "true"
+    ):
         merge_station_loads(warehouse, loads.where(condition))
-    assert_same_rows(warehouse.read("station_snapshot_scd2"), stated(data.folder, "station_snapshot_scd2"))
+    assert_same_rows(
+        warehouse.read("station_snapshot_scd2"), stated(data.folder, "station_snapshot_scd2")
+    )
 
 
 @pytest.mark.parametrize(
     ("table", "statement", "high_water_mark"),
-    [("fct_trip_merged", "fct_trip_merge", False), ("fct_trip_incremental", "fct_trip_incremental", True)],
+    [
+        ("fct_trip_merged", "fct_trip_merge", False),
+        ("fct_trip_incremental", "fct_trip_incremental", True),
+    ],
 )
 def test_trip_fact_resumes_and_repeats(warehouse, data, table, statement, high_water_mark):
     def job(opened):
-        merge_deliveries(opened.table(table), data.read("bronze_trips"), data.stations(), high_water_mark)
+        merge_deliveries(
+            opened.table(table), data.read("bronze_trips"), data.stations(), high_water_mark
+        )
 
     run_with_stops(warehouse, job, table)
     finished = warehouse.table(table).snapshot()
@@ -154,7 +180,11 @@ def test_high_water_mark_takes_everything_until_there_is_a_start_time(spark, tmp
     bronze = [trip("timeless", february), trip("mark", march, ten)]
     bronze += [trip("early", april, nine), trip("tied", april, ten), trip("later", april, eleven)]
     fact = star_schema.fct_trip_incremental(spark, write_tables(tmp_path, {"bronze_trips": bronze}))
-    assert dict(fact.selectExpr("ride_id", "month(run_month)").collect()) == {"timeless": 3, "mark": 3, "later": 4}
+    assert dict(fact.selectExpr("ride_id", "month(run_month)").collect()) == {
+        "timeless": 3,
+        "mark": 3,
+        "later": 4,
+    }
 
 
 def test_repeating_a_recommendation_run_replaces_only_that_run(warehouse, data):
@@ -163,7 +193,10 @@ def test_repeating_a_recommendation_run_replaces_only_that_run(warehouse, data):
     record_recommendations(*inputs, FIRST_RUN, WEEK_END)
     before = rows_of(warehouse.read("rebalancing_recommendations"))
     record_recommendations(*inputs, FIRST_RUN, FIRST_RUN, RebalancingPolicy(bring_below=100))
-    expected = [row | {"action": "REDISTRIBUTE_BIKES"} if row["run_at"] == FIRST_RUN else row for row in before]
+    expected = [
+        row | {"action": "REDISTRIBUTE_BIKES"} if row["run_at"] == FIRST_RUN else row
+        for row in before
+    ]
     assert expected != before
     assert_same_rows(warehouse.read("rebalancing_recommendations"), expected)
 

@@ -25,13 +25,17 @@ def test_from_raw_sources_to_sql(spark, dataset, tmp_path, capsys, caplog):
     assert run("expire", "station_status", "--as-of", "2030-01-01") == 0
     assert run("compact", "trips") == 0
     capsys.readouterr()
-    counts = "(SELECT count(*) FROM station_status), (SELECT sum(trips) FROM daily_summary) - count(*)"
+    counts = (
+        "(SELECT count(*) FROM station_status), (SELECT sum(trips) FROM daily_summary) - count(*)"
+    )
     assert run("sql", f"SELECT concat_ws('/', {counts}, count(*) > 0) FROM stg_trips") == 0
     assert "0/0/true" in capsys.readouterr().out
 
 
 def test_query_writes_its_result(spark, awkward, tmp_path):
-    assert main(["query", "peak_hours", "--data", awkward, "--output", str(tmp_path / "out")], spark) == 0
+    assert main(
+        ["query", "peak_hours", "--data", awkward, "--output", str(tmp_path / "out")], spark
+    ) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), stated(awkward, "peak_hours"))
 
 

@@ -34,7 +34,11 @@ def rmse(errors):
 
 
 def station_events(data_dir):
-    return [row for row in stated(data_dir, "trip_ends") if row["station_id"] is not None and row["at_local"]]
+    return [
+        row
+        for row in stated(data_dir, "trip_ends")
+        if row["station_id"] is not None and row["at_local"]
+    ]
 
 
 def test_net_flow_model_beats_zero_and_the_seasonal_mean(spark, large):
@@ -46,7 +50,9 @@ def test_net_flow_model_beats_zero_and_the_seasonal_mean(spark, large):
 
 
 def test_demand_model_beats_each_stations_training_mean(spark, large):
-    learned, events = table(forecasts.station_demand_forecast(spark, large)), table(station_events(large))
+    learned, events = (
+        table(forecasts.station_demand_forecast(spark, large)), table(station_events(large))
+    )
     departures, training = events[events.change < 0], events[events.at_local < WEEK_START]
     blocks = (WEEK_START - training.at_local.min().normalize()) / timedelta(hours=3)
     means = departures[departures.at_local < WEEK_START].groupby("station_id").size() / blocks
@@ -82,10 +88,14 @@ def test_stockout_risk_ranks_held_out_hours(spark, large):
 def test_later_trips_never_change_a_forecast(spark, awkward, tmp_path, forecast):
     data, turn = Data(spark, awkward), instant(datetime(2025, 3, 22, 21))
     events = hourly_events(data.trips(), data.stations())
-    surge = events.withColumn("departures", F.col("departures") + F.when(F.col("at") >= turn, 50).otherwise(0))
+    surge = events.withColumn(
+        "departures", F.col("departures") + F.when(F.col("at") >= turn, 50).otherwise(0)
+    )
 
     def until_turn(history, name):
-        rows = forecast(history, data.read("weather_days"), forecasts.LAST_TEN_DAYS, str(tmp_path / name))
+        rows = forecast(
+            history, data.read("weather_days"), forecasts.LAST_TEN_DAYS, str(tmp_path / name)
+        )
         station, time, _, prediction = rows.columns
         return sorted(rows.where(F.col(time) <= turn).select(station, time, prediction).collect())
 
@@ -99,8 +109,13 @@ def test_later_readings_never_change_a_risk(spark, awkward, tmp_path):
     status, turn = Data(spark, awkward).status(), instant(datetime(2025, 3, 27, 2))
     bikes = F.when(F.col("observed_at_utc") >= turn, 0).otherwise(1) * F.col("num_bikes_available")
     usual, emptied = (
-        stockout_risk(rows, datetime(2025, 3, 27), str(tmp_path / name)).where(F.col("hour_utc") <= turn)
-        for name, rows in [("usual", status), ("emptied", status.withColumn("num_bikes_available", bikes))]
+        stockout_risk(rows, datetime(2025, 3, 27), str(tmp_path / name)).where(
+            F.col("hour_utc") <= turn
+        )
+        for name, rows in [
+            ("usual", status),
+            ("emptied", status.withColumn("num_bikes_available", bikes)),
+        ]
     )
     assert usual.count()
     assert_same_rows(usual.drop("went_empty"), emptied.drop("went_empty"))
@@ -111,9 +126,13 @@ def test_error_report_covers_every_station(spark, awkward):
     stations = report[report.level == "station"].set_index("station_id").sort_index()
     seasonal = table(stated(awkward, "seasonal_naive_forecast")).groupby("station_id")
     assert list(stations.baseline_mae) == pytest.approx(list(seasonal.abs_error.mean()))
-    assert list(stations.zero_mae) == pytest.approx([rows.actual_net_flow.abs().mean() for _, rows in seasonal])
+    assert list(stations.zero_mae) == pytest.approx(
+        [rows.actual_net_flow.abs().mean() for _, rows in seasonal]
+    )
     overall = report[report.level == "all"].squeeze()
-    assert (overall.hours, overall.model_mae) == (240 * len(stations), pytest.approx(stations.model_mae.mean()))
+    assert (overall.hours, overall.model_mae) == (
+        240 * len(stations), pytest.approx(stations.model_mae.mean())
+    )
     assert (report.model_wins == (report.model_mae < report.baseline_mae)).all()
 
 
@@ -130,15 +149,21 @@ def test_clusters_hold_similar_profiles(spark, data_dir):
     for event in station_events(data_dir):
         counts[event["station_id"]][event["at_local"].hour + 24 * (event["change"] > 0)] += 1
     rows = rows_of(forecasts.station_usage_clusters(spark, data_dir))
-    assert {row["station_id"]: row["events"] for row in rows} == {key: c.total() for key, c in counts.items()}
+    assert {row["station_id"]: row["events"] for row in rows} == {
+        key: c.total() for key, c in counts.items()
+    }
     if not rows:
         return
-    profiles = np.array([[counts[row["station_id"]][slot] / row["events"] for slot in range(48)] for row in rows])
+    profiles = np.array(
+        [[counts[row["station_id"]][slot] / row["events"] for slot in range(48)] for row in rows]
+    )
     clusters = np.array([row["cluster"] for row in rows])
     assert set(clusters) == {0, 1, 2}
     means = [profiles[clusters == cluster].mean(axis=0) for cluster in range(3)]
     distances = np.array([np.linalg.norm(profiles - mean, axis=1) for mean in means])
-    assert [row["distance"] for row in rows] == pytest.approx(list(distances[clusters, range(len(rows))]))
+    assert [row["distance"] for row in rows] == pytest.approx(
+        list(distances[clusters, range(len(rows))])
+    )
     assert np.mean(distances.argmin(axis=0) == clusters) >= 0.95
 
 
@@ -146,12 +171,18 @@ def test_clusters_hold_similar_profiles(spark, data_dir):
 def test_rare_profiles_still_get_their_own_cluster(spark, kinds):
     profiles = [[1.0, 0.0]] * 200 + [[0.0, 1.0], [0.001, 0.999]][: kinds - 1]
     rows = [(str(number), 1, profile) for number, profile in enumerate(profiles)]
-    found = usage_clusters(frame(spark, "station_id string, events bigint, profile array<double>", rows))
+    found = usage_clusters(
+        frame(spark, "station_id string, events bigint, profile array<double>", rows)
+    )
     assert found.select("cluster").distinct().count() == kinds
 
 
 @pytest.mark.parametrize(
-    "query", [forecasts.net_flow_forecast, forecasts.stockout_risk, forecasts.station_usage_clusters]
+    "query", [
+        forecasts.net_flow_forecast,
+        forecasts.stockout_risk,
+        forecasts.station_usage_clusters,
+    ]
 )
 def test_models_without_any_history_give_no_rows(spark, dataset, query):
     assert query(spark, dataset("empty")).count() == 0

@@ -27,16 +27,25 @@ def test_repeated_and_skipped_hour_read_as_standard_time(evaluate):
         datetime(2025, 3, 9, 2, 30): datetime(2025, 3, 9, 7, 30),
         None: None,
     }
-    assert evaluate(temporal.to_utc("t"), "t timestamp_ntz", *zip(expected)) == list(expected.values())
+    assert (
+        evaluate(temporal.to_utc("t"), "t timestamp_ntz", *zip(expected)) == list(expected.values())
+    )
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Europe/Berlin"])
 def test_conversions_agree_with_the_zone_database_all_year(evaluate, zone):
-    times = [datetime(2024, 6, 1) + timedelta(minutes=30 * n, microseconds=-(n % 3)) for n in range(17_520)]
-    offsets = [[t.replace(tzinfo=ZoneInfo(zone), fold=fold).utcoffset() for fold in (0, 1)] for t in times]
+    times = [
+        datetime(2024, 6, 1) + timedelta(minutes=30 * n, microseconds=-(n % 3))
+        for n in range(17_520)
+    ]
+    offsets = [
+        [t.replace(tzinfo=ZoneInfo(zone), fold=fold).utcoffset() for fold in (0, 1)] for t in times
+    ]
     as_utc = [time - min(both) for time, both in zip(times, offsets, strict=True)]
     assert evaluate(temporal.to_utc("t", zone), "t timestamp_ntz", *zip(times)) == as_utc
-    as_local = [ZoneInfo(zone).fromutc(t.replace(tzinfo=ZoneInfo(zone))).replace(tzinfo=None) for t in times]
+    as_local = [
+        ZoneInfo(zone).fromutc(t.replace(tzinfo=ZoneInfo(zone))).replace(tzinfo=None) for t in times
+    ]
     assert evaluate(temporal.to_local("t", zone), "t timestamp_ntz", *zip(times)) == as_local
 
 
@@ -44,19 +53,29 @@ def test_seconds_between_cuts_each_time_first(evaluate):
     early, late = datetime(2025, 1, 1, 0, 0, 0, 900_000), datetime(2025, 1, 1, 0, 0, 1, 200_000)
     around_1970 = datetime(1969, 12, 31, 23, 59, 59, 900_000), datetime(1970, 1, 1)
     pairs = (early, late), (late, early), around_1970, (None, late)
-    seconds = evaluate(temporal.seconds_between("a", "b"), "a timestamp_ntz, b timestamp_ntz", *pairs)
+    seconds = evaluate(
+        temporal.seconds_between("a", "b"), "a timestamp_ntz, b timestamp_ntz", *pairs
+    )
     assert seconds == [1, -1, 1, None]
 
 
 def test_epoch_seconds_outside_the_calendar_are_null(evaluate):
     seconds = [temporal.FIRST_SECOND - 1, temporal.FIRST_SECOND, 0, temporal.LAST_SECOND, 2**63 - 1]
     times = evaluate(temporal.from_epoch_seconds("s"), "s bigint", *zip(seconds))
-    assert times == [None, datetime.min, datetime(1970, 1, 1), datetime(9999, 12, 31, 23, 59, 59), None]
+    assert times == [
+        None,
+        datetime.min,
+        datetime(1970, 1, 1),
+        datetime(9999, 12, 31, 23, 59, 59),
+        None,
+    ]
 
 
 def test_calendar_parts_in_an_hour_that_the_session_zone_skips(evaluate):
     parts = [temporal.hour_start, temporal.date_key, temporal.time_key, temporal.day_of_week]
-    found = evaluate(F.struct(*(part("t") for part in parts)), "t timestamp_ntz", (datetime(2024, 10, 6, 2, 15),))
+    found = evaluate(
+        F.struct(*(part("t") for part in parts)), "t timestamp_ntz", (datetime(2024, 10, 6, 2, 15),)
+    )
     assert found == [(datetime(2024, 10, 6, 2), 20241006, 2, 0)]
 
 
@@ -73,4 +92,7 @@ def test_ratios(evaluate):
 
 
 def test_normalised_name_keeps_accents(evaluate):
-    assert evaluate(normalised_name("n"), "n string", (" Élm St. & 1st_",), ("--",)) == ["élmst1st", ""]
+    assert evaluate(normalised_name("n"), "n string", (" Élm St. & 1st_",), ("--",)) == [
+        "élmst1st",
+        "",
+    ]

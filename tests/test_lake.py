@@ -23,7 +23,9 @@ FLAT = TableSpec("test", "flat", COLUMNS)
 @pytest.fixture
 def rows(spark):
     def of(*triples):
-        return frame(spark, COLUMNS, [(k, day and datetime(2025, 1, day), v) for k, day, v in triples])
+        return frame(
+            spark, COLUMNS, [(k, day and datetime(2025, 1, day), v) for k, day, v in triples]
+        )
 
     return of
 

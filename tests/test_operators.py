@@ -23,7 +23,10 @@ MIDNIGHT = datetime(2025, 1, 1)
 STATION = "station_id string, lat double, lng double, capacity bigint, is_current boolean"
 ADVICE = """station_id string, run_at timestamp_ntz, action string, bikes_available bigint,
     expected_demand double, capacity bigint"""
-ENTRY = "station_id string, fetched_at timestamp_ntz, poll_id bigint, entry_index int, last_reported bigint"
+ENTRY = (
+    "station_id string, fetched_at timestamp_ntz, poll_id bigint, entry_index int, "
+    "last_reported bigint"
+)
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -39,7 +42,10 @@ def stations_at(points):
 def scattered(random, count):
     """Points around a pole, across the date line and in a city, and some that are nowhere."""
     polar = [(90 - random.random() * 0.02, random.uniform(-180, 180)) for _ in range(count)]
-    date_line = [(random.random() * 0.02, random.choice([1, -1]) * (180 - random.random() * 0.02)) for _ in range(count)]
+    date_line = [
+        (random.random() * 0.02, random.choice([1, -1]) * (180 - random.random() * 0.02))
+        for _ in range(count)
+    ]
     city = [(40.7 + random.random() * 0.03, -74 + random.random() * 0.03) for _ in range(count)]
     return [*polar, *date_line, *city, (None, 1.0), (91.0, 0.0), (40.7, 286.0), (float("nan"), 0.0)]
 
@@ -64,10 +70,18 @@ def test_change_filter_follows_long_chains_of_repeated_stations(spark, slice_sec
 
 
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from([1, 5, 9, 30]), st.sampled_from(["a", "a", "a", "b", None])), min_size=20))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([1, 5, 9, 30]), st.sampled_from(["a", "a", "a", "b", None])),
+        min_size=20,
+    )
+)
 def test_runs_are_joined_across_days(spark, steps):
     hours = accumulate(hours for hours, _ in steps)
-    rows = [("k", MIDNIGHT + timedelta(hours=h), state) for h, (_, state) in zip(hours, steps, strict=True)]
+    rows = [
+        ("k", MIDNIGHT + timedelta(hours=h), state)
+        for h, (_, state) in zip(hours, steps, strict=True)
+    ]
     expected = []
     for key, at, state in rows:
         last = expected[-1] if expected else {}
@@ -75,7 +89,16 @@ def test_runs_are_joined_across_days(spark, steps):
             last |= {"last_at": at, "rows": last["rows"] + 1}
         else:
             last["next_at"] = at
-            expected.append({"key": key, "state": state, "first_at": at, "last_at": at, "rows": 1, "next_at": None})
+            expected.append(
+                {
+                    "key": key,
+                    "state": state,
+                    "first_at": at,
+                    "last_at": at,
+                    "rows": 1,
+                    "next_at": None,
+                }
+            )
     timeline = frame(spark, "key string, at timestamp_ntz, state string", rows)
     assert_same_rows(runs(timeline, "key", "at", "state", max_gap_seconds=9 * 3600), expected)
 
@@ -83,14 +106,21 @@ def test_runs_are_joined_across_days(spark, steps):
 @few_examples
 @given(st.lists(st.integers(-5, 5) | st.integers(-(10**9), 10**9), min_size=1), st.floats(0, 1))
 def test_percentile_is_the_interpolated_one(spark, values, quantile):
-    figures = distribution(frame(spark, "v bigint", zip([*values, None])), [], "v", quantile).first()
+    figures = distribution(
+        frame(spark, "v bigint", zip([*values, None])), [], "v", quantile
+    ).first()
     assert figures.percentile == pytest.approx(np.quantile(values, quantile), abs=1e-5)
-    assert (figures.rows, figures.minimum, figures.maximum) == (len(values) + 1, min(values), max(values))
+    assert (figures.rows, figures.minimum, figures.maximum) == (
+        len(values) + 1, min(values), max(values)
+    )
 
 
 def test_running_total_splits_a_key_that_holds_most_rows(spark):
     random, totals = Random(2), {}
-    rows = [(random.choice(["hot"] * 8 + ["cold", None]), n, random.randrange(-3, 4)) for n in range(3000)]
+    rows = [
+        (random.choice(["hot"] * 8 + ["cold", None]), n, random.randrange(-3, 4))
+        for n in range(3000)
+    ]
     expected = []
     for key, place, value in rows:
         totals[key] = totals.get(key, 0) + value
@@ -151,7 +181,15 @@ def test_transfers_are_exact_when_each_pair_depends_on_the_one_before(spark):
 def test_transfers_are_exact_when_many_stations_share_a_few_spots(spark):
     # Some spots are under half a metre apart, and some equally far from a third: distances tie.
     random = Random(7)
-    spots = [(0.0, 0.0), (0.000001, 0.0), (0.0, 0.005), (0.0, -0.005), (0.005, 0.0), (0.02, 0.0), (0.03, 0.0)]
+    spots = [
+        (0.0, 0.0),
+        (0.000001, 0.0),
+        (0.0, 0.005),
+        (0.0, -0.005),
+        (0.005, 0.0),
+        (0.02, 0.0),
+        (0.03, 0.0),
+    ]
     stations = stations_at([random.choice([spots[0], *spots]) for _ in range(1000)])
 
     def by_spot(place, random):
@@ -165,6 +203,8 @@ def test_transfers_are_exact_when_many_stations_share_a_few_spots(spark):
 
 def test_a_crowded_spot_is_paired_off_without_listing_its_pairs(spark):
     # All pairs would be 2.5 billion.
-    crowd = spark.range(100_000).selectExpr("1 AS run", "id", "id % 2 = 0 AS is_source", "0D AS lat", "0D AS lng")
+    crowd = spark.range(100_000).selectExpr(
+        "1 AS run", "id", "id % 2 = 0 AS is_source", "0D AS lat", "0D AS lng"
+    )
     pairs = nearest_pairs(crowd, "run", max_metres=0)
     assert pairs.selectExpr("count(*)", "every(target = source + 1)").first() == (50_000, True)

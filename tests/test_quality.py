@@ -25,7 +25,9 @@ def test_each_kind_of_check_counts_its_own_way(things):
 
 def test_a_broken_check_stops_no_other_and_all_are_recorded(spark, warehouse, things):
     broken = checks.Check("broken", "no_such_column" * 30 + " > 0")
-    suite = checks.Suite("things", [broken, checks.not_null("name").as_warning(), checks.Check("fine", "false")])
+    suite = checks.Suite(
+        "things", [broken, checks.not_null("name").as_warning(), checks.Check("fine", "false")]
+    )
     results = checks.run_suites(spark, [suite], lambda _: things)
     assert [result.status for result in results] == ["error", "warn", "pass"]
     assert not checks.all_clear(results) and checks.all_clear(results[1:])
@@ -55,7 +57,7 @@ def test_suites_catch_a_corrupted_star_schema(spark):
         return frame(spark, catalog.TABLES[name].schema, tables[name])
 
     results = checks.run_suites(spark, suites.suites_for(["dim_station", "fct_trip"]), read)
-    assert {result.check_name: result.failures for result in results if result.status != "pass"} == {
+    assert {result.check_name: result.failures for result in results if result.message} == {
         "station_id_one_current": 1,
         "ride_id_unique": 1,
         "start_station_known": 2,
@@ -66,8 +68,13 @@ def test_suites_catch_a_corrupted_star_schema(spark):
 def test_freshness_limits_are_exclusive(spark):
     loaded = datetime(2025, 1, 1)
     bronze = frame(spark, "_ingested_at timestamp_ntz", [(loaded,)])
-    verdicts = source_freshness(bronze, loaded - timedelta(minutes=1), loaded + timedelta(minutes=61), 60)
+    verdicts = source_freshness(
+        bronze, loaded - timedelta(minutes=1), loaded + timedelta(minutes=61), 60
+    )
     by_age = dict(verdicts.select("age_minutes", "status").collect())
-    assert [by_age[age] for age in (None, 0, 15, 16, 60, 61)] == "error pass pass warn warn error".split()
+    assert (
+        [by_age[age] for age in (None, 0, 15, 16, 60, 61)]
+        == "error pass pass warn warn error".split()
+    )
     status, alerts = judge_freshness(bronze, loaded + timedelta(hours=1, microseconds=1))
     assert (status, [alert.subject for alert in alerts]) == ("error", ["stale_source"])

@@ -9,7 +9,14 @@ import pytest
 from flowlake.queries import ingestion, monitoring, operations, ridership, streams
 from flowlake.schemas import STATUS_FIELDS
 from tests.support import plain
-from tests.support.tables import assert_has_rows, assert_same_rows, project, read_table, rows_of, stated
+from tests.support.tables import (
+    assert_has_rows,
+    assert_same_rows,
+    project,
+    read_table,
+    rows_of,
+    stated,
+)
 
 
 def test_bucket_listing_scan(spark, data_dir):
@@ -21,11 +28,16 @@ def test_resolve_period_files(spark, data_dir):
 
 
 def test_pending_trip_files(spark, data_dir):
-    held = {(row["source_key"], row["etag"]): row["status"] for row in read_table(data_dir, "ingestion_manifest")}
+    held = {
+        (row["source_key"], row["etag"]): row["status"]
+        for row in read_table(data_dir, "ingestion_manifest")
+    }
     expected = [
         file | {"needs_download": status != "downloaded"}
         for file in plain.period_files(data_dir)
-        if file["source_key"] and (status := held.get((file["source_key"], file["etag"]))) != "loaded"
+        if file["source_key"] and (
+            status := held.get((file["source_key"], file["etag"]))
+        ) != "loaded"
     ]
     assert_has_rows(ingestion.pending_trip_files(spark, data_dir), expected)
 
@@ -81,9 +93,13 @@ def test_trip_backfill(spark, data_dir):
         for group in {group for group, _ in listed}
         for period in periods
     ]
-    bronze = read_table(data_dir, "bronze_trips") + [row for load in loads for row in load["records"]]
+    bronze = read_table(data_dir, "bronze_trips") + [
+        row for load in loads for row in load["records"]
+    ]
     silver = stated(data_dir, "stg_trips", bronze_trips=bronze)
-    in_bronze, in_silver = (Counter(row["_source_file"] for row in rows) for rows in (bronze, silver))
+    in_bronze, in_silver = (
+        Counter(row["_source_file"] for row in rows) for rows in (bronze, silver)
+    )
     for load in loads:
         load["rows_appended"] = len(load["records"])
         load["bronze_rows"] = in_bronze[load["source_key"]]
@@ -93,7 +109,9 @@ def test_trip_backfill(spark, data_dir):
 
 def test_trips_monthly_run(spark, data_dir):
     loads = plain.file_loads(data_dir, read_table(data_dir, "ingestion_manifest"))
-    bronze = read_table(data_dir, "bronze_trips") + [row for load in loads for row in load["records"]]
+    bronze = read_table(data_dir, "bronze_trips") + [
+        row for load in loads for row in load["records"]
+    ]
     rejected = {row["ride_id"] for row in stated(data_dir, "trips_quarantine", bronze_trips=bronze)}
     fact = stated(data_dir, "fct_trip", bronze_trips=bronze)
     expected = [row for row in fact if row["ride_id"] not in rejected]
@@ -130,14 +148,18 @@ def test_status_feed_scan(spark, data_dir):
 
 
 def test_warehouse_bootstrap(spark, data_dir):
-    expected = [{"table_name": name, "row_count": n} for name, n in plain.bootstrap_counts(data_dir).items()]
+    expected = [
+        {"table_name": name, "row_count": n} for name, n in plain.bootstrap_counts(data_dir).items()
+    ]
     assert_same_rows(ingestion.warehouse_bootstrap(spark, data_dir), expected)
 
 
 def test_change_filter_savings(spark, data_dir):
     hours = defaultdict(list)
     for poll in plain.filtered_polls(data_dir)[0]:
-        hours[poll["system_id"], poll["fetched_at"].replace(minute=0, second=0, microsecond=0)].append(poll)
+        hours[
+            poll["system_id"], poll["fetched_at"].replace(minute=0, second=0, microsecond=0)
+        ].append(poll)
     expected = []
     for (system, hour), polls in hours.items():
         entries = sum(len(poll["entries"] or []) for poll in polls)
@@ -158,7 +180,10 @@ def test_change_filter_savings(spark, data_dir):
 
 def test_status_poll_publish(spark, data_dir):
     def canonical(rows):
-        return [row | {"payload": json.dumps(json.loads(row["payload"]), sort_keys=True)} for row in rows]
+        return [
+            row | {"payload": json.dumps(json.loads(row["payload"]), sort_keys=True)}
+            for row in rows
+        ]
 
     result = streams.status_poll_publish(spark, data_dir)
     expected = project(plain.published(data_dir), result.columns)
@@ -201,7 +226,9 @@ def test_stream_messages_per_minute(spark, data_dir):
 
 
 def test_bike_drift_equilibrium(spark, data_dir):
-    ends = [(row["start_station_id"], row["end_station_id"]) for row in stated(data_dir, "stg_trips")]
+    ends = [
+        (row["start_station_id"], row["end_station_id"]) for row in stated(data_dir, "stg_trips")
+    ]
     routes = Counter(route for route in ends if all(route))
     departures = Counter(start for start, _ in routes.elements())
     codes = {code for route in routes for code in route}
@@ -211,7 +238,9 @@ def test_bike_drift_equilibrium(spark, data_dir):
         for (start, end), trips in routes.items():
             received[end] += shares[start] * trips / departures[start]
         shares = {code: 0.15 / len(codes) + 0.85 * received[code] for code in codes}
-    expected = [{"code": code, "departures": departures[code], "share": shares[code]} for code in codes]
+    expected = [
+        {"code": code, "departures": departures[code], "share": shares[code]} for code in codes
+    ]
     assert_same_rows(ridership.bike_drift_equilibrium(spark, data_dir), expected)
 
 
@@ -221,8 +250,12 @@ def test_rebalancing_zones(spark, data_dir):
 
 
 def test_truck_transfer_pairs(spark, data_dir):
-    advice, stations = (stated(data_dir, name) for name in ("rebalancing_recommendation", "dim_station"))
-    assert_same_rows(operations.truck_transfer_pairs(spark, data_dir), plain.transfers(advice, stations))
+    advice, stations = (
+        stated(data_dir, name) for name in ("rebalancing_recommendation", "dim_station")
+    )
+    assert_same_rows(
+        operations.truck_transfer_pairs(spark, data_dir), plain.transfers(advice, stations)
+    )
 
 
 def assert_estimates_quantiles(result, key, groups, size_column, quantiles, rank_error):
@@ -265,7 +298,9 @@ def test_approx_distinct_rides(spark, data_dir):
     for row in rows:
         trips = [trip for trip in bronze if row["_batch_id"] in (None, trip["_batch_id"])]
         rides = {trip["ride_id"] for trip in trips} - {None}
-        routes = set(filter(all, ((trip["start_station_id"], trip["end_station_id"]) for trip in trips)))
+        routes = set(
+            filter(all, ((trip["start_station_id"], trip["end_station_id"]) for trip in trips))
+        )
         assert row["bronze_rows"] == len(trips)
         assert row["rides"] == pytest.approx(len(rides), rel=0.05, abs=2)
         assert row["routes"] == pytest.approx(len(routes), rel=0.05, abs=2)

@@ -7,7 +7,9 @@ import pytest
 from flowlake.queries.registry import all_queries
 from tests.support.tables import assert_same_rows, stated
 
-STATEMENTS = {file.name.removesuffix(".sql") for file in (files("flowlake.queries") / "sql").iterdir()}
+STATEMENTS = {
+    file.name.removesuffix(".sql") for file in (files("flowlake.queries") / "sql").iterdir()
+}
 QUERIES = {name: query for name, query in all_queries().items() if name in STATEMENTS}
 
 

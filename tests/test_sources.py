@@ -31,7 +31,12 @@ def test_any_text_survives_the_way_through_an_archive_of_several_blocks(spark, q
         return "".join(random.choices(',,""\n\r \t\\#\'aé𝒳0.', k=random.randrange(6)))
 
     trips = [
-        {"ride_id": text(), "end_station_name": text(), "member_casual": text(), "end_lat": float(n)}
+        {
+            "ride_id": text(),
+            "end_station_name": text(),
+            "member_casual": text(),
+            "end_lat": float(n),
+        }
         for n in range(2 * BLOCK_RECORDS)
     ]
     records = archives.loadable_records(parsed(spark, big=csv_of(trips, quoting=quoting)))
@@ -52,17 +57,29 @@ def test_one_bad_record_in_the_last_block_rejects_the_whole_archive(spark):
 def test_zip_files_in_a_folder_read_as_archives(spark, tmp_path):
     (tmp_path / "202501-city.zip").write_bytes(zip_of({"a.csv": csv_of([{"ride_id": "r"}])}))
     (tmp_path / "index.html").write_text("no archive")
-    found = archives.verdicts(archives.parse_archives(archives.read_archive_files(spark, str(tmp_path))))
+    found = archives.verdicts(
+        archives.parse_archives(archives.read_archive_files(spark, str(tmp_path)))
+    )
     assert found.collect() == [("202501-city.zip", "ok", 1, 1)]
 
 
 def test_listing_of_another_operator_resolves_and_malformed_pages_are_reported(spark, caplog):
-    keys = ["202401-city.rides.zip", "JC-202401-city.rides.csv.zip", "2023-city.rides.zip", "202402-cityXrides.zip"]
+    keys = [
+        "202401-city.rides.zip",
+        "JC-202401-city.rides.csv.zip",
+        "2023-city.rides.zip",
+        "202402-cityXrides.zip",
+    ]
     bodies = [listing_page(*(f"<Key>{key}</Key>" for key in keys)), "<cut"]
-    pages = frame(spark, BUCKET_LISTINGS, [(n, datetime(2025, 1, 1), body) for n, body in enumerate(bodies)])
+    pages = frame(
+        spark, BUCKET_LISTINGS, [(n, datetime(2025, 1, 1), body) for n, body in enumerate(bodies)]
+    )
     bucket = listing.TripBucket("https://rides.example/", "city.rides")
     files = listing.period_files(listing.listed_objects(pages, Scratch(spark)), bucket)
-    assert dict(files.select("file_group", "source_url").collect()) == {"": bucket.url + keys[0], "JC": bucket.url + keys[1]}
+    assert dict(files.select("file_group", "source_url").collect()) == {
+        "": bucket.url + keys[0],
+        "JC": bucket.url + keys[1],
+    }
     assert "1 malformed pages" in caplog.text
 
 

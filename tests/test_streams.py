@@ -23,7 +23,14 @@ from tests.support.interruptions import (
     run_with_stops,
     stop_after_commit_to,
 )
-from tests.support.tables import assert_has_rows, assert_same_rows, frame, read_table, rows_of, stated
+from tests.support.tables import (
+    assert_has_rows,
+    assert_same_rows,
+    frame,
+    read_table,
+    rows_of,
+    stated,
+)
 
 
 @pytest.fixture
@@ -38,26 +45,37 @@ def in_three_files(spark, tmp_path, awkward):
 
 def test_gaps_are_repaired_across_batches(warehouse, awkward, in_three_files):
     bronze = in_three_files("bronze_station_status")
-    run_with_stops(warehouse, lambda w: readings.maintain_gaps(w, bronze), "reading_gaps", "reading_gap_days")
+    run_with_stops(
+        warehouse, lambda w: readings.maintain_gaps(w, bronze), "reading_gaps", "reading_gap_days"
+    )
     result = warehouse.read("reading_gaps").drop("_ingested_at")
     assert_same_rows(result, stated(awkward, "stream_station_gaps"))
 
 
 def test_late_reading_rewrites_only_its_day_and_its_successors(spark, warehouse, tmp_path):
     def on_day(day):
-        return {"station_id": "a", "last_reported": WEEK_SECOND + day * 86_400, "_ingested_at": WEEK}
+        return {
+            "station_id": "a",
+            "last_reported": WEEK_SECOND + day * 86_400,
+            "_ingested_at": WEEK,
+        }
 
     inbox, table = Inbox(spark, tmp_path, "bronze_station_status"), warehouse.table("reading_gaps")
     inbox.deliver([on_day(0), on_day(5), on_day(6)], [on_day(2)])
     readings.maintain_gaps(warehouse, inbox.stream())
     gaps = [row["gap_minutes"] for row in rows_of(table.read().orderBy("observed_at_utc"))]
     assert gaps == [None, 2 * 1440, 3 * 1440, 1440]
-    assert table.partitions_written_since(table.snapshot().version - 1) == {"2025-03-24", "2025-03-27"}
+    assert table.partitions_written_since(table.snapshot().version - 1) == {
+        "2025-03-24",
+        "2025-03-27",
+    }
 
 
 def test_board_never_steps_back(spark, warehouse, awkward, in_three_files):
     bronze, stations = in_three_files("bronze_station_status"), Data(spark, awkward).stations
-    run_with_stops(warehouse, lambda w: readings.maintain_board(w, bronze, stations), "station_board")
+    run_with_stops(
+        warehouse, lambda w: readings.maintain_board(w, bronze, stations), "station_board"
+    )
     assert_same_rows(warehouse.read("station_board"), stated(awkward, "stream_current_status"))
 
 
@@ -65,7 +83,9 @@ def test_late_readings_join_sessions(warehouse, awkward, in_three_files):
     bronze = in_three_files("bronze_station_status")
     stops = "covered_readings", "coverage_sessions"
     run_with_stops(warehouse, lambda w: readings.maintain_coverage(w, bronze), *stops)
-    assert_same_rows(warehouse.read("coverage_sessions"), stated(awkward, "stream_coverage_sessions"))
+    assert_same_rows(
+        warehouse.read("coverage_sessions"), stated(awkward, "stream_coverage_sessions")
+    )
 
 
 def test_lag_windows_drop_no_late_row(warehouse, awkward, in_three_files):
@@ -81,18 +101,28 @@ def test_an_earlier_delivery_takes_over_as_the_fresh_one(warehouse, awkward, in_
     assert_same_rows(warehouse.read("messages_per_minute"), plain.messages_per_minute(awkward))
 
 
-def test_trip_flow_takes_back_corrected_rides_and_ignores_a_repeated_file(spark, warehouse, awkward, tmp_path):
-    inbox, files = Inbox(spark, tmp_path, "bronze_trips"), pieces(read_table(awkward, "bronze_trips"), 2)
+def test_trip_flow_takes_back_corrected_rides_and_ignores_a_repeated_file(
+    spark, warehouse, awkward, tmp_path
+):
+    inbox, files = (
+        Inbox(spark, tmp_path, "bronze_trips"), pieces(read_table(awkward, "bronze_trips"), 2)
+    )
     inbox.deliver(*files, files[0])
-    run_with_stops(warehouse, lambda w: maintain_trip_flow(w, inbox.stream()), "counted_rides", "trip_flow")
+    run_with_stops(
+        warehouse, lambda w: maintain_trip_flow(w, inbox.stream()), "counted_rides", "trip_flow"
+    )
     assert_same_rows(warehouse.read("trip_flow"), stated(awkward, "stream_trip_flow"))
 
 
 def test_changes_are_published_once_across_batches(spark, warehouse, awkward, tmp_path):
     inbox = Inbox(spark, tmp_path, "status_polls")
     inbox.deliver(*pieces(plain.in_order(awkward, "status_polls", "poll_id"), 3))
-    run_with_stops(warehouse, lambda w: publish_changes(w, inbox.stream()), "status_seen", "unusable_polls")
-    assert_has_rows(warehouse.status_changes().read().drop("message_id", "payload"), plain.published(awkward))
+    run_with_stops(
+        warehouse, lambda w: publish_changes(w, inbox.stream()), "status_seen", "unusable_polls"
+    )
+    assert_has_rows(
+        warehouse.status_changes().read().drop("message_id", "payload"), plain.published(awkward)
+    )
     assert_same_rows(warehouse.read("status_seen"), plain.seen_state(awkward))
     unusable = [poll for poll in plain.filtered_polls(awkward)[0] if poll["entries"] is None]
     assert_has_rows(warehouse.read("unusable_polls"), unusable)
@@ -100,8 +130,12 @@ def test_changes_are_published_once_across_batches(spark, warehouse, awkward, tm
 
 def test_every_delivery_is_consumed_once(warehouse, awkward, in_three_files):
     messages = in_three_files("status_messages")
-    run_with_stops(warehouse, lambda w: consume_messages(w, messages), "station_status", "dead_letters")
-    valid = [row for row in plain.validated(read_table(awkward, "status_messages")) if not row["reason"]]
+    run_with_stops(
+        warehouse, lambda w: consume_messages(w, messages), "station_status", "dead_letters"
+    )
+    valid = [
+        row for row in plain.validated(read_table(awkward, "status_messages")) if not row["reason"]
+    ]
     assert_has_rows(warehouse.read("station_status").drop("_batch_id"), valid)
     assert_has_rows(warehouse.read("dead_letters"), plain.dead_letters(awkward))
     assert consume_messages(warehouse, messages) == 0
@@ -111,7 +145,10 @@ def test_interrupted_drain_neither_loses_nor_doubles_letters(spark, warehouse, t
     def letters(first_id):
         # Made-up payloads: one with a bad optional field, and one beyond repair.
         payloads = ['{"station_id": "a", "last_reported": 1, "is_renting": "n/a"}', "{"]
-        return [{"message_id": first_id + n, "received_at": WEEK, "payload": p} for n, p in enumerate(payloads)]
+        return [
+            {"message_id": first_id + n, "received_at": WEEK, "payload": p}
+            for n, p in enumerate(payloads)
+        ]
 
     def ids_in(table):
         return sorted(row["message_id"] for row in rows_of(warehouse.read(table)))
@@ -139,7 +176,9 @@ def status_fact_after_all_polls(data_dir, **replaced):
 
 
 def test_status_cycle_run(spark, data_dir):
-    assert_has_rows(streams.status_cycle_run(spark, data_dir), status_fact_after_all_polls(data_dir))
+    assert_has_rows(
+        streams.status_cycle_run(spark, data_dir), status_fact_after_all_polls(data_dir)
+    )
 
 
 def test_successive_cycles_equal_a_full_rebuild(spark, awkward, tmp_path):
@@ -154,8 +193,14 @@ def test_successive_cycles_equal_a_full_rebuild(spark, awkward, tmp_path):
 
     version = fact.snapshot().version
     inbox.deliver(first[2:] + second)
-    report = run_with_stops(warehouse, lambda w: run_status_cycle(w, inbox.stream()), "stg_station_status")
-    assert {alert.subject for alert in report.alerts} == {"dead_letters", "stale_source", "failed_checks"}
+    report = run_with_stops(
+        warehouse, lambda w: run_status_cycle(w, inbox.stream()), "stg_station_status"
+    )
+    assert {alert.subject for alert in report.alerts} == {
+        "dead_letters",
+        "stale_source",
+        "failed_checks",
+    }
     assert_has_rows(fact.read().drop("_batch_id"), status_fact_after_all_polls(awkward))
     assert "2025-03-29" in set(fact.partitions()) - fact.partitions_written_since(version)
 
@@ -163,7 +208,9 @@ def test_successive_cycles_equal_a_full_rebuild(spark, awkward, tmp_path):
     warehouse.table("station_information").replace(frame(spark, STATION_LOADS, resized))
     assert run_status_cycle(warehouse, inbox.stream()).loaded == 0
     loads = read_table(awkward, "station_loads") + resized
-    assert_has_rows(fact.read().drop("_batch_id"), status_fact_after_all_polls(awkward, station_loads=loads))
+    assert_has_rows(
+        fact.read().drop("_batch_id"), status_fact_after_all_polls(awkward, station_loads=loads)
+    )
 
 
 def test_cycles_never_overlap(spark, warehouse, tmp_path):

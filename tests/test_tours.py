@@ -8,7 +8,10 @@ from flowlake.plans.tours import TruckHabits, truck_tours
 from flowlake.queries import operations
 from tests.support.tables import assert_has_rows, frame, rows_of, stated
 
-VISIT = "station_id string, from_utc timestamp_ntz, to_utc timestamp_ntz, unexplained_delta bigint, kind string"
+VISIT = (
+    "station_id string, from_utc timestamp_ntz, to_utc timestamp_ntz, unexplained_delta bigint, "
+    "kind string"
+)
 STATION = "station_id string, lat double, lng double, is_current boolean"
 
 
@@ -22,13 +25,24 @@ def tours_of(result):
 def test_two_trucks_at_the_same_time_are_told_apart(spark):
     def visit(station, minute, change):
         seen = datetime(2025, 3, 22, 14) + timedelta(minutes=minute)
-        return station, seen - timedelta(minutes=4), seen, change, "pickup" if change < 0 else "delivery"
+        return (
+            station,
+            seen - timedelta(minutes=4),
+            seen,
+            change,
+            "pickup" if change < 0 else "delivery",
+        )
 
-    places = [(f"{side}{n}", 40 + n * 0.005, lng, True) for side, lng in (("w", -74.02), ("e", -74.0)) for n in range(3)]
+    places = [
+        (f"{side}{n}", 40 + n * 0.005, lng, True)
+        for side, lng in (("w", -74.02), ("e", -74.0))
+        for n in range(3)
+    ]
     visits = [visit("w0", 0, -12), visit("w1", 12, 5), visit("w2", 25, 7), visit("w0", 200, 6)]
     visits += [visit("e2", 1, 5), visit("e1", 13, -8), visit("e0", 24, 6), visit("unlisted", 5, -5)]
     tours = tours_of(truck_tours(frame(spark, VISIT, visits), frame(spark, STATION, places)))
-    assert sorted([(stop["station_id"], stop["bikes_on_board"]) for stop in tour] for tour in tours) == [
+    loads = [[(stop["station_id"], stop["bikes_on_board"]) for stop in tour] for tour in tours]
+    assert sorted(loads) == [
         [("e2", 0), ("e1", 8), ("e0", 2)],
         [("unlisted", 5)],
         [("w0", 0)],
@@ -38,11 +52,15 @@ def test_two_trucks_at_the_same_time_are_told_apart(spark):
 
 def test_every_visit_is_one_feasible_stop(spark, data_dir):
     result, habits = operations.truck_tour_reconstruction(spark, data_dir), TruckHabits()
-    assert_has_rows(result.select("station_id", "to_utc", "kind"), stated(data_dir, "inferred_rebalancing"))
+    assert_has_rows(
+        result.select("station_id", "to_utc", "kind"), stated(data_dir, "inferred_rebalancing")
+    )
     for tour in tours_of(result):
         assert [stop["stop"] for stop in tour] == list(range(1, tour[0]["tour_stops"] + 1))
         assert min(stop["bikes_on_board"] for stop in tour) >= 0
         for before, after in pairwise(tour):
-            assert timedelta() < after["to_utc"] - before["to_utc"] <= timedelta(minutes=habits.max_leg_minutes)
+            assert timedelta() < after["to_utc"] - before["to_utc"] <= timedelta(
+                minutes=habits.max_leg_minutes
+            )
             assert after["leg_km"] <= habits.max_leg_km
             assert after["service_date"] == before["service_date"]
