@@ -12,13 +12,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlake.forecasting.history import TimeSplit, station_events
 from flowlake.functions.temporal import utc_now
-from flowlake.jobs import runs, trip_ingest
+from flowlake.jobs import forecasts, runs, trip_ingest
 from flowlake.jobs.build import BuildReport, build, check
+from flowlake.jobs.live import LIVE_TABLES, maintain_live_table
 from flowlake.jobs.marts import recommend_hour, refresh_marts
 from flowlake.jobs.models import BuildOptions
 from flowlake.jobs.retention import RETENTION_DAYS, expire_partitions
 from flowlake.jobs.stations import refresh_station_list
+from flowlake.jobs.trip_fact import merge_deliveries
 from flowlake.lake import catalog
 from flowlake.lake.lease import AlreadyRunning
 from flowlake.lake.warehouse import Warehouse
@@ -46,10 +49,15 @@ _ARGUMENTS = {
     "--quarantine": {"action": "store_true", "help": "set faulty trips aside"},
     "--as-of": {"type": datetime.fromisoformat, "help": "a UTC time; by default now"},
     "--keep-days": {"type": int, "default": RETENTION_DAYS},
+    "--high-water-mark": {"action": "store_true", "help": "take only rides later than all stored"},
+    "--every": {"help": "keep running at this interval, such as '2 minutes'"},
     "--output": {"help": "a new folder for the whole result as Parquet"},
     "target": {"nargs": "?", "help": "silver, gold, or a model with its ancestors; by default all"},
-    "first_period": {},
-    "last_period": {},
+    "first_period": {"help": "YYYY-MM"},
+    "last_period": {"help": "YYYY-MM, inclusive"},
+    "test_from": {"type": datetime.fromisoformat, "help": "YYYY-MM-DD"},
+    "test_until": {"type": datetime.fromisoformat, "help": "YYYY-MM-DD, exclusive"},
+    "live_table": {"choices": LIVE_TABLES},
     "table": {"choices": list(catalog.TABLES), "metavar": "table"},
     "name": {"choices": list(all_queries()), "metavar": "name"},
     "statement": {},
@@ -166,10 +174,37 @@ def _recommend(call: Invocation) -> DataFrame:
     return recommend_hour(call.open_warehouse(), call.now())
 
 
+@_command("merge-trips", "--warehouse", "--high-water-mark")
+def _merge_trips(call: Invocation) -> None:
+    """Merge new bronze trips into a trip fact instead of rebuilding it."""
+    warehouse = call.open_warehouse()
+    fact = catalog.FCT_TRIP_INCREMENTAL if call.high_water_mark else catalog.FCT_TRIP_MERGED
+    inputs = warehouse.read(catalog.TRIPS), warehouse.read(catalog.DIM_STATION)
+    merge_deliveries(warehouse.table(fact), *inputs, call.high_water_mark)
+
+
+@_command("live", "live_table", "--warehouse", "--every")
+def _live(call: Invocation) -> None:
+    """Keep a live table current from the warehouse's status topic."""
+    maintain_live_table(call.open_warehouse(), call.live_table, call.every)
+
+
+@_command("forecast", "test_from", "test_until", "--warehouse", "--data", "--output")
+def _forecast(call: Invocation) -> DataFrame:
+    """Fit the models on what lies before a date, predict up to another, and show the errors."""
+    warehouse, split = call.open_warehouse(), TimeSplit(call.test_from, call.test_until)
+    events = station_events(warehouse.read(catalog.STG_TRIPS), warehouse.read(catalog.DIM_STATION))
+    inputs = warehouse, events, *call.read("weather_days"), split
+    forecasts.score_stockouts(warehouse, warehouse.read(catalog.STG_STATION_STATUS), call.test_from)
+    forecasts.forecast_demand(*inputs)
+    return forecasts.evaluate_net_flow(*inputs).orderBy("level")
+
+
 @_command("freshness", "--warehouse", "--as-of")
 def _freshness(call: Invocation) -> bool:
     """Judge whether station readings are still arriving."""
-    _, alerts = judge_freshness(call.open_warehouse().read(catalog.STATION_STATUS), call.now())
+    bronze, as_of = call.open_warehouse().table(catalog.STATION_STATUS), call.now()
+    _, alerts = judge_freshness(bronze.read_latest(as_of.date()), as_of)
     return not alerts
 
 

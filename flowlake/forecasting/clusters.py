@@ -77,7 +77,6 @@ def _fit_without_empty_cluster(points: DataFrame, clusters: int) -> KMeansModel:
         for seed in range(_RESTARTS):
             if filled(model) == possible:
                 break
-            model = kmeans.setParams(
-                initMode="random", weightCol="stations", seed=seed
-            ).fit(distinct)
+            kmeans.setParams(initMode="random", weightCol="stations", seed=seed)
+            model = kmeans.fit(distinct)
     return model

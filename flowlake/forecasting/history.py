@@ -18,7 +18,7 @@ from flowlake.functions.temporal import (
     to_utc,
 )
 from flowlake.operators.partitioning import full_width
-from flowlake.plans.flow import events_per_period, trip_events
+from flowlake.plans.flow import trip_events
 from flowlake.plans.stations import at_stations
 
 
@@ -32,6 +32,11 @@ class TimeSplit:
     test_from: datetime
     test_until: datetime
 
+    def __post_init__(self) -> None:
+        ends = self.test_from, self.test_until
+        if ends[0] >= ends[1] or any(end.time() != datetime.min.time() for end in ends):
+            raise ValueError(f"{ends[0]} to {ends[1]} is not a span of whole days")
+
     def test_periods(self, seconds: int) -> range:
         """The test span as numbers of periods of this length, counted from 1970."""
         epoch = datetime(1970, 1, 1)
@@ -39,9 +44,9 @@ class TimeSplit:
         return range(*(end // seconds for end in ends))
 
 
-def hourly_events(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """`departures` and `arrivals` of each station in each local hour `at` that has any."""
-    return at_stations(events_per_period(trip_events(trips, local=True), HOUR), stations)
+def station_events(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """The `departures` and `arrivals` of each station at local times `at`."""
+    return at_stations(trip_events(trips, local=True), stations)
 
 
 def station_series(events: DataFrame, target: str, split: TimeSplit, seconds: int) -> DataFrame:
@@ -55,18 +60,16 @@ def station_series(events: DataFrame, target: str, split: TimeSplit, seconds: in
     - `last_target`, `last_events` and `usual_last_share`: the period just before, and its usual.
 
     Level and share together follow the season and the growth of the system. A task gets one
-    station's hourly sums at a time, so the calendar bounds it, however busy the station is.
+    station's sums per period at a time, so the calendar bounds it, however busy the station is.
     """
     test = split.test_periods(seconds)
-    busy = events.select(
-        "station_id",
-        F.floor(epoch_seconds("at") / seconds).alias("period"),
-        F.expr("departures + arrivals AS events"),
-        F.expr(f"{target} AS target"),
-    ).where(F.col("period") < test.stop)
-    series = full_width(busy, "station_id").groupBy("station_id").applyInArrow(
-        lambda station: track_record(station, DAY // seconds, test), SCHEMA
+    busy = (
+        events.groupBy("station_id", F.floor(epoch_seconds("at") / seconds).alias("period"))
+        .agg(F.expr("sum(departures + arrivals) AS events"), F.expr(f"sum({target}) AS target"))
+        .where(F.col("period") < test.stop)
     )
+    stations = full_width(busy, "station_id").groupBy("station_id")
+    series = stations.applyInArrow(lambda rows: track_record(rows, DAY // seconds, test), SCHEMA)
     return series.withColumn("is_test", F.col("period") >= test.start)
 
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees that predict a count relative to its expected size."""
+"""Gradient-boosted trees that learn by what factor conditions change a usual value."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.lake.scratch import Scratch
@@ -23,37 +23,52 @@ def binned(sql: str, step: float, low: int, high: int) -> str:
 
 
 def fit_and_predict(
-    series: DataFrame, features: Mapping[str, str], exposure: str, model_location: str
+    series: DataFrame, features: Mapping[str, str], usual: str, variance: str, model_location: str
 ) -> DataFrame:
-    """Learn `target / exposure` where `is_test` is false, and add a `prediction` where it is true.
+    """Learn `target / usual` where `is_test` is false, and add a `prediction` where it is true.
+
+    The fit is weighted least squares, for targets that scatter with the given `variance`. As only a
+    factor is learned, a station far larger than any other is still predicted at its own scale.
 
     Features are SQL terms from `binned`, so the examples fall into a bounded number of cells. Trees
     fitted on the cells' weighted means are those that the single examples would give. All examples
     are thus read once, and the many passes of boosting cost the same at any scale.
     """
+
+    def exact_sum(term: str, name: str) -> Column:
+        # Whole numbers add up to the same in any order, which keeps the fit reproducible.
+        return F.expr(f"sum(bigint(rint(({term}) * 1e4))) / 1e4 AS {name}")
+
     # One grouping merges the training examples into cells and leaves each test example as it is.
     identity = [F.expr(f"IF(is_test, {name}, NULL) AS {name}") for name in ("station_id", "period")]
     bins = [F.expr(f"{sql} AS {name}") for name, sql in features.items()]
-    grouped = series.groupBy("is_test", *identity, *bins).agg(
-        F.expr("sum(target) AS target"),
-        # Whole thousandths add up to the same in any order, so the fit is reproducible.
-        F.expr(f"sum(ceil(({exposure}) * 1000)) / 1000 AS weight"),
+    grouped = (
+        series.selectExpr("*", f"{usual} AS usual", f"{variance} AS variance")
+        .groupBy("is_test", *identity, *bins)
+        .agg(
+            F.expr("sum(target) AS target"),
+            F.expr("max(usual) AS usual"),
+            exact_sum("usual * usual / variance", "weight"),
+            exact_sum("usual * target / variance", "agreement"),
+        )
     )
-    examples, found = Scratch(series.sparkSession).stage_measuring(grouped, rows="count(*)")
+    teaches = "NOT is_test AND weight > 0"
+    scratch = Scratch(series.sparkSession)
+    examples, found = scratch.stage_measuring(grouped, cells=f"count_if({teaches})")
     held_out = examples.where("is_test")
-    if not found["rows"]:
-        return held_out.withColumn("prediction", F.lit(0.0))
+    if not found["cells"]:
+        return held_out.withColumn("prediction", F.col("usual"))
     cells = (
-        examples.where("NOT is_test")
-        .selectExpr(*features, "weight", "target / weight AS rate")
+        examples.where(teaches)
+        .selectExpr(*features, "weight", "agreement / weight AS factor")
         .repartition(_CELL_PARTITIONS, *features)
         .sortWithinPartitions(*features)
     )
     trees = GBTRegressor(
-        labelCol="rate",
+        labelCol="factor",
         weightCol="weight",
-        predictionCol="predicted_rate",
-        maxIter=8,
+        predictionCol="learned",
+        maxIter=6,
         maxDepth=4,
         stepSize=0.3,
         maxBins=MAX_BINS,
@@ -63,4 +78,4 @@ def fit_and_predict(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = Pipeline(stages=[assembler, trees]).fit(cells)
     model.save(model_location)
-    return model.transform(held_out).withColumn("prediction", F.expr("predicted_rate * weight"))
+    return model.transform(held_out).withColumn("prediction", F.expr("learned * usual"))

@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.frames import earlier
 from flowlake.functions.temporal import hour_start, instant
 from flowlake.lake.scratch import Scratch
 from flowlake.plans.availability import IS_EMPTY
@@ -41,22 +42,17 @@ def hourly_examples(status: DataFrame) -> DataFrame:
         )
     )
     in_order = Window.partitionBy("station_id").orderBy("hour_utc")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    summary = F.struct("hour_utc", "opening", "closing", "lowest", "readings")
     known_before = {
-        "last": F.lag(
-            F.struct("hour_utc", "opening", "closing", "lowest", "readings")
-        ).over(in_order),
-        "empty_hours": F.count_if("went_empty").over(earlier),
-        "earlier_hours": F.count("*").over(earlier),
+        "last": F.lag(summary).over(in_order),
+        "empty_hours": F.count_if("went_empty").over(earlier(in_order)),
+        "earlier_hours": F.count("*").over(earlier(in_order)),
     }
+    features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     return (
         hours.withColumns(known_before)
         .where("last.hour_utc + INTERVAL 1 HOUR = hour_utc")
-        .selectExpr(
-            "station_id", "hour_utc", "went_empty", *(
-                f"{sql} AS {n}" for n, sql in _FEATURES.items()
-            )
-        )
+        .selectExpr("station_id", "hour_utc", "went_empty", *features)
     )
 
 

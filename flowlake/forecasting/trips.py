@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from flowlake.forecasting.history import TimeSplit, period_start_time, station_series, with_weather
 from flowlake.forecasting.rates import binned, fit_and_predict
-from flowlake.functions.temporal import HOUR, instant
+from flowlake.functions.temporal import HOUR, hour_start, instant
+from flowlake.lake.scratch import stage
 from flowlake.operators.joins import stack
-from flowlake.operators.partitioning import full_width
 from flowlake.plans.demand import mean_per_slot, weekly_totals, with_expected_flow
 
 BLOCK_SECONDS = 3 * HOUR
 
+_STATION_HOUR = ["station_id", "hour_local"]
 _CONDITIONS = {
     "rain_bin": binned("sqrt(abs(precipitation_mm))", 0.5, 0, 4),
     "temperature_bin": binned("temperature_c", 6, -2, 6),
@@ -26,18 +27,20 @@ _CONDITIONS = {
 def seasonal_forecast(events: DataFrame, split: TimeSplit) -> DataFrame:
     """The baseline to beat: each test hour's net flow is the training span's mean for that slot."""
     hours = split.test_periods(HOUR)
-    is_training = F.col("at") < instant(split.test_from)
-    baseline = mean_per_slot(weekly_totals(events.where(is_training), "station_id"))
+    # One pass sums the training events by slot and the test events by hour.
+    test_hour = F.when(F.col("at") >= instant(split.test_from), hour_start("at"))
+    totals = stage(weekly_totals(events.withColumn("hour_local", test_hour), *_STATION_HOUR))
+    training = totals.where("hour_local IS NULL")
     grid = (
-        full_width(baseline.select("station_id"), "station_id")
+        training.select("station_id")
         .distinct()
         .selectExpr("station_id", f"explode(sequence({hours.start}L, {hours.stop - 1}L)) AS period")
-        .select("station_id", period_start_time(HOUR).alias("at"))
+        .select("station_id", period_start_time(HOUR).alias("hour_local"))
     )
-    actual = grid.join(events.where(~is_training), ["station_id", "at"], "left").selectExpr(
-        "station_id", "at AS hour_local", "coalesce(arrivals - departures, 0) AS actual_net_flow"
+    actual = grid.join(totals, _STATION_HOUR, "left").selectExpr(
+        *_STATION_HOUR, "coalesce(arrivals - departures, 0) AS actual_net_flow"
     )
-    forecast = with_expected_flow(actual, "hour_local", baseline, "forecast")
+    forecast = with_expected_flow(actual, "hour_local", mean_per_slot(training), "forecast")
     return forecast.selectExpr("*", "abs(actual_net_flow - forecast) AS abs_error")
 
 
@@ -48,10 +51,10 @@ def net_flow_forecast(
     series = station_series(events, "arrivals - departures", split, HOUR)
     series = with_weather(series, weather_days, HOUR)
     features = _CONDITIONS | {
-        "usual_bin": binned("asinh(usual_share * 4)", 0.2, -20, 20),
-        "last_bin": binned("last_target / sqrt(last_events + 1)", 1, -2, 2),
+        "usual_bin": binned("asinh(abs(usual_share) * 4)", 0.4, 0, 10),
+        "last_bin": binned("sign(usual_share) * last_target / sqrt(last_events + 1)", 1, -2, 2),
     }
-    return fit_and_predict(series, features, "level", model_location).select(
+    return fit_and_predict(series, features, "usual_share * level", "level", model_location).select(
         "station_id",
         period_start_time(HOUR).alias("hour_local"),
         F.expr("target AS actual_net_flow"),
@@ -70,7 +73,7 @@ def demand_forecast(
         "wind_bin": binned("wind_kmh", 15, 0, 3),
     }
     usual = "(usual_share + 0.01) * level"
-    return fit_and_predict(series, features, usual, model_location).select(
+    return fit_and_predict(series, features, usual, usual, model_location).select(
         "station_id",
         period_start_time(BLOCK_SECONDS).alias("block_start"),
         F.expr("target AS actual_departures"),
@@ -86,7 +89,7 @@ def error_report(seasonal: DataFrame, learned: DataFrame) -> DataFrame:
         "model_mae": "abs(actual_net_flow - predicted_net_flow)",
     }
     stations = (
-        seasonal.join(learned.drop("actual_net_flow"), ["station_id", "hour_local"])
+        seasonal.join(learned.drop("actual_net_flow"), _STATION_HOUR)
         .groupBy("station_id")
         .agg(
             F.expr("'station' AS level"),

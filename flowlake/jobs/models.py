@@ -113,9 +113,8 @@ def _dim_time(warehouse: Warehouse, options: BuildOptions) -> None:
 
 @_model(catalog.DIM_DATE, catalog.STG_TRIPS, catalog.STG_STATION_STATUS)
 def _dim_date(warehouse: Warehouse, options: BuildOptions) -> None:
-    calendar, status = (
-        warehouse.table(catalog.DIM_DATE), warehouse.table(catalog.STG_STATION_STATUS)
-    )
+    calendar = warehouse.table(catalog.DIM_DATE)
+    status = warehouse.table(catalog.STG_STATION_STATUS)
     days = status.partitions()
     extends = options.incremental and calendar.exists()
     others = calendar.read() if extends else warehouse.read(catalog.STG_TRIPS)

@@ -26,12 +26,10 @@ def expire_partitions(table: Table, as_of: date, keep_days: int = RETENTION_DAYS
     oldest_kept = as_of - timedelta(days=keep_days)
 
     def rows_per_day(name: str) -> DataFrame:
-        return table.read().groupBy(F.expr(f"{expression} AS {column}")).agg(
-            F.count("*").alias(name)
-        )
+        days = table.read().groupBy(F.expr(expression).alias(column))
+        return days.agg(F.count("*").alias(name))
 
-    if table.snapshot().adopted:
-        table.compact()
+    table.own_all_files()
     before = rows_per_day("rows_before")
     table.drop_partitions([day for day in table.partitions() if day < oldest_kept.isoformat()])
     report = side_by_side([column], before, rows_per_day("rows_after")).select(

@@ -58,12 +58,14 @@ def run_status_cycle(
     """
     with warehouse.exclusive("status-cycle"):
         loaded = _load_status(warehouse, polls)
-        bronze, queue = warehouse.read(catalog.STATION_STATUS), warehouse.read(catalog.DEAD_LETTERS)
+        as_of = as_of or utc_now()
+        newest = warehouse.table(catalog.STATION_STATUS).read_latest(as_of.date())
+        queue = warehouse.read(catalog.DEAD_LETTERS)
         built, (freshness, stale), waiting = run_together(
             warehouse.spark,
             [
                 lambda: build(warehouse, STATUS_MODELS, "warn", BuildOptions(incremental=True)),
-                lambda: judge_freshness(bronze, as_of or utc_now()),
+                lambda: judge_freshness(newest, as_of),
                 lambda: dead_letter_alerts(queue),
             ],
         )

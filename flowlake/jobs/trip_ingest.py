@@ -147,6 +147,5 @@ def _mark_last_load(warehouse: Warehouse) -> None:
 
 def _after_all_stored(bronze: Table, now: datetime) -> Column:
     """Now, or just after the newest stored row if that is later: a reload must win in silver."""
-    last_day = None if bronze.snapshot().adopted else bronze.partitions()[-1:]
-    newest = bronze.read(last_day).selectExpr("max(_ingested_at) + INTERVAL 1 MICROSECOND")
+    newest = bronze.read_latest().selectExpr("max(_ingested_at) + INTERVAL 1 MICROSECOND")
     return F.greatest(instant(now), newest.scalar())

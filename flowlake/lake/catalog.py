@@ -13,11 +13,14 @@ def _columns(text: str) -> dict[str, str]:
 
 
 def _table(
-    name: str, schema: schemas.Schema | str, partition: DatePartition | None = None
+    name: str,
+    schema: schemas.Schema | str,
+    partition: DatePartition | None = None,
+    write_options: dict[str, str] | None = None,
 ) -> TableSpec:
     layer, name = name.split(".")
     columns = _columns(schema) if isinstance(schema, str) else schema
-    TABLES[name] = TableSpec(layer, name, columns, partition)
+    TABLES[name] = TableSpec(layer, name, columns, partition, write_options or {})
     return TABLES[name]
 
 
@@ -34,7 +37,12 @@ _BY_INGESTION = _by_day("ingest_date", "_ingested_at")
 
 # Landing and bronze: what the sources delivered, typed but otherwise untouched.
 
-LANDED_ARCHIVES = _table("landing.trip_archives", schemas.TRIP_ARCHIVES)
+LANDED_ARCHIVES = _table(
+    "landing.trip_archives",
+    schemas.TRIP_ARCHIVES,
+    # A row can be hundreds of megabytes, so the writer must not buffer its usual hundred rows.
+    write_options={"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"},
+)
 CONVERTED_TRIPS = _table(
     "landing.converted_trips",
     schemas.TRIP_FIELDS | _columns("_source_file string, _batch_id string"),

@@ -7,8 +7,10 @@ the table. A commit can carry a `Mark`, which turns a repeat of the same write i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,6 +38,7 @@ class TableSpec:
     name: str
     schema: Schema
     partition: DatePartition | None = None
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
 
 class Mark(NamedTuple):
@@ -44,6 +47,10 @@ class Mark(NamedTuple):
     writer: str
     position: int
 
+    @property
+    def label(self) -> str:
+        return f"{self.writer}-{self.position:010d}"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -110,6 +117,12 @@ class Table:
         """The rows of the table, or of some partitions. An absent table reads as empty."""
         return self._read(self.snapshot(version), partitions)
 
+    def read_latest(self, until: date = date.max) -> DataFrame:
+        """A small part of the table that has its newest row up to any time on the given day."""
+        if self.snapshot().adopted:
+            return self.read()
+        return self.read([day for day in self.partitions() if day <= until.isoformat()][-2:])
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong in."""
         return self.read(self.partitions_of(rows) if self._has_partitions() else None)
@@ -152,7 +165,7 @@ class Table:
 
         New rows that belong in other partitions are added to those.
         """
-        current = self.snapshot() if partitions is None else self._in_own_folders()
+        current = self.snapshot() if partitions is None else self.own_all_files()
         kept = _outside(current.folders, partitions)
         return self._write(current, change(self._read(current, partitions)), kept, [], mark)
 
@@ -188,7 +201,7 @@ class Table:
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without touching the files of the others."""
-        current = self._in_own_folders()
+        current = self.own_all_files()
         kept = _outside(current.folders, partitions)
         if len(kept) < len(current.folders):
             self._commit(current, kept, [])
@@ -200,8 +213,19 @@ class Table:
         self._commit(current, added.folders, added.adopted, mark)
 
     def compact(self) -> None:
-        """Rewrite the table into well-sized files, after many small appends."""
-        self.rewrite(lambda stored: stored if self.spec.partition else stored.hint("rebalance"))
+        """Rewrite into well-sized files what many small appends have scattered."""
+        if self.spec.partition is None:
+            self.rewrite(lambda stored: stored.hint("rebalance"))
+            return
+        folders = Counter(map(_partition_of, self.own_all_files().folders))
+        if scattered := [partition for partition, count in folders.items() if count > 1]:
+            self.rewrite(lambda stored: stored, scattered)
+
+    def own_all_files(self) -> Snapshot:
+        """Copy adopted files in. They aren't split by partition, as work on partitions needs."""
+        if self.snapshot().adopted:
+            self.replace(self.read())
+        return self.snapshot()
 
     def vacuum(self, keep_versions: int) -> None:
         """Remove the folders that this object wrote and the last versions no longer name."""
@@ -220,12 +244,6 @@ class Table:
     def _has_partitions(self) -> bool:
         return self.spec.partition is not None and self.has_files()
 
-    def _in_own_folders(self) -> Snapshot:
-        """Adopted files aren't split by partition, so they are copied in on first need."""
-        if self.snapshot().adopted:
-            self.compact()
-        return self.snapshot()
-
     def _read(self, snapshot: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
         parts = []
         if wanted := set(snapshot.folders) - set(_outside(snapshot.folders, partitions)):
@@ -244,10 +262,8 @@ class Table:
         """Folders never change, so the listing of a whole version is kept and used again."""
         listed, rows = self._last_scan
         if listed != folders:
-            schema, partition = self.spec.schema, self.spec.partition
-            reader = self.spark.read.schema(
-                ddl(schema | {partition.column: "date"} if partition else schema)
-            )
+            hidden = {self.spec.partition.column: "date"} if self.spec.partition else {}
+            reader = self.spark.read.schema(ddl(self.spec.schema | hidden))
             urls = map(self._folder.url, sorted(wanted))
             rows = reader.option("basePath", self._folder.url("data")).parquet(*urls)
             if len(wanted) == len(folders):
@@ -285,7 +301,8 @@ class Table:
         name = self._folder.fresh_name("data/write=w")
         tally = Observation()
         counted = rows.observe(tally, F.expr("count(*) AS rows"))
-        counted.write.partitionBy(*layout).parquet(self._folder.url(name))
+        writer = counted.write.options(**self.spec.write_options).partitionBy(*layout)
+        writer.parquet(self._folder.url(name))
         written = tally.get["rows"]
         self._commit(base, [*kept, *(self._leaves(name) if written else [])], adopted, mark)
         if not written:
@@ -316,8 +333,8 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _partition_name(date: str) -> Column:
-    return F.expr(f"coalesce(string({date}), '{NULL_PARTITION}')")
+def _partition_name(day: str) -> Column:
+    return F.expr(f"coalesce(string({day}), '{NULL_PARTITION}')")
 
 
 def _outside(folders: Iterable[str], partitions: Collection[str] | None) -> list[str]:

@@ -21,7 +21,7 @@ class Topic:
 
     def publish(self, messages: DataFrame, mark: Mark) -> DataFrame:
         """Publish a batch, unless one with this mark is out already, and return that batch."""
-        name = f"messages/{mark.writer}-{mark.position:010d}"
+        name = f"messages/{mark.label}"
         if not self._folder.exists(name):
             draft = self._folder.fresh_name("drafts/")
             messages.selectExpr(*self._schema).write.parquet(self._folder.url(draft))

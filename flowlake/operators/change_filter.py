@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.frames import so_far
 from flowlake.functions.temporal import HOUR, period_start
 from flowlake.operators.dedupe import greatest_per_key
 from flowlake.operators.joins import lookup
@@ -37,16 +38,16 @@ def changed_entries(
     Entries have `station_id`, `fetched_at`, `poll_id`, `entry_index` and `last_reported`; any
     other columns are passed along.
     """
-    sliced = ["station_id", "_slice"]
-    others = [name for name in entries.columns if name not in ("station_id", *POLL_ORDER)]
-    others.sort(key=lambda name: name != "entry_index")
-    cut = period_start("fetched_at", slice_seconds) if slice_seconds else F.lit(0)
+    columns, sliced = entries.columns, ["station_id"]
+    if slice_seconds:
+        entries = entries.withColumn("_slice", period_start("fetched_at", slice_seconds))
+        sliced.append("_slice")
+    others = [name for name in columns if name not in ("station_id", *POLL_ORDER, "entry_index")]
     other_values = "array_remove(_entries.last_reported, trigger)"
     polls = (
-        entries.withColumn("_slice", cut)
-        .repartition(*sliced)
+        entries.repartition(*sliced)
         .groupBy(*sliced, *POLL_ORDER)
-        .agg(F.sort_array(F.collect_list(F.struct(*others))).alias("_entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("entry_index", *others))).alias("_entries"))
         .selectExpr("*", "element_at(_entries, -1).last_reported AS trigger")
         .selectExpr(
             "*",
@@ -64,7 +65,7 @@ def changed_entries(
         _chain(polls, sliced, POLL_ORDER)
         .select("station_id", *POLL_ORDER, "before", F.inline("_entries"))
         .where("NOT last_reported <=> before")
-        .select(*entries.columns)
+        .select(*columns)
     )
 
 
@@ -89,11 +90,11 @@ def _chain(switches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     answer and the number of reversals since.
     """
     in_order = Window.partitionBy(*keys).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def meets_trigger(outcome: str):
+    def meets_trigger(outcome: str) -> Column:
         return F.coalesce(F.lag(outcome).over(in_order), "start").eqNullSafe(F.col("trigger"))
 
+    reverses = F.expr("_via_different AND NOT _via_equal")
     certain = F.expr("IF(_via_equal = _via_different, int(_via_equal) + _reversals, NULL)")
     return (
         switches.withColumns(
@@ -102,8 +103,8 @@ def _chain(switches: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
                 "_via_different": meets_trigger("if_different"),
             }
         )
-        .withColumn("_reversals", F.count_if(F.expr("_via_different > _via_equal")).over(so_far))
-        .withColumn("_certain", F.last(certain, ignorenulls=True).over(so_far))
+        .withColumn("_reversals", F.count_if(reverses).over(so_far(in_order)))
+        .withColumn("_certain", F.last(certain, ignorenulls=True).over(so_far(in_order)))
         .withColumn("after", F.expr("IF((_certain + _reversals) % 2 = 1, if_equal, if_different)"))
         .withColumn("before", F.coalesce(F.lag("after").over(in_order), "start"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def top_per_key(
@@ -23,5 +24,8 @@ def top_per_key(
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the `compare` columns, nulls lowest. Null is a key too."""
+    if len(compare) == 1 and {*keys, *compare} == set(rows.columns):
+        # With nothing to carry along, a hash aggregation spares the sorts.
+        return rows.groupBy(*keys).agg(F.max(compare[0]).alias(compare[0]))
     descending = [f"{name} DESC NULLS LAST" for name in compare]
     return top_per_key(rows, keys, descending, 1, "_place").drop("_place")

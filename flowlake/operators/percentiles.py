@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.frames import so_far, whole
+
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, quantile: float) -> DataFrame:
     """Per key: `rows`, non-null `values`, and their `minimum`, `mean`, `percentile`, `maximum`.
@@ -19,12 +21,10 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, quantile: flo
         F.expr("count(*) AS _rows"), F.count(value).alias("_values")
     )
     ascending = Window.partitionBy(*keys).orderBy("_value")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = histogram.withColumns(
         {
-            "_through": F.sum("_values").over(so_far),
-            "_position": (F.sum("_values").over(whole) - 1) * quantile,
+            "_through": F.sum("_values").over(so_far(ascending)),
+            "_position": (F.sum("_values").over(whole(ascending)) - 1) * quantile,
         }
     )
     below = F.expr("min(IF(_through > floor(_position), _value, NULL))")

@@ -9,20 +9,28 @@ from flowlake.lake.scratch import Scratch
 from flowlake.operators.joins import lookup
 
 STEPS_PER_STAGE = 5
+HUB_EDGES = 500_000
 
 
-def walk_shares(edges: DataFrame, steps: int, damping: float) -> DataFrame:
+def walk_shares(
+    edges: DataFrame, steps: int, damping: float, hub_edges: int = HUB_EDGES
+) -> DataFrame:
     """Each `node` with its `out_weight` and its `share` after a number of steps from an even start.
 
     `edges` has one row per `source` and `target`, with a `weight`. In a step, `damping` of a node's
     share follows its edges in proportion to their weights, or stays if it has none; the rest is
     spread evenly. A step is one join and one aggregation that is combined before its shuffle.
+    The join uses the shares where the aggregation left them, unless a node has more than
+    `hub_edges`: then it takes a second shuffle, in which those edges can be split.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.stage(edges)
-    ends = edges.selectExpr("stack(2, source, weight, target, weight * 0) AS (source, weight)")
+    ends = edges.selectExpr(
+        "stack(2, source, weight, 1, target, weight * 0, 0) AS (source, weight, edges)"
+    )
+    totals = [F.sum("weight").alias("out_weight"), F.sum("edges").alias("edges")]
     nodes, found = scratch.stage_measuring(
-        ends.groupBy("source").agg(F.sum("weight").alias("out_weight")), nodes="count(*)"
+        ends.groupBy("source").agg(*totals), nodes="count(*)", hubs=f"count_if(edges > {hub_edges})"
     )
     # Every node gets a loop, if only of probability 0, so that none drops out of a step's result.
     loops = nodes.selectExpr("source", "source AS target", "double(out_weight = 0) AS probability")
@@ -36,7 +44,10 @@ def walk_shares(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     shares = nodes.selectExpr("source", "1D AS share")
     received = (F.sum(F.expr("share * probability")) * damping + (1 - damping)).alias("share")
     for step in range(1, steps + 1):
-        passed = lookup(moves, shares, ["source"], "inner")
+        if found["hubs"]:
+            passed = lookup(moves, shares, ["source"], "inner")
+        else:
+            passed = moves.join(shares.hint("shuffle_hash"), "source")
         shares = passed.groupBy(F.expr("target AS source")).agg(received)
         if step % STEPS_PER_STAGE == 0 and step < steps:
             shares = scratch.stage(shares)

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.frames import earlier, so_far
 from flowlake.functions.temporal import date_of, period_start, plus_seconds
 from flowlake.lake.scratch import stage
 from flowlake.operators.joins import lookup, stack
 from flowlake.operators.partitioning import shuffle_width
 
-# A hot key's ranges are hashed to tasks whole, so several per task keep the tasks even.
-_RANGES_PER_TASK = 3
+# A hot key's ranges are hashed to tasks whole, so several per core keep the tasks even.
+_RANGES_PER_CORE = 3
 
 
 def last_time_per_day(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -89,9 +90,7 @@ def runs(
                 "_index": F.row_number().over(window),
                 "next_at": F.coalesce("next_at", F.lead("first_at").over(window)),
             }
-        ).withColumn(
-            "_part", F.sum("_opens").over(window.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        ).withColumn("_part", F.sum("_opens").over(so_far(window)))
         return numbered.groupBy(key, lane, "_part", state).agg(
             F.expr("min(first_at) AS first_at"),
             F.expr("max(last_at) AS last_at"),
@@ -128,12 +127,11 @@ def merge_spans(spans: DataFrame, key: str, max_gap_seconds: int) -> DataFrame:
     Reduce the input to one span per clock hour first: the calendar then bounds a key's window.
     """
     in_order = Window.partitionBy(key).orderBy("first_at", "last_at")
-    reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max("last_at").over(earlier(in_order))
     opens = F.when(F.col("first_at") <= plus_seconds(reach, max_gap_seconds), 0).otherwise(1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("_opens", opens)
-        .withColumn("_span", F.sum("_opens").over(so_far))
+        .withColumn("_span", F.sum("_opens").over(so_far(in_order)))
         .groupBy(key, "_span")
         .agg(
             F.expr("min(first_at) AS first_at"),
@@ -169,23 +167,22 @@ def with_running_total(
     The rows are cut into ranges of about equal size, which splits a hot key wherever its rows
     crowd. A range sums its own rows and adds what the key brought along from earlier ranges.
     """
-    cut = rows.repartitionByRange(_RANGES_PER_TASK * shuffle_width(rows), key, *order_by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cut = rows.repartitionByRange(
+        max(shuffle_width(rows), _RANGES_PER_CORE * cores), key, *order_by
+    )
     ranges = stage(cut.withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(key).orderBy("_range")
     carried = (
         ranges.groupBy(key, "_range")
         .agg(F.sum(value).alias("_sum"))
-        .select(key, "_range", F.sum("_sum").over(earlier).alias("_carried"))
+        .select(key, "_range", F.sum("_sum").over(earlier(by_range)).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    so_far = (
-        Window.partitionBy(key, "_range")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_range = so_far(Window.partitionBy(key, "_range").orderBy(*order_by))
     # Only the first key of a range can have begun in another: one carried row per range at most.
     return (
         lookup(ranges, F.broadcast(carried), [key, "_range"])
-        .withColumn(total, F.sum(value).over(so_far) + F.expr("coalesce(_carried, 0)"))
+        .withColumn(total, F.sum(value).over(in_range) + F.expr("coalesce(_carried, 0)"))
         .drop("_range", "_carried")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions.columns import ColumnOrName
 from flowlake.functions.temporal import day_of_week, instant
-from flowlake.lake.scratch import Scratch
+from flowlake.lake.scratch import stage
 from flowlake.plans.flow import trip_events
 from flowlake.plans.stations import at_stations
 
@@ -23,13 +23,13 @@ def demand_baseline(
     events = trip_events(trips, local=True)
     if before is not None:
         events = events.where(F.col("at") < instant(before))
-    return mean_per_slot(at_stations(weekly_totals(events, "code"), stations))
+    return mean_per_slot(stage(at_stations(weekly_totals(events, "code"), stations)))
 
 
-def weekly_totals(events: DataFrame, key: str) -> DataFrame:
+def weekly_totals(events: DataFrame, *keys: str) -> DataFrame:
     """Local-time events summed per key, weekday and hour, with their first and last date."""
     slot = [day_of_week("at").alias("day_of_week"), F.expr("hour(at) AS local_hour")]
-    return events.groupBy(key, *slot).agg(
+    return events.groupBy(*keys, *slot).agg(
         F.expr("sum(departures) AS departures"),
         F.expr("sum(arrivals) AS arrivals"),
         F.expr("min(unix_date(date(at))) AS first_day"),
@@ -40,20 +40,14 @@ def weekly_totals(events: DataFrame, key: str) -> DataFrame:
 def mean_per_slot(totals: DataFrame) -> DataFrame:
     """Divide the stations' weekly totals by how often each weekday occurs in the whole span.
 
-    A day on which a station saw nothing therefore counts as zero.
+    A day on which a station saw nothing therefore counts as zero. `totals` is read twice.
     """
-    totals, span = Scratch(totals.sparkSession).stage_measuring(
-        totals, first="coalesce(min(first_day), 0)", last="coalesce(max(last_day), 0)"
-    )
-    days_to_weekday = f"pmod(day_of_week + 1 - dayofweek(date_from_unix_date({span['first']})), 7)"
-    days = f"({span['last'] - span['first']} - {days_to_weekday}) DIV 7 + 1"
-    return totals.selectExpr(
-        *WEEKLY_SLOT,
-        "departures",
-        "arrivals",
-        f"{days} AS days",
-        f"(arrivals - departures) / ({days}) AS expected_net_flow",
-    )
+    span = totals.selectExpr("struct(min(first_day) AS first, max(last_day) AS last)").scalar()
+    to_weekday = "pmod(day_of_week + 1 - dayofweek(date_from_unix_date(span.first)), 7)"
+    days = F.expr(f"(span.last - span.first - {to_weekday}) DIV 7 + 1")
+    counted = totals.withColumn("span", span).withColumn("days", days)
+    mean = "(arrivals - departures) / days AS expected_net_flow"
+    return counted.selectExpr(*WEEKLY_SLOT, "departures", "arrivals", "days", mean)
 
 
 def with_expected_flow(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.frames import earlier, so_far
 from flowlake.functions.temporal import (
     HOUR,
     date_of,
@@ -27,6 +28,16 @@ READING_HOLDS_SECONDS = HOUR
 # An unexplained change of at least this many bikes is taken for a truck.
 TRUCK_MIN_BIKES = 5
 
+# All that this module reads of silver trips, apart from `ride_id`.
+TRIP_END_COLUMNS = (
+    "start_station_id",
+    "started_at",
+    "started_at_utc",
+    "end_station_id",
+    "ended_at",
+    "ended_at_utc",
+)
+
 
 def trip_events(trips: DataFrame, *carry: str, local: bool = False) -> DataFrame:
     """Each trip end with a code and a time: `code`, `at`, and a 1 in `departures` or `arrivals`."""
@@ -70,15 +81,11 @@ def station_flow_hourly(trips: DataFrame, status: DataFrame, stations: DataFrame
         )
     )
     # A station has one row per hour here, however many trips and readings it has.
-    earlier = (
-        Window.partitionBy("station_id").orderBy("hour_utc").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-    )
-    held_until = plus_seconds(F.max("last_at").over(earlier), READING_HOLDS_SECONDS)
+    before = earlier(Window.partitionBy("station_id").orderBy("hour_utc"))
+    held_until = plus_seconds(F.max("last_at").over(before), READING_HOLDS_SECONDS)
     compared = hours.withColumns(
         {
-            "net_flow_observed": F.col("bikes") - F.last("bikes", ignorenulls=True).over(earlier),
+            "net_flow_observed": F.col("bikes") - F.last("bikes", ignorenulls=True).over(before),
             "has_gap": F.col("first_at") > held_until,
         }
     )
@@ -128,13 +135,12 @@ def truck_visits(
     timeline = days_with_lookback(stack(moved, readings), "at", READING_HOLDS_SECONDS)
     # Null bikes sort first: a second's trips come before its reading.
     in_order = Window.partitionBy("station_id", "day").orderBy("at", "bikes")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def change(name: str) -> Column:
         return F.col(name) - F.lag(name).over(in_order)
 
     steps = (
-        timeline.withColumn("trips_so_far", F.sum("net_trips").over(so_far))
+        timeline.withColumn("trips_so_far", F.sum("net_trips").over(so_far(in_order)))
         .where("bikes IS NOT NULL")
         .withColumns(
             {
@@ -177,7 +183,7 @@ def event_balance(trips: DataFrame) -> DataFrame:
 
 
 def station_imbalance(trips: DataFrame) -> DataFrame:
-    """Per code and local month: the net flow, and how many bikes daily trucks would have to move."""
+    """Per code and local month: the net flow, and the bikes that daily trucks must move."""
     days = (
         trip_events(trips, local=True)
         .groupBy("code", date_of("at").alias("day"))

@@ -60,9 +60,8 @@ def platform_health(
 
     `trips` and `status` may be the silver tables or the facts.
     """
-    last_run = run_summaries(results).orderBy(
-        F.desc("recorded_at"), F.desc("invocation_id")
-    ).limit(1)
+    newest_first = F.desc("recorded_at"), F.desc("invocation_id")
+    last_run = run_summaries(results).orderBy(*newest_first).limit(1)
     is_recent = F.col("observed_at_utc") >= instant(as_of - timedelta(hours=1))
     recent_lags = status.select(F.when(is_recent, ingestion_lag_minutes()).alias("lag"))
     readings = distribution(recent_lags, [], "lag", SLO_SHARE).selectExpr(

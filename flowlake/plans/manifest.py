@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import instant
@@ -23,12 +23,17 @@ def requested_files(
 
     A period that is asked for by name has a row in every group, 'not_found' if nothing is listed.
     """
-    if groups is not None:
-        files = files.where(F.col("file_group").isin(*groups))
+
+    def each(values: Sequence[str]) -> Column:
+        return F.explode(F.lit(sorted(set(values))).cast("array<string>"))
+
     if periods is None:
-        return files
-    every_period = F.explode(F.lit(sorted(set(periods))).cast("array<string>"))
-    asked = files.select("file_group").distinct().withColumn("period", every_period)
+        return files if groups is None else files.where(F.col("file_group").isin(*groups))
+    if groups is None:
+        asked = files.select("file_group").distinct()
+    else:
+        asked = files.sparkSession.range(1).select(each(groups).alias("file_group"))
+    asked = asked.withColumn("period", each(periods))
     return asked.join(files, ["file_group", "period"], "left").fillna({"status": "not_found"})
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.frames import so_far, whole
 from flowlake.functions.geo import cartesian_km, haversine_km, is_on_earth
 from flowlake.functions.temporal import HOUR, MINUTE, date_of, epoch_seconds, plus_seconds, to_local
 from flowlake.lake.scratch import stage
@@ -64,15 +65,14 @@ def truck_tours(
 
     # A tour's stops have strictly increasing times within one day, which bounds these windows.
     in_order = Window.partitionBy("component").orderBy("visit")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    delivered = F.sum("unexplained_delta").over(so_far(in_order))
     came_from = (F.lag(name).over(in_order) for name in ("lat", "lng"))
-    set_out_with = F.greatest(F.max("delivered").over(whole), F.lit(0))
-    return toured.withColumn("delivered", F.sum("unexplained_delta").over(so_far)).select(
+    set_out_with = F.greatest(F.max("delivered").over(whole(in_order)), F.lit(0))
+    return toured.withColumn("delivered", delivered).select(
         F.expr("component AS tour_id"),
         "service_date",
         F.row_number().over(in_order).alias("stop"),
-        F.count("*").over(whole).alias("tour_stops"),
+        F.count("*").over(whole(in_order)).alias("tour_stops"),
         "station_id",
         "from_utc",
         "to_utc",
@@ -103,8 +103,10 @@ def _with_glitches(stops: DataFrame) -> DataFrame:
 
 
 def _possible_legs(stops: DataFrame, habits: TruckHabits) -> DataFrame:
-    """The feasible legs. Their `cost` is in seconds: driving counts twice, and time that is
-    unaccounted for and two stops of the same kind count against a leg too."""
+    """The feasible legs, with a `cost` in seconds.
+
+    Driving counts twice. Time that is unaccounted for, and two stops of one kind, add to it.
+    """
 
     def side(name: str) -> DataFrame:
         return stops.select(

@@ -6,12 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.forecasting import clusters, stockout, trips
-from flowlake.forecasting.history import TimeSplit, hourly_events
-from flowlake.lake import catalog
-from flowlake.lake.scratch import stage
+from flowlake.forecasting import clusters, trips
+from flowlake.forecasting.history import TimeSplit, station_events
+from flowlake.jobs import forecasts as jobs
 from flowlake.queries.data import WEEK_START, Data
-from flowlake.session import run_together
 
 LAST_TEN_DAYS = TimeSplit(test_from=WEEK_START, test_until=datetime(2025, 4, 1))
 
@@ -20,7 +18,7 @@ def seasonal_naive_forecast(
     spark: SparkSession, data_dir: str, split: TimeSplit = LAST_TEN_DAYS
 ) -> DataFrame:
     """Each station's hourly net flow, forecast by its earlier mean for that weekday and hour."""
-    return trips.seasonal_forecast(stage(_events(Data(spark, data_dir))), split)
+    return trips.seasonal_forecast(_events(Data(spark, data_dir)), split)
 
 
 def net_flow_forecast(
@@ -28,10 +26,7 @@ def net_flow_forecast(
 ) -> DataFrame:
     """Each station's hourly net flow, forecast by boosted trees from history and weather."""
     data = Data(spark, data_dir)
-    warehouse = data.warehouse()
-    model = warehouse.new_model_location("net_flow")
-    forecast = trips.net_flow_forecast(_events(data), data.read("weather_days"), split, model)
-    return warehouse.store(catalog.NET_FLOW_FORECAST, forecast)
+    return jobs.forecast_net_flow(data.warehouse(), _events(data), data.read("weather_days"), split)
 
 
 def forecast_error_report(
@@ -39,16 +34,7 @@ def forecast_error_report(
 ) -> DataFrame:
     """The net-flow model's mean absolute error beside the seasonal baseline's, whichever wins."""
     data = Data(spark, data_dir)
-    warehouse = data.warehouse()
-    events, model = stage(_events(data)), warehouse.new_model_location("net_flow")
-    forecasts = run_together(
-        spark,
-        [
-            lambda: trips.seasonal_forecast(events, split),
-            lambda: trips.net_flow_forecast(events, data.read("weather_days"), split, model),
-        ],
-    )
-    return warehouse.store(catalog.FORECAST_ERRORS, trips.error_report(*forecasts))
+    return jobs.evaluate_net_flow(data.warehouse(), _events(data), data.read("weather_days"), split)
 
 
 def station_demand_forecast(
@@ -56,10 +42,7 @@ def station_demand_forecast(
 ) -> DataFrame:
     """How many bikes riders will take from each station in each block of three hours."""
     data = Data(spark, data_dir)
-    warehouse = data.warehouse()
-    model = warehouse.new_model_location("demand")
-    forecast = trips.demand_forecast(_events(data), data.read("weather_days"), split, model)
-    return warehouse.store(catalog.DEMAND_FORECAST, forecast)
+    return jobs.forecast_demand(data.warehouse(), _events(data), data.read("weather_days"), split)
 
 
 def stockout_risk(
@@ -67,10 +50,7 @@ def stockout_risk(
 ) -> DataFrame:
     """The probability that a station runs out of bikes in an hour, given the hours before."""
     data = Data(spark, data_dir)
-    warehouse = data.warehouse()
-    model = warehouse.new_model_location("stockout")
-    scores = stockout.stockout_risk(data.status("num_bikes_available"), test_from, model)
-    return warehouse.store(catalog.STOCKOUT_RISK, scores)
+    return jobs.score_stockouts(data.warehouse(), data.status("num_bikes_available"), test_from)
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +61,4 @@ def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(data: Data) -> DataFrame:
-    return hourly_events(data.trips("end_station_id"), data.stations())
+    return station_events(data.trips("end_station_id"), data.stations())

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowlake.functions.temporal import instant
 from flowlake.jobs.marts import record_recommendations
 from flowlake.lake import catalog
+from flowlake.lake.scratch import stage
 from flowlake.plans import availability, demand, flow, rebalancing, stations, tours
 from flowlake.plans.availability import FillThresholds
 from flowlake.plans.rebalancing import RebalancingPolicy
 from flowlake.queries.data import WEEK_END, WEEK_START, Data
+from flowlake.session import run_together
 
 # The week's first local midnight, in UTC. The runs know the demand up to that moment only.
 FIRST_RUN = WEEK_START + timedelta(hours=4)
@@ -47,7 +52,8 @@ def active_fleet_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_flow_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and hour, the observed change in bikes against the one that trips explain."""
     data = Data(spark, data_dir)
-    return data.store(catalog.STATION_FLOW_HOURLY, _hourly_flow(data))
+    layers = data.trips("end_station_id"), data.status("num_bikes_available"), data.stations()
+    return data.store(catalog.STATION_FLOW_HOURLY, flow.station_flow_hourly(*layers))
 
 
 def inferred_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +88,21 @@ def rebalancing_recommendation(
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week's recommendations against the rebalancing that the operator seems to have done."""
     data = Data(spark, data_dir)
-    return rebalancing.backtest(_advice(data), _hourly_flow(data))
+    # Both sides of the comparison need all three, so each is deduplicated only once.
+    trip_ends = data.trips("end_station_id").select(*flow.TRIP_END_COLUMNS)
+    layers = trip_ends, data.status("num_bikes_available"), data.stations()
+    trips, status, dimension = run_together(spark, [partial(stage, rows) for rows in layers])
+    baseline = demand.demand_baseline(trips, dimension, before=WEEK_START)
+    advice = rebalancing.recommendations(status, dimension, baseline, FIRST_RUN, WEEK_END)
+    recent = trips.where(F.greatest("started_at_utc", "ended_at_utc") >= instant(FIRST_RUN))
+    return rebalancing.backtest(advice, flow.station_flow_hourly(recent, status, dimension))
 
 
 def truck_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's recommendations as transfers from overfull stations to nearby ones in need."""
     data = Data(spark, data_dir)
-    return rebalancing.transfer_pairs(_advice(data), data.stations())
+    advice = rebalancing.recommendations(*_advice_inputs(data), FIRST_RUN, WEEK_END)
+    return rebalancing.transfer_pairs(advice, data.stations())
 
 
 def rebalancing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,18 +119,9 @@ def inventory_projection(
     return rebalancing.inventory_projection(current, _baseline(data), as_of)
 
 
-def _hourly_flow(data: Data) -> DataFrame:
-    layers = data.trips("end_station_id"), data.status("num_bikes_available")
-    return flow.station_flow_hourly(*layers, data.stations())
-
-
 def _baseline(data: Data, before: datetime | None = None) -> DataFrame:
     return demand.demand_baseline(data.trips("end_station_id"), data.stations(), before)
 
 
 def _advice_inputs(data: Data) -> tuple[DataFrame, DataFrame, DataFrame]:
     return data.status("num_bikes_available"), data.stations(), _baseline(data, before=WEEK_START)
-
-
-def _advice(data: Data) -> DataFrame:
-    return rebalancing.recommendations(*_advice_inputs(data), FIRST_RUN, WEEK_END)

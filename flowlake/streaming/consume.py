@@ -39,7 +39,7 @@ def consume_messages(warehouse: Warehouse, messages: DataFrame, every: str | Non
         loaded, diverted = run_together(
             warehouse.spark,
             [
-                lambda: bronze.append(_valid_readings(judged, mark), mark),
+                lambda: bronze.append(_valid_readings(judged, mark.label), mark),
                 lambda: queue.append(judged.where("reason IS NOT NULL").hint("rebalance"), mark),
             ],
         )
@@ -50,6 +50,11 @@ def consume_messages(warehouse: Warehouse, messages: DataFrame, every: str | Non
     return total
 
 
+def reading_stream(messages: DataFrame) -> DataFrame:
+    """A stream's valid messages in the shape of bronze readings, to feed the live tables."""
+    return _valid_readings(validate_messages(messages), "live")
+
+
 def drain_dead_letters(warehouse: Warehouse) -> DataFrame:
     """Validate the dead letters again, leniently: load what passes and archive the rest.
 
@@ -71,15 +76,12 @@ def drain_dead_letters(warehouse: Warehouse) -> DataFrame:
 def _drain(warehouse: Warehouse, version: int) -> DataFrame:
     queue, mark = warehouse.table(catalog.DEAD_LETTERS), Mark(_DRAIN, version)
     judged = stage(validate_messages(queue.read(version=version), must_convert=REQUIRED_FIELDS))
-    warehouse.table(catalog.STATION_STATUS).append(_valid_readings(judged, mark), mark)
+    warehouse.table(catalog.STATION_STATUS).append(_valid_readings(judged, mark.label), mark)
     warehouse.table(catalog.DEAD_LETTER_ARCHIVE).append(judged.where("reason IS NOT NULL"), mark)
     queue.drop_rows_of(version, mark)
     return judged
 
 
-def _valid_readings(judged: DataFrame, mark: Mark) -> DataFrame:
-    lineage = {
-        "_ingested_at": F.col("received_at"),
-        "_batch_id": F.lit(f"{mark.writer}-{mark.position}"),
-    }
+def _valid_readings(judged: DataFrame, batch_id: str) -> DataFrame:
+    lineage = {"_ingested_at": F.col("received_at"), "_batch_id": F.lit(batch_id)}
     return judged.where("reason IS NULL").withColumns(lineage)

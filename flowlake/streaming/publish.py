@@ -23,6 +23,7 @@ def publish_changes(warehouse: Warehouse, polls: DataFrame, every: str | None =
 
     The last report time of each station is kept in `status_seen`, which moves on only after the
     messages are out, so a stop can't lose a change. Unusable polls go to `unusable_polls`.
+    A batch is put in order of `fetched_at`; the files themselves must arrive in that order.
     """
     topic = warehouse.status_changes()
     seen = warehouse.table(catalog.STATUS_SEEN).create()

@@ -73,11 +73,13 @@ def test_ingest_survives_a_stop_after_every_write(warehouse, awkward, bucket):
 
 def test_ingest_takes_groups_and_periods(warehouse, bucket):
     outcomes = rows_of(
-        ingest_trip_files(warehouse, *bucket, groups=["A"], periods=["2024-10", "2023-01"])
+        ingest_trip_files(warehouse, *bucket, groups=["A", "NEW"], periods=["2024-10", "2023-01"])
     )
     assert {(row["file_group"], row["period"], row["outcome"]) for row in outcomes} == {
         ("A", "2024-10", "ambiguous"),
         ("A", "2023-01", "not_found"),
+        ("NEW", "2024-10", "not_found"),
+        ("NEW", "2023-01", "not_found"),
     }
 
 

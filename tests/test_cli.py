@@ -20,16 +20,20 @@ def test_from_raw_sources_to_sql(spark, dataset, tmp_path, capsys, caplog):
     assert run("check", "stg_trips") == 0
     assert run("marts") == 0
     assert run("recommend", "--as-of", "2025-03-30T17:00") == 0
+    assert run("merge-trips") == 0
+    assert run("live", "station_board") == 0
+    assert run("forecast", "2025-03-22", "2025-03-23", "--data", dataset("sf0.001")) == 0
     assert run("drain") == 0
     assert run("dead-letters") == 0
     assert run("expire", "station_status", "--as-of", "2030-01-01") == 0
     assert run("compact", "trips") == 0
-    capsys.readouterr()
-    counts = (
-        "(SELECT count(*) FROM station_status), (SELECT sum(trips) FROM daily_summary) - count(*)"
-    )
-    assert run("sql", f"SELECT concat_ws('/', {counts}, count(*) > 0) FROM stg_trips") == 0
-    assert "0/0/true" in capsys.readouterr().out
+    statement = """SELECT array(
+        (SELECT count(*) FROM station_status) = 0,
+        (SELECT sum(trips) FROM daily_summary) = (SELECT count(*) FROM stg_trips),
+        (SELECT count(ride_id) FROM fct_trip_merged) = (SELECT count(DISTINCT ride_id) FROM trips),
+        (SELECT count(*) FROM station_board) = (SELECT count(*) FROM status_seen)) AS holds"""
+    assert run("sql", statement) == 0
+    assert "[true, true, true, true]" in capsys.readouterr().out
 
 
 def test_query_writes_its_result(spark, awkward, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlake.forecasting import trips
 from flowlake.forecasting.clusters import usage_clusters
-from flowlake.forecasting.history import hourly_events, with_weather
+from flowlake.forecasting.history import station_events, with_weather
 from flowlake.forecasting.stockout import stockout_risk
 from flowlake.functions.temporal import HOUR, instant
 from flowlake.queries import forecasts
@@ -33,7 +33,7 @@ def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
-def station_events(data_dir):
+def known_trip_ends(data_dir):
     return [
         row
         for row in stated(data_dir, "trip_ends")
@@ -51,7 +51,7 @@ def test_net_flow_model_beats_zero_and_the_seasonal_mean(spark, large):
 
 def test_demand_model_beats_each_stations_training_mean(spark, large):
     learned, events = (
-        table(forecasts.station_demand_forecast(spark, large)), table(station_events(large))
+        table(forecasts.station_demand_forecast(spark, large)), table(known_trip_ends(large))
     )
     departures, training = events[events.change < 0], events[events.at_local < WEEK_START]
     blocks = (WEEK_START - training.at_local.min().normalize()) / timedelta(hours=3)
@@ -65,6 +65,23 @@ def test_demand_model_beats_each_stations_training_mean(spark, large):
     assert rmse(learned.actual_departures - learned.predicted_departures) < 0.5 * baseline
 
 
+def test_a_giant_balanced_hub_does_not_spoil_the_net_flow_forecast(spark, tmp_path):
+    random, hours = np.random.default_rng(0), pd.date_range("2025-02-15", "2025-04-01", freq="h")
+    tide = np.sin(2 * np.pi * hours.hour / 24)
+    rates = {f"s{n}": (4 + (-1) ** n * 3 * tide, 4 - (-1) ** n * 3 * tide) for n in range(60)}
+    rates["hub"] = (5000 + 0 * tide, 5000 + 0 * tide)
+    rows = [
+        (station, at, int(went), int(came))
+        for station, both in rates.items()
+        for at, went, came in zip(hours, *map(random.poisson, both), strict=True)
+    ]
+    events = frame(spark, "station_id string, at timestamp_ntz, departures int, arrivals int", rows)
+    inputs = events, frame(spark, WEATHER_DAYS, []), forecasts.LAST_TEN_DAYS
+    learned = table(trips.net_flow_forecast(*inputs, str(tmp_path / "model")))
+    errors = learned.actual_net_flow - learned.predicted_net_flow
+    assert rmse(errors) < rmse(learned.actual_net_flow)
+
+
 def test_stockout_risk_ranks_held_out_hours(spark, large):
     hours = defaultdict(bool)
     for row in stated(large, "bike_counts"):
@@ -87,7 +104,7 @@ def test_stockout_risk_ranks_held_out_hours(spark, large):
 @pytest.mark.parametrize("forecast", [trips.net_flow_forecast, trips.demand_forecast])
 def test_later_trips_never_change_a_forecast(spark, awkward, tmp_path, forecast):
     data, turn = Data(spark, awkward), instant(datetime(2025, 3, 22, 21))
-    events = hourly_events(data.trips(), data.stations())
+    events = station_events(data.trips(), data.stations())
     surge = events.withColumn(
         "departures", F.col("departures") + F.when(F.col("at") >= turn, 50).otherwise(0)
     )
@@ -146,7 +163,7 @@ def test_weather_is_matched_by_utc_hour(spark):
 
 def test_clusters_hold_similar_profiles(spark, data_dir):
     counts = defaultdict(Counter)
-    for event in station_events(data_dir):
+    for event in known_trip_ends(data_dir):
         counts[event["station_id"]][event["at_local"].hour + 24 * (event["change"] > 0)] += 1
     rows = rows_of(forecasts.station_usage_clusters(spark, data_dir))
     assert {row["station_id"]: row["events"] for row in rows} == {

@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from flowlake.operators.change_filter import changed_entries
 from flowlake.operators.nearest_pairs import nearest_pairs
 from flowlake.operators.percentiles import distribution
+from flowlake.operators.random_walk import walk_shares
 from flowlake.operators.sequences import runs, with_running_total
 from flowlake.operators.spatial import pairs_within
 from flowlake.plans.rebalancing import transfer_pairs
 from flowlake.plans.stations import rebalancing_zones
 from tests.support import plain
-from tests.support.tables import assert_has_rows, assert_same_rows, frame
+from tests.support.tables import assert_has_rows, assert_same_rows, frame, rows_of
 
 MIDNIGHT = datetime(2025, 1, 1)
 STATION = "station_id string, lat double, lng double, capacity bigint, is_current boolean"
@@ -208,3 +209,12 @@ def test_a_crowded_spot_is_paired_off_without_listing_its_pairs(spark):
     )
     pairs = nearest_pairs(crowd, "run", max_metres=0)
     assert pairs.selectExpr("count(*)", "every(target = source + 1)").first() == (50_000, True)
+
+
+def test_walk_is_the_same_with_and_without_hub_handling(spark):
+    # Node 0 is a hub, and the odd nodes are dead ends.
+    routes = [(0, node, node) for node in range(1, 9)] + [(node, 0, 1) for node in (2, 4, 6, 8)]
+    edges = frame(spark, "source int, target int, weight bigint", routes)
+    shares = rows_of(walk_shares(edges, steps=6, damping=0.85))
+    assert sum(row["share"] for row in shares) == pytest.approx(1)
+    assert_same_rows(walk_shares(edges, steps=6, damping=0.85, hub_edges=4), shares)
