@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Parquet has checksums of its own, and commits tell when a write is complete. So Hadoop's marker
+# file is left out, and so is the checksum file that it would put beside each file on a local disk.
+_NO_SIDE_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def write_parquet(rows: DataFrame, url: str, partition_by: Sequence[str] = (), **options) -> None:
+    """Write to a folder that doesn't exist yet."""
+    rows.write.options(**_NO_SIDE_FILES, **options).partitionBy(*partition_by).parquet(url)
 
 
 class Folder:

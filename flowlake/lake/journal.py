@@ -13,7 +13,7 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Journal:
-    """Records are numbered from 1 without holes, and never changed once written."""
+    """Records are numbered from 1 without holes, and are never changed once written."""
 
     def __init__(self, folder: Folder, subfolder: str) -> None:
         self._folder = folder

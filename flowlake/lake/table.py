@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.lake.files import Folder
+from flowlake.lake.files import Folder, write_parquet
 from flowlake.lake.journal import Journal
 from flowlake.operators.joins import stack, with_keys_of, without_keys_of
 from flowlake.schemas import Schema, ddl
@@ -235,7 +235,11 @@ class Table:
                 del self._superseded[name]
 
     def unused_folders(self) -> list[str]:
-        """Folders outside the current version, for the storage's own expiry rules to remove."""
+        """Folders outside the current version, for the storage's own expiry rules to remove.
+
+        They include those that a running write is filling, or that a reader of an earlier version
+        still needs, so such rules should go by age.
+        """
         used = set(self.snapshot().folders)
         written = (f"data/{name}" for name in self._folder.names("data"))
         leaves = (leaf for name in written for leaf in self._leaves(name))
@@ -301,8 +305,7 @@ class Table:
         name = self._folder.fresh_name("data/write=w")
         tally = Observation()
         counted = rows.observe(tally, F.expr("count(*) AS rows"))
-        writer = counted.write.options(**self.spec.write_options).partitionBy(*layout)
-        writer.parquet(self._folder.url(name))
+        write_parquet(counted, self._folder.url(name), layout, **self.spec.write_options)
         written = tally.get["rows"]
         self._commit(base, [*kept, *(self._leaves(name) if written else [])], adopted, mark)
         if not written:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.lake.files import Folder
+from flowlake.lake.files import Folder, write_parquet
 from flowlake.lake.table import Mark
 from flowlake.schemas import Schema, ddl
 from flowlake.sources.inputs import stream_parquet
@@ -24,7 +24,7 @@ class Topic:
         name = f"messages/{mark.label}"
         if not self._folder.exists(name):
             draft = self._folder.fresh_name("drafts/")
-            messages.selectExpr(*self._schema).write.parquet(self._folder.url(draft))
+            write_parquet(messages.selectExpr(*self._schema), self._folder.url(draft))
             self._folder.publish(draft, name)
         return self._read(self._folder.url(name))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowlake.functions.temporal import utc_now
 from flowlake.lake import catalog
-from flowlake.lake.files import Folder
+from flowlake.lake.files import Folder, write_parquet
 from flowlake.lake.lease import lease
 from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Table, TableSpec
@@ -54,7 +54,7 @@ class Warehouse:
         """Replace two tables in a single pass; each row goes to exactly one of them."""
         name = self.folder.fresh_name(f"{if_true.layer}/_split/")
         routed = rows.withColumn("side", condition.eqNullSafe(True))
-        routed.write.partitionBy("side").parquet(self.folder.url(name))
+        write_parquet(routed, self.folder.url(name), ["side"])
         self.table(if_false).adopt(self.folder.make(f"{name}/side=false"))
         self.table(if_true).adopt(self.folder.make(f"{name}/side=true"))
 

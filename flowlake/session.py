@@ -44,8 +44,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        # Hadoop's default would write a checksum file beside every local file.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return build_session(f"local[{cores}]", {**sized, **(settings or {})})
 
