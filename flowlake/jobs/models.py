@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,9 +116,13 @@ def _dim_date(warehouse: Warehouse, options: BuildOptions) -> None:
     calendar = warehouse.table(catalog.DIM_DATE)
     status = warehouse.table(catalog.STG_STATION_STATUS)
     days = status.partitions()
+    ends = days[:1] + days[-1:]
     extends = options.incremental and calendar.exists()
     others = calendar.read() if extends else warehouse.read(catalog.STG_TRIPS)
-    calendar.replace(dimensions.dim_date(status.read(days[:1] + days[-1:]), others))
+    # An incremental build touches the calendar only when the readings span more days than before.
+    span = (date.fromisoformat(ends[1]) - date.fromisoformat(ends[0])).days if ends else -1
+    mark = Mark("days-of-readings", span) if options.incremental else None
+    calendar.replace(dimensions.dim_date(status.read(ends), others), mark)
 
 
 @_model(

@@ -1,0 +1,49 @@
+"""Deduplicating a table in which most keys occur only once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowlake.lake.scratch import Scratch
+from flowlake.operators.dedupe import greatest_per_key
+
+# The most hashes of repeated keys that are broadcast; at 8 bytes each they are 32 MB.
+MAX_REPEATED_KEYS = 4_000_000
+
+# Below this size on disk the extra pass costs more than it saves. Above it, even a few percent of
+# repeated keys are too many to broadcast.
+BYPASS_BYTES = range(8 * 1024**2, 4 * 1024**3)
+
+
+def suits_bypass(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the table's size lies within `BYPASS_BYTES`."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) in BYPASS_BYTES
+
+
+def greatest_copies(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compare: Sequence[str],
+    bypass: bool,
+    max_repeated_keys: int = MAX_REPEATED_KEYS,
+) -> DataFrame:
+    """The result of `greatest_per_key`.
+
+    With `bypass`, a pass over the keys' hashes first finds those that repeat. If they are few
+    enough, only their rows are sorted and shuffled, and all others go straight through.
+    """
+    if bypass:
+        key_hash = F.xxhash64(*keys)
+        counts = rows.groupBy(key_hash.alias("_repeated")).count()
+        repeated, found = Scratch(rows.sparkSession).stage_measuring(
+            counts.where("count > 1").select("_repeated"), hashes="count(*)"
+        )
+        if found["hashes"] <= max_repeated_keys:
+            repeated, repeats = F.broadcast(repeated), key_hash == F.col("_repeated")
+            contested = greatest_per_key(rows.join(repeated, repeats, "left_semi"), keys, compare)
+            return rows.join(repeated, repeats, "left_anti").unionByName(contested)
+    return greatest_per_key(rows, keys, compare)

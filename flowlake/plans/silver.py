@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import from_epoch_seconds, to_utc
-from flowlake.operators.dedupe import greatest_per_key
+from flowlake.operators.copies import greatest_copies, suits_bypass
 from flowlake.schemas import BRONZE_STATION_STATUS, BRONZE_TRIPS, Schema
 
 RIDEABLE_TYPES = ("classic_bike", "electric_bike")
@@ -39,7 +39,7 @@ def latest_trip_copies(
 ) -> DataFrame:
     """One bronze row per `ride_id` and value of the `scope` columns; null ids count as one."""
     keys, values = ["ride_id", *scope], _values_through(BRONZE_TRIPS, through, "ride_id")
-    return greatest_per_key(bronze.selectExpr(*keys, *values), keys, values)
+    return greatest_copies(bronze.selectExpr(*keys, *values), keys, values, suits_bypass(bronze))
 
 
 def stg_trips(bronze: DataFrame, through: str = "_batch_id") -> DataFrame:
@@ -78,7 +78,7 @@ def stg_station_status(bronze: DataFrame, through: str = "_batch_id") -> DataFra
     """One row per station and observation time, nulls counting as equal, with boolean flags."""
     values = reading_precedence(through)
     copies = with_observation_time(bronze).selectExpr(*READING_KEY, *values)
-    return greatest_per_key(copies, READING_KEY, values).selectExpr(
+    return greatest_copies(copies, READING_KEY, values, suits_bypass(bronze)).selectExpr(
         "station_id",
         "observed_at_utc",
         *(

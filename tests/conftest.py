@@ -19,6 +19,11 @@ def pytest_addoption(parser):
         default="sf0.01,awkward",
         help="folders under TEST_DATA_DIR, or the generated 'awkward', 'awkward-SEED' and 'empty'",
     )
+    parser.addoption(
+        "--large-paths",
+        action="store_true",
+        help="take the code paths that are otherwise chosen only for larger inputs",
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -27,6 +32,13 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
+@pytest.fixture(autouse=True)
+def thresholds(request, monkeypatch):
+    if request.config.getoption("large_paths"):
+        monkeypatch.setattr("flowlake.operators.copies.BYPASS_BYTES", range(10**30))
+        monkeypatch.setattr("flowlake.operators.change_filter.POLLS_PER_WINDOW", 0)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
