@@ -28,7 +28,6 @@ from flowlake.lake.warehouse import Warehouse
 from flowlake.quality.alerts import dead_letter_alerts, judge_freshness
 from flowlake.queries.registry import all_queries
 from flowlake.session import build_session, local_session
-from flowlake.sources.archives import read_archive_files
 from flowlake.sources.inputs import read_input, stream_input
 from flowlake.sources.listing import TripBucket
 from flowlake.streaming.consume import drain_dead_letters
@@ -40,7 +39,6 @@ TRY_AGAIN_LATER = 75
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder or URL"},
     "--data": {"required": True, "help": "the folder of the input tables"},
-    "--zips": {"help": "a folder of zip files to use instead of the table trip_archives"},
     "--bucket-url": {"default": TripBucket.url},
     "--dataset": {"default": TripBucket.dataset, "help": "what follows the month in file names"},
     "--group": {"action": "append", "help": "a file group to load; by default all"},
@@ -62,7 +60,7 @@ _ARGUMENTS = {
     "name": {"choices": list(all_queries()), "metavar": "name"},
     "statement": {},
 }
-_TRIP_SOURCE = ("--warehouse", "--data", "--zips", "--bucket-url", "--dataset")
+_TRIP_SOURCE = ("--warehouse", "--data", "--bucket-url", "--dataset")
 
 
 class Invocation(argparse.Namespace):
@@ -77,8 +75,6 @@ class Invocation(argparse.Namespace):
         return [read_input(self.spark, self.data, table) for table in tables]
 
     def trip_source(self) -> list[DataFrame]:
-        if self.zips:
-            return [*self.read("bucket_listings"), read_archive_files(self.spark, self.zips)]
         return self.read("bucket_listings", "trip_archives")
 
     def bucket(self) -> TripBucket:

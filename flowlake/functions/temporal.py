@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions.columns import ColumnOrName, as_column
 
+# The zone of the wall times in trip files.
 LOCAL_ZONE = "America/New_York"
 
 MINUTE = 60
@@ -42,14 +43,14 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
 def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
     shift = seconds.cast("bigint") if isinstance(seconds, Column) else seconds
-    return _without_zone(F.timestamp_micros(F.unix_micros(_with_zone(time)) + shift * _MICROS))
+    return without_zone(F.timestamp_micros(F.unix_micros(_with_zone(time)) + shift * _MICROS))
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """The UTC time of a count of seconds since 1970; null outside the years 1 to 9999."""
     seconds = as_column(seconds)
     in_range = seconds.between(FIRST_SECOND, LAST_SECOND)
-    return F.when(in_range, _without_zone(F.timestamp_seconds(seconds)))
+    return F.when(in_range, without_zone(F.timestamp_seconds(seconds)))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -77,11 +78,11 @@ def to_utc(wall_time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
         F.unix_micros(F.to_utc_timestamp(_with_zone(time), zone))
         for time in (wall_time, plus_seconds(wall_time, HOUR))
     )
-    return _without_zone(F.timestamp_micros(F.greatest(plain, hour_later - HOUR * _MICROS)))
+    return without_zone(F.timestamp_micros(F.greatest(plain, hour_later - HOUR * _MICROS)))
 
 
 def to_local(utc_time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
-    return _without_zone(F.from_utc_timestamp(_with_zone(utc_time), zone))
+    return without_zone(F.from_utc_timestamp(_with_zone(utc_time), zone))
 
 
 def date_of(time: ColumnOrName) -> Column:
@@ -94,7 +95,7 @@ def month_start(time: ColumnOrName) -> Column:
 
 def period_start(time: ColumnOrName, seconds: int) -> Column:
     """The start of the period of this length that holds `time`; periods align with midnight."""
-    return _without_zone(F.timestamp_seconds(F.floor(epoch_seconds(time) / seconds) * seconds))
+    return without_zone(F.timestamp_seconds(F.floor(epoch_seconds(time) / seconds) * seconds))
 
 
 def hour_start(time: ColumnOrName) -> Column:
@@ -116,6 +117,11 @@ def day_of_week(time: ColumnOrName) -> Column:
     return F.dayofweek(date_of(time)) - 1
 
 
+def without_zone(time: Column) -> Column:
+    """What a UTC clock reads at an instant; the inverse of `_with_zone`."""
+    return F.to_timestamp_ntz(time, F.lit(_ANY_FORMAT))
+
+
 def _with_zone(time: ColumnOrName) -> Column:
     """The same clock reading as an instant in UTC.
 
@@ -123,7 +129,3 @@ def _with_zone(time: ColumnOrName) -> Column:
     format itself goes unused. Unlike a cast, this ignores the session's zone and costs nothing.
     """
     return F.to_timestamp(time, _ANY_FORMAT)
-
-
-def _without_zone(utc_instant: Column) -> Column:
-    return F.to_timestamp_ntz(utc_instant, F.lit(_ANY_FORMAT))

@@ -23,7 +23,7 @@ _RANGES_PER_CORE = 3
 
 def last_time_per_day(rows: DataFrame, key: str, time: str) -> DataFrame:
     """One row per key and day that has a time: the key and that day's `last_at`."""
-    days = rows.where(f"{time} IS NOT NULL").groupBy(key, date_of(time))
+    days = rows.where(f"{time} IS NOT NULL").groupBy(key, date_of(time).alias("_day"))
     return days.agg(F.max(time).alias("last_at")).select(key, "last_at")
 
 

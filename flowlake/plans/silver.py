@@ -17,6 +17,7 @@ from flowlake.functions.temporal import from_epoch_seconds, to_utc
 from flowlake.operators.copies import greatest_copies, suits_bypass
 from flowlake.schemas import BRONZE_STATION_STATUS, BRONZE_TRIPS, Schema
 
+# The accepted bike types and rider types.
 RIDEABLE_TYPES = ("classic_bike", "electric_bike")
 MEMBER_TYPES = ("member", "casual")
 

@@ -19,7 +19,9 @@ from flowlake.operators.joins import lookup, side_by_side
 from flowlake.operators.scd2 import merge_versions
 from flowlake.operators.spatial import pairs_within
 
+# A change in any of these columns opens a new version of a station.
 TRACKED_COLUMNS = ("short_name", "name", "lat", "lon", "capacity")
+# The least share of the codes in trips that the feed must know.
 MATCH_RATE_FLOOR = 0.95
 
 

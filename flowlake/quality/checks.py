@@ -23,6 +23,7 @@ from flowlake.session import run_together
 
 log = logging.getLogger(__name__)
 
+# A stored message is cut to this many characters.
 MESSAGE_LENGTH = 200
 
 _RESULT_SCHEMA = pa.schema(

@@ -14,6 +14,7 @@ def ddl(schema: Schema) -> str:
 
 LINEAGE = {"_ingested_at": "timestamp_ntz", "_batch_id": "string"}
 
+# The columns of a trip file.
 TRIP_FIELDS = {
     "ride_id": "string",
     "rideable_type": "string",
@@ -30,6 +31,7 @@ TRIP_FIELDS = {
     "member_casual": "string",
 }
 
+# The fields of an entry in the station status feed.
 STATUS_FIELDS = {
     "station_id": "string",
     "num_bikes_available": "bigint",
@@ -43,6 +45,7 @@ STATUS_FIELDS = {
     "num_ebikes_available": "bigint",
 }
 
+# The fields of an entry in the station information feed.
 STATION_FIELDS = {
     "station_id": "string",
     "short_name": "string",

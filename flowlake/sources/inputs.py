@@ -1,32 +1,54 @@
-"""Reading the input tables, as batches or as streams, with their declared schemas."""
+"""Reading the input tables, as batches or as streams, with their declared schemas.
+
+A table is `<name>.parquet` in the data folder, as one file or a folder of files. What a fetcher
+downloads may instead lie there as it came, in a folder `<name>`:
+
+    trip_archives/<key>.zip
+    bucket_listings/<file>
+    feed_discovery/<system id>/<file>
+    status_polls/<system id>/<file>
+    information_polls/<percent-encoded feed URL>/<file>
+
+Each such file is one document, fetched at the file's time of change.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from flowlake.functions.temporal import without_zone
 from flowlake.lake.files import Folder
 from flowlake.schemas import INPUT_TABLES, Schema, ddl
+from flowlake.sources.archives import read_archive_files
 
 # A micro-batch takes about one file split per core, so it is bounded yet fills the cluster.
 BATCH_BYTES_PER_CORE = 128 * 1024**2
 
 
 def input_path(data_dir: str, table: str) -> str:
-    """A table is `<name>.parquet` under the data folder, as one file or a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder has the table as Parquet."""
     return Folder(spark, data_dir).exists(input_path(".", table))
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(input_path(data_dir, table))
+    if not _is_raw(spark, data_dir, table):
+        return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(input_path(data_dir, table))
+    if table == "trip_archives":
+        return read_archive_files(spark, f"{data_dir}/{table}")
+    return _documents(spark.read, data_dir, table)
 
 
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
+    if _is_raw(spark, data_dir, table):
+        return _documents(_bounded_reader(spark, batch_bytes), data_dir, table)
     return stream_parquet(spark, input_path(data_dir, table), INPUT_TABLES[table], batch_bytes)
 
 
@@ -38,6 +60,28 @@ def stream_parquet(
     if Folder(spark, parent).is_file(name):
         # A file stream wants a folder or a pattern; this pattern matches the one file.
         location = f"{parent}/{{{name}}}"
-    limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", limit)
+    reader = _bounded_reader(spark, batch_bytes).schema(ddl(schema))
     return reader.parquet(location, recursiveFileLookup=True)
+
+
+def _bounded_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
+def _is_raw(spark: SparkSession, data_dir: str, table: str) -> bool:
+    is_fetched = not {"body", "content"}.isdisjoint(INPUT_TABLES[table])
+    return is_fetched and not has_input(spark, data_dir, table)
+
+
+def _documents(reader: DataFrameReader | DataStreamReader, data_dir: str, table: str) -> DataFrame:
+    identifier, *origin, _, _ = INPUT_TABLES[table]
+    files = reader.text(f"{data_dir}/{table}", wholetext=True, recursiveFileLookup=True)
+    # The path is itself a URL, so the folder's name is encoded once more in it.
+    folder_name = F.expr("url_decode(url_decode(split_part(_metadata.file_path, '/', -2)))")
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias(identifier),
+        *(folder_name.alias(name) for name in origin),
+        without_zone(F.col("_metadata.file_modification_time")).alias("fetched_at"),
+        F.col("value").alias("body"),
+    )

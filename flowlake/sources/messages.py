@@ -12,6 +12,7 @@ from flowlake.operators.evaluation import let, with_column_once
 from flowlake.schemas import STATUS_FIELDS, ddl
 from flowlake.sources.json_documents import json_object
 
+# The keys without which a message identifies no reading.
 REQUIRED_FIELDS = ("station_id", "last_reported")
 
 
@@ -31,10 +32,9 @@ def status_entry(text: str, must_convert: Collection[str] = tuple(STATUS_FIELDS)
 def validate_messages(
     messages: DataFrame, must_convert: Collection[str] = tuple(STATUS_FIELDS)
 ) -> DataFrame:
-    """Add the fields and the `reason` of the `status_entry` in each message's `payload`."""
-    parsed = with_column_once(
-        messages.drop("reason"), "_entry", status_entry("payload", must_convert)
-    )
+    """Set the fields and the `reason` of the `status_entry` in each message's `payload`."""
+    envelopes = messages.drop(*STATUS_FIELDS, "reason")
+    parsed = with_column_once(envelopes, "_entry", status_entry("payload", must_convert))
     return parsed.select("*", "_entry.*").drop("_entry")
 
 

@@ -32,11 +32,13 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
-@pytest.fixture(autouse=True)
-def thresholds(request, monkeypatch):
-    if request.config.getoption("large_paths"):
-        monkeypatch.setattr("flowlake.operators.copies.BYPASS_BYTES", range(10**30))
-        monkeypatch.setattr("flowlake.operators.change_filter.POLLS_PER_WINDOW", 0)
+@pytest.fixture(scope="session", autouse=True)
+def thresholds(request):
+    with pytest.MonkeyPatch.context() as patch:
+        if request.config.getoption("large_paths"):
+            patch.setattr("flowlake.operators.copies.BYPASS_BYTES", range(10**30))
+            patch.setattr("flowlake.operators.change_filter.POLLS_PER_WINDOW", 0)
+        yield
 
 
 @pytest.fixture(scope="session")

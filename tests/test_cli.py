@@ -3,6 +3,7 @@
 import pytest
 
 from flowlake.cli import TRY_AGAIN_LATER, main
+from tests.support import plain
 from tests.support.tables import assert_same_rows, stated
 
 
@@ -27,11 +28,13 @@ def test_from_raw_sources_to_sql(spark, dataset, tmp_path, capsys, caplog):
     assert run("dead-letters") == 0
     assert run("expire", "station_status", "--as-of", "2030-01-01") == 0
     assert run("compact", "trips") == 0
-    statement = """SELECT array(
+    messages = plain.validated(plain.published(dataset("sf0.001")))
+    reporting = {message["station_id"] for message in messages if not message["reason"]}
+    statement = f"""SELECT array(
         (SELECT count(*) FROM station_status) = 0,
         (SELECT sum(trips) FROM daily_summary) = (SELECT count(*) FROM stg_trips),
         (SELECT count(ride_id) FROM fct_trip_merged) = (SELECT count(DISTINCT ride_id) FROM trips),
-        (SELECT count(*) FROM station_board) = (SELECT count(*) FROM status_seen)) AS holds"""
+        (SELECT count(*) FROM station_board) = {len(reporting)}) AS holds"""
     assert run("sql", statement) == 0
     assert "[true, true, true, true]" in capsys.readouterr().out
 

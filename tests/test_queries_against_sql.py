@@ -1,11 +1,12 @@
 """Every query that plain SQL can state returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from flowlake.queries.registry import all_queries
-from tests.support.tables import assert_same_rows, stated
+from tests.support.tables import assert_same_rows, rows_of, stated
 
 STATEMENTS = {
     file.name.removesuffix(".sql") for file in (files("flowlake.queries") / "sql").iterdir()
@@ -13,6 +14,22 @@ STATEMENTS = {
 QUERIES = {name: query for name, query in all_queries().items() if name in STATEMENTS}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, dataset):
+    """The selected queries, started several at a time: on small tables each mostly waits."""
+
+    def run(name, folder):
+        return rows_of(QUERIES[name](spark, folder))
+
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    keys = [(case["name"], dataset(case["data_dir"])) for case in cases]
+    with ThreadPoolExecutor(4) as pool:
+        yield {key: pool.submit(run, *key) for key in keys}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), stated(data_dir, name))
+def test_query_equals_its_statement(results, data_dir, name):
+    assert_same_rows(results.pop((name, data_dir)).result(), stated(data_dir, name))

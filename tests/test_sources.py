@@ -4,17 +4,22 @@ The broken archives, pages and payloads are made up for these tests.
 """
 
 import csv
+import json
+import os
 from datetime import datetime
 from random import Random
+from urllib.parse import quote
 
 import pytest
 
 from flowlake.lake.scratch import Scratch
-from flowlake.schemas import BUCKET_LISTINGS, FEED_DISCOVERY, TRIP_ARCHIVES
+from flowlake.schemas import BUCKET_LISTINGS, FEED_DISCOVERY, INFORMATION_POLLS, TRIP_ARCHIVES
 from flowlake.sources import archives, feeds, listing
+from flowlake.sources.inputs import read_input, stream_input
 from flowlake.sources.messages import validate_messages
 from flowlake.sources.unzip import BLOCK_RECORDS
-from tests.support.awkward import csv_of, listing_page, zip_of
+from flowlake.streaming.publish import publish_changes
+from tests.support.awkward import WEEK, WEEK_SECOND, csv_of, listing_page, zip_of
 from tests.support.tables import assert_has_rows, frame
 
 
@@ -54,13 +59,40 @@ def test_one_bad_record_in_the_last_block_rejects_the_whole_archive(spark):
     assert archives.loadable_records(rows).count() == BLOCK_RECORDS + 1
 
 
+def put_file(path, content: bytes, seconds=0):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (WEEK_SECOND + seconds,) * 2)
+
+
 def test_zip_files_in_a_folder_read_as_archives(spark, tmp_path):
-    (tmp_path / "202501-city.zip").write_bytes(zip_of({"a.csv": csv_of([{"ride_id": "r"}])}))
-    (tmp_path / "index.html").write_text("no archive")
-    found = archives.verdicts(
-        archives.parse_archives(archives.read_archive_files(spark, str(tmp_path)))
+    put_file(
+        tmp_path / "trip_archives/202501-city.zip", zip_of({"a.csv": csv_of([{"ride_id": "r"}])})
     )
-    assert found.collect() == [("202501-city.zip", "ok", 1, 1)]
+    put_file(tmp_path / "trip_archives/index.html", b"no archive")
+    rows = archives.parse_archives(read_input(spark, str(tmp_path), "trip_archives"))
+    assert archives.verdicts(rows).collect() == [("202501-city.zip", "ok", 1, 1)]
+
+
+def test_downloaded_documents_read_as_tables(spark, tmp_path):
+    url = "https://feeds.example/en/station information.json?key=a+b"
+    put_file(tmp_path / "information_polls" / quote(url, safe="") / "1.json", b"{\n}")
+    polls = read_input(spark, str(tmp_path), "information_polls")
+    assert polls.dtypes == list(INFORMATION_POLLS.items())
+    assert polls.drop("poll_id").collect() == [(url, WEEK, "{\n}")]
+
+
+def test_downloaded_polls_publish_first_sights_changes_and_steps_back(spark, warehouse, tmp_path):
+    for number, reported in enumerate([200, 200, 999, 200]):
+        entries = [
+            {"station_id": key, "last_reported": at} for key, at in (("a", 100), ("b", reported))
+        ]
+        body = json.dumps({"data": {"stations": entries}}, indent=1).encode()
+        put_file(tmp_path / f"status_polls/city/{number}.json", body, seconds=120 * number)
+    publish_changes(warehouse, stream_input(spark, str(tmp_path), "status_polls"))
+    messages = warehouse.status_changes().read().orderBy("received_at", "entry_index")
+    changes = messages.select("station_id", "last_reported").collect()
+    assert changes == [("a", 100), ("b", 200), ("b", 999), ("b", 200)]
 
 
 def test_listing_of_another_operator_resolves_and_malformed_pages_are_reported(spark, caplog):

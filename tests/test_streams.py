@@ -1,14 +1,17 @@
 """Streams end up with the same tables however their input is cut, ordered or interrupted."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
+from flowlake.jobs.live import LIVE_TABLES, maintain_live_table
 from flowlake.jobs.runs import run_status_cycle
 from flowlake.lake.lease import AlreadyRunning
 from flowlake.queries import streams
 from flowlake.queries.data import Data
 from flowlake.schemas import STATION_LOADS
+from flowlake.session import run_together
 from flowlake.streaming import monitors, readings
 from flowlake.streaming.consume import consume_messages, drain_dead_letters
 from flowlake.streaming.publish import publish_changes
@@ -128,6 +131,28 @@ def test_changes_are_published_once_across_batches(spark, warehouse, awkward, tm
     assert_has_rows(warehouse.read("unusable_polls"), unusable)
 
 
+def test_live_tables_follow_the_warehouses_own_topic(spark, warehouse, awkward):
+    publish_changes(warehouse, Data(spark, awkward).stream("status_polls"))
+    run_together(spark, [partial(maintain_live_table, warehouse, name) for name in LIVE_TABLES])
+    messages = plain.validated(plain.published(awkward))
+    inputs = {
+        "bronze_station_status": [row for row in messages if not row["reason"]],
+        "station_loads": [],
+    }
+    statements = {
+        "station_board": "stream_current_status",
+        "reading_gaps": "stream_station_gaps",
+        "coverage_sessions": "stream_coverage_sessions",
+        "lag_windows": "stream_lag_slo",
+    }
+    for table, statement in statements.items():
+        figures = warehouse.read(table).drop("_ingested_at")
+        assert_same_rows(figures, stated(awkward, statement, **inputs))
+    assert sum(
+        row["messages"] for row in rows_of(warehouse.read("messages_per_minute"))
+    ) == len(messages)
+
+
 def test_every_delivery_is_consumed_once(warehouse, awkward, in_three_files):
     messages = in_three_files("status_messages")
     run_with_stops(
