@@ -81,8 +81,12 @@ def _stg_trips(warehouse: Warehouse, options: BuildOptions) -> None:
     bronze = warehouse.read(catalog.TRIPS)
     if options.quarantine:
         quarantine_trips(warehouse, bronze)
-    else:
-        warehouse.table(catalog.STG_TRIPS).replace(silver.stg_trips(bronze))
+        return
+    warehouse.table(catalog.STG_TRIPS).replace(silver.stg_trips(bronze))
+    rejected = warehouse.table(catalog.REJECTED_TRIPS)
+    if rejected.has_files():
+        # What an earlier build set aside is back in silver now.
+        rejected.drop_rows_of(rejected.snapshot().version)
 
 
 @_model(catalog.STG_STATION_STATUS)

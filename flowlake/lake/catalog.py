@@ -145,7 +145,7 @@ FCT_TRIP_MERGED = _table(
     "gold.fct_trip_merged", FCT_TRIP.schema | {"run_month": "date"}, FCT_TRIP.partition
 )
 FCT_TRIP_INCREMENTAL = _table(
-    "gold.fct_trip_incremental", FCT_TRIP_MERGED.schema, _by_month("trip_month", "trip_date")
+    "gold.fct_trip_incremental", FCT_TRIP_MERGED.schema, FCT_TRIP.partition
 )
 FCT_STATION_STATUS = _table(
     "gold.fct_station_status",

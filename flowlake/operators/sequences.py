@@ -72,18 +72,15 @@ def runs(
     `first_at`, `last_at`, `rows`, `next_at` (the time of the key's next row) and the `tie_break`
     value of its first row.
     """
+    ties = [tie_break] if tie_break else []
 
-    def continues(previous_state: Column, previous_at: Column, at: str) -> Column:
-        same = previous_at.isNotNull() & previous_state.eqNullSafe(F.col(state))
-        if max_gap_seconds is None:
-            return same
-        return same & (plus_seconds(previous_at, max_gap_seconds) >= F.col(at))
-
-    def collapse(parts: DataFrame, lane: str, order: list[str], joins: Column) -> DataFrame:
-        """Merge the neighbouring parts of a lane where `joins` allows and the stretch goes on."""
-        window = Window.partitionBy(key, lane).orderBy(*order)
+    def collapse(parts: DataFrame, lane: str, may_join: Column) -> DataFrame:
+        """Merge each part of a lane into the one before, where it may and the stretch goes on."""
+        window = Window.partitionBy(key, lane).orderBy("first_at", *ties)
         before = F.lag("last_at").over(window)
-        goes_on = joins & continues(F.lag(state).over(window), before, "first_at")
+        goes_on = may_join & before.isNotNull() & F.lag(state).over(window).eqNullSafe(F.col(state))
+        if max_gap_seconds is not None:
+            goes_on &= F.col("first_at") <= plus_seconds(before, max_gap_seconds)
         numbered = parts.withColumns(
             {
                 "_opens": (~goes_on).cast("int"),
@@ -99,7 +96,6 @@ def runs(
             *(F.expr(f"min_by({name}, _index) AS {name}") for name in ties),
         )
 
-    ties = [tie_break] if tie_break else []
     single_rows = rows.selectExpr(
         key,
         state,
@@ -110,7 +106,7 @@ def runs(
         "1 AS rows",
         "CAST(NULL AS timestamp_ntz) AS next_at",
     )
-    daily = collapse(single_rows, "_day", ["first_at", *ties], F.lit(True))
+    daily = collapse(single_rows, "_day", F.lit(True))
     # Only a day's first and last stretch can reach into another day. Those meet in the null lane;
     # the others are final and stay apart under their own day.
     laned = daily.selectExpr(
@@ -118,7 +114,7 @@ def runs(
         "_part = 1 AS _opens_day",
         "IF(_part > 1 AND next_at IS NOT NULL, _day, NULL) AS _lane",
     )
-    return collapse(laned, "_lane", ["first_at", *ties], F.col("_opens_day")).drop("_lane", "_part")
+    return collapse(laned, "_lane", F.col("_opens_day")).drop("_lane", "_part")
 
 
 def merge_spans(spans: DataFrame, key: str, max_gap_seconds: int) -> DataFrame:

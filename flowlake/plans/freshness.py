@@ -110,7 +110,8 @@ def gap_windows(bronze: DataFrame) -> DataFrame:
         "station_id", "pause_start AS gap_start", "pause_end AS gap_end"
     )
     # Outages don't overlap, so only the last one that begins before a gap's end can tell. Each is
-    # listed under every day until the next begins, which makes finding it an equi-join.
+    # listed under every day until the next begins, which makes finding it an equi-join. A day holds
+    # fewer than a hundred outages, so the calendar bounds both the window and the broadcast.
     outages = collector_outages(bronze).withColumn(
         "next_start", F.lead("outage_start").over(Window.orderBy("outage_start"))
     )
@@ -122,7 +123,7 @@ def gap_windows(bronze: DataFrame) -> DataFrame:
         AND (next_start IS NULL OR next_start >= gap_end)""")
     return (
         gaps.withColumn("gap_day", F.least(date_of("gap_end"), last_day))
-        .join(by_day, overlaps, "left")
+        .join(F.broadcast(by_day), overlaps, "left")
         .select(
             *gaps.columns,
             exact_minutes_between("gap_start", "gap_end").alias("gap_minutes"),

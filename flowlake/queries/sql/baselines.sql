@@ -8,7 +8,8 @@ WITH known AS (
     SELECT training_only, dayofweek(day)::INT AS day_of_week, count(*) AS days
     FROM (
         SELECT training_only,
-               unnest(generate_series(min(at_local::DATE), max(at_local::DATE), INTERVAL 1 DAY)) AS day
+               unnest(generate_series(min(at_local::DATE), max(at_local::DATE), INTERVAL 1 DAY))
+                   AS day
         FROM known GROUP BY training_only
     )
     GROUP BY ALL

@@ -1,6 +1,7 @@
 -- needs: dim_station dim_date small_dimensions
 WITH keys AS (
-    SELECT 'dim_station' AS model, 'station_key' AS column_name, station_key AS value FROM dim_station
+    SELECT 'dim_station' AS model, 'station_key' AS column_name, station_key AS value
+    FROM dim_station
     UNION ALL SELECT 'dim_date', 'date_key', date_key::VARCHAR FROM dim_date
     UNION ALL SELECT 'dim_date', 'date_day', date_day::VARCHAR FROM dim_date
     UNION ALL SELECT dimension, replace(dimension[5:], 'time', 'time_key'), dim_value
@@ -22,6 +23,7 @@ WITH keys AS (
     UNION ALL SELECT 'dim_station', 'short_name', 'not_null', count(*) - count(short_name)
               FROM dim_station
     UNION ALL SELECT 'dim_station', 'station_id', 'one_current', count(*)
-              FROM (SELECT 1 FROM dim_station WHERE is_current GROUP BY station_id HAVING count(*) > 1)
+              FROM (SELECT 1 FROM dim_station WHERE is_current
+                  GROUP BY station_id HAVING count(*) > 1)
 )
 SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM results

@@ -2,11 +2,14 @@
 WITH trips AS (
     SELECT count(ride_id) - count(DISTINCT ride_id) AS ride_id_unique,
            count(*) - count(ride_id) AS ride_id_not_null,
-           count(start_station_key) FILTER (start_station_key NOT IN (SELECT station_key FROM dim_station))
+           count(start_station_key)
+               FILTER (start_station_key NOT IN (SELECT station_key FROM dim_station))
                AS start_station_known,
-           count(end_station_key) FILTER (end_station_key NOT IN (SELECT station_key FROM dim_station))
+           count(end_station_key)
+               FILTER (end_station_key NOT IN (SELECT station_key FROM dim_station))
                AS end_station_known,
-           count(*) FILTER (trip_duration_sec < 60 OR trip_duration_sec > 86400) AS duration_in_range
+           count(*) FILTER (trip_duration_sec < 60 OR trip_duration_sec > 86400)
+               AS duration_in_range
     FROM fct_trip
 ), readings AS (
     SELECT count(*) - count(station_id) AS station_id_not_null,

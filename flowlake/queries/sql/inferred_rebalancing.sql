@@ -6,7 +6,8 @@ WITH steps AS (
            num_bikes_disabled - previous_disabled AS disabled_delta
     FROM bike_counts AS reading
     LEFT JOIN trip_ends ON trip_ends.station_id = reading.station_id
-     AND date_trunc('second', at_utc) > previous_at AND date_trunc('second', at_utc) <= observed_at_utc
+     AND date_trunc('second', at_utc) > previous_at
+     AND date_trunc('second', at_utc) <= observed_at_utc
     WHERE observed_at_utc <= previous_at + INTERVAL 1 HOUR
     GROUP BY ALL
 )

@@ -21,4 +21,5 @@ SELECT ride_id, trip_date, started_at_utc, ended_at_utc,
        trip_duration_sec, distance_km, run_month, _ingested_at >= run_month AS is_delivered
 FROM trips
 LEFT JOIN codes AS origin ON origin.as_of = run_at AND origin.short_name = start_station_id
-LEFT JOIN codes AS destination ON destination.as_of = run_at AND destination.short_name = end_station_id
+LEFT JOIN codes AS destination ON destination.as_of = run_at
+AND destination.short_name = end_station_id

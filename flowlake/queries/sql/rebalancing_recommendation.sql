@@ -10,7 +10,8 @@ WITH counts AS (
 SELECT counts.station_id, run_at, bikes_available, capacity,
        coalesce(expected_net_flow, 0) AS expected_demand, bikes_available / capacity AS fill_ratio,
        (bikes_available + expected_demand) / capacity AS projected_ratio,
-       abs(projected_ratio - 0.5) * capacity * if(hour(wall_time) IN (7, 8, 9, 16, 17, 18, 19), 2, 1)
+       abs(projected_ratio - 0.5) * capacity
+           * if(hour(wall_time) IN (7, 8, 9, 16, 17, 18, 19), 2, 1)
            AS priority_score,
        CASE WHEN projected_ratio < 0.25 THEN 'REDISTRIBUTE_BIKES'
             WHEN projected_ratio > 0.75 THEN 'REMOVE_BIKES' ELSE 'NONE' END AS action

@@ -5,7 +5,8 @@ WITH trips AS (
            count(*) - count(started_at) AS started_at_not_null,
            count(*) - count(ended_at) AS ended_at_not_null,
            count(*) FILTER (ended_at <= started_at) AS ends_after_start,
-           count(DISTINCT rideable_type) FILTER (rideable_type NOT IN ('classic_bike', 'electric_bike'))
+           count(DISTINCT rideable_type)
+               FILTER (rideable_type NOT IN ('classic_bike', 'electric_bike'))
                AS rideable_type_accepted,
            count(DISTINCT member_casual) FILTER (member_casual NOT IN ('member', 'casual'))
                AS member_casual_accepted

@@ -1,5 +1,6 @@
 -- needs: stg_trips
-SELECT 'dim_member_type' AS dimension, member_casual AS dim_value, NULL AS period_of_day FROM stg_trips
+SELECT 'dim_member_type' AS dimension, member_casual AS dim_value, NULL AS period_of_day
+FROM stg_trips
 UNION SELECT 'dim_rideable_type', rideable_type, NULL FROM stg_trips
 UNION SELECT 'dim_time', h::VARCHAR,
              CASE WHEN h < 5 OR h = 23 THEN 'madrugada' WHEN h < 12 THEN 'manha'

@@ -4,7 +4,8 @@ WITH spans AS (
            observed_at_utc::DATE + unnest([0, 1]) AS day_utc
     FROM bike_counts
 ), parts AS (
-    SELECT *, date_diff('second', greatest(observed_at_utc, day_utc), least(holds_until, day_utc + 1))
+    SELECT *, date_diff('second', greatest(observed_at_utc, day_utc),
+        least(holds_until, day_utc + 1))
                   AS held
     FROM spans
 )

@@ -8,7 +8,8 @@ WITH listed AS (
 ), changes AS (
     SELECT * FROM listed
     QUALIFY (short_name, name, lat, lon, capacity) IS DISTINCT FROM
-        lag((short_name, name, lat, lon, capacity)) OVER (PARTITION BY station_id ORDER BY _ingested_at)
+        lag((short_name, name, lat, lon, capacity))
+            OVER (PARTITION BY station_id ORDER BY _ingested_at)
 )
 SELECT station_id, short_name, name, lat, lon, capacity, _batch_id, _ingested_at AS valid_from,
        lead(_ingested_at) OVER (PARTITION BY station_id ORDER BY _ingested_at) AS valid_to

@@ -14,7 +14,8 @@ WITH states AS (
     FROM flagged
 )
 SELECT station_id, min(observed_at_utc) AS started_at, state, max(observed_at_utc) AS last_seen_at,
-       last(if(next_at <= observed_at_utc + INTERVAL 1 HOUR, next_at, NULL) ORDER BY observed_at_utc)
+       last(if(next_at <= observed_at_utc + INTERVAL 1 HOUR, next_at, NULL)
+           ORDER BY observed_at_utc)
            AS ended_at,
        count(*) AS readings
 FROM numbered WHERE state IS NOT NULL GROUP BY station_id, episode, state

@@ -7,5 +7,6 @@ WITH latest AS (
 )
 SELECT station_id, observed_at_utc, num_bikes_available, num_docks_available, is_renting,
        CASE WHEN fill <= 0.1 THEN 'CRITICAL_EMPTY' WHEN fill <= 0.25 THEN 'LOW_AVAILABILITY'
-            WHEN fill < 0.9 THEN 'NORMAL' WHEN fill >= 0.9 THEN 'NEAR_CAPACITY' END AS station_status
+            WHEN fill < 0.9 THEN 'NORMAL' WHEN fill >= 0.9 THEN 'NEAR_CAPACITY'
+                END AS station_status
 FROM latest

@@ -14,6 +14,7 @@ WITH models AS (
 SELECT gate, model, layer,
        CASE WHEN gate = 'error' AND layer = 'gold' AND 'fail' IN (SELECT status FROM silver_checks)
             THEN 'skipped' ELSE 'built' END AS status,
-       CASE WHEN gate = 'warn' OR layer = 'silver' OR 'fail' NOT IN (SELECT status FROM silver_checks)
+       CASE WHEN gate = 'warn' OR layer = 'silver'
+           OR 'fail' NOT IN (SELECT status FROM silver_checks)
             THEN size END AS row_count
 FROM (SELECT *, unnest(['error', 'warn']) AS gate FROM models)

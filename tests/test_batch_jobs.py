@@ -8,6 +8,7 @@ import pytest
 from flowlake.jobs import runs
 from flowlake.jobs.build import build, select_models
 from flowlake.jobs.marts import record_recommendations
+from flowlake.jobs.models import BuildOptions
 from flowlake.jobs.retention import expire_partitions
 from flowlake.jobs.stations import merge_station_loads
 from flowlake.jobs.trip_fact import merge_deliveries
@@ -41,13 +42,10 @@ def bucket(data):
     return data.read("bucket_listings"), data.read("trip_archives")
 
 
-def trip(ride_id, ingested, started=None, **others):
+def trip(ride_id, ingested, started=None):
     lineage = {"_source_file": "file", "_ingested_at": ingested, "_batch_id": "batch"}
-    return {
-        "ride_id": ride_id,
-        "started_at": started,
-        "ended_at": datetime(2025, 1, 9),
-    } | lineage | others
+    times = {"started_at": started, "ended_at": datetime(2025, 1, 9)}
+    return {"ride_id": ride_id} | times | lineage
 
 
 def test_ingest_survives_a_stop_after_every_write(warehouse, awkward, bucket):
@@ -89,12 +87,8 @@ def test_repeated_backfill_doubles_bronze_but_not_silver(spark, warehouse, bucke
     first = rows_of(backfill(warehouse, *bucket, "2024-11", "2025-01"))
     second = backfill(warehouse, *bucket, "2024-11", "2025-01")
     assert_same_rows(second, [row | {"bronze_rows": 2 * row["bronze_rows"]} for row in first])
-    assert (
-        warehouse.read("trips").selectExpr(
-            "min(_ingested_at)", "count(DISTINCT _ingested_at)"
-        ).first()
-        == (far_future, 3)
-    )
+    load_times = {row["_ingested_at"] for row in rows_of(warehouse.read("trips"))}
+    assert (min(load_times), len(load_times)) == (far_future, 3)
     assert warehouse.read("last_trip_load").where("downloaded").isEmpty()
 
 
@@ -129,6 +123,14 @@ def test_closed_gate_writes_no_gold_but_records_the_checks(data):
     assert warehouse.read("test_results").count() == 7
 
 
+def test_quarantine_opens_the_gate_and_a_plain_build_undoes_it(data):
+    warehouse = data.warehouse("bronze_trips")
+    assert build(warehouse, "stg_trips", options=BuildOptions(quarantine=True)).succeeded
+    assert not warehouse.read("rejected_trips").isEmpty()
+    assert not build(warehouse, "stg_trips").succeeded
+    assert warehouse.read("rejected_trips").isEmpty()
+
+
 def test_targets_select_layers_or_ancestors():
     assert select_models("silver") == ["stg_trips", "stg_station_status", "station_snapshot_scd2"]
     assert select_models("dim_station") == ["station_snapshot_scd2", "dim_station"]

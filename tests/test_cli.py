@@ -40,9 +40,8 @@ def test_from_raw_sources_to_sql(spark, dataset, tmp_path, capsys, caplog):
 
 
 def test_query_writes_its_result(spark, awkward, tmp_path):
-    assert main(
-        ["query", "peak_hours", "--data", awkward, "--output", str(tmp_path / "out")], spark
-    ) == 0
+    arguments = ["query", "peak_hours", "--data", awkward, "--output", str(tmp_path / "out")]
+    assert main(arguments, spark) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), stated(awkward, "peak_hours"))
 
 

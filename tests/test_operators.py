@@ -122,9 +122,8 @@ def test_runs_are_joined_across_days(spark, steps):
 @few_examples
 @given(st.lists(st.integers(-5, 5) | st.integers(-(10**9), 10**9), min_size=1), st.floats(0, 1))
 def test_percentile_is_the_interpolated_one(spark, values, quantile):
-    figures = distribution(
-        frame(spark, "v bigint", zip([*values, None])), [], "v", quantile
-    ).first()
+    rows = frame(spark, "v bigint", zip([*values, None]))
+    figures = distribution(rows, [], "v", quantile).first()
     assert figures.percentile == pytest.approx(np.quantile(values, quantile), abs=1e-5)
     assert (figures.rows, figures.minimum, figures.maximum) == (
         len(values) + 1, min(values), max(values)

@@ -157,9 +157,8 @@ def test_warehouse_bootstrap(spark, data_dir):
 def test_change_filter_savings(spark, data_dir):
     hours = defaultdict(list)
     for poll in plain.filtered_polls(data_dir)[0]:
-        hours[
-            poll["system_id"], poll["fetched_at"].replace(minute=0, second=0, microsecond=0)
-        ].append(poll)
+        hour = poll["fetched_at"].replace(minute=0, second=0, microsecond=0)
+        hours[poll["system_id"], hour].append(poll)
     expected = []
     for (system, hour), polls in hours.items():
         entries = sum(len(poll["entries"] or []) for poll in polls)

@@ -148,9 +148,8 @@ def test_live_tables_follow_the_warehouses_own_topic(spark, warehouse, awkward):
     for table, statement in statements.items():
         figures = warehouse.read(table).drop("_ingested_at")
         assert_same_rows(figures, stated(awkward, statement, **inputs))
-    assert sum(
-        row["messages"] for row in rows_of(warehouse.read("messages_per_minute"))
-    ) == len(messages)
+    minutes = rows_of(warehouse.read("messages_per_minute"))
+    assert sum(minute["messages"] for minute in minutes) == len(messages)
 
 
 def test_every_delivery_is_consumed_once(warehouse, awkward, in_three_files):
