@@ -24,6 +24,8 @@ _FEATURES = {
     "trend": "asinh(last.closing - last.opening)",
     "activity": "log1p(last.readings)",
     "empty_record": "ln((empty_hours + 0.1D) / (earlier_hours + 1))",
+    "usual_drop": "log1p(usual_drop)",
+    "stock_after_usual_drop": "asinh(last.closing - usual_drop)",
 }
 
 
@@ -42,11 +44,13 @@ def hourly_examples(status: DataFrame) -> DataFrame:
         )
     )
     in_order = Window.partitionBy("station_id").orderBy("hour_utc")
+    same_hour = Window.partitionBy("station_id", F.hour("hour_utc")).orderBy("hour_utc")
     summary = F.struct("hour_utc", "opening", "closing", "lowest", "readings")
     known_before = {
         "last": F.lag(summary).over(in_order),
         "empty_hours": F.count_if("went_empty").over(earlier(in_order)),
         "earlier_hours": F.count("*").over(earlier(in_order)),
+        "usual_drop": F.zeroifnull(F.avg(F.expr("opening - lowest")).over(earlier(same_hour))),
     }
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     return (
