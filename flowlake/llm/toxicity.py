@@ -2,9 +2,9 @@
 
 A text's *margin* is the difference of its two log-likelihoods per token. Two models that were
 counted apart would differ on every rare expression by chance, and on every topic and language by
-the mix of their examples. So an expression keeps counts of its own in each class only if the
-numbers of documents that use it differ significantly. All others take the counts that the classes
-share, and both models back off to one shared distribution of words.
+the mix of their examples. So an expression keeps counts of its own in each class only if
+significantly more toxic documents use it. All others take the counts that the classes share, and
+both models back off to one shared distribution of words.
 """
 
 from __future__ import annotations
@@ -16,26 +16,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.llm.arrays import Distinct, KeyIndex, bounds_of, distinct, ranges, segment_totals
+from flowlake.llm.arrays import Distinct, KeyIndex, bounds_of, distinct, segment_totals
 from flowlake.llm.frames import Workspace, ship, with_results
 from flowlake.llm.supervision import best_cut, draw, sigmoid, usable_labels
 from flowlake.llm.words import PUNCTUATION, WHITESPACE, Words, extend
 
 DISCOUNT = 0.75
+_STEM_BYTES = 4
 _FOLDS = 4
+_SHINGLE_WORDS = 5
 # The token that ends a text, and is the history of the next one's first word.
 _BOUNDARY = 1
 
 
 class _Tokens:
-    """Words without case or ASCII punctuation, and the pairs that end in them."""
+    """Words without case or ASCII punctuation, and the pairs that end in them.
+
+    A longer word is announced by its stem, so that its rare forms share what is known of the stem.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts, lower=True, separators=WHITESPACE + PUNCTUATION)
-        self.counts = words.counts + 1
-        self.bounds = bounds_of(self.counts)
+        stem_ends = np.minimum(words.ends, words.starts + _STEM_BYTES)
+        is_long = stem_ends < words.ends
+        places, long = bounds_of(1 + is_long), np.flatnonzero(is_long)
+        self.bounds = places[words.bounds] + np.arange(len(words.bounds))
+        places = places[:-1] + words.owners()
         self.words = np.full(self.bounds[-1], _BOUNDARY, np.uint64)
-        self.words[ranges(self.bounds[:-1], words.counts)] = words.hashes()
+        self.words[places] = words.hash_spans(words.starts, stem_ends)
+        self.words[places[long] + 1] = words.hash_spans(words.starts[long], words.ends[long])
         self.pairs = extend(np.roll(self.words, 1), self.words)
 
 
@@ -46,7 +55,7 @@ class ClassModels:
         tokens = _Tokens(texts)
         words, pairs = distinct(tokens.words), distinct(tokens.pairs)
         history, last = words.inverse[pairs.first - 1], words.inverse[pairs.first]
-        owners = np.repeat(np.arange(len(texts)), tokens.counts)
+        owners = np.repeat(np.arange(len(texts)), np.diff(tokens.bounds))
         word_differs = _differs(words, owners, is_toxic)
         pair_differs = _differs(pairs, owners, is_toxic) | word_differs[last]
 
@@ -70,17 +79,18 @@ class ClassModels:
         self._single, self._pair, self._backoff = (np.log(rows) for rows in zip(*tables, strict=True))
         self._words, self._pairs = KeyIndex(words.keys), KeyIndex(pairs.keys)
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Each text's mean natural log-probability per token, under each model."""
+    def token_logs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's natural log-probability under each model, and the tokens' bounds by text."""
         tokens = _Tokens(texts)
         word, pair = self._words.find(tokens.words), self._pairs.find(tokens.pairs)
-        history, seen = np.roll(word, 1), np.flatnonzero(pair >= 0)
-        means = []
-        for single, paired, backoff in zip(self._single, self._pair, self._backoff, strict=True):
-            logs = backoff[history] + single[word]
-            logs[seen] = paired[pair[seen]]
-            means.append(segment_totals(logs, tokens.bounds) / tokens.counts)
-        return np.array(means)
+        logs = self._backoff.take(np.roll(word, 1), axis=1) + self._single.take(word, axis=1)
+        seen = np.flatnonzero(pair >= 0)
+        logs[:, seen] = self._pair.take(pair[seen], axis=1)
+        return logs, tokens.bounds
+
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        (ordinary, toxic), bounds = self.token_logs(texts)
+        return segment_totals(toxic - ordinary, bounds) / np.diff(bounds)
 
 
 def _interpolate(counts, weights, history: np.ndarray, histories: int, lower):
@@ -96,7 +106,7 @@ def _interpolate(counts, weights, history: np.ndarray, histories: int, lower):
 
 
 def _differs(expressions: Distinct, owners: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """A G-test of each expression's documents by class, allowing for the number of tests."""
+    """Which expressions more toxic texts use, by a G-test that allows for the number of tests."""
     size = len(expressions.keys)
     uses = distinct(owners * size + expressions.inverse).first
     used, use_is_toxic = expressions.inverse[uses], is_toxic[owners[uses]]
@@ -107,7 +117,8 @@ def _differs(expressions: Distinct, owners: np.ndarray, is_toxic: np.ndarray) ->
         expected = observed.sum(axis=0) * classes / max(1, len(is_toxic))
         ratio = np.divide(observed, expected, out=np.ones(expected.shape), where=observed > 0)
         evidence += (observed * np.log(ratio)).sum(axis=0)
-    return evidence > np.log(2 + np.count_nonzero(using.sum(axis=0) > 1))
+    leans_toxic = using[1] * classes[0] > using[0] * classes[1]
+    return leans_toxic & (evidence > np.log(2 + np.count_nonzero(using.sum(axis=0) > 1)))
 
 
 @dataclass(frozen=True)
@@ -132,22 +143,29 @@ def fit_toxicity(
     tell nothing, as with one class or no labels, every text scores the share of toxic labels.
     """
     texts, is_toxic, class_sizes = _examples(docs, labels, column, max_examples, max_bytes)
+    return _fit(texts, is_toxic, class_sizes)
+
+
+def _fit(texts: pa.Array, is_toxic: np.ndarray, class_sizes: np.ndarray) -> ToxicityModel:
+    is_new = np.zeros(len(texts), bool)
+    for in_class in (is_toxic, ~is_toxic):
+        is_new[in_class] = _mostly_new(texts.filter(in_class))
+    texts, is_toxic = texts.filter(is_new), is_toxic[is_new]
     folds = np.argsort(np.argsort(is_toxic, kind="stable")) % _FOLDS
     margins = np.zeros(len(texts))
     for fold in np.unique(folds):
         models = ClassModels(texts.filter(folds != fold), is_toxic[folds != fold])
-        ordinary, toxic = models.log_likelihoods(texts.filter(folds == fold))
-        margins[folds == fold] = toxic - ordinary
+        margins[folds == fold] = models.margins(texts.filter(folds == fold))
 
     weights = class_sizes / np.maximum(np.bincount(is_toxic, minlength=2), 1)
-    cut = best_cut(margins, weights[0] * ~is_toxic, weights[1] * is_toxic)
+    # A text that the ordinary model explains better is never toxic.
+    cut = best_cut(np.maximum(margins, 0), weights[0] * ~is_toxic, weights[1] * is_toxic)
     models = ClassModels(texts, is_toxic)
     if np.isinf(cut):
         return ToxicityModel(models, 0.0, float(np.log((class_sizes[1] + 1) / (class_sizes[0] + 2))))
-    # The slope is that of two normal distributions of equal spread.
-    gap = abs(margins[is_toxic].mean() - margins[~is_toxic].mean())
-    variance = (margins[is_toxic].var() + margins[~is_toxic].var()) / 2
-    slope = float(gap / max(variance, (gap / 8) ** 2))
+    slopes = np.geomspace(1, 1_000, 61)
+    losses = np.logaddexp(0, np.outer(slopes, np.where(is_toxic, cut - margins, margins - cut)))
+    slope = float(slopes[np.argmin(losses @ weights[is_toxic.astype(int)])])
     return ToxicityModel(models, slope, -slope * cut)
 
 
@@ -160,14 +178,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shipped = ship(docs.sparkSession, model)
 
     def scores(texts):
-        ordinary, toxic = shipped.value.models.log_likelihoods(texts)
-        score = sigmoid(shipped.value.slope * (toxic - ordinary) + shipped.value.intercept)
-        predicted = (score >= 0.5).astype(np.int32)
-        return {"margin": toxic - ordinary, "score": score, "predicted": predicted}
+        margin = shipped.value.models.margins(texts)
+        score = sigmoid(shipped.value.slope * margin + shipped.value.intercept)
+        return {"margin": margin, "score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
     return with_results(docs, scores, "margin double, score double, predicted int")
 
 
+def _mostly_new(texts: pa.Array) -> np.ndarray:
+    """Which texts don't mostly repeat earlier ones. Copies would make all their words look telling."""
+    shingles, bounds = Words(texts, lower=True).shingles(_SHINGLE_WORDS)
+    new = np.diff(np.searchsorted(np.sort(distinct(shingles).first), bounds))
+    return 2 * new >= np.diff(bounds)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, column: str, max_examples: int, max_bytes: int):
     """The texts to learn from, which of them are toxic, and the labelled documents per class."""
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
