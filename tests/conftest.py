@@ -36,7 +36,6 @@ def pytest_generate_tests(metafunc):
 def thresholds(request):
     with pytest.MonkeyPatch.context() as patch:
         if request.config.getoption("large_paths"):
-            patch.setattr("flowlake.operators.copies.BYPASS_BYTES", range(10**30))
             patch.setattr("flowlake.operators.change_filter.POLLS_PER_WINDOW", 0)
         yield
 
@@ -62,6 +61,8 @@ def dataset(tmp_path_factory):
     def folder(name: str) -> str:
         kind, _, seed = name.partition("-")
         if kind not in ("awkward", "empty"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.skip("TEST_DATA_DIR doesn't name the sample tables")
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
         if not (generated / name).exists():
             write_tables(

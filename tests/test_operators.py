@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowlake.operators.change_filter import changed_entries
-from flowlake.operators.copies import greatest_copies
+from flowlake.operators.dedupe import greatest_per_key
 from flowlake.operators.nearest_pairs import nearest_pairs
 from flowlake.operators.percentiles import distribution
 from flowlake.operators.random_walk import walk_shares
@@ -52,17 +52,14 @@ def scattered(random, count):
     return [*polar, *date_line, *city, (None, 1.0), (91.0, 0.0), (40.7, 286.0), (float("nan"), 0.0)]
 
 
-@pytest.mark.parametrize(("bypass", "limit"), [(False, 1000), (True, 1000), (True, 3)])
-def test_greatest_copies_are_the_same_on_every_path(spark, bypass, limit):
+def test_greatest_row_of_each_key_is_kept(spark):
     # The keys (null, n) and (n, null) have the same hash.
     random = Random(0)
     keys = [(None, None)] * 100 + [key for n in range(100) for key in ((None, n), (n, None))]
     rows = [(*random.choice(keys), random.randrange(3), random.randrange(99)) for _ in range(300)]
     greatest = {row[:2]: row for row in sorted(rows, key=lambda row: row[2:])}
     schema = "a int, b int, version int, value int"
-    kept = greatest_copies(
-        frame(spark, schema, rows), ["a", "b"], ["version", "value"], bypass, limit
-    )
+    kept = greatest_per_key(frame(spark, schema, rows), ["a", "b"], ["version", "value"])
     assert_same_rows(kept, frame(spark, schema, greatest.values()))
 
 

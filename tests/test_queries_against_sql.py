@@ -1,6 +1,7 @@
 """Every query that plain SQL can state returns exactly what that SQL does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from importlib.resources import files
 
 import pytest
@@ -24,7 +25,10 @@ def results(request, spark, dataset):
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
-    keys = [(case["name"], dataset(case["data_dir"])) for case in cases]
+    keys = []
+    for case in cases:
+        with suppress(pytest.skip.Exception):
+            keys.append((case["name"], dataset(case["data_dir"])))
     with ThreadPoolExecutor(4) as pool:
         yield {key: pool.submit(run, *key) for key in keys}
         pool.shutdown(cancel_futures=True)
