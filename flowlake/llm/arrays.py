@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -123,6 +124,34 @@ def binary_values(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def varint_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like `binary_column` for rows of integers, but seven bits to a byte: small ones take one."""
+    rest = values.astype(np.uint64).ravel()
+    lengths, long = np.ones(len(rest), np.int64), np.flatnonzero(rest > 127)
+    lengths[long] = np.searchsorted(128 ** np.arange(10, dtype=np.uint64), rest[long], "right")
+    starts = bounds_of(lengths)
+    content, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = np.flatnonzero(rest > 127)
+        content[at] = rest.astype(np.uint8)
+        at, rest = at[goes_on] + 1, rest[goes_on] >> 7
+        content[at - 1] |= 128
+    return binary_column(content, starts[bounds * math.prod(values.shape[1:])])
+
+
+def varint_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All integers of a `varint_column`, row after row."""
+    content, _ = binary_values(column, np.uint8)
+    at = np.flatnonzero(content < 128)
+    values = content[at].astype(np.int64)
+    long = np.flatnonzero(np.diff(at, prepend=-1) > 1)
+    while len(long):
+        at[long] -= 1
+        values[long] = values[long] << 7 | content[at[long]] & 127
+        long = long[content[at[long] - 1] > 127]
+    return values
+
+
 def list_column(values, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
@@ -130,7 +159,7 @@ def list_column(values, bounds: np.ndarray) -> pa.ListArray:
 def pack(rows: pa.Table) -> bytes:
     """Rows as one compressed value, so that they travel together."""
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows.combine_chunks())
     return sink.getvalue().to_pybytes()

@@ -16,12 +16,20 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowlake.llm.arrays import binary_column, binary_values, pack, run_bounds, slices, unpack
+from flowlake.llm.arrays import (
+    binary_column,
+    binary_values,
+    pack,
+    run_bounds,
+    slices,
+    unpack,
+    varint_column,
+    varint_values,
+)
 from flowlake.llm.frames import Workspace, text_bytes
 
 # A task needs up to fifty times this much memory. Larger blocks shuffle less.
@@ -36,7 +44,6 @@ class Answers:
     """The stored outcome of an exchange."""
 
     rows: DataFrame
-    dtype: DTypeLike
 
     def totals(self, count: int) -> list[int]:
         """The sums, over all hash ranges, of the figures that came with the answers."""
@@ -63,19 +70,13 @@ class Corpus:
         """The Arrow tables that `compute(rows, *answers)` returns for the blocks."""
         return self._map_numbered(lambda _, *inputs: compute(*inputs), schema, given)
 
-    def exchange(
-        self,
-        ask: Callable,
-        answer: Callable,
-        sent: DTypeLike,
-        returned: DTypeLike,
-        given: Sequence[Answers] = (),
-    ) -> Answers:
+    def exchange(self, ask: Callable, answer: Callable, given: Sequence[Answers] = ()) -> Answers:
         """Bring equal keys of all blocks together, and store an answer for each.
 
-        `ask(rows, *answers)` gives a block's hashes in ascending order, and for each a value of
-        type `sent`. `answer(keys, values)` gets those of one hash range, block after block. It
-        gives a value of type `returned` for each, and a list of figures for `Answers.totals`.
+        `ask(rows, *answers)` gives a block's hashes in ascending order, and for each an integer or
+        a row of them. `answer(keys, *integers)` gets those of one hash range, block after block. It
+        gives an integer or a row for each, and a list of figures for `Answers.totals`. A block
+        later receives its answers as one flat array.
         """
         shards = self._count
 
@@ -88,29 +89,29 @@ class Corpus:
                     "block": np.full(len(bounds) - 1, block),
                     "shard": shard[bounds[:-1]],
                     "keys": binary_column(keys, bounds),
-                    "sent": binary_column(values.astype(sent, copy=False), bounds),
+                    "sent": varint_column(values, bounds),
                 }
             )
 
         def answers(asked):
             asked = asked.sort_by("block")
             keys, bounds = binary_values(asked["keys"], np.uint64)
-            values, figures = answer(keys, binary_values(asked["sent"], sent)[0])
+            values, figures = answer(keys, *varint_values(asked["sent"]).reshape(len(keys), -1).T)
             once = [[int(figure) for figure in figures]] + [None] * (len(asked) - 1)
             return pa.table(
                 {
                     "block": asked["block"],
                     "shard": asked["shard"],
-                    "answers": binary_column(values.astype(returned, copy=False), bounds),
+                    "answers": varint_column(values, bounds),
                     "figures": pa.array(once, pa.list_(pa.int64())),
                 }
             )
 
         asked = self._map_numbered(questions, _QUESTIONS, given).groupBy("shard")
-        return Answers(self._space.stage(asked.applyInArrow(answers, _ANSWERS)), returned)
+        return Answers(self._space.stage(asked.applyInArrow(answers, _ANSWERS)))
 
     def _map_numbered(self, compute: Callable, schema, given: Sequence[Answers]) -> DataFrame:
-        dtypes = [answers.dtype for answers in given]
+        step_count = len(given)
 
         def alone(batches):
             for batch in batches:
@@ -120,8 +121,8 @@ class Corpus:
         def answered(block, parts):
             parts = parts.sort_by("shard")
             answers = [
-                binary_values(parts["answers"].filter(pc.equal(parts["step"], step)), dtype)[0]
-                for step, dtype in enumerate(dtypes)
+                varint_values(parts["answers"].filter(pc.equal(parts["step"], step)))
+                for step in range(step_count)
             ]
             return compute(block["block"][0].as_py(), unpack(block["rows"][0]), *answers)
 

@@ -144,8 +144,7 @@ def _shingle_sets(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with Workspace(docs.sparkSession) as counting:
         corpus = Corpus(texts, counting, block_bytes)
-        # Beyond telling 1 from more, the counts only order the shingles, so they may be rounded.
-        frequencies = corpus.exchange(ask, add, sent=np.uint32, returned=np.float32)
+        frequencies = corpus.exchange(ask, add)
         return space.stage(corpus.map(partial(_describe, width, percent), _SETS, [frequencies]))
 
 
@@ -175,7 +174,7 @@ def _describe(width: int, percent: int, rows: pa.Table, frequency: np.ndarray) -
     owners = np.repeat(np.arange(len(rows)), n_shared)
     by_rarity = keys[ids[np.lexsort((frequency[ids], owners))]].view(np.int64)
     n_rarest = np.clip(n_shared - needed + 1, 0, n_shared)
-    familiarity = segment_totals(np.log(frequency[ids], dtype=np.float64), bounds)
+    familiarity = segment_totals(np.log(frequency[ids]), bounds)
     return pa.table(
         {
             "doc_id": rows["doc_id"],

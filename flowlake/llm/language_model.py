@@ -31,9 +31,6 @@ from flowlake.llm.words import Words, extend
 _START, _END = 1, 2
 _LANE_TOKENS = 32
 
-_SENT = [("count", np.uint32), ("followers", np.uint32)]
-# Exactly one block owns each seen n-gram, and counts it among the followers of its history.
-_RETURNED = [("count", np.int64), ("followers", np.int64), ("owned", bool)]
 _SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -64,7 +61,7 @@ def score_documents(
     counted = []
     for length in range(order, 0, -1):
         ask, add = partial(_ask_counts, length), partial(_add_counts, length)
-        counted.insert(0, corpus.exchange(ask, add, _SENT, _RETURNED, given=counted[:1]))
+        counted.insert(0, corpus.exchange(ask, add, given=counted[:1]))
     summaries = [_Summary(*answers.totals(4)) for answers in counted]
     return corpus.map(partial(_score_block, summaries), _SCORES, counted)
 
@@ -104,28 +101,39 @@ class _Tokens:
 
 
 def _ask_counts(length: int, rows: pa.Table, longer: np.ndarray | None = None):
+    """A block's n-grams, each with its share of the count and of the distinct followers.
+
+    Exactly one block owns each seen longer n-gram, and counts it as a follower of its history.
+    """
     tokens = _Tokens(rows)
     grams = tokens.grams(length)
-    sent = np.zeros(len(grams.keys), _SENT)
-    sent["count"] = grams.totals(np.repeat(rows["is_training"].to_numpy(), np.diff(tokens.bounds)))
-    if longer is not None:
-        owned_ends = tokens.grams(length + 1).first[longer["owned"]]
-        sent["followers"] = np.bincount(grams.inverse[owned_ends - 1], minlength=len(sent))
-    return grams.keys, sent
+    counts = grams.totals(np.repeat(rows["is_training"].to_numpy(), np.diff(tokens.bounds)))
+    if longer is None:
+        return grams.keys, counts
+    extended = tokens.grams(length + 1)
+    owned_ends = extended.first[_unpack_counts(longer, extended)[0]]
+    followers = np.bincount(grams.inverse[owned_ends - 1], minlength=len(counts))
+    return grams.keys, np.column_stack([counts, followers])
 
 
-def _add_counts(length: int, keys: np.ndarray, sent: np.ndarray):
+def _add_counts(length: int, keys: np.ndarray, *shares: np.ndarray):
     grams = distinct(keys)
-    counts = grams.totals(sent["count"])
-    answers = np.zeros(len(keys), _RETURNED)
-    answers["count"] = counts[grams.inverse]
-    answers["followers"] = grams.totals(sent["followers"])[grams.inverse]
+    counts, *followers = map(grams.totals, shares)
+    # A count and its followers are mostly equal, so their difference packs best.
+    answers = np.column_stack([2 * counts, *(counts - found for found in followers)])
+    answers = answers.take(grams.inverse, axis=0)
     # Start tokens are counted as a history, but are never predicted.
     counts[grams.keys == length] = 0
-    answers["owned"][grams.first[counts > 0]] = True
+    answers[grams.first[counts > 0], 0] += 1
     return answers, [counts.sum(), (counts > 0).sum(), (counts == 1).sum(), (counts == 2).sum()]
 
 
+def _unpack_counts(answers: np.ndarray, grams: Distinct) -> tuple[np.ndarray, ...]:
+    """Whether the block owns each n-gram, its count and, if it is a history, its followers."""
+    marked, *difference = answers.reshape(len(grams.keys), -1).T
+    return marked % 2 == 1, marked >> 1, (marked >> 1) - sum(difference)
+
+
 class _Automaton:
     """A state for each seen n-gram, entered by an arc from its history's state.
 
@@ -142,34 +150,35 @@ class _Automaton:
         count, followers = np.array([words.occurrences]), np.array([words.kinds])
         chance, state = np.array([1 / (words.kinds + 1)]), np.zeros(1, np.int32)
 
-        size = 1 + sum(np.count_nonzero(answers["count"]) for answers in counted)
+        by_length = [tokens.grams(length + 1) for length in range(len(counted))]
+        size = 1 + sum(len(grams.keys) for grams in by_length)
         self._keys = np.zeros(size, np.uint64)
         self._weight, self._backoff = np.zeros(size), np.zeros(size)
         self._failure, self._target = np.zeros(size, np.int32), np.arange(size, dtype=np.int32)
         new = slice(0, 1)
-        for length, (answers, summary) in enumerate(zip(counted, summaries, strict=True), 1):
+        for grams, answers, summary in zip(by_length, counted, summaries, strict=True):
             is_history = followers > 0
             spare = summary.discount * followers / np.maximum(count, 1)
             self._backoff[state[is_history]] = np.log10(spare[is_history])
             self._start = state[at[0]]
 
-            grams = tokens.grams(length)
-            seen = np.flatnonzero(answers["count"])
+            _, own_count, followers = _unpack_counts(answers, grams)
+            seen = np.flatnonzero(own_count)
             history, suffix = at[grams.first[seen] - 1], at[grams.first[seen]]
-            own_share = (answers["count"][seen] - summary.discount) / np.maximum(count[history], 1)
+            own_share = (own_count[seen] - summary.discount) / np.maximum(count[history], 1)
             smoothed = own_share + spare[history] * chance[suffix]
             new = slice(new.stop, new.stop + len(seen))
             self._keys[new] = grams.keys[seen]
             self._weight[new] = np.log10(smoothed)
             self._failure[new] = state[suffix]
 
-            at, count, followers = grams.inverse, answers["count"], answers["followers"]
+            at, count = grams.inverse, own_count
             chance, state = np.zeros(len(count)), np.zeros(len(count), np.int32)
             chance[seen], state[seen] = smoothed, self._target[new]
         # The longest n-grams are nobody's history, so their arcs go straight on to their suffixes.
         self._target[new] = self._failure[new]
         self._unknown = -np.log10(words.kinds + 1)
-        self._by_key = np.argsort(self._keys, kind="stable").astype(np.int32)
+        self._by_key = np.argsort(self._keys[: new.stop], kind="stable").astype(np.int32)
         self._arcs = KeyIndex(self._keys[self._by_key])
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +217,8 @@ class _Automaton:
 def _score_block(summaries: Sequence[_Summary], rows: pa.Table, *counted: np.ndarray) -> pa.Table:
     tokens, words = _Tokens(rows), summaries[0]
     weights = _Automaton(tokens, counted, summaries).traverse(tokens.hashes, len(counted) - 1)
-    counts = counted[0]["count"][tokens.grams(1).inverse]
+    singles = tokens.grams(1)
+    counts = _unpack_counts(counted[0], singles)[1][singles.inverse]
     base = np.log10((counts + 1) / (words.occurrences + words.kinds + 1))
     counts[tokens.starts] = base[tokens.starts] = 0
     return pa.table(

@@ -79,18 +79,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
         block = _Block(rows, window)
         _, firsts, keys, checks = block.extensions(is_shared)
         ids = block.words.per_word(rows["doc_id"].fill_null(_LAST_ID).to_numpy())
-        return keys, np.rec.fromarrays([checks, ids[firsts]])
+        return keys, np.column_stack([checks.view(np.int64), ids[firsts]])
 
     def cut(rows, is_shared, is_earliest):
         block = _Block(rows, window)
         is_repeat, firsts, _, _ = block.extensions(is_shared)
-        is_repeat[firsts[is_earliest]] = False
+        is_repeat[firsts[is_earliest > 0]] = False
         is_removed = covered(np.flatnonzero(is_repeat), window, len(block.words))
         return _without_words(rows, block.words, is_removed)
 
-    shared = corpus.exchange(ask_anchors, _find_shared, sent=bool, returned=bool)
-    occurrence = [("check", np.uint64), ("doc_id", np.int64)]
-    earliest = corpus.exchange(ask_windows, _find_earliest, occurrence, bool, given=[shared])
+    shared = corpus.exchange(ask_anchors, _find_shared)
+    earliest = corpus.exchange(ask_windows, _find_earliest, given=[shared])
     return corpus.map(cut, StructType([*docs.schema, *added]), [shared, earliest])
 
 
@@ -115,7 +114,7 @@ class _Block:
         Gives a mask of where these start and, for each distinct one, its first start and hashes.
         """
         reach = self._period - 1
-        shared = self._anchor_starts[is_shared[self.anchors.inverse]]
+        shared = self._anchor_starts[(is_shared > 0)[self.anchors.inverse]]
         is_start = covered(shared, self._period, len(self.words) + reach)[reach:]
         is_start &= self._remaining >= self._window
         starts = np.flatnonzero(is_start)
@@ -132,12 +131,12 @@ def _least_of_equals(keys: np.ndarray, checks: np.ndarray, ranks: np.ndarray) ->
 
 def _find_shared(keys: np.ndarray, repeats_in_block: np.ndarray):
     anchors = distinct(keys)
-    return repeats_in_block | (anchors.totals() > 1)[anchors.inverse], []
+    return (repeats_in_block > 0) | (anchors.totals() > 1)[anchors.inverse], []
 
 
-def _find_earliest(keys: np.ndarray, occurrences: np.ndarray):
+def _find_earliest(keys: np.ndarray, checks: np.ndarray, ids: np.ndarray):
     is_earliest = np.zeros(len(keys), bool)
-    is_earliest[_least_of_equals(keys, occurrences["check"], occurrences["doc_id"])] = True
+    is_earliest[_least_of_equals(keys, checks, ids)] = True
     return is_earliest, []
 
 
