@@ -69,6 +69,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     added = StructType.fromDDL(_ADDED)
     typed = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
     docs = docs.drop(*added.names).withColumns(typed)
+    # Arrow functions can't be given columns with such names as `a.b`.
+    plain = (name if name in typed else f"_{place}" for place, name in enumerate(docs.columns))
+    names, docs = [*docs.columns, *added.names], docs.toDF(*plain)
     corpus = Corpus(docs, Workspace(docs.sparkSession), block_bytes)
 
     def ask_anchors(rows):
@@ -90,7 +93,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
 
     shared = corpus.exchange(ask_anchors, _find_shared)
     earliest = corpus.exchange(ask_windows, _find_earliest, given=[shared])
-    return corpus.map(cut, StructType([*docs.schema, *added]), [shared, earliest])
+    return corpus.map(cut, StructType([*docs.schema, *added]), [shared, earliest]).toDF(*names)
 
 
 class _Block:
