@@ -110,7 +110,8 @@ class MultiIndex:
     def calibrate(self, queries: DataFrame, recall: float = 0.96, sample_rows: int = 256) -> Effort:
         """The least effort that finds this share of the true neighbours of some sampled queries."""
         sample = draw(_usable(queries), sample_rows).toArrow()
-        ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["embedding"], self.quantiser.width)
+        ids = sample["vec_id"].to_numpy()
+        vectors = _matrix(sample["embedding"], self.quantiser.width)
         true = self._brute_force(ids, vectors).toArrow()
         owners, true_cells = true["query_id"].to_numpy(), true["cell"].to_numpy()
         depths = [np.zeros(0, np.int64)]
@@ -180,11 +181,11 @@ class MultiIndex:
         return both.mapInArrow(lambda batches: _rerank(batches, width, count), _FOUND)
 
     def _brute_force(self, query_ids: np.ndarray, queries: np.ndarray) -> DataFrame:
-        count = self.k
+        count, width = self.k, self.quantiser.width
 
         def scan(batches):
             for batch in batches:
-                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], queries.shape[1])
+                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], width)
                 for query_id, query in zip(query_ids, queries, strict=True):
                     best, found = _top(query_id, query, ids, vectors, count + 1)
                     yield found.append_column("cell", batch["cell"].take(best))

@@ -84,7 +84,7 @@ def best_fit(
 ) -> list[tuple[int, int]]:
     """Put each item, in turn, into the fullest bin that has room and holds none of its bits.
 
-    Gives each item's bin and offset. `sources` and `clusters` are bitmaps; 0 conflicts with nothing.
+    Gives each item's bin and offset. `sources` and `clusters` are bitmaps, 0 for no conflicts.
     """
     # Each bin is (room left, number, source bitmap, cluster bitmap), in ascending order.
     bins: list[tuple[int, int, int, int]] = []

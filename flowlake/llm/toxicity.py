@@ -70,13 +70,14 @@ class ClassModels:
             # A class's own counts are weighted as if it had all the tokens.
             weight = len(in_class) / max(1, in_class.sum())
             own_pairs = pairs.totals(in_class)
-            contexts = np.where(word_differs, np.bincount(last, own_pairs > 0, size), shared_contexts)
+            own_contexts = np.bincount(last, own_pairs > 0, size)
+            contexts = np.where(word_differs, own_contexts, shared_contexts)
             weights = np.where(word_differs, weight, 1)
             single, _ = _interpolate(contexts, weights, everywhere, 1, shared)
             counts = np.where(pair_differs, own_pairs, pairs.totals())
             weights = np.where(pair_differs, weight, 1)
             tables.append((single, *_interpolate(counts, weights, history, size, single[last])))
-        self._single, self._pair, self._backoff = (np.log(rows) for rows in zip(*tables, strict=True))
+        self._single, self._pair, self._backoff = map(np.log, zip(*tables, strict=True))
         self._words, self._pairs = KeyIndex(words.keys), KeyIndex(pairs.keys)
 
     def token_logs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +163,8 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, class_sizes: np.ndarray) -> Toxi
     cut = best_cut(np.maximum(margins, 0), weights[0] * ~is_toxic, weights[1] * is_toxic)
     models = ClassModels(texts, is_toxic)
     if np.isinf(cut):
-        return ToxicityModel(models, 0.0, float(np.log((class_sizes[1] + 1) / (class_sizes[0] + 2))))
+        ordinary, toxic = class_sizes
+        return ToxicityModel(models, 0.0, float(np.log((toxic + 1) / (ordinary + 2))))
     slopes = np.geomspace(1, 1_000, 61)
     losses = np.logaddexp(0, np.outer(slopes, np.where(is_toxic, cut - margins, margins - cut)))
     slope = float(slopes[np.argmin(losses @ weights[is_toxic.astype(int)])])
@@ -186,7 +188,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _mostly_new(texts: pa.Array) -> np.ndarray:
-    """Which texts don't mostly repeat earlier ones. Copies would make all their words look telling."""
+    """Which texts don't mostly repeat earlier ones. Copies make all their words look telling."""
     shingles, bounds = Words(texts, lower=True).shingles(_SHINGLE_WORDS)
     new = np.diff(np.searchsorted(np.sort(distinct(shingles).first), bounds))
     return 2 * new >= np.diff(bounds)
