@@ -23,7 +23,7 @@ def landing_audit(archives: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     return stored.join(manifest, "source_key", "full").selectExpr(
         "source_key",
-        """CASE WHEN stored_etag IS NULL THEN 'no_archive'
+        """CASE WHEN stored_bytes IS NULL THEN 'no_archive'
             WHEN etag IS NULL THEN 'no_entry'
             WHEN stored_etag != etag THEN 'etag_differs'
             WHEN stored_bytes != size_bytes THEN 'size_differs'

@@ -22,20 +22,15 @@ _FORMATS = {
 _POSITIONS = [f"_{position}" for position in range(len(TRIP_FIELDS))]
 _CSV_RECORD = ", ".join(f"{name} string" for name in [*_POSITIONS, "problem"])
 _WHOLE_RECORD = r"\A" + ",".join([unzip.FIELD_PATTERN] * len(TRIP_FIELDS)) + r"\z"
-_MAX_FIELDS = 1_024
-_CSV_DIALECT = {
-    "escape": '"',
-    "maxColumns": str(_MAX_FIELDS),
-    "columnNameOfCorruptRecord": "problem",
-}
+_CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "problem"}
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files of a folder as an archive table; size and time of change serve as `etag`."""
+    """The zip files of a folder as an archive table. Their `etag` is unknown, and so null."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     return files.selectExpr(
         "substring_index(path, '/', -1) AS source_key",
-        "concat_ws('-', length, unix_millis(modificationTime)) AS etag",
+        "string(NULL) AS etag",
         "content",
     )
 
@@ -115,8 +110,8 @@ def loadable_records(parsed: DataFrame) -> DataFrame:
 def _with_fields(rows: DataFrame, line: str) -> DataFrame:
     """Replace the bytes in `line` by their 13 fields, or by null if that isn't what they are."""
     text = F.try_validate_utf8(F.col(line).cast("string"))
-    # The CSV parser fails the whole job on a record with very many fields, so long ones are vetted.
-    text = F.when((F.length(line) < _MAX_FIELDS) | text.rlike(_WHOLE_RECORD), text)
+    # The CSV parser accepts an unclosed quote, and fails the whole job on very many fields.
+    text = F.when(text.rlike(_WHOLE_RECORD), text)
     fields = f"array({', '.join(f'_csv.{name}' for name in _POSITIONS)})"
     return (
         with_column_once(rows, "_csv", F.from_csv(text, _CSV_RECORD, _CSV_DIALECT))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.json_values import is_blank, is_kind
@@ -96,6 +96,11 @@ def status_entries(polls: DataFrame) -> DataFrame:
     return typed.select("poll_id", "entry_index", "fetched_at", "entry.*").drop("reason")
 
 
+def entry_count() -> Column:
+    """How many `status_entries` a poll's `body` has."""
+    return F.expr(f"bigint(coalesce(array_size({array_at('body', _STATIONS, 'string')}), 0))")
+
+
 def status_reports(polls: DataFrame, with_payload: bool) -> DataFrame:
     """Each poll with its `reports`: an array of station id, report time and, if asked, JSON text.
 

@@ -6,26 +6,30 @@ The readers are SQL terms, so that they can be nested inside array lambdas.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'problem')"""
+# A key that no text can know, and so none can forge.
+_SEAL = f"s{uuid4().hex[-15:]}"
 
 
 def json_object(text: str, fields: str, result: str = "object") -> str:
     """`result` over the parsed `object`; null for any other text, or if a field has another shape.
 
-    `from_json` stops after the first value and would accept whatever follows it. Wrapping the
-    text in an envelope makes it read to the end. Of repeated keys the last counts.
+    `from_json` stops after the first value and would accept whatever follows it. So the text is put
+    into an array with a seal behind it, which is the second element only if the text is one value
+    that closes nothing but itself. Of repeated keys the last counts.
     """
-    envelope = f"""concat('{{"body":[', {text}, '],"complete":true}}')"""
-    schema = f"body array<struct<{fields}>>, complete boolean, problem string"
+    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, problem string"
     whole = f"""filter(
         array(from_json({envelope}, '{schema}', {_STANDARD_JSON})),
-        read -> read.complete AND read.problem IS NULL
-            AND size(read.body) = 1 AND get(read.body, 0) IS NOT NULL)"""
-    return f"get(transform(get({whole}, 0).body, object -> {result}), 0)"
+        read -> read.problem IS NULL
+            AND get(read.{_SEAL}, 0) IS NOT NULL AND get(read.{_SEAL}, 1).{_SEAL})"""
+    return f"get(transform(slice(get({whole}, 0).{_SEAL}, 1, 1), object -> {result}), 0)"
 
 
 def array_at(text: str, path: Sequence[str], element_type: str) -> str:
@@ -40,9 +44,17 @@ def array_at(text: str, path: Sequence[str], element_type: str) -> str:
 def texts_at(text: str, path: Sequence[str]) -> str:
     """The elements of the array under a path of keys, each object as its own JSON text.
 
+    A string is null if it could be taken for an object. To tell, the document is read again
+    without its escaped quotes; then no string has a quote left, and every object with a key has.
+
     Spark rewrites a number too large for a double as the string "Infinity". Unless the document
     uses that word itself, such a string is turned back into a number.
     """
+    unquoted = rf"""regexp_replace({text}, r'\\(["\\]|u0022)', '_')"""
+    has_escapes = rf"""contains({text}, r'\"') OR contains({text}, r'\u0022')"""
+    shapes = f"IF({has_escapes}, {array_at(unquoted, path, 'string')}, array())"
     restored = """regexp_replace(element, '"(-?)Infinity"', '$11e999')"""
-    return f"""transform({array_at(text, path, "string")}, element -> IF(
-        contains(element, 'Infinity') AND NOT contains({text}, 'Infinity'), {restored}, element))"""
+    return f"""zip_with({array_at(text, path, "string")}, {shapes}, (element, shape) -> CASE
+        WHEN NOT contains(shape, '"') THEN NULL
+        WHEN contains(element, 'Infinity') AND NOT contains({text}, 'Infinity') THEN {restored}
+        ELSE element END)"""

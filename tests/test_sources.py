@@ -13,7 +13,15 @@ from urllib.parse import quote
 import pytest
 
 from flowlake.lake.scratch import Scratch
-from flowlake.schemas import BUCKET_LISTINGS, FEED_DISCOVERY, INFORMATION_POLLS, TRIP_ARCHIVES
+from flowlake.plans.audits import landing_audit
+from flowlake.schemas import (
+    BUCKET_LISTINGS,
+    FEED_DISCOVERY,
+    INFORMATION_POLLS,
+    INGESTION_MANIFEST,
+    STATUS_POLLS,
+    TRIP_ARCHIVES,
+)
 from flowlake.sources import archives, feeds, listing
 from flowlake.sources.inputs import read_input, stream_input
 from flowlake.sources.messages import validate_messages
@@ -59,6 +67,15 @@ def test_one_bad_record_in_the_last_block_rejects_the_whole_archive(spark):
     assert archives.loadable_records(rows).count() == BLOCK_RECORDS + 1
 
 
+def test_an_unclosed_quote_is_a_bad_row_at_any_length(spark):
+    def cut_off(name):
+        trip = {"start_station_name": name, "member_casual": "member"}
+        return csv_of([trip], quoting=csv.QUOTE_ALL).rstrip().removesuffix('"')
+
+    rows = parsed(spark, short=cut_off("a"), long=cut_off("a" * 1_100))
+    assert [row.verdict for row in archives.verdicts(rows).collect()] == ["bad_row"] * 2
+
+
 def put_file(path, content: bytes, seconds=0):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content)
@@ -70,8 +87,11 @@ def test_zip_files_in_a_folder_read_as_archives(spark, tmp_path):
         tmp_path / "trip_archives/202501-city.zip", zip_of({"a.csv": csv_of([{"ride_id": "r"}])})
     )
     put_file(tmp_path / "trip_archives/index.html", b"no archive")
-    rows = archives.parse_archives(read_input(spark, str(tmp_path), "trip_archives"))
+    files = read_input(spark, str(tmp_path), "trip_archives")
+    rows = archives.parse_archives(files)
     assert archives.verdicts(rows).collect() == [("202501-city.zip", "ok", 1, 1)]
+    entry = {"source_key": "202501-city.zip", "etag": "e", "size_bytes": len(files.first().content)}
+    assert landing_audit(files, frame(spark, INGESTION_MANIFEST, [entry])).first().finding == "ok"
 
 
 def test_downloaded_documents_read_as_tables(spark, tmp_path):
@@ -133,3 +153,21 @@ def test_a_key_with_a_null_value_is_present(spark):
     }
     judged = validate_messages(frame(spark, "payload string", zip(reasons)))
     assert dict(judged.select("payload", "reason").collect()) == reasons
+
+
+def test_nothing_may_follow_the_first_value(spark):
+    entry = '{"station_id":"a","last_reported":1}'
+    endings = ['],"x":[1', '],"complete":true} junk', "]}", ",{}", ',{"a":"', f'],"body":[{entry}']
+    messages = frame(spark, "payload string", [(entry + ending,) for ending in endings])
+    assert {row.reason for row in validate_messages(messages).collect()} == {"not_json_object"}
+    bodies = [{"body": f'{{"data":{{"stations":[{entry}]}}}}{end}'} for end in [*endings, " "]]
+    assert feeds.status_entries(frame(spark, STATUS_POLLS, bodies)).count() == 1
+    assert feeds.usable_station_lists(frame(spark, INFORMATION_POLLS, bodies)).count() == 1
+
+
+def test_a_string_that_spells_an_entry_is_no_entry(spark):
+    entry = {"station_id": 'a"\\', "last_reported": 1}
+    body = json.dumps({"data": {"stations": [json.dumps(entry), entry, 7]}})
+    polls = frame(spark, STATUS_POLLS, [{"body": body}])
+    found = feeds.status_entries(polls).orderBy("entry_index").select(*entry).collect()
+    assert found == [(None, None), tuple(entry.values()), (None, None)]
