@@ -2,44 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flowlake.functions.geo import cartesian_km, is_on_earth
 from flowlake.lake.scratch import Scratch
-from flowlake.operators import tile_tasks
 from flowlake.operators.joins import stack
-from flowlake.operators.spatial import tile_masks
+from flowlake.operators.mutual_best import Cost, Side, match_tile
+from flowlake.operators.partitioning import full_width
+
+# The edges of the cubes that are tried in turn. The last one has the earth well inside it.
+_TILE_KM = (25, 307, 3_001, 1_000_000)
+
 
+def greedy_matching(
+    points: DataFrame, scope: str, cost: Cost, features: Mapping[str, float] | None = None
+) -> DataFrame:
+    """The pairs that are kept when those of a `scope` are taken in order of `cost`, of the source's
+    `id` and of the target's, skipping each whose source or target is already used.
 
-def greedy_matching(candidates: DataFrame, scope: str, cost: str, tile_bits: int) -> DataFrame:
-    """The candidates that are kept when those of a `scope` are taken in order of `cost`, `source`
-    and `target`, skipping each whose source or target is already used.
+    Points have `id`, `is_source`, `lat` and `lng`. `features` names the further numeric columns
+    that the cost reads, each with the kilometres that one of its units is about worth. The result
+    has the scope, `cost`, and the two points' other columns as the structs `source` and `target`.
 
-    Candidates carry the grid cells `source_cell` and `target_cell`. Each tile settles the ones
-    whose fate doesn't depend on anything beyond its border. The rest are tried again in wider
-    tiles, so the result is exactly that of the sequential rule, in at most five passes.
+    Tasks get points, never pairs. Each tile settles those whose fate doesn't depend on anything
+    beyond its border. The rest are tried again in wider tiles with other borders, so the result is
+    exactly that of the sequential rule.
     """
-    scratch = Scratch(candidates.sparkSession)
-    columns, matched = candidates.columns, []
-    for mask in tile_masks(tile_bits):
-        tiles = f"array_distinct(array(source_cell & {mask}, target_cell & {mask}))"
-        in_order = (
-            candidates.selectExpr(
-                "*", f"size({tiles}) > 1 AS _crosses", f"explode({tiles}) AS _tile"
-            )
-            .repartition(scope, "_tile")
-            .sortWithinPartitions(scope, "_tile", cost, "source", "target")
-            .selectExpr(*columns, "_crosses", f"concat_ws('/', {scope}, _tile) AS _group")
-        )
-        schema = in_order.withColumn("_taken", F.expr("boolean(NULL)")).schema
+    features, own_columns = dict(features or {}), points.drop(scope, "is_source").columns
+
+    def match(tile):
+        tile = tile.sort_by("id")
+        ends = tile.filter(tile["is_source"]), tile.filter(pc.invert(tile["is_source"]))
+        values = (np.array([end[name] for name in (*"xyz", *features)], float) for end in ends)
+        sides = tuple(Side(side, list(features.values())) for side in values)
+        pairs, still_open = match_tile(sides, [end["border"].to_numpy() for end in ends], cost)
+        sources, targets, costs = np.array(pairs, np.int64).reshape(-1, 3).T
+        matched = ends[0].take(sources).append_column("cost", [costs])
+        matched = matched.append_column("target", ends[1]["point"].take(targets))
+        left = (end.take(np.array(rest, np.int64)) for end, rest in zip(ends, still_open))
+        rows = pa.concat_tables([matched, *left], promote_options="default")
+        return rows.drop_columns(["border", "tile"])
+
+    position = (axis.alias(name) for axis, name in zip(cartesian_km("lat", "lng"), "xyz"))
+    points = points.where(is_on_earth("lat", "lng")).select(
+        scope, "id", "is_source", *position, *features, F.struct(*own_columns).alias("point")
+    )
+    scratch, matched = Scratch(points.sparkSession), []
+    for edge in _TILE_KM:
+        tile = F.array(*(F.expr(f"floor({axis} / {edge} + 0.5D)") for axis in "xyz"))
+        from_centre = (F.abs(F.col(axis) - tile[n] * edge) for n, axis in enumerate("xyz"))
+        # A millimetre is given away for rounding.
+        border = F.greatest(edge / 2 - 1e-6 - F.greatest(*from_centre), F.lit(0.0))
+        tiles = full_width(points.withColumns({"tile": tile, "border": border}), scope, "tile")
+        point_type = points.schema["point"].dataType
+        schema = StructType([*points.schema]).add("cost", "long").add("target", point_type)
         tried, found = scratch.stage_measuring(
-            in_order.mapInArrow(tile_tasks.take_greedily, schema).drop("_group"),
-            still_open="count_if(NOT _taken)",
+            tiles.groupBy(scope, "tile").applyInArrow(match, schema),
+            sources="count_if(cost IS NULL AND is_source)",
+            targets="count_if(cost IS NULL AND NOT is_source)",
         )
-        matched.append(tried.where("_taken").select(*columns))
-        if not found["still_open"]:
+        matched.append(tried.where("cost IS NOT NULL"))
+        if not (found["sources"] and found["targets"]):
             break
-        # A candidate that crosses a border stays open only if neither tile has ruled it out.
-        copies = tried.where("NOT _taken").groupBy(*columns, "_crosses").count()
-        candidates = copies.where("NOT _crosses OR count > 1").select(*columns)
-    return stack(*matched)
+        points = tried.where("cost IS NULL").drop("cost", "target")
+    return stack(*matched).selectExpr(scope, "cost", "point AS source", "target")

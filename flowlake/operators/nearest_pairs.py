@@ -2,103 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import numpy as np
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from flowlake.functions.geo import cartesian_km, is_on_earth
-from flowlake.lake.scratch import Scratch
-from flowlake.operators.joins import lookup, stack, without_keys_of
 from flowlake.operators.matching import greedy_matching
-from flowlake.operators.sequences import with_running_total
-from flowlake.operators.spatial import cell_of, pairs_within
-
-# Up to this many points in a cell as wide as the radius, all candidates are listed at once.
-POINTS_PER_CELL = 500
-
-_TILE_BITS = 5
-_SMALLEST_REACH_KM = 0.01
-
-
-def nearest_pairs(
-    points: DataFrame, scope: str, max_metres: int, points_per_cell: int = POINTS_PER_CELL
-) -> DataFrame:
-    """Pair the points of a `scope` that have `is_source` set with those that don't.
-
-    Pairs up to `max_metres` apart are taken in order of their distance in whole metres, then of
-    the source's `id`, then of the target's. The result has the scope, `distance_m`, the two ids as
-    `source` and `target`, and the points' other columns with those prefixes.
-
-    Where points crowd, listing all candidates would take quadratic time. The same pairs then come
-    of matching within ever larger radii, each time among the points that are still single.
-    """
-    scratch = Scratch(points.sparkSession)
-    cell = cell_of(cartesian_km("lat", "lng"), _reach_km(max_metres))
-    points = scratch.stage(points.where(is_on_earth("lat", "lng")).withColumn("cell", cell))
-    if points.groupBy(scope, "cell").count().where(F.col("count") > points_per_cell).isEmpty():
-        candidates = _all_candidates(points, scope, max_metres)
-        return greedy_matching(candidates, scope, "distance_m", _TILE_BITS)
-
-    matched = []
-    for metres in sorted({0, *(max_metres // 4**step for step in range(5))}):
-        if matched:
-            paired = matched[-1].selectExpr(scope, "explode(array(source, target)) AS id")
-            points = scratch.stage(without_keys_of(points, paired, [scope, "id"]))
-        candidates = _candidates_by_rank(points, scope, metres)
-        matched.append(greedy_matching(candidates, scope, "distance_m", _TILE_BITS))
-    return stack(*matched)
-
-
-def _reach_km(metres: int) -> float:
-    return max((metres + 1) / 1000, _SMALLEST_REACH_KM)
-
-
-def _side(points: DataFrame, scope: str, name: str) -> DataFrame:
-    """The sources or the targets, with their columns named accordingly."""
-    rows = points.where(F.col("is_source") == (name == "source")).drop("is_source")
-    names = {column: f"{name}_{column}" for column in rows.columns if column != scope}
-    return rows.withColumnsRenamed(names | {"id": name})
-
-
-def _spot(name: str) -> tuple[str, str]:
-    return f"{name}_lat", f"{name}_lng"
-
-
-def _all_candidates(points: DataFrame, scope: str, metres: int) -> DataFrame:
-    sources, targets = _side(points, scope, "source"), _side(points, scope, "target")
-    return (
-        pairs_within(sources, _spot("source"), targets, _spot("target"), _reach_km(metres), [scope])
-        .withColumn("distance_m", F.expr("floor(distance_km * 1000 + 0.5D)"))
-        .where(F.col("distance_m") <= metres)
-        .drop("distance_km")
-    )
+from flowlake.operators.mutual_best import Cost
 
 
-def _candidates_by_rank(points: DataFrame, scope: str, metres: int) -> DataFrame:
-    """The candidates, less those that can't be taken because many points share a spot.
+def nearest_pairs(points: DataFrame, scope: str, max_metres: int) -> DataFrame:
+    """The `greedy_matching` of points by their `distance_m`, in whole metres up to a limit."""
+    pairs = greedy_matching(points, scope, whole_metres(max_metres))
+    return pairs.withColumnRenamed("cost", "distance_m")
 
-    The points of one spot are used up in order of id. So two spots pair off rank by rank, shifted
-    at most by the number of rivals: the points elsewhere that are as near to either spot.
-    """
-    placed = points.selectExpr("*", f"struct({scope}, is_source, lat, lng) AS spot", "1 AS one")
-    ranked = with_running_total(placed, "spot", ["id"], "one", "rank").drop("spot", "one")
-    spots = points.groupBy(scope, "is_source", "lat", "lng").count()
 
-    def rivals(of: str, around: Sequence[str]) -> Column:
-        as_near = Window.partitionBy(scope, *around).orderBy("distance_m")
-        return F.sum(f"{of}_count").over(as_near) - F.col(f"{of}_count")
+def whole_metres(limit: int) -> Cost:
+    def cost(km, *_):
+        metres = np.floor(km * 1000 + 0.5)
+        return np.where(metres <= limit, metres, np.inf)
 
-    spot_pairs = _all_candidates(spots, scope, metres).withColumns(
-        {"behind": rivals("target", _spot("source")), "ahead": rivals("source", _spot("target"))}
-    )
-    ranks = "sequence(greatest(source_rank - behind, 1), least(source_rank + ahead, target_count))"
-    offers = (
-        lookup(_side(ranked, scope, "source"), spot_pairs, [scope, *_spot("source")], "inner")
-        .where("source_rank - behind <= target_count")
-        .withColumn("target_rank", F.expr(f"explode({ranks})"))
-    )
-    keys = [scope, *_spot("target"), "target_rank"]
-    return lookup(offers, _side(ranked, scope, "target"), keys, "inner").drop(
-        "behind", "ahead", "source_rank", "target_rank", "source_count", "target_count"
-    )
+    return cost

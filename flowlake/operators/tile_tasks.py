@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,27 +27,3 @@ def find_roots(edges: pa.Table) -> pa.Table:
     node_type = edges["source"].type
     roots = [root_of(node) for node in parent]
     return pa.table({"node": pa.array(list(parent), node_type), "root": pa.array(roots, node_type)})
-
-
-def take_greedily(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through candidates sorted by `_group` and preference, and add `_taken`.
-
-    A candidate is dropped if one of its ends is taken already. It is left open (false) if it
-    leaves the tile or an open candidate came before it at either end. Otherwise it is taken.
-    Only the states of the current group's nodes are held, never its candidates.
-    """
-    current, sources, targets = None, {}, {}
-    for batch in batches:
-        columns = (batch[name].to_pylist() for name in ("_group", "_crosses", "source", "target"))
-        outcomes = []
-        for group, crosses, source, target in zip(*columns, strict=True):
-            if group != current:
-                current, sources, targets = group, {}, {}
-            if sources.get(source) or targets.get(target):
-                outcomes.append(None)
-                continue
-            taken = not (crosses or source in sources or target in targets)
-            sources[source] = targets[target] = taken
-            outcomes.append(taken)
-        flags = pa.array(outcomes, pa.bool_())
-        yield batch.append_column("_taken", flags).filter(flags.is_valid())

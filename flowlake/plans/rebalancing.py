@@ -134,10 +134,10 @@ def transfer_pairs(
     )
     return nearest_pairs(points, "run_at", max_metres).selectExpr(
         "run_at",
-        "source AS donor_id",
-        "target AS receiver_id",
+        "source.id AS donor_id",
+        "target.id AS receiver_id",
         "distance_m",
-        "floor(least(source_excess, target_excess)) AS bikes",
+        "floor(least(source.excess, target.excess)) AS bikes",
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,14 +13,13 @@ from flowlake.functions.geo import cartesian_km, haversine_km, is_on_earth
 from flowlake.functions.temporal import HOUR, MINUTE, date_of, epoch_seconds, plus_seconds, to_local
 from flowlake.lake.scratch import stage
 from flowlake.operators.components import with_components
-from flowlake.operators.joins import lookup, without_keys_of
+from flowlake.operators.joins import lookup
 from flowlake.operators.matching import greedy_matching
-from flowlake.operators.spatial import cell_of, pairs_within
+from flowlake.operators.mutual_best import Cost
+from flowlake.operators.spatial import cell_of
 from flowlake.plans.stations import current_stations
 
 _TILE_BITS = 5
-# Coordinates that more stations than this share are a placeholder, not a place.
-_STATIONS_PER_SPOT = 10
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,7 @@ def truck_tours(
         )
     )
     stops = _with_glitches(stops)
-    possible = _possible_legs(stops.where("NOT is_glitch"), habits)
-    legs = greedy_matching(possible, "service_date", "cost", _TILE_BITS)
+    legs = _likeliest_legs(stops.where("NOT is_glitch"), habits)
     toured = with_components(stops, "visit", legs, _TILE_BITS, ["service_date"])
 
     # A tour's stops have strictly increasing times within one day, which bounds these windows.
@@ -86,9 +85,7 @@ def truck_tours(
 
 def _known_positions(stations: DataFrame, habits: TruckHabits) -> DataFrame:
     placed = current_stations(stations, "lat", "lng").where(is_on_earth("lat", "lng"))
-    placeholders = placed.groupBy("lat", "lng").count().where(f"count > {_STATIONS_PER_SPOT}")
-    cell = cell_of(cartesian_km("lat", "lng"), habits.max_leg_km)
-    return without_keys_of(placed, placeholders, ["lat", "lng"]).withColumn("cell", cell)
+    return placed.withColumn("cell", cell_of(cartesian_km("lat", "lng"), habits.max_leg_km))
 
 
 def _with_glitches(stops: DataFrame) -> DataFrame:
@@ -102,45 +99,57 @@ def _with_glitches(stops: DataFrame) -> DataFrame:
     return stops.withColumn("is_glitch", undone | undoes)
 
 
-def _possible_legs(stops: DataFrame, habits: TruckHabits) -> DataFrame:
-    """The feasible legs, with a `cost` in seconds.
-
-    Driving counts twice. Time that is unaccounted for, and two stops of one kind, add to it.
-    """
-
-    def side(name: str) -> DataFrame:
-        return stops.select(
-            "service_date",
-            F.col("visit").alias(name),
-            epoch_seconds("from_utc").alias(f"{name}_from"),
-            epoch_seconds("to_utc").alias(f"{name}_to"),
-            *(F.expr(f"{c} AS {name}_{c}") for c in ("station_id", "kind", "lat", "lng", "cell")),
-        )
-
-    # Time is cut into slots as long as the longest leg, which thus ends in its own or the next.
-    longest = habits.max_leg_minutes * MINUTE
-    own_or_next = f"explode(sequence(source_to DIV {longest}, source_to DIV {longest} + 1))"
-    nearby = pairs_within(
-        side("source").withColumn("slot", F.expr(own_or_next)),
-        ("source_lat", "source_lng"),
-        side("target").withColumn("slot", F.expr(f"target_to DIV {longest}")),
-        ("target_lat", "target_lng"),
-        habits.max_leg_km,
-        on=["service_date", "slot"],
+def _likeliest_legs(stops: DataFrame, habits: TruckHabits) -> DataFrame:
+    """Match each visit, as the start of a leg, with another as its end."""
+    ends = stops.select(
+        "service_date",
+        F.col("visit").alias("id"),
+        F.explode(F.lit([True, False])).alias("is_source"),
+        "lat",
+        "lng",
+        "cell",
+        epoch_seconds("from_utc").alias("begins"),
+        epoch_seconds("to_utc").alias("ends"),
+        F.expr("sign(unexplained_delta) AS direction"),
+        # As much of a hash as a double holds.
+        F.expr("shiftright(xxhash64(station_id), 11) AS station"),
     )
-    drive = f"distance_km / {habits.speed_kmh}D * {HOUR}"
-    needed = f"({drive} + {habits.stop_minutes * MINUTE})"
-    apart = "(target_from + target_to - source_from - source_to) / 2"
-    penalty = f"IF(source_kind = target_kind, {habits.same_kind_penalty_minutes * MINUTE}, 0)"
-    feasible = nearby.where(f"""source_station_id != target_station_id
-        AND target_to > source_to
-        AND target_to >= source_from + {needed}
-        AND target_to <= source_to + {longest}""")
-    return feasible.selectExpr(
+    km_per_second = habits.speed_kmh / HOUR
+    features = {
+        "begins": km_per_second,
+        "ends": km_per_second,
+        "direction": km_per_second * habits.same_kind_penalty_minutes * MINUTE,
+        "station": 0.0,
+    }
+    legs = greedy_matching(ends, "service_date", _leg_cost(habits), features)
+    return legs.selectExpr(
         "service_date",
-        "source",
-        "target",
-        "source_cell",
-        "target_cell",
-        f"bigint({needed} + {drive} + abs({apart} - {needed}) + {penalty}) AS cost",
+        *(f"{end}.id AS {end}" for end in ("source", "target")),
+        *(f"{end}.cell AS {end}_cell" for end in ("source", "target")),
     )
+
+
+def _leg_cost(habits: TruckHabits) -> Cost:
+    """The cost of a feasible leg, in seconds.
+
+    Driving counts twice. Time that is unaccounted for, and two stops of one kind, add to it.
+    """
+    max_km, seconds_per_km = habits.max_leg_km, HOUR / habits.speed_kmh
+    longest, stop = habits.max_leg_minutes * MINUTE, habits.stop_minutes * MINUTE
+    penalty = habits.same_kind_penalty_minutes * MINUTE
+
+    def cost(km, source, target):
+        (source_low, source_high), (target_low, target_high) = source, target
+        # The least and the most by which each feature can grow along the leg.
+        least = [after - before for after, before in zip(target_low, source_high, strict=True)]
+        most = [after - before for after, before in zip(target_high, source_low, strict=True)]
+        same_kind, same_station = ((least[n] == 0) & (most[n] == 0) for n in (2, 3))
+        drive = km * seconds_per_km
+        needed = drive + stop
+        # The time needed, plus how far the time between the visits' middles is from it.
+        spent = np.maximum((least[0] + least[1]) / 2, 2 * needed - (most[0] + most[1]) / 2)
+        total = np.floor(np.maximum(spent, needed) + drive + penalty * same_kind)
+        in_time = (most[1] > 0) & (least[1] <= longest) & (target_high[1] >= source_low[0] + needed)
+        return np.where((km <= max_km) & in_time & ~same_station, total, np.inf)
+
+    return cost

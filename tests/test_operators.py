@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from flowlake.operators.change_filter import changed_entries
 from flowlake.operators.dedupe import greatest_per_key
-from flowlake.operators.nearest_pairs import nearest_pairs
+from flowlake.operators.mutual_best import Side, match_tile
+from flowlake.operators.nearest_pairs import nearest_pairs, whole_metres
 from flowlake.operators.percentiles import distribution
 from flowlake.operators.random_walk import walk_shares
 from flowlake.operators.sequences import runs, with_running_total
@@ -219,7 +220,36 @@ def test_a_crowded_spot_is_paired_off_without_listing_its_pairs(spark):
         "1 AS run", "id", "id % 2 = 0 AS is_source", "0D AS lat", "0D AS lng"
     )
     pairs = nearest_pairs(crowd, "run", max_metres=0)
-    assert pairs.selectExpr("count(*)", "every(target = source + 1)").first() == (50_000, True)
+    assert pairs.groupBy(pairs.target.id - pairs.source.id).count().collect() == [(1, 50_000)]
+
+
+def test_transfers_between_two_dense_clumps_are_exact(spark):
+    random = Random(8)
+    stations = stations_at(
+        [(40 + random.random() / 500 + n % 2 / 100, random.random() / 500) for n in range(700)]
+    )
+    advice = advice_for(stations, [alternating])
+    pairs = transfer_pairs(frame(spark, ADVICE, advice), frame(spark, STATION, stations))
+    assert_has_rows(pairs, plain.transfers(advice, stations))
+
+
+def test_two_dense_clumps_cost_far_less_than_their_pairs():
+    def costs_computed(size):
+        computed = []
+
+        def counting(km, *boxes):
+            computed.append(km.size)
+            return whole_metres(2_000)(km, *boxes)
+
+        clumps = np.random.default_rng(0).random((2, 3, size)) * [[0.2], [0.2], [0]]
+        clumps[1, 0] += 1
+        sides = [Side(clump, []) for clump in clumps]
+        pairs, _ = match_tile(sides, np.full((2, size), 9), counting)
+        assert len(pairs) == size
+        return sum(computed)
+
+    # Four times the points have sixteen times the pairs, but a lookup costs only twice as much.
+    assert costs_computed(4_800) < 8 * costs_computed(1_200)
 
 
 def test_walk_is_the_same_with_and_without_hub_handling(spark):

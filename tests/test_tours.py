@@ -4,6 +4,8 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import pytest
+
 from flowlake.plans.tours import TruckHabits, truck_tours
 from flowlake.queries import operations
 from tests.support.tables import assert_has_rows, frame, rows_of, stated
@@ -50,6 +52,19 @@ def test_two_trucks_at_the_same_time_are_told_apart(spark):
     ]
 
 
+@pytest.mark.parametrize("crowd", [11, 1_000])
+def test_stations_that_share_a_spot_are_chained_like_any_others(spark, crowd):
+    noon, visits, places = datetime(2025, 3, 22, 12), [], []
+    for kind, change, minute, lat in (("pickup", -6, 0, 40.0), ("delivery", 6, 12, 40.005)):
+        seen = noon + timedelta(minutes=minute)
+        for station in (f"{kind}{n:04d}" for n in range(crowd)):
+            places.append((station, lat, -74.0, True))
+            visits.append((station, seen - timedelta(minutes=4), seen, change, kind))
+    tours = tours_of(truck_tours(frame(spark, VISIT, visits), frame(spark, STATION, places)))
+    found = sorted([stop["station_id"] for stop in tour] for tour in tours)
+    assert found == [[f"pickup{n:04d}", f"delivery{n:04d}"] for n in range(crowd)]
+
+
 def test_every_visit_is_one_feasible_stop(spark, data_dir):
     result, habits = operations.truck_tour_reconstruction(spark, data_dir), TruckHabits()
     assert_has_rows(
