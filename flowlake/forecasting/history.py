@@ -61,6 +61,9 @@ def station_series(events: DataFrame, target: str, split: TimeSplit, seconds: in
 
     Level and share together follow the season and the growth of the system. A task gets one
     station's sums per period at a time, so the calendar bounds it, however busy the station is.
+
+    Of a long quiet stretch, such as that after a stray date, only one week is listed. Its periods'
+    `repeats` say how many alike they stand for.
     """
     test = split.test_periods(seconds)
     busy = (

@@ -29,6 +29,7 @@ def fit_and_predict(
 
     The fit is weighted least squares, for targets that scatter with the given `variance`. As only a
     factor is learned, a station far larger than any other is still predicted at its own scale.
+    An example counts as often as its `repeats`.
 
     Features are SQL terms from `binned`, so the examples fall into a bounded number of cells. Trees
     fitted on the cells' weighted means are those that the single examples would give. All examples
@@ -48,8 +49,8 @@ def fit_and_predict(
         .agg(
             F.expr("sum(target) AS target"),
             F.expr("max(usual) AS usual"),
-            exact_sum("usual * usual / variance", "weight"),
-            exact_sum("usual * target / variance", "agreement"),
+            exact_sum("repeats * usual * usual / variance", "weight"),
+            exact_sum("repeats * usual * target / variance", "agreement"),
         )
     )
     teaches = "NOT is_test AND weight > 0"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlake.forecasting import trips
 from flowlake.forecasting.clusters import usage_clusters
-from flowlake.forecasting.history import station_events, with_weather
+from flowlake.forecasting.history import station_events, station_series, with_weather
 from flowlake.forecasting.stockout import stockout_risk
 from flowlake.functions.temporal import HOUR, instant
 from flowlake.queries import forecasts
@@ -82,6 +82,16 @@ def test_a_giant_balanced_hub_does_not_spoil_the_net_flow_forecast(spark, tmp_pa
     assert rmse(errors) < rmse(learned.actual_net_flow)
 
 
+def test_a_stray_date_adds_a_few_weeks_of_work_but_all_its_history_counts(spark):
+    times = [datetime(1, 1, 1), datetime(1970, 1, 1), datetime(2025, 3, 20)]
+    schema = "station_id string, at timestamp_ntz, departures int, arrivals int"
+    events = frame(spark, schema, [("s", at, 1, 0) for at in times])
+    series = table(station_series(events, "departures", forecasts.LAST_TEN_DAYS, HOUR))
+    assert len(series) == (16 + 16 + 12) * 24
+    assert series.target.sum() == len(times)
+    assert series.repeats.sum() == (datetime(2025, 4, 1) - times[0]) / timedelta(hours=1)
+
+
 def test_stockout_risk_ranks_held_out_hours(spark, large):
     hours = defaultdict(bool)
     for row in stated(large, "bike_counts"):
