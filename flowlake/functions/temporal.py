@@ -7,6 +7,7 @@ through the session's time zone. These functions never do, so results are the sa
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def wall_time_of(utc_time: datetime, zone: str = LOCAL_ZONE) -> datetime:
+    return utc_time.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+
+
 def instant(value: datetime) -> Column:
     """A literal without a zone; `lit` would read it in the machine's zone."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")

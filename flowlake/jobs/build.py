@@ -12,7 +12,15 @@ from uuid import uuid4
 
 from flowlake.jobs.models import MODELS, BuildOptions
 from flowlake.lake.warehouse import Warehouse
-from flowlake.quality.checks import CheckResult, all_clear, record_results, run_suites
+from flowlake.quality.checks import (
+    CheckResult,
+    all_clear,
+    raise_on_errors,
+    record_results,
+    run_suites,
+    scanning,
+)
+from flowlake.quality.ledger import count_new_failures
 from flowlake.quality.suites import suites_for
 from flowlake.session import run_together
 
@@ -51,12 +59,20 @@ def build(
     target: str | Iterable[str] | None = None,
     gate: Gate = "error",
     options: BuildOptions = BuildOptions(),
+    unchecked: Collection[str] = (),
 ) -> BuildReport:
     """Build and check a target of `select_models`, or exactly the models that are listed.
 
+    Silver models that the target is made from pass the gate even if they aren't built now, unless
+    they are named as `unchecked`. An incremental build scans only what wasn't checked before.
     The results of all checks are recorded at the end, also when the gate closes or a write fails.
     """
     chosen = select_models(target) if target is None or isinstance(target, str) else list(target)
+    lineage = {ancestor for name in chosen for ancestor in select_models(name)}
+    checked = {*chosen, *lineage.intersection(select_models("silver")).difference(unchecked)}
+    count = scanning(warehouse.read)
+    if options.incremental:
+        count = partial(count_new_failures, warehouse)
     report = BuildReport()
     try:
         for layer in LAYERS:
@@ -67,24 +83,31 @@ def build(
                 continue
             _write_in_order(warehouse, names, options)
             report.built += names
-            report.checks += run_suites(warehouse.spark, suites_for(names), warehouse.read)
+            suites = suites_for(checked.intersection(select_models(layer)))
+            report.checks += run_suites(warehouse.spark, suites, count)
     finally:
         record_results(warehouse, report.checks, report.invocation_id)
+    raise_on_errors(report.checks)
     return report
 
 
 def check(warehouse: Warehouse, target: str | None = None) -> BuildReport:
     """Run and record the checks of a target's models as they are stored."""
     suites = suites_for(select_models(target))
-    report = BuildReport(checks=run_suites(warehouse.spark, suites, warehouse.read))
+    report = BuildReport(checks=run_suites(warehouse.spark, suites, scanning(warehouse.read)))
     record_results(warehouse, report.checks, report.invocation_id)
+    raise_on_errors(report.checks)
     return report
 
 
 def _write_in_order(warehouse: Warehouse, names: Collection[str], options: BuildOptions) -> None:
+    def write(name: str) -> None:
+        # Jobs share the dimensions. The later one waits, and then goes on from the other's result.
+        with warehouse.exclusive(f"model-{name}", wait=True):
+            MODELS[name].write(warehouse, options)
+
     order = TopologicalSorter({name: set(MODELS[name].parents) & set(names) for name in names})
     order.prepare()
     while ready := order.get_ready():
-        writes = [partial(MODELS[name].write, warehouse, options) for name in ready]
-        run_together(warehouse.spark, writes)
+        run_together(warehouse.spark, [partial(write, name) for name in ready])
         order.done(*ready)

@@ -18,9 +18,11 @@ LIVE_TABLES = (
 )
 
 
-def maintain_live_table(warehouse: Warehouse, name: str, every: str | None = None) -> None:
+def maintain_live_table(
+    warehouse: Warehouse, name: str, every: str | None = None, batch_bytes: int | None = None
+) -> None:
     """Catch one of the `LIVE_TABLES` up with the topic or, given an interval, keep following it."""
-    messages = warehouse.status_changes().stream()
+    messages = warehouse.status_changes().stream(batch_bytes)
     bronze, stations = reading_stream(messages), partial(warehouse.read, catalog.DIM_STATION)
     match name:
         case "station_board":

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.functions.temporal import LOCAL_ZONE, instant
+from flowlake.functions.temporal import instant, wall_time_of
 from flowlake.jobs.stations import store_station_xref
 from flowlake.lake import catalog
+from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
 from flowlake.plans.availability import FillThresholds, current_status
-from flowlake.plans.demand import demand_baseline
-from flowlake.plans.flow import station_flow_hourly
+from flowlake.plans.demand import demand_baseline, mean_per_slot, weekly_totals
+from flowlake.plans.flow import station_flow_hourly, trip_events
 from flowlake.plans.health import daily_summary
 from flowlake.plans.rebalancing import NO_ACTION, RebalancingPolicy, recommendations
+from flowlake.plans.stations import at_stations
 from flowlake.session import run_together
 
 _INPUTS = (catalog.STG_TRIPS, catalog.STG_STATION_STATUS, catalog.DIM_STATION)
@@ -42,14 +43,31 @@ def recommend_hour(
 ) -> DataFrame:
     """Record the run of the last full hour; return the stations to act on, most urgent first."""
     run_at = as_of.replace(minute=0, second=0, microsecond=0)
-    wall_time = run_at.replace(tzinfo=UTC).astimezone(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None)
-    trips, status, stations = map(warehouse.read, _INPUTS)
-    baseline = demand_baseline(trips, stations, before=wall_time)
+    readings = warehouse.table(catalog.STG_STATION_STATUS)
+    status = readings.read_days((run_at - timedelta(hours=1)).date(), run_at.date())
+    stations = warehouse.read(catalog.DIM_STATION)
+    baseline = _baseline_before(warehouse, wall_time_of(run_at))
     record_recommendations(warehouse, status, stations, baseline, run_at, run_at, policy)
-    run = warehouse.read(catalog.RECOMMENDATIONS).where(F.col("run_at") == instant(run_at))
+    day = warehouse.table(catalog.RECOMMENDATIONS).read_days(run_at.date(), run_at.date())
+    run = day.where(F.col("run_at") == instant(run_at))
     return run.where(F.col("action") != NO_ACTION).orderBy(F.desc("priority_score"))
 
 
+def _baseline_before(warehouse: Warehouse, wall_time: datetime) -> DataFrame:
+    """The demand baseline, from totals that are stored until silver trips change.
+
+    Only a run for a day that the trips reach into has to go back to them.
+    """
+    trips, totals = warehouse.table(catalog.STG_TRIPS), warehouse.table(catalog.WEEKLY_TOTALS)
+    stations = warehouse.read(catalog.DIM_STATION)
+    mark = Mark("trips", trips.snapshot().version)
+    if not totals.snapshot().covers(mark):
+        totals.replace(weekly_totals(trip_events(trips.read(), local=True), "code"), mark)
+    if totals.read().where(F.date_from_unix_date("last_day") >= wall_time.date()).isEmpty():
+        return mean_per_slot(at_stations(totals.read(), stations))
+    return demand_baseline(trips.read(), stations, before=wall_time)
+
+
 def record_recommendations(
     warehouse: Warehouse,
     status: DataFrame,

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import utc_now
+from flowlake.jobs import trip_refresh
 from flowlake.jobs.stations import merge_station_loads
 from flowlake.jobs.status_fact import refresh_silver_status, refresh_status_fact
 from flowlake.lake import catalog
@@ -23,7 +24,7 @@ class BuildOptions:
     """How to build.
 
     `quarantine` sets faulty trips aside instead of letting them fail the silver checks.
-    `incremental` redoes only what has changed in the status fact and its tables.
+    `incremental` merges in only what has changed; for trips, it takes `quarantine` as well.
     `as_of` is the time that the health mart reports on, by default now.
     """
 
@@ -45,12 +46,6 @@ class Model:
 MODELS: dict[str, Model] = {}
 
 
-def quarantine_trips(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Write each ride to either `stg_trips` or, with its reasons, `rejected_trips`."""
-    judged = silver.with_rejection_reasons(silver.stg_trips(bronze))
-    warehouse.store_split(judged, F.isnull("reasons"), catalog.STG_TRIPS, catalog.REJECTED_TRIPS)
-
-
 def _model(table: TableSpec, *parents: TableSpec) -> Callable[[Writer], Writer]:
     def register(write: Writer) -> Writer:
         MODELS[table.name] = Model(table, tuple(parent.name for parent in parents), write)
@@ -60,12 +55,12 @@ def _model(table: TableSpec, *parents: TableSpec) -> Callable[[Writer], Writer]:
 
 
 def _derived(table: TableSpec, plan: Callable[..., DataFrame], *parents: TableSpec) -> None:
-    """A model that is replaced whole by a plan over its parents."""
+    """A model that is replaced whole by a plan over its parents, unless that changes no row."""
 
     @_model(table, *parents)
     def write(warehouse: Warehouse, options: BuildOptions) -> None:
         mark = _unless_unchanged(warehouse, options, *parents)
-        warehouse.table(table).replace(plan(*map(warehouse.read, parents)), mark)
+        warehouse.table(table).replace_if_different(plan(*map(warehouse.read, parents)), mark)
 
 
 def _unless_unchanged(
@@ -78,9 +73,13 @@ def _unless_unchanged(
 
 @_model(catalog.STG_TRIPS)
 def _stg_trips(warehouse: Warehouse, options: BuildOptions) -> None:
+    if options.incremental and options.quarantine:
+        trip_refresh.refresh_silver_trips(warehouse)
+        return
+    trip_refresh.start_over(warehouse)
     bronze = warehouse.read(catalog.TRIPS)
     if options.quarantine:
-        quarantine_trips(warehouse, bronze)
+        trip_refresh.quarantine_trips(warehouse, bronze)
         return
     warehouse.table(catalog.STG_TRIPS).replace(silver.stg_trips(bronze))
     rejected = warehouse.table(catalog.REJECTED_TRIPS)
@@ -118,21 +117,29 @@ def _dim_time(warehouse: Warehouse, options: BuildOptions) -> None:
 @_model(catalog.DIM_DATE, catalog.STG_TRIPS, catalog.STG_STATION_STATUS)
 def _dim_date(warehouse: Warehouse, options: BuildOptions) -> None:
     calendar = warehouse.table(catalog.DIM_DATE)
-    status = warehouse.table(catalog.STG_STATION_STATUS)
+    trips, status = warehouse.table(catalog.STG_TRIPS), warehouse.table(catalog.STG_STATION_STATUS)
     days = status.partitions()
     ends = days[:1] + days[-1:]
-    extends = options.incremental and calendar.exists()
-    others = calendar.read() if extends else warehouse.read(catalog.STG_TRIPS)
-    # An incremental build touches the calendar only when the readings span more days than before.
-    span = (date.fromisoformat(ends[1]) - date.fromisoformat(ends[0])).days if ends else -1
-    mark = Mark("days-of-readings", span) if options.incremental else None
-    calendar.replace(dimensions.dim_date(status.read(ends), others), mark)
+    mark = Mark("trips", trips.snapshot().version)
+    has_trips = calendar.snapshot().covers(mark)
+    if not (options.incremental and calendar.exists()):
+        others = [trips.read()]
+    elif not has_trips:
+        others = [trips.read(), calendar.read()]
+    elif calendar.read().where(F.col("date_day").cast("string").isin(ends)).count() < len({*ends}):
+        others = [calendar.read()]
+    else:
+        return
+    calendar.replace(dimensions.dim_date(status.read(ends), *others), None if has_trips else mark)
 
 
 @_model(
     catalog.FCT_TRIP, catalog.STG_TRIPS, catalog.DIM_STATION, catalog.DIM_DATE, catalog.DIM_TIME
 )
-def _fct_trip(warehouse: Warehouse, _: BuildOptions) -> None:
+def _fct_trip(warehouse: Warehouse, options: BuildOptions) -> None:
+    if options.incremental and options.quarantine:
+        trip_refresh.refresh_trip_fact(warehouse)
+        return
     codes = stations.station_codes(warehouse.read(catalog.DIM_STATION))
     trips = facts.fct_trip(warehouse.read(catalog.STG_TRIPS), codes)
     warehouse.table(catalog.FCT_TRIP).replace(trips)
@@ -159,5 +166,6 @@ def _platform_health(warehouse: Warehouse, options: BuildOptions) -> None:
     inputs = map(
         warehouse.read, (catalog.FCT_TRIP, catalog.FCT_STATION_STATUS, catalog.TEST_RESULTS)
     )
-    figures = health.platform_health(*inputs, options.as_of or utc_now())
-    warehouse.table(catalog.PLATFORM_HEALTH).replace(figures)
+    as_of = options.as_of or utc_now()
+    recent = warehouse.table(catalog.FCT_STATION_STATUS).read_days((as_of - health.RECENT).date())
+    warehouse.table(catalog.PLATFORM_HEALTH).replace(health.platform_health(*inputs, as_of, recent))

@@ -15,6 +15,7 @@ from flowlake.jobs.stations import refresh_station_list
 from flowlake.jobs.trip_ingest import ingest_trip_files
 from flowlake.lake import catalog
 from flowlake.lake.warehouse import Warehouse
+from flowlake.plans.freshness import Downtime
 from flowlake.quality.alerts import Alert, check_alerts, dead_letter_alerts, judge_freshness
 from flowlake.session import run_together
 from flowlake.sources.listing import TripBucket
@@ -45,27 +46,45 @@ def run_monthly_batch(
     """From new archives to the trip fact. Faulty trips are quarantined; the gate guards gold."""
     with warehouse.exclusive("monthly-batch"):
         ingest_trip_files(warehouse, pages, archives, groups, periods, bucket=bucket)
-        return build(warehouse, TRIP_MODELS, "error", BuildOptions(quarantine=True))
+        return build_trip_models(warehouse)
+
+
+def build_trip_models(warehouse: Warehouse) -> BuildReport:
+    """Merge what bronze trips have gained into silver and, if its checks pass, into gold."""
+    options = BuildOptions(quarantine=True, incremental=True)
+    # The calendar takes no more than its first and last date from the readings.
+    return build(warehouse, TRIP_MODELS, "error", options, unchecked=["stg_station_status"])
+
+
+def build_status_models(warehouse: Warehouse) -> BuildReport:
+    """Merge what bronze readings have gained into silver and gold, and check these tables only."""
+    options = BuildOptions(incremental=True)
+    return build(warehouse, STATUS_MODELS, "warn", options, unchecked=["stg_trips"])
 
 
 def run_status_cycle(
-    warehouse: Warehouse, polls: DataFrame, as_of: datetime | None = None
+    warehouse: Warehouse,
+    polls: DataFrame,
+    as_of: datetime | None = None,
+    downtime: Downtime = Downtime(),
+    batch_bytes: int | None = None,
 ) -> CycleReport:
     """From the stream's new polls to the status fact, raising alerts on the way.
 
     Failed checks and alerts hold nothing back. A cycle that starts while another is running raises
-    `AlreadyRunning`. Freshness is judged at `as_of`, by default now.
+    `AlreadyRunning`. Freshness is judged at `as_of`, by default now, leaving out planned
+    `downtime`. Messages are consumed in batches of at most `batch_bytes`.
     """
     with warehouse.exclusive("status-cycle"):
-        loaded = _load_status(warehouse, polls)
+        loaded = _load_status(warehouse, polls, batch_bytes)
         as_of = as_of or utc_now()
         newest = warehouse.table(catalog.STATION_STATUS).read_latest(as_of.date())
         queue = warehouse.read(catalog.DEAD_LETTERS)
         built, (freshness, stale), waiting = run_together(
             warehouse.spark,
             [
-                lambda: build(warehouse, STATUS_MODELS, "warn", BuildOptions(incremental=True)),
-                lambda: judge_freshness(newest, as_of),
+                lambda: build_status_models(warehouse),
+                lambda: judge_freshness(newest, as_of, downtime),
                 lambda: dead_letter_alerts(queue),
             ],
         )
@@ -94,6 +113,6 @@ def bootstrap(
     )
 
 
-def _load_status(warehouse: Warehouse, polls: DataFrame) -> int:
+def _load_status(warehouse: Warehouse, polls: DataFrame, batch_bytes: int | None = None) -> int:
     publish_changes(warehouse, polls)
-    return consume_messages(warehouse, warehouse.status_changes().stream())
+    return consume_messages(warehouse, warehouse.status_changes().stream(batch_bytes))

@@ -1,7 +1,13 @@
-"""Bringing silver status and the status fact up to date at the cost of the days that changed."""
+"""Bringing silver status and the status fact up to date with the readings that bronze has gained.
+
+Only the days of those readings are read. New readings are appended, and a stored file is rewritten
+only if it holds another copy of one, or a reading whose gap changes.
+"""
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,69 +16,91 @@ from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark, Table
 from flowlake.lake.warehouse import Warehouse
 from flowlake.operators.dedupe import greatest_per_key
-from flowlake.operators.joins import stack
+from flowlake.operators.joins import stack, with_keys_of
 from flowlake.operators.sequences import last_time_per_day
 from flowlake.plans.facts import fct_station_status, reporting_days
 from flowlake.plans.silver import READING_KEY, stg_station_status
 
+# A day is compacted when its appends have left more folders than this.
+MAX_FOLDERS_PER_DAY = 64
+
 
 def refresh_silver_status(warehouse: Warehouse) -> None:
     """Fold the readings that bronze has gained into silver."""
     bronze = warehouse.table(catalog.STATION_STATUS)
     silver = warehouse.table(catalog.STG_STATION_STATUS)
     mark = Mark("bronze", bronze.snapshot().version)
-    if silver.snapshot().covers(mark):
-        return
-    ingest_days = bronze.partitions_written_since(silver.position(mark.writer))
-    readings = stg_station_status(bronze.read(ingest_days, mark.position))
+    since = silver.position(mark.writer)
+    ingest_days = bronze.partitions_written_since(since)
     if ingest_days is None:
-        silver.replace(readings, mark)
+        silver.replace(stg_station_status(bronze.read(version=mark.position)), mark)
+        return
+    if not ingest_days:
         return
-    # Whole days of ingestion are read, so a copy has already met all that tie with it on time.
     with Scratch(warehouse.spark) as scratch:
-        newer = scratch.stage(readings).withColumn("_is_new", F.lit(True))
-
-        def with_newer(stored: DataFrame) -> DataFrame:
-            return greatest_per_key(stack(newer, stored), READING_KEY, ["_ingested_at", "_is_new"])
-
-        silver.rewrite(with_newer, silver.partitions_of(newer), mark)
+        arrived = scratch.stage(stg_station_status(bronze.read_written(since, mark.position)))
+        days = silver.partitions_of(arrived)
+        stored = with_keys_of(silver.read(days), arrived, READING_KEY)
+        if stored.isEmpty():
+            silver.append(arrived, mark)
+        else:
+            # Silver's flags can't break ties, so copies first meet all of their day of ingestion.
+            same_days = stg_station_status(bronze.read(ingest_days, mark.position))
+            newer = with_keys_of(same_days, arrived, READING_KEY).withColumn("_is_new", F.lit(True))
+            best = greatest_per_key(stack(newer, stored), READING_KEY, ["_ingested_at", "_is_new"])
+            silver.merge(best, READING_KEY, mark, replacing=arrived, within=days)
+    silver.compact(days, MAX_FOLDERS_PER_DAY)
 
 
 def refresh_status_fact(warehouse: Warehouse) -> None:
-    """Rebuild the days of the fact that changes in silver can affect.
+    """Merge into the fact the readings that silver has written anew, and their successors.
 
-    Every row carries its station's current key, so a new station dimension means all days.
+    Every row carries its station's current key, so a changed station dimension means all rows.
     """
     silver = warehouse.table(catalog.STG_STATION_STATUS)
     stations = warehouse.table(catalog.DIM_STATION)
     fact = warehouse.table(catalog.FCT_STATION_STATUS)
     days = warehouse.table(catalog.REPORTING_DAYS)
-    mark = Mark(f"silver-with-stations-{stations.snapshot().version}", silver.snapshot().version)
-    if fact.snapshot().covers(mark):
-        return
-    changed = silver.partitions_written_since(fact.position(mark.writer))
-    stale = days_to_repair(days, silver.read(changed), changed)
-    rebuilt = fct_station_status(silver.read(stale), stations.read(), days.read())
-    fact.rewrite(lambda _: rebuilt, stale, mark)
+    mark = Mark(f"silver-with-stations-{stations.snapshot().content}", silver.snapshot().version)
+    since = fact.position(mark.writer)
+    changed = silver.partitions_written_since(since)
+    if changed is None:
+        days.replace(reporting_days(silver.read()))
+        fact.replace(fct_station_status(silver.read(), stations.read(), days.read()), mark)
+    elif changed:
+        arrived = silver.read_written(since, mark.position)
+        stale, known_days = days_to_repair(days, arrived, changed)
+        reporting = arrived.select("station_id").distinct()
+        readings = with_keys_of(silver.read(stale), reporting, ["station_id"])
+        with Scratch(warehouse.spark) as scratch:
+            rows = fct_station_status(readings, stations.read(), known_days, affected_by=arrived)
+            fact.merge(scratch.stage(rows), READING_KEY, mark, within=stale)
 
 
-def days_to_repair(days: Table, readings: DataFrame, changed: set[str] | None) -> set[str] | None:
-    """Enter readings in the table of the stations' reporting days; tell which days are stale.
+def days_to_repair(
+    days: Table, readings: DataFrame, changed: set[str]
+) -> tuple[set[str], DataFrame]:
+    """Enter readings of the `changed` days in the table of the stations' reporting days.
 
-    Those are the `changed` days and, for each station that reported in one, its next day with a
-    reading, however far off. None stands for all days, and then `readings` is the whole history.
+    Returns the days that may be stale: the changed ones and, for each station that reported in one,
+    its next day with a reading, however far off. Also returns the reporting days that their gaps
+    need. Earlier months are among those only if a station has no day before in the recent ones.
     """
-    if changed is None:
-        days.replace(reporting_days(readings))
-        return None
-    days.fold_in(
-        reporting_days(readings), lambda both: last_time_per_day(both, "station_id", "last_at")
-    )
-    next_day = F.lead("day").over(Window.partitionBy("station_id").orderBy("day"))
-    successors = (
-        days.read()
-        .selectExpr("station_id", "string(date(last_at)) AS day")
-        .withColumn("next_day", next_day)
-        .where(F.col("day").isin(*changed) & F.isnotnull("next_day"))
+    entered = reporting_days(readings)
+    days.fold_in(entered, lambda both: last_time_per_day(both, "station_id", "last_at"))
+    first_changed = min(changed, default="")
+    months = days.partitions()
+    skipped = max(0, bisect_right(months, first_changed) - 2)
+    reporting = entered.select("station_id").distinct()
+    recent = with_keys_of(days.read(months[skipped:]), reporting, ["station_id"])
+
+    day = F.expr("string(date(last_at)) AS day")
+    in_order = Window.partitionBy("station_id").orderBy("day")
+    around = recent.select("station_id", day).withColumns(
+        {"next_day": F.lead("day").over(in_order), "is_first": F.lag("day").over(in_order).isNull()}
     )
-    return changed | {row.next_day for row in successors.select("next_day").distinct().collect()}
+    around = with_keys_of(around, entered.select("station_id", day), ["station_id", "day"])
+    found = around.select("next_day", "is_first").distinct().collect()
+    if skipped and any(row.is_first for row in found):
+        recent = with_keys_of(days.read(), reporting, ["station_id"])
+    return changed | {row.next_day for row in found if row.next_day}, recent

@@ -43,7 +43,7 @@ def ingest_trip_files(
     landing, bronze, manifest, last_load = warehouse.create(
         catalog.LANDED_ARCHIVES, catalog.TRIPS, catalog.MANIFEST, catalog.LAST_TRIP_LOAD
     )
-    _mark_last_load(warehouse)
+    mark_last_load(warehouse)
     now = utc_now()
     with Scratch(warehouse.spark) as scratch:
         files = period_files(listed_objects(pages, scratch), bucket)
@@ -55,7 +55,7 @@ def ingest_trip_files(
             warehouse.spark,
             [
                 lambda: scratch.stage(parse_archives(wanted)),
-                lambda: _land(landing, archives, planned),
+                lambda: _land(landing, archives, planned, now),
             ],
         )
         last_load.replace(plans.load_outcomes(planned, verdicts(parsed)))
@@ -66,10 +66,10 @@ def ingest_trip_files(
             "source_key", "batch_id AS _batch_id"
         )
         records = lookup(parsed.where("is_record"), sound, ["source_key"], "inner").withColumns(
-            {"_source_file": F.col("source_key"), "_ingested_at": _after_all_stored(bronze, now)}
+            {"_source_file": F.col("source_key"), "_ingested_at": after_all_stored(bronze, now)}
         )
         bronze.append(records, Mark(_LOADER, (bronze.position(_LOADER) or 0) + 1))
-    _mark_last_load(warehouse)
+    mark_last_load(warehouse)
     return outcomes
 
 
@@ -124,14 +124,15 @@ def months_between(first_period: str, last_period: str) -> list[str]:
     return [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in months]
 
 
-def _land(landing: Table, archives: DataFrame, planned: DataFrame) -> None:
+def _land(landing: Table, archives: DataFrame, planned: DataFrame, now: datetime) -> None:
     """Keep the bytes of each download once, under the etag that the listing gave it."""
     version = ["source_key", "etag"]
     new = without_keys_of(planned.where("needs_download").select(*version), landing.read(), version)
+    new = new.withColumn("landed_at", instant(now))
     landing.append(archives.select("source_key", "content").join(new, "source_key"))
 
 
-def _mark_last_load(warehouse: Warehouse) -> None:
+def mark_last_load(warehouse: Warehouse) -> None:
     """Bring the manifest level with bronze.
 
     The commit to bronze decides whether a load happened. If a run stopped right after it, the next
@@ -145,7 +146,7 @@ def _mark_last_load(warehouse: Warehouse) -> None:
         )
 
 
-def _after_all_stored(bronze: Table, now: datetime) -> Column:
+def after_all_stored(bronze: Table, now: datetime) -> Column:
     """Now, or just after the newest stored row if that is later: a reload must win in silver."""
     newest = bronze.read_latest().selectExpr("max(_ingested_at) + INTERVAL 1 MICROSECOND")
     return F.greatest(instant(now), newest.scalar())

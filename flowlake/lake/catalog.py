@@ -13,14 +13,11 @@ def _columns(text: str) -> dict[str, str]:
 
 
 def _table(
-    name: str,
-    schema: schemas.Schema | str,
-    partition: DatePartition | None = None,
-    write_options: dict[str, str] | None = None,
+    name: str, schema: schemas.Schema | str, partition: DatePartition | None = None, **layout
 ) -> TableSpec:
     layer, name = name.split(".")
     columns = _columns(schema) if isinstance(schema, str) else schema
-    TABLES[name] = TableSpec(layer, name, columns, partition, write_options or {})
+    TABLES[name] = TableSpec(layer, name, columns, partition, **layout)
     return TABLES[name]
 
 
@@ -34,15 +31,26 @@ def _by_month(column: str, time: str) -> DatePartition:
 
 _BY_OBSERVATION = _by_day("observed_date", "observed_at_utc")
 _BY_INGESTION = _by_day("ingest_date", "_ingested_at")
+_BY_START = _by_month("month", "started_at")
 
 # Landing and bronze: what the sources delivered, typed but otherwise untouched.
 
 LANDED_ARCHIVES = _table(
     "landing.trip_archives",
-    schemas.TRIP_ARCHIVES,
+    schemas.TRIP_ARCHIVES | {"landed_at": "timestamp_ntz"},
     # A row can be hundreds of megabytes, so the writer must not buffer its usual hundred rows.
     write_options={"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"},
 )
+LANDED_POLLS = _table(
+    "landing.status_polls",
+    schemas.STATUS_POLLS,
+    _by_day("fetch_date", "fetched_at"),
+    file_format="json",
+    write_options={
+        "compression": "gzip",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    },
+)
 CONVERTED_TRIPS = _table(
     "landing.converted_trips",
     schemas.TRIP_FIELDS | _columns("_source_file string, _batch_id string"),
@@ -79,12 +87,22 @@ ARCHIVE_VERDICTS = _table(
 STATUS_SEEN = _table(
     "meta.status_seen", "station_id string, last_reported bigint, seen_at timestamp_ntz"
 )
+PENDING_POLLS = _table(
+    "meta.pending_polls",
+    _columns("poll_id bigint, system_id string, fetched_at timestamp_ntz")
+    | {"reports": "array<struct<station_id: string, last_reported: bigint, payload: string>>"},
+)
 UNUSABLE_POLLS = _table(
     "meta.unusable_polls", "poll_id bigint, system_id string, fetched_at timestamp_ntz"
 )
 REPORTING_DAYS = _table(
     "meta.reporting_days", "station_id string, last_at timestamp_ntz", _by_month("month", "last_at")
 )
+WEEKLY_TOTALS = _table(
+    "meta.weekly_totals",
+    """code string, day_of_week int, local_hour int, departures bigint, arrivals bigint,
+    first_day int, last_day int""",
+)
 TEST_RESULTS = _table("meta.test_results", schemas.TEST_RESULTS)
 
 # Silver: one copy of everything, in UTC.
@@ -96,8 +114,15 @@ STG_TRIPS = _table(
     start_station_name string, start_station_id string, end_station_name string,
     end_station_id string, start_lat double, start_lng double, end_lat double, end_lng double,
     member_casual string, _source_file string, _ingested_at timestamp_ntz, _batch_id string""",
+    _BY_START,
+    indexed_by="ride_id",
+)
+REJECTED_TRIPS = _table(
+    "silver.rejected_trips",
+    STG_TRIPS.schema | {"reasons": "string"},
+    _BY_START,
+    indexed_by="ride_id",
 )
-REJECTED_TRIPS = _table("silver.rejected_trips", STG_TRIPS.schema | {"reasons": "string"})
 
 _READING = """num_bikes_available bigint, num_bikes_disabled bigint, num_docks_available bigint,
     num_docks_disabled bigint, is_installed boolean, is_renting boolean, is_returning boolean,
@@ -140,12 +165,12 @@ FCT_TRIP = _table(
     start_time_key bigint, end_time_key bigint, member_type string, rideable_type string,
     trip_duration_sec bigint, distance_km double""",
     DatePartition("trip_date", "trip_date"),
+    indexed_by="ride_id",
+    clustered_by="start_station_key",
 )
-FCT_TRIP_MERGED = _table(
-    "gold.fct_trip_merged", FCT_TRIP.schema | {"run_month": "date"}, FCT_TRIP.partition
-)
-FCT_TRIP_INCREMENTAL = _table(
-    "gold.fct_trip_incremental", FCT_TRIP_MERGED.schema, FCT_TRIP.partition
+FCT_TRIP_MERGED, FCT_TRIP_INCREMENTAL = (
+    _table(name, FCT_TRIP.schema | {"run_month": "date"}, FCT_TRIP.partition, indexed_by="ride_id")
+    for name in ("gold.fct_trip_merged", "gold.fct_trip_incremental")
 )
 FCT_STATION_STATUS = _table(
     "gold.fct_station_status",
@@ -153,6 +178,7 @@ FCT_STATION_STATUS = _table(
     time_key bigint, {_READING}, gap_minutes double, _ingested_at timestamp_ntz, _batch_id string,
     ingestion_lag_minutes double""",
     _BY_OBSERVATION,
+    clustered_by="station_id",
 )
 STATION_FLOW_HOURLY = _table(
     "gold.station_flow_hourly",
@@ -230,6 +256,7 @@ LAG_WINDOWS = _table(
 MESSAGES_PER_MINUTE = _table(
     "live.messages_per_minute",
     "minute_utc timestamp_ntz, messages bigint, invalid bigint, fresh bigint, duplicates bigint",
+    _by_day("day_utc", "minute_utc"),
 )
 FIRST_DELIVERIES = _table(
     "live.first_deliveries",
@@ -254,5 +281,6 @@ COUNTED_RIDES = _table(
     """ride_id string, _ingested_at timestamp_ntz, rideable_type string, started_at timestamp_ntz,
     ended_at timestamp_ntz, start_station_name string, start_station_id string,
     end_station_name string, end_station_id string""",
-    _by_month("month", "started_at"),
+    _BY_START,
+    indexed_by="ride_id",
 )

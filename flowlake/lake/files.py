@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -14,11 +15,15 @@ _NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# A rename on a local disk replaces its target, so threads must not both find a name free.
+_RENAMING = threading.Lock()
 
 
-def write_parquet(rows: DataFrame, url: str, partition_by: Sequence[str] = (), **options) -> None:
+def write_files(
+    rows: DataFrame, url: str, partition_by: Sequence[str] = (), kind: str = "parquet", **options
+) -> None:
     """Write to a folder that doesn't exist yet."""
-    rows.write.options(**_NO_SIDE_FILES, **options).partitionBy(*partition_by).parquet(url)
+    rows.write.options(**_NO_SIDE_FILES, **options).partitionBy(*partition_by).save(url, kind)
 
 
 class Folder:
@@ -73,9 +78,10 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name in one step, unless that name is taken."""
-        if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
-            self.remove_own(draft)
-            raise FileExistsError(self.url(name))
+        with _RENAMING:
+            if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
+                self.remove_own(draft)
+                raise FileExistsError(self.url(name))
         self._made.discard(draft)
 
     def read_text(self, name: str) -> str:

@@ -11,6 +11,7 @@ from flowlake.lake.files import Folder
 from flowlake.lake.journal import ConcurrentWrite, Journal
 
 LEASE_SECONDS = 300.0
+_POLL_SECONDS = 0.5
 
 
 class AlreadyRunning(RuntimeError):
@@ -18,16 +19,19 @@ class AlreadyRunning(RuntimeError):
 
 
 @contextmanager
-def lease(folder: Folder, job: str, seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the job's lease for the length of a block, or raise `AlreadyRunning`.
+def lease(
+    folder: Folder, job: str, seconds: float = LEASE_SECONDS, wait: bool = False
+) -> Iterator[None]:
+    """Hold the job's lease during a block. If it is taken, `wait` or raise `AlreadyRunning`.
 
     The holder renews it in the background. A run that is killed stops renewing, so the next one
     can start at most `seconds` later without anybody clearing up.
     """
     journal = Journal(folder, f"_leases/{job}")
-    number = journal.latest()
-    if number and journal.read(number)["expires"] > time.time():
-        raise AlreadyRunning(job)
+    while not (number := _take(journal, seconds)):
+        if not wait:
+            raise AlreadyRunning(job)
+        time.sleep(_POLL_SECONDS)
 
     def extend(by: float) -> None:
         nonlocal number
@@ -38,10 +42,6 @@ def lease(folder: Folder, job: str, seconds: float = LEASE_SECONDS) -> Iterator[
         while not finished.wait(seconds / 3):
             extend(seconds)
 
-    try:
-        extend(seconds)
-    except ConcurrentWrite as taken:
-        raise AlreadyRunning(job) from taken
     finished = threading.Event()
     renewer = threading.Thread(target=keep_alive, daemon=True)
     renewer.start()
@@ -51,3 +51,15 @@ def lease(folder: Folder, job: str, seconds: float = LEASE_SECONDS) -> Iterator[
         finished.set()
         renewer.join()
         extend(-seconds)
+
+
+def _take(journal: Journal, seconds: float) -> int | None:
+    """The number of the record that takes the lease, or None if another run has it."""
+    number = journal.latest()
+    if number and journal.read(number)["expires"] > time.time():
+        return None
+    try:
+        journal.write(number + 1, {"expires": time.time() + seconds})
+    except ConcurrentWrite:
+        return None
+    return number + 1

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.lake.files import Folder, write_parquet
+from flowlake.lake.files import Folder, write_files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,7 +48,7 @@ class Scratch:
         This cuts the lineage, and later joins are planned on the real size of the result.
         """
         url = self._shared.url(self._shared.fresh_name(f"{self._name}/"))
-        write_parquet(rows, url, partition_by)
+        write_files(rows, url, partition_by)
         return self._spark.read.schema(rows.schema).parquet(url)
 
     def stage_measuring(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:

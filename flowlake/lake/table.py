@@ -9,21 +9,27 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
 from datetime import date
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.lake.files import Folder, write_parquet
-from flowlake.lake.journal import Journal
+from flowlake.lake.files import Folder, write_files
+from flowlake.lake.journal import ConcurrentWrite, Journal
+from flowlake.lake.key_index import KeyIndex
 from flowlake.operators.joins import stack, with_keys_of, without_keys_of
 from flowlake.schemas import Schema, ddl
 
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How the folders of plain writes begin, and of those whose rows are clustered.
+_PLAIN, _CLUSTERED = "data/write=w", "data/write=c"
+
 
 class DatePartition(NamedTuple):
     """One folder per value of `expression`. The column is hidden unless the schema names it."""
@@ -34,11 +40,16 @@ class DatePartition(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
+    """`indexed_by` is a key that doesn't tell its partition. Compaction sorts by `clustered_by`."""
+
     layer: str
     name: str
     schema: Schema
     partition: DatePartition | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
+    file_format: str = "parquet"
+    indexed_by: str | None = None
+    clustered_by: str | None = None
 
 
 class Mark(NamedTuple):
@@ -61,6 +72,11 @@ class Snapshot:
     adopted: Sequence[str] = ()
     marks: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def content(self) -> str:
+        """A name that is the same for versions with the same files."""
+        return sha256(repr([*self.folders, *self.adopted]).encode()).hexdigest()[:16]
+
     def covers(self, mark: Mark | None) -> bool:
         if mark is None or mark.writer not in self.marks:
             return False
@@ -68,13 +84,14 @@ class Snapshot:
 
 
 class Table:
-    """One writer at a time; a second one fails at its commit and changes nothing."""
+    """An append may overlap with any write. Any other fails, without effect, if it is overtaken."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, location)
         self._commits = Journal(self._folder, "_commits")
+        self._index = KeyIndex(spark, self._folder)
         self._latest = Snapshot()
         self._superseded: dict[str, int] = {}
         self._last_scan: tuple[Sequence[str], DataFrame | None] = ((), None)
@@ -123,6 +140,33 @@ class Table:
             return self.read()
         return self.read([day for day in self.partitions() if day <= until.isoformat()][-2:])
 
+    def read_days(self, first: date, last: date = date.max) -> DataFrame:
+        """At least the rows of the partitions from one date to another, inclusive."""
+        if self.snapshot().adopted:
+            return self.read()
+        return self.read([day for day in self.partitions() if str(first) <= day <= str(last)])
+
+    def read_folders(self, names: Collection[str]) -> DataFrame:
+        """The rows of one or more folders, each with its `_folder`, `_file` and `_row` in that."""
+        path = [F.lit("data/write="), F.col("write")]
+        if self.spec.partition:
+            column = self.spec.partition.column
+            path += [F.lit(f"/{column}="), _partition_name(column)]
+        return self._listed(names).select(
+            *self.spec.schema,
+            F.concat(*path).alias("_folder"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+
+    def read_written(self, since: int | None, until: int) -> DataFrame:
+        """The rows in the files that one version has and an earlier one, if given, lacks."""
+        return self._read(_difference(self.snapshot(until), self.snapshot(since or 0)))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose `indexed_by` key occurs in `keys`."""
+        return with_keys_of(self.read(self._partitions_with(keys)), keys, [self.spec.indexed_by])
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` belong in."""
         return self.read(self.partitions_of(rows) if self._has_partitions() else None)
@@ -148,12 +192,37 @@ class Table:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
         """Add rows, matching columns by name, and return how many were written."""
-        current = self.snapshot()
-        return self._write(current, rows, current.folders, current.adopted, mark)
+        if self.snapshot().covers(mark):
+            return 0
+        added, written = self._store(rows)
+        while not (current := self.snapshot()).covers(mark):
+            with suppress(ConcurrentWrite):
+                self._commit(current, [*current.folders, *added], current.adopted, mark)
+                return written
+        return 0
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> int:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        return self._write(self.snapshot(), rows, [], [], mark)
+        return self._write(self.snapshot(), rows, [], mark)
+
+    def replace_if_different(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Like `replace`, but the files stay if they hold these rows, and so does the `content`."""
+        current = self.snapshot()
+        if current.covers(mark):
+            return
+        if self.has_files():
+            stored, rows = self._read(current), self._conform(rows)
+            if stored.exceptAll(rows).union(rows.exceptAll(stored)).isEmpty():
+                self._commit(current, current.folders, current.adopted, mark)
+                return
+        self.replace(rows, mark)
+
+    def forget(self, writer: str) -> None:
+        """Drop a writer's mark, so that it starts from the beginning."""
+        current = self.snapshot()
+        if writer in current.marks:
+            others = {name: at for name, at in current.marks.items() if name != writer}
+            self._commit(replace(current, marks=others), current.folders, current.adopted)
 
     def rewrite(
         self,
@@ -167,7 +236,7 @@ class Table:
         """
         current = self.snapshot() if partitions is None else self.own_all_files()
         kept = _outside(current.folders, partitions)
-        return self._write(current, change(self._read(current, partitions)), kept, [], mark)
+        return self._write(current, change(self._read(current, partitions)), kept, mark)
 
     def fold_in(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark | None = None
@@ -183,21 +252,30 @@ class Table:
         keys: Sequence[str],
         mark: Mark | None = None,
         replacing: DataFrame | None = None,
+        within: Collection[str] | None = None,
     ) -> None:
         """Upsert: `rows` take the place of the stored rows that have their keys, nulls equal.
 
-        With `replacing`, the stored rows that have its keys go instead. Only the partitions that
-        lose a row are rewritten. `rows` is read more than once, so stage it if it is costly.
+        With `replacing`, the stored rows that have its keys go instead. They are looked for
+        `within` some partitions, or else where the table's index points. Only the folders that lose
+        a row are rewritten. `rows` is read more than once, so stage it if it is costly.
         """
         if self.snapshot().covers(mark):
             return
         outgoing, incoming = rows if replacing is None else replacing, self._conform(rows)
-        losing = None
-        if self._has_partitions():
-            losing = self.partitions_of(with_keys_of(self.read(), outgoing, keys))
-        self.rewrite(
-            lambda stored: without_keys_of(stored, outgoing, keys).union(incoming), losing, mark
-        )
+        if not self._has_partitions():
+            self.replace(without_keys_of(self.read(), outgoing, keys).union(incoming), mark)
+            return
+        current = self.own_all_files()
+        if within is None and list(keys) == [self.spec.indexed_by]:
+            within = self._partitions_with(outgoing)
+        if losing := set(current.folders) - set(_outside(current.folders, within)):
+            found = with_keys_of(self.read_folders(losing), outgoing, keys)
+            losing = {name for (name,) in found.select("_folder").distinct().collect()}
+        if losing:
+            stored = self.read_folders(losing).select(*self.spec.schema)
+            incoming = without_keys_of(stored, outgoing, keys).union(incoming)
+        self._write(current, incoming, sorted(set(current.folders) - losing), mark)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without touching the files of the others."""
@@ -212,14 +290,23 @@ class Table:
         added = _difference(current, self.snapshot(version))
         self._commit(current, added.folders, added.adopted, mark)
 
-    def compact(self) -> None:
-        """Rewrite into well-sized files what many small appends have scattered."""
+    def compact(self, partitions: Collection[str] | None = None, max_folders: int = 1) -> None:
+        """Rewrite into well-sized files the partitions that have more than `max_folders` folders.
+
+        If the table is `clustered_by` a column, the files of a partition then hold consecutive
+        ranges of it, so a filter on it skips the rest. A second run changes nothing.
+        """
         if self.spec.partition is None:
             self.rewrite(lambda stored: stored.hint("rebalance"))
             return
-        folders = Counter(map(_partition_of, self.own_all_files().folders))
-        if scattered := [partition for partition, count in folders.items() if count > 1]:
-            self.rewrite(lambda stored: stored, scattered)
+        current, order = self.own_all_files(), self.spec.clustered_by
+        # A folder that still needs sorting counts twice, so that it is rewritten even if alone.
+        unsorted = [name for name in current.folders if order and name.startswith(_PLAIN)]
+        folders = Counter(map(_partition_of, [*current.folders, *unsorted]))
+        due = [day for day in partitions or folders if folders[day] > max_folders]
+        if due:
+            added, _ = self._store(self._read(current, due), order)
+            self._commit(current, [*_outside(current.folders, due), *added], [])
 
     def own_all_files(self) -> Snapshot:
         """Copy adopted files in. They aren't split by partition, as work on partitions needs."""
@@ -243,7 +330,22 @@ class Table:
         used = set(self.snapshot().folders)
         written = (f"data/{name}" for name in self._folder.names("data"))
         leaves = (leaf for name in written for leaf in self._leaves(name))
-        return [self._folder.url(leaf) for leaf in leaves if leaf not in used]
+        unused = [*(leaf for leaf in leaves if leaf not in used), *self._index.unused_folders()]
+        return [self._folder.url(name) for name in unused]
+
+    def _partitions_with(self, keys: DataFrame) -> set[str]:
+        """The partitions that may hold these keys. The index first catches up with the table."""
+        if not self.has_files():
+            return set()
+        current, indexed = self.snapshot(), self.snapshot(self._index.version() or 0)
+        key_hash = F.xxhash64(self.spec.indexed_by).alias("key_hash")
+        added = _difference(current, indexed)
+        if added.folders or added.adopted:
+            partition = _partition_name(self.spec.partition.expression)
+            entries = self._read(added).select(key_hash, partition)
+            self._index.add(entries, current.version, anew=added.content == current.content)
+        with self._index.matches(keys.select(key_hash)) as found:
+            return {partition for (partition,) in found.collect()}
 
     def _has_partitions(self) -> bool:
         return self.spec.partition is not None and self.has_files()
@@ -266,16 +368,19 @@ class Table:
         """Folders never change, so the listing of a whole version is kept and used again."""
         listed, rows = self._last_scan
         if listed != folders:
-            hidden = {self.spec.partition.column: "date"} if self.spec.partition else {}
-            reader = self.spark.read.schema(ddl(self.spec.schema | hidden))
-            urls = map(self._folder.url, sorted(wanted))
-            rows = reader.option("basePath", self._folder.url("data")).parquet(*urls)
+            rows = self._listed(wanted)
             if len(wanted) == len(folders):
                 self._last_scan = folders, rows
         elif partitions is not None:
             rows = rows.where(_partition_name(self.spec.partition.column).isin(*partitions))
         return rows.selectExpr(*self.spec.schema)
 
+    def _listed(self, folders: Collection[str]) -> DataFrame:
+        hidden = {self.spec.partition.column: "date"} if self.spec.partition else {}
+        reader = self.spark.read.schema(ddl(self.spec.schema | hidden))
+        urls = [self._folder.url(name) for name in sorted(folders)]
+        return reader.load(urls, self.spec.file_format, basePath=self._folder.url("data"))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Match columns by name: absent ones become null and unknown ones are left out."""
         given = set(rows.columns)
@@ -287,30 +392,35 @@ class Table:
         )
 
     def _write(
-        self,
-        base: Snapshot,
-        rows: DataFrame,
-        kept: Sequence[str],
-        adopted: Sequence[str],
-        mark: Mark | None,
+        self, base: Snapshot, rows: DataFrame, kept: Sequence[str], mark: Mark | None
     ) -> int:
         if base.covers(mark):
             return 0
+        added, written = self._store(rows)
+        self._commit(base, [*kept, *added], [], mark)
+        return written
+
+    def _store(self, rows: DataFrame, order: str | None = None) -> tuple[list[str], int]:
+        """Write new folders that no commit names yet; return them and their number of rows."""
         rows, layout = self._conform(rows), []
         if self.spec.partition:
             column, expression = self.spec.partition
-            # Rebalancing gives a small day one file and splits a huge day over many tasks.
             rows, layout = rows.withColumn(column, F.expr(expression)), [column]
-            rows = rows.hint("rebalance", column)
-        name = self._folder.fresh_name("data/write=w")
+        if order:
+            # The hash lets the rows of one frequent value span several files.
+            rows = rows.orderBy(*layout, order, F.xxhash64(*self.spec.schema))
+        elif layout:
+            # Rebalancing gives a small day one file and splits a huge day over many tasks.
+            rows = rows.hint("rebalance", *layout)
+        name = self._folder.fresh_name(_CLUSTERED if order else _PLAIN)
         tally = Observation()
         counted = rows.observe(tally, F.expr("count(*) AS rows"))
-        write_parquet(counted, self._folder.url(name), layout, **self.spec.write_options)
-        written = tally.get["rows"]
-        self._commit(base, [*kept, *(self._leaves(name) if written else [])], adopted, mark)
-        if not written:
-            self._folder.remove_own(name)
-        return written
+        url = self._folder.url(name)
+        write_files(counted, url, layout, self.spec.file_format, **self.spec.write_options)
+        if written := tally.get["rows"]:
+            return self._leaves(name), written
+        self._folder.remove_own(name)
+        return [], 0
 
     def _leaves(self, name: str) -> list[str]:
         if not self.spec.partition:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlake.lake.files import Folder, write_parquet
+from flowlake.lake.files import Folder, write_files
 from flowlake.lake.table import Mark
 from flowlake.schemas import Schema, ddl
 from flowlake.sources.inputs import stream_parquet
@@ -22,18 +22,21 @@ class Topic:
     def publish(self, messages: DataFrame, mark: Mark) -> DataFrame:
         """Publish a batch, unless one with this mark is out already, and return that batch."""
         name = f"messages/{mark.label}"
-        if not self._folder.exists(name):
+        if not self.has(mark):
             draft = self._folder.fresh_name("drafts/")
-            write_parquet(messages.selectExpr(*self._schema), self._folder.url(draft))
+            write_files(messages.selectExpr(*self._schema), self._folder.url(draft))
             self._folder.publish(draft, name)
         return self._read(self._folder.url(name))
 
+    def has(self, mark: Mark) -> bool:
+        return self._folder.exists(f"messages/{mark.label}")
+
     def read(self) -> DataFrame:
         """All messages so far. Reading consumes nothing."""
         return self._read(self._messages)
 
-    def stream(self) -> DataFrame:
-        return stream_parquet(self._spark, self._messages, self._schema)
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        return stream_parquet(self._spark, self._messages, self._schema, batch_bytes)
 
     def _read(self, location: str) -> DataFrame:
         reader = self._spark.read.schema(ddl(self._schema))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.functions.temporal import utc_now
 from flowlake.lake import catalog
-from flowlake.lake.files import Folder, write_parquet
+from flowlake.lake.files import Folder
 from flowlake.lake.lease import lease
 from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Table, TableSpec
@@ -48,16 +48,6 @@ class Warehouse:
         self.table(spec).replace(rows)
         return self.read(spec)
 
-    def store_split(
-        self, rows: DataFrame, condition: Column, if_true: TableSpec, if_false: TableSpec
-    ) -> None:
-        """Replace two tables in a single pass; each row goes to exactly one of them."""
-        name = self.folder.fresh_name(f"{if_true.layer}/_split/")
-        routed = rows.withColumn("side", condition.eqNullSafe(True))
-        write_parquet(routed, self.folder.url(name), ["side"])
-        self.table(if_false).adopt(self.folder.make(f"{name}/side=false"))
-        self.table(if_true).adopt(self.folder.make(f"{name}/side=true"))
-
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of each of the tables, counted from its files."""
         counts = (
@@ -83,9 +73,9 @@ class Warehouse:
         """A place for a newly fitted model; earlier fits stay beside it, in order of time."""
         return self.folder.url(self.folder.fresh_name(f"models/{name}/{utc_now():%Y%m%dT%H%M%S}-"))
 
-    def exclusive(self, job: str) -> AbstractContextManager[None]:
+    def exclusive(self, job: str, wait: bool = False) -> AbstractContextManager[None]:
         """A block that only one run of `job` can be in at a time."""
-        return lease(self.folder, job)
+        return lease(self.folder, job, wait=wait)
 
     def vacuum(self, keep_versions: int) -> None:
         """Free the space of table versions that this run wrote and has since superseded."""

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.columns import ratio
-from flowlake.functions.temporal import DAY, epoch_seconds, hour_start, plus_seconds
+from flowlake.functions.temporal import (
+    DAY,
+    HOUR,
+    day_of_week,
+    epoch_seconds,
+    hour_start,
+    plus_seconds,
+    to_local,
+)
 from flowlake.operators.joins import lookup
 from flowlake.operators.sequences import days_with_lookback, runs
+from flowlake.plans.demand import WEEKLY_SLOT
 from flowlake.plans.flow import READING_HOLDS_SECONDS
 from flowlake.plans.silver import bike_counts
 from flowlake.plans.stations import current_stations
@@ -63,8 +72,8 @@ def capacity_violations(status: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def occupancy_daily(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station and UTC day: the mean number of bikes over time, and the time empty and full.
+def _held_spans(status: DataFrame) -> DataFrame:
+    """The seconds of each `day` in which a reading `begins` and `ends` to hold.
 
     A reading holds until the next one, but not beyond `READING_HOLDS_SECONDS`.
     """
@@ -72,11 +81,43 @@ def occupancy_daily(status: DataFrame, stations: DataFrame) -> DataFrame:
     # Times count from the midnight of `day`; a reading carried over from the evening is negative.
     since_midnight = epoch_seconds("observed_at_utc") - F.expr(f"bigint(unix_date(day)) * {DAY}")
     following = F.lead("begins").over(Window.partitionBy("station_id", "day").orderBy("begins"))
-    days = (
+    return (
         readings.withColumn("begins", since_midnight)
-        .withColumn("ends", F.least(following, F.expr(f"begins + {READING_HOLDS_SECONDS}")))
-        .withColumn("seconds", F.expr(f"least(ends, {DAY}) - greatest(begins, 0)"))
-        .where("seconds > 0")
+        .withColumn("ends", F.least(following, F.col("begins") + READING_HOLDS_SECONDS, F.lit(DAY)))
+        .withColumn("begins", F.expr("greatest(begins, 0)"))
+        .where("ends > begins")
+    )
+
+
+def unmet_demand(status: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Per station and UTC hour: the time spent empty or full, and the trips usual for it."""
+    hours = (
+        _held_spans(status)
+        .where(f"{IS_EMPTY} OR {IS_FULL}")
+        .selectExpr("*", f"explode(sequence(begins - begins % {HOUR}, ends - 1, {HOUR})) AS hour")
+        .selectExpr("*", f"least(ends, hour + {HOUR}) - greatest(begins, hour) AS seconds")
+        .withColumn("hour_utc", plus_seconds(F.col("day").cast("timestamp_ntz"), F.col("hour")))
+        .groupBy("station_id", "hour_utc")
+        .agg(
+            F.expr(f"sum(IF({IS_EMPTY}, seconds, 0)) AS empty_seconds"),
+            F.expr(f"sum(IF({IS_FULL}, seconds, 0)) AS full_seconds"),
+        )
+    )
+    wall_time = to_local("hour_utc")
+    slot = {"day_of_week": day_of_week(wall_time), "local_hour": F.hour(wall_time)}
+    usual = hours.withColumns(slot).join(baseline, WEEKLY_SLOT, "left")
+    return usual.selectExpr(
+        *hours.columns,
+        f"coalesce(departures / days * empty_seconds / {HOUR}, 0D) AS lost_rentals",
+        f"coalesce(arrivals / days * full_seconds / {HOUR}, 0D) AS lost_returns",
+    )
+
+
+def occupancy_daily(status: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and UTC day: the mean number of bikes over time, and the time empty and full."""
+    days = (
+        _held_spans(status)
+        .withColumn("seconds", F.expr("ends - begins"))
         .groupBy("station_id", "day")
         .agg(
             F.expr("sum(seconds) AS covered_seconds"),

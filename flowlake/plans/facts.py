@@ -69,12 +69,21 @@ def reporting_days(readings: DataFrame) -> DataFrame:
     return last_time_per_day(readings, "station_id", "observed_at_utc")
 
 
-def with_gap_and_lag(status: DataFrame, days: DataFrame) -> DataFrame:
+def with_gap_and_lag(
+    status: DataFrame, days: DataFrame, affected_by: DataFrame | None = None
+) -> DataFrame:
     """Add `gap_minutes` since the station's previous reading, and `ingestion_lag_minutes`.
 
-    `status` may be any whole days of the history whose `reporting_days` are given.
+    `status` may be any whole days of the history whose `reporting_days` are given. With
+    `affected_by`, only those readings and the ones that directly follow them are returned.
     """
     timed = with_previous_time(status, "station_id", "observed_at_utc", days)
+    if affected_by is not None:
+        new = affected_by.selectExpr("station_id", "observed_at_utc", "true AS _is_new").distinct()
+        before = new.toDF("station_id", "previous_at", "_follows").where("previous_at IS NOT NULL")
+        timed = lookup(timed, new, ["station_id", "observed_at_utc"])
+        timed = lookup(timed, before, ["station_id", "previous_at"])
+        timed = timed.where("_is_new OR _follows").drop("_is_new", "_follows")
     return timed.withColumns(
         {
             "gap_minutes": minutes_between("previous_at", "observed_at_utc"),
@@ -84,10 +93,13 @@ def with_gap_and_lag(status: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def fct_station_status(
-    status: DataFrame, stations: DataFrame, days: DataFrame | None = None
+    status: DataFrame,
+    stations: DataFrame,
+    days: DataFrame | None = None,
+    affected_by: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per silver reading, with its keys, its gap and its lag."""
-    timed = with_gap_and_lag(status, reporting_days(status) if days is None else days)
+    """One row per silver reading, with its keys, its gap and its lag; see `with_gap_and_lag`."""
+    timed = with_gap_and_lag(status, reporting_days(status) if days is None else days, affected_by)
     keys = {"date_key": date_key("observed_at_utc"), "time_key": time_key("observed_at_utc")}
     keyed = lookup(timed, current_stations(stations, "station_key"), ["station_id"])
     return keyed.withColumns(keys).selectExpr(*FCT_STATION_STATUS.schema)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime, time, timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import (
@@ -31,13 +34,44 @@ ERROR_AFTER_MINUTES = 60
 CYCLE_SECONDS = 2 * MINUTE
 
 
+@dataclass(frozen=True)
+class Downtime:
+    """When collection is planned to pause, in UTC. Windows include their start but not their end.
+
+    A `daily` window whose end isn't after its start runs over midnight. Windows may overlap.
+    """
+
+    once: Sequence[tuple[datetime, datetime]] = ()
+    daily: Sequence[tuple[time, time]] = ()
+
+    def windows(self, first: datetime, last: datetime) -> list[tuple[datetime, datetime]]:
+        """The windows, merged, that can affect a verdict from the first check to the last."""
+        # Any day that the single windows spare adds at least a minute to the age, or none does.
+        lookback = ERROR_AFTER_MINUTES + 2 + sum((end - start).days + 2 for start, end in self.once)
+        spans = list(self.once)
+        for offset, (start, end) in product(range(-lookback, (last - first).days + 2), self.daily):
+            days = (first + timedelta(days=offset + extra) for extra in (0, end <= start))
+            spans.append(tuple(map(datetime.combine, days, (start, end))))
+        merged = []
+        for start, end in sorted(spans):
+            if merged and start <= merged[-1][1]:
+                merged[-1] = merged[-1][0], max(merged[-1][1], end)
+            else:
+                merged.append((start, end))
+        return merged
+
+
 def source_freshness(
     bronze: DataFrame,
     first_check: datetime,
     last_check: datetime | None = None,
     every_seconds: int = CYCLE_SECONDS,
+    downtime: Downtime = Downtime(),
 ) -> DataFrame:
-    """The age of the newest bronze row and a verdict, at one check time or at regular ones."""
+    """The age of the newest bronze row and a verdict, at one check time or at regular ones.
+
+    Planned `downtime` doesn't count towards the age, and a check during it is 'planned'.
+    """
     last_check = last_check or first_check
     checks = int((last_check - first_check).total_seconds()) // every_seconds + 1
     start = instant(first_check)
@@ -56,13 +90,44 @@ def source_freshness(
     so_far = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     verdict = F.expr(f"""CASE WHEN age_minutes <= {WARN_AFTER_MINUTES} THEN 'pass'
         WHEN age_minutes <= {ERROR_AFTER_MINUTES} THEN 'warn' ELSE 'error' END""")
+    aged = slots.select(
+        plus_seconds(start, F.col("id") * every_seconds).alias("checked_at"),
+        F.max("newest").over(so_far).alias("last_loaded_at"),
+    )
+    counted_from = F.col("last_loaded_at")
+    if windows := downtime.windows(first_check, last_check):
+        planned, paused = _downtime_terms(windows)
+        counted_from, verdict = counted_from + paused, F.when(planned, "planned").otherwise(verdict)
+    aged = aged.withColumn("age_minutes", exact_minutes_between(counted_from, "checked_at"))
+    return aged.withColumn("status", verdict)
+
+
+def _downtime_terms(windows: Sequence[tuple[datetime, datetime]]) -> tuple[Column, Column]:
+    """Whether a check lies in a window, and how much of them lies between it and the last load."""
+    pauses = ", ".join(f"(TIMESTAMP_NTZ '{a}' AS a, TIMESTAMP_NTZ '{b}' AS b)" for a, b in windows)
+    none = "INTERVAL '0 0:0:0' DAY TO SECOND"
+    overlap = f"greatest(least(pause.b, checked_at) - greatest(pause.a, last_loaded_at), {none})"
     return (
-        slots.select(
-            plus_seconds(start, F.col("id") * every_seconds).alias("checked_at"),
-            F.max("newest").over(so_far).alias("last_loaded_at"),
-        )
-        .withColumn("age_minutes", exact_minutes_between("last_loaded_at", "checked_at"))
-        .withColumn("status", verdict)
+        F.expr(f"exists(array({pauses}), pause -> pause.a <= checked_at AND checked_at < pause.b)"),
+        F.expr(f"aggregate(array({pauses}), {none}, (total, pause) -> total + {overlap})"),
+    )
+
+
+def with_error_onsets(verdicts: DataFrame) -> DataFrame:
+    """Add `is_onset`: whether a check is an error and the last unplanned one, if any, wasn't."""
+    # This window holds one row per check, whatever the size of bronze.
+    in_order = Window.partitionBy(F.expr("status = 'planned'")).orderBy("checked_at")
+    was_error = F.lag("status").over(in_order).eqNullSafe("error")
+    return verdicts.withColumn("is_onset", F.expr("status = 'error'") & ~was_error)
+
+
+def daily_availability(verdicts: DataFrame) -> DataFrame:
+    """Each day's checks by verdict, its alerts, and the share of unplanned checks passed."""
+    counts = {"planned": "planned", "passed": "pass", "warned": "warn", "error": "error"}
+    return verdicts.groupBy(date_of("checked_at").alias("day_utc")).agg(
+        *(F.expr(f"count_if(status = '{of}') AS {name}_checks") for name, of in counts.items()),
+        F.expr("count_if(is_onset) AS alerts"),
+        F.expr("avg(double(nullif(status, 'planned') = 'pass')) AS availability"),
     )
 
 

@@ -17,6 +17,8 @@ from flowlake.operators.sequences import runs
 from flowlake.plans.facts import ingestion_lag_minutes, trip_duration_sec
 from flowlake.plans.freshness import SLO_MINUTES, SLO_SHARE
 
+RECENT = timedelta(hours=1)
+
 _FAILED = "status IN ('error', 'fail')"
 
 
@@ -54,23 +56,32 @@ def failure_incidents(results: DataFrame) -> DataFrame:
 
 
 def platform_health(
-    trips: DataFrame, status: DataFrame, results: DataFrame, as_of: datetime
+    trips: DataFrame,
+    status: DataFrame,
+    results: DataFrame,
+    as_of: datetime,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """One row: the last recorded test run, the lag of the last hour's readings, and the volumes.
 
-    `trips` and `status` may be the silver tables or the facts.
+    `trips` and `status` may be the silver tables or the facts. If a part of `status` is known to
+    hold the last hour, pass it as `recent`; the rest is then only counted.
     """
     newest_first = F.desc("recorded_at"), F.desc("invocation_id")
     last_run = run_summaries(results).orderBy(*newest_first).limit(1)
-    is_recent = F.col("observed_at_utc") >= instant(as_of - timedelta(hours=1))
-    recent_lags = status.select(F.when(is_recent, ingestion_lag_minutes()).alias("lag"))
-    readings = distribution(recent_lags, [], "lag", SLO_SHARE).selectExpr(
+    is_recent = F.col("observed_at_utc") >= instant(as_of - RECENT)
+    last_hour = (status if recent is None else recent).where(is_recent)
+    lags = last_hour.select(ingestion_lag_minutes().alias("lag"))
+    readings = distribution(lags, [], "lag", SLO_SHARE).selectExpr(
         "percentile AS p95_ingestion_lag_minutes",
         "maximum AS max_ingestion_lag_minutes",
         "values AS station_observations_last_hour",
-        "rows AS station_observations_total",
     )
-    figures = side_by_side([], last_run, readings, trips.selectExpr("count(*) AS trips_total"))
+    volumes = (
+        trips.selectExpr("count(*) AS trips_total"),
+        status.selectExpr("count(*) AS station_observations_total"),
+    )
+    figures = side_by_side([], last_run, readings, *volumes)
     return figures.withColumn("recorded_at", instant(as_of)).select(
         *_counts_as_zero(PLATFORM_HEALTH)
     )

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlake.plans.freshness import source_freshness
+from flowlake.plans.freshness import Downtime, source_freshness
 from flowlake.quality.checks import CheckResult, all_clear
 
 log = logging.getLogger("flowlake.alerts")
@@ -55,9 +55,11 @@ def stale_source_alerts(errors: int, last_error_at: datetime | None) -> list[Ale
     return _raise("stale_source", f"no recent readings at {errors} check(s), last {last_error_at}")
 
 
-def judge_freshness(bronze: DataFrame, as_of: datetime) -> tuple[str, list[Alert]]:
+def judge_freshness(
+    bronze: DataFrame, as_of: datetime, downtime: Downtime = Downtime()
+) -> tuple[str, list[Alert]]:
     """The freshness of the status table at one time, and an alert if it is 'error'."""
-    verdict = source_freshness(bronze, as_of).first()
+    verdict = source_freshness(bronze, as_of, downtime=downtime).first()
     log.info(
         "freshness is '%s'; the newest reading came at %s", verdict.status, verdict.last_loaded_at
     )

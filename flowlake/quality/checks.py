@@ -12,7 +12,7 @@ from typing import Literal
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,19 +77,30 @@ def accepted_values(column: str, values: Sequence[str]) -> Check:
 
 @dataclass(frozen=True)
 class Suite:
-    """The checks of one model. `prepare` adds what they need from other models to its rows."""
+    """The checks of one model. `prepare` adds to its rows what they need from the models `needs`.
+
+    In a `row_wise` suite, each row passes or fails whatever the model's other rows are.
+    """
 
     model: str
     checks: Sequence[Check]
     prepare: Callable[[DataFrame, ModelReader], DataFrame] = lambda rows, _: rows
+    needs: Sequence[str] = ()
+    row_wise: bool = False
 
     def rows(self, read: ModelReader) -> DataFrame:
         return self.prepare(read(self.model), read)
 
 
+FailureCounter = Callable[[Suite], list[int]]
+
+
 @dataclass(frozen=True)
 class CheckResult:
-    """`status` is 'pass', the check's severity, or 'error' if the check couldn't run."""
+    """`status` is 'pass', the check's severity, or 'error' if the check couldn't run.
+
+    A suite's checks run side by side in one scan, and each takes the time of that scan.
+    """
 
     model: str
     check_name: str
@@ -111,6 +122,13 @@ def violations(rows: DataFrame, check: Check) -> DataFrame:
 
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
     """The failures of all checks, from a single scan of the rows."""
+    return failures_per_group(rows, checks, "''").get("", [0] * len(checks))
+
+
+def failures_per_group(
+    rows: DataFrame, checks: Sequence[Check], group: str
+) -> dict[str, list[int]]:
+    """`count_failures` for each of the few values of the SQL term `group` that have an offender."""
     candidates = ", ".join(
         f"{number}, {check.offends}, "
         + (
@@ -120,26 +138,41 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
         )
         for number, check in enumerate(checks)
     )
+    stacked = f"stack({len(checks)}, {candidates}) AS (number, offends, repeats, value)"
     tallies = (
-        rows.selectExpr(f"stack({len(checks)}, {candidates}) AS (number, offends, repeats, value)")
+        rows.selectExpr(f"{group} AS part", stacked)
         .where("offends")
-        .groupBy("number", "repeats", "value")
+        .groupBy("part", "number", "repeats", "value")
         .count()
-        .groupBy("number")
+        .groupBy("part", "number")
         .agg(F.expr("sum(IF(repeats = 0, count, bigint(count >= repeats)))"))
     )
-    failures = dict(tallies.collect())
-    return [failures.get(number, 0) for number in range(len(checks))]
+    failures: dict[str, list[int]] = {}
+    for part, number, count in tallies.collect():
+        failures.setdefault(part, [0] * len(checks))[number] = count
+    return failures
+
+
+def scanning(read: ModelReader) -> FailureCounter:
+    """Counts a suite's failures in all the rows that `read` gives for a model's name."""
+    return lambda suite: count_failures(suite.rows(read), suite.checks)
 
 
 def run_suites(
-    spark: SparkSession, suites: Iterable[Suite], read: ModelReader
+    spark: SparkSession, suites: Iterable[Suite], count: FailureCounter
 ) -> list[CheckResult]:
-    """Run every check, whatever becomes of the others. `read` gives a model's rows by name."""
-    outcomes = run_together(spark, [partial(_run_suite, suite, read) for suite in suites])
+    """Run every suite, whatever becomes of the others; see `raise_on_errors`."""
+    outcomes = run_together(spark, [partial(_run_suite, suite, count) for suite in suites])
     return [result for results in outcomes for result in results]
 
 
+def raise_on_errors(results: Iterable[CheckResult]) -> None:
+    """Raise `ChecksFailed` if a check couldn't run, so that its 0 isn't taken for a count."""
+    for result in results:
+        if result.status == "error":
+            raise ChecksFailed(f"{result.model}.{result.check_name} didn't run: {result.message}")
+
+
 def all_clear(results: Iterable[CheckResult]) -> bool:
     """Whether the next layer may be built: warnings don't stand in the way."""
     return all(result.status in ("pass", "warn") for result in results)
@@ -147,7 +180,7 @@ def all_clear(results: Iterable[CheckResult]) -> bool:
 
 def enforce(suite: Suite, read: ModelReader) -> None:
     """Run a suite, log its warnings, and raise `ChecksFailed` for anything worse."""
-    results = _run_suite(suite, read)
+    results = _run_suite(suite, scanning(read))
     notable = [f"{result.check_name}: {result.message}" for result in results if result.message]
     if not all_clear(results):
         raise ChecksFailed(f"{suite.model}: {'; '.join(notable)}")
@@ -176,22 +209,22 @@ def record_results(
     warehouse.table(TEST_RESULTS).append(rows.hint("rebalance"))
 
 
-def _run_suite(suite: Suite, read: ModelReader) -> list[CheckResult]:
+def _run_suite(suite: Suite, count: FailureCounter) -> list[CheckResult]:
     started = time.perf_counter()
     try:
         outcomes = [
             (check.severity, failures, f"{failures} failures: {check.offends}")
             if failures
             else ("pass", 0, "")
-            for check, failures in zip(suite.checks, count_failures(suite.rows(read), suite.checks))
+            for check, failures in zip(suite.checks, count(suite), strict=True)
         ]
     except (PySparkException, Py4JJavaError) as problem:
-        if len(suite.checks) > 1:
+        # A faulty condition shows before any row is read, so the others are cheap to try alone.
+        if isinstance(problem, AnalysisException) and len(suite.checks) > 1:
             alone = (replace(suite, checks=[check]) for check in suite.checks)
-            return [result for single in alone for result in _run_suite(single, read)]
-        outcomes = [("error", 0, str(problem))]
-    # The checks ran in one pass, so they share its time evenly.
-    seconds = (time.perf_counter() - started) / len(suite.checks)
+            return [result for single in alone for result in _run_suite(single, count)]
+        outcomes = [("error", 0, str(problem))] * len(suite.checks)
+    seconds = time.perf_counter() - started
     return [
         CheckResult(
             suite.model,

@@ -52,6 +52,7 @@ SILVER_SUITES = [
     Suite(
         "stg_station_status",
         [*_READING_KEY_IS_SET, Check("bikes_not_negative", "num_bikes_available < 0")],
+        row_wise=True,
     ),
 ]
 
@@ -93,6 +94,7 @@ FACT_SUITES = [
             ).as_warning(),
         ],
         _with_station_parents,
+        needs=["dim_station"],
     ),
     Suite(
         "fct_station_status",
@@ -102,6 +104,8 @@ FACT_SUITES = [
             Check("within_capacity", f"station_key IS NOT NULL AND {OUTSIDE_CAPACITY}"),
         ],
         _with_capacity,
+        needs=["dim_station"],
+        row_wise=True,
     ),
 ]
 
@@ -110,6 +114,7 @@ MATCH_RATE_SUITE = Suite(
     "fct_trip",
     [Check("station_match_rate", "status = 'fail'")],
     lambda _, read: match_rate(read("stg_trips"), read("dim_station")),
+    needs=["stg_trips", "dim_station"],
 )
 
 # A warehouse's first build has no earlier test run to report, which is no failure.

@@ -19,6 +19,7 @@ WEEK_START = datetime(2025, 3, 22)
 WEEK_END = datetime(2025, 3, 29)
 
 _WAREHOUSE_TABLES = {
+    "trip_archives": catalog.LANDED_ARCHIVES,
     "bronze_trips": catalog.TRIPS,
     "bronze_station_status": catalog.STATION_STATUS,
     "station_loads": catalog.STATION_INFORMATION,
@@ -35,8 +36,8 @@ class Data:
     def read(self, table: str) -> DataFrame:
         return read_input(self.spark, self.folder, table)
 
-    def stream(self, table: str) -> DataFrame:
-        return stream_input(self.spark, self.folder, table)
+    def stream(self, table: str, batch_bytes: int | None = None) -> DataFrame:
+        return stream_input(self.spark, self.folder, table, batch_bytes)
 
     def warehouse(self, *tables: str) -> Warehouse:
         """A temporary warehouse that starts out with these input tables, without copying them.

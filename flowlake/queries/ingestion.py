@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.jobs import runs, trip_ingest
+from flowlake.jobs.replay import replay_landing
 from flowlake.jobs.retention import expire_partitions
 from flowlake.jobs.stations import refresh_station_list
 from flowlake.lake import catalog
@@ -86,6 +88,14 @@ def trips_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(catalog.FCT_TRIP)
 
 
+def landing_replay(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Load the landed archives again, without their source; what that changed for each file."""
+    tables = "trip_archives", "ingestion_manifest", "bronze_trips", "station_loads"
+    return replay_landing(Data(spark, data_dir).warehouse(*tables), keys)
+
+
 def feed_url_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs of the two station feeds in every discovery document."""
     urls = feeds.feed_urls(Data(spark, data_dir).read("feed_discovery"))
@@ -95,7 +105,9 @@ def feed_url_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_information_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze station list after it is replaced by each system's newest usable document."""
     data = Data(spark, data_dir)
-    warehouse = data.warehouse("station_loads")
+    warehouse, loads = data.warehouse(), data.read("station_loads")
+    is_last = F.col("_ingested_at") == loads.select(F.max("_ingested_at")).scalar()
+    warehouse.table(catalog.STATION_INFORMATION).replace(loads.where(is_last))
     refresh_station_list(warehouse, data.read("feed_discovery"), data.read("information_polls"))
     return warehouse.read(catalog.STATION_INFORMATION).drop(*LINEAGE)
 

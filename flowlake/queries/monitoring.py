@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,12 @@ from flowlake.queries.data import WEEK_END, WEEK_START, Data
 
 log = logging.getLogger(__name__)
 
+# The nightly maintenance, and a longer one on the week's Sunday.
+PLANNED_DOWNTIME = freshness.Downtime(
+    once=[(datetime(2025, 3, 23, 3, 45), datetime(2025, 3, 23, 11))],
+    daily=[(time(3, 30), time(4))],
+)
+
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and record the checks of silver trips and readings, which gate the gold layer."""
@@ -97,6 +103,22 @@ def source_freshness(
     return verdicts
 
 
+def collection_availability(
+    spark: SparkSession,
+    data_dir: str,
+    first_check: datetime = WEEK_START,
+    last_check: datetime = WEEK_END + timedelta(hours=2),
+    downtime: freshness.Downtime = PLANNED_DOWNTIME,
+) -> DataFrame:
+    """Each day's availability of status collection and its alerts, planned downtime left out."""
+    bronze = Data(spark, data_dir).read("bronze_station_status")
+    verdicts = freshness.source_freshness(bronze, first_check, last_check, downtime=downtime)
+    verdicts = stage(freshness.with_error_onsets(verdicts))
+    for onset in verdicts.where("is_onset").collect():
+        stale_source_alerts(1, onset.checked_at)
+    return freshness.daily_availability(verdicts)
+
+
 def lag_slo_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumed batch against the objective that 95% of readings arrive in five minutes."""
     return freshness.lag_slo_by_batch(Data(spark, data_dir).status())
@@ -152,7 +174,8 @@ def daily_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recorded(
     data: Data, to_run: Iterable[checks.Suite], models: Mapping[str, DataFrame]
 ) -> DataFrame:
-    results = checks.run_suites(data.spark, to_run, models.__getitem__)
+    results = checks.run_suites(data.spark, to_run, checks.scanning(models.__getitem__))
     checks.record_results(data.warehouse(), results, str(uuid4()))
+    checks.raise_on_errors(results)
     log.info("the next layer %s be built", "may" if checks.all_clear(results) else "may not")
     return checks.results_frame(data.spark, results)

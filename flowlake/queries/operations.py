@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.functions.temporal import instant
+from flowlake.functions.temporal import instant, wall_time_of
 from flowlake.jobs.marts import record_recommendations
 from flowlake.lake import catalog
 from flowlake.lake.scratch import stage
@@ -18,8 +19,16 @@ from flowlake.plans.rebalancing import RebalancingPolicy
 from flowlake.queries.data import WEEK_END, WEEK_START, Data
 from flowlake.session import run_together
 
-# The week's first local midnight, in UTC. The runs know the demand up to that moment only.
-FIRST_RUN = WEEK_START + timedelta(hours=4)
+
+class AdviceSpan(NamedTuple):
+    """The first and last hourly run, in UTC. All runs know the demand before the first only."""
+
+    first_run: datetime = WEEK_START + timedelta(hours=4)
+    last_run: datetime = WEEK_END
+
+    @property
+    def first_wall_time(self) -> datetime:
+        return wall_time_of(self.first_run)
 
 
 def station_status_current(
@@ -44,6 +53,12 @@ def station_stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.stockout_episodes(Data(spark, data_dir).status("num_docks_available"))
 
 
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rentals and returns that were probably lost while stations stood empty or full."""
+    data = Data(spark, data_dir)
+    return availability.unmet_demand(data.status("num_docks_available"), _baseline(data))
+
+
 def active_fleet_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The docked fleet per hour, and the number of empty and of full stations."""
     return availability.active_fleet_hourly(Data(spark, data_dir).status("num_ebikes_available"))
@@ -76,32 +91,39 @@ def demand_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalancing_recommendation(
-    spark: SparkSession, data_dir: str, policy: RebalancingPolicy = RebalancingPolicy()
+    spark: SparkSession,
+    data_dir: str,
+    policy: RebalancingPolicy = RebalancingPolicy(),
+    span: AdviceSpan = AdviceSpan(),
 ) -> DataFrame:
-    """The history of a week of hourly advice on which stations should receive or lose bikes."""
+    """The history of the hourly advice on which stations should receive or lose bikes."""
     data = Data(spark, data_dir)
     warehouse = data.warehouse()
-    record_recommendations(warehouse, *_advice_inputs(data), FIRST_RUN, WEEK_END, policy)
+    record_recommendations(warehouse, *_advice_inputs(data, span), policy)
     return warehouse.read(catalog.RECOMMENDATIONS)
 
 
-def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week's recommendations against the rebalancing that the operator seems to have done."""
+def recommendation_backtest(
+    spark: SparkSession, data_dir: str, span: AdviceSpan = AdviceSpan()
+) -> DataFrame:
+    """The hourly recommendations against the rebalancing that the operator seems to have done."""
     data = Data(spark, data_dir)
     # Both sides of the comparison need all three, so each is deduplicated only once.
     trip_ends = data.trips("end_station_id").select(*flow.TRIP_END_COLUMNS)
     layers = trip_ends, data.status("num_bikes_available"), data.stations()
     trips, status, dimension = run_together(spark, [partial(stage, rows) for rows in layers])
-    baseline = demand.demand_baseline(trips, dimension, before=WEEK_START)
-    advice = rebalancing.recommendations(status, dimension, baseline, FIRST_RUN, WEEK_END)
-    recent = trips.where(F.greatest("started_at_utc", "ended_at_utc") >= instant(FIRST_RUN))
+    baseline = demand.demand_baseline(trips, dimension, before=span.first_wall_time)
+    advice = rebalancing.recommendations(status, dimension, baseline, *span)
+    recent = trips.where(F.greatest("started_at_utc", "ended_at_utc") >= instant(span.first_run))
     return rebalancing.backtest(advice, flow.station_flow_hourly(recent, status, dimension))
 
 
-def truck_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def truck_transfer_pairs(
+    spark: SparkSession, data_dir: str, span: AdviceSpan = AdviceSpan()
+) -> DataFrame:
     """Each hour's recommendations as transfers from overfull stations to nearby ones in need."""
     data = Data(spark, data_dir)
-    advice = rebalancing.recommendations(*_advice_inputs(data), FIRST_RUN, WEEK_END)
+    advice = rebalancing.recommendations(*_advice_inputs(data, span))
     return rebalancing.transfer_pairs(advice, data.stations())
 
 
@@ -123,5 +145,6 @@ def _baseline(data: Data, before: datetime | None = None) -> DataFrame:
     return demand.demand_baseline(data.trips("end_station_id"), data.stations(), before)
 
 
-def _advice_inputs(data: Data) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return data.status("num_bikes_available"), data.stations(), _baseline(data, before=WEEK_START)
+def _advice_inputs(data: Data, span: AdviceSpan) -> tuple:
+    baseline = _baseline(data, before=span.first_wall_time)
+    return data.status("num_bikes_available"), data.stations(), baseline, *span

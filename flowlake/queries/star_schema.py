@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.jobs.build import Gate, build
-from flowlake.jobs.models import MODELS, BuildOptions, quarantine_trips
+from flowlake.jobs.compaction import cluster_fact
+from flowlake.jobs.models import MODELS, BuildOptions
 from flowlake.jobs.stations import merge_station_loads, store_station_xref
 from flowlake.jobs.trip_fact import merge_deliveries
+from flowlake.jobs.trip_refresh import quarantine_trips
 from flowlake.lake import catalog
 from flowlake.lake.scratch import stage
+from flowlake.lake.table import TableSpec
 from flowlake.operators.joins import stack
 from flowlake.plans import dimensions, stations
 from flowlake.quality.checks import enforce
@@ -118,6 +121,22 @@ def fct_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.store(catalog.FCT_STATION_STATUS, data.status_fact(data.stations()))
 
 
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both facts and cluster each day by station; where each station's rows then lie."""
+    data = Data(spark, data_dir)
+    warehouse, dimension = data.warehouse(), stage(data.stations())
+
+    def clustered(table: TableSpec, rows: DataFrame) -> DataFrame:
+        warehouse.store(table, rows)
+        return cluster_fact(warehouse.table(table)).select(F.lit(table.name).alias("fact"), "*")
+
+    jobs = [
+        partial(clustered, catalog.FCT_TRIP, data.trip_fact(dimension)),
+        partial(clustered, catalog.FCT_STATION_STATUS, data.status_fact(dimension)),
+    ]
+    return stack(*run_together(spark, jobs))
+
+
 def trip_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the station versions of its own time rather than today's."""
     data = Data(spark, data_dir)

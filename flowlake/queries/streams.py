@@ -10,7 +10,8 @@ from flowlake.lake.warehouse import Warehouse
 from flowlake.quality.alerts import dead_letter_alerts, oldest_dead_letters
 from flowlake.queries.data import Data
 from flowlake.schemas import STATUS_FIELDS
-from flowlake.streaming import consume, monitors, publish, readings, trip_flow
+from flowlake.sources.feeds import entry_count
+from flowlake.streaming import consume, landing, monitors, publish, readings, trip_flow
 
 
 def status_poll_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,25 @@ def status_poll_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select("poll_id", "entry_index", "station_id", "last_reported", "payload")
 
 
+def status_feed_landing(
+    spark: SparkSession, data_dir: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Land every polled status document; the size, digest and entries of each, read back."""
+    data = Data(spark, data_dir)
+    warehouse = data.warehouse()
+    landing.land_polls(warehouse, data.stream("status_polls", batch_bytes))
+    landed = warehouse.read(catalog.LANDED_POLLS).withColumn("entries", entry_count())
+    return landed.selectExpr(
+        "poll_id",
+        "system_id",
+        "fetched_at",
+        "date(fetched_at) AS fetch_date",
+        "bigint(octet_length(body)) AS body_bytes",
+        "md5(body) AS body_md5",
+        "entries",
+    )
+
+
 def status_seen_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change filter's memory: the last report time that it saw of each station."""
     return _published(Data(spark, data_dir)).read(catalog.STATUS_SEEN)

@@ -10,7 +10,7 @@ from flowlake.lake import catalog
 from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
-from flowlake.operators.joins import lookup, stack
+from flowlake.operators.joins import lookup, stack, with_keys_of
 from flowlake.operators.partitioning import spread
 from flowlake.plans.facts import ingestion_lag_minutes
 from flowlake.plans.freshness import SLO_MINUTES, SLO_SHARE
@@ -51,6 +51,7 @@ def maintain_message_counts(
 
     A reading is fresh in the minute of its earliest delivery. Those minutes are kept in
     `first_deliveries` by the day of the reading, so a batch looks up only the days it is about.
+    It appends only the readings that are new or that it delivers earlier than was known.
     """
     figures = warehouse.table(catalog.MESSAGES_PER_MINUTE).create()
     firsts = warehouse.table(catalog.FIRST_DELIVERIES)
@@ -66,9 +67,10 @@ def maintain_message_counts(
         deliveries = scratch.stage(deliveries)
         valid = deliveries.where("valid").drop("valid")
         counted = deliveries.selectExpr("minute_utc", "1 AS messages", "int(NOT valid) AS invalid")
-        changes = stack(counted, _fresh_changes(_earliest(valid), firsts.read_near(valid)))
-        figures.rewrite(lambda stored: _minute_totals(stack(changes, stored)), mark=mark)
-        firsts.fold_in(valid, _earliest, mark)
+        earlier = scratch.stage(_earlier(_earliest(valid), firsts.read_near(valid)))
+        changes = _minute_totals(stack(counted, _fresh_changes(earlier)))
+        figures.fold_in(changes, _minute_totals, mark)
+        firsts.append(earlier, mark)
 
     run_stream(warehouse, "message-counts", messages, apply_batch, every)
 
@@ -77,14 +79,17 @@ def _earliest(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*_READING).agg(F.expr("min(minute_utc) AS minute_utc"))
 
 
-def _fresh_changes(earliest: DataFrame, known: DataFrame) -> DataFrame:
+def _earlier(earliest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings that have no `known_minute`, or a later one."""
+    known = _earliest(with_keys_of(stored, earliest, _READING))
+    found = lookup(earliest, known.withColumnRenamed("minute_utc", "known_minute"), _READING)
+    return found.where("known_minute IS NULL OR minute_utc < known_minute")
+
+
+def _fresh_changes(earlier: DataFrame) -> DataFrame:
     """+1 in the minute where a reading is now first seen, and -1 where it was thought to be."""
-    return (
-        lookup(earliest, known.withColumnRenamed("minute_utc", "known_minute"), _READING)
-        .where("known_minute IS NULL OR minute_utc < known_minute")
-        .selectExpr("stack(2, minute_utc, 1, known_minute, -1) AS (minute_utc, fresh)")
-        .where("minute_utc IS NOT NULL")
-    )
+    both = earlier.selectExpr("stack(2, minute_utc, 1, known_minute, -1) AS (minute_utc, fresh)")
+    return both.where("minute_utc IS NOT NULL")
 
 
 def _minute_totals(parts: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from flowlake.lake import catalog
 from flowlake.lake.scratch import Scratch
-from flowlake.lake.table import Mark
+from flowlake.lake.table import Mark, Table
 from flowlake.lake.warehouse import Warehouse
 from flowlake.operators.change_filter import changed_entries, slice_for, state_after
+from flowlake.operators.joins import lookup, stack
 from flowlake.session import run_together
 from flowlake.sources.feeds import report_entries, status_reports
 from flowlake.streaming.runner import run_stream
@@ -18,32 +19,67 @@ from flowlake.streaming.runner import run_stream
 log = logging.getLogger(__name__)
 
 
-def publish_changes(warehouse: Warehouse, polls: DataFrame, every: str | None = None) -> None:
+def publish_changes(warehouse: Warehouse, polls: DataFrame) -> None:
     """Publish the changed entries of a stream of polls to the warehouse's status topic.
 
+    The stream's batches only parse their polls into `pending_polls`. All polls of a run are then
+    filtered together in order of fetching, so neither batches nor the order of files matter.
+
     The last report time of each station is kept in `status_seen`, which moves on only after the
     messages are out, so a stop can't lose a change. Unusable polls go to `unusable_polls`.
-    A batch is put in order of `fetched_at`; the files themselves must arrive in that order.
     """
-    topic = warehouse.status_changes()
-    seen = warehouse.table(catalog.STATUS_SEEN).create()
-    unusable = warehouse.table(catalog.UNUSABLE_POLLS).create()
-
-    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
-        parsed, found = scratch.stage_measuring(
-            status_reports(batch, with_payload=True),
-            polls="count(*)",
-            unusable="count_if(reports IS NULL)",
-        )
-        entries = report_entries(parsed.drop("system_id"))
-        messages = changed_entries(entries, seen.read(), slice_for(found["polls"])).selectExpr(
-            "*", "xxhash64(poll_id, entry_index) AS message_id", "fetched_at AS received_at"
-        )
-        writes = [lambda: topic.publish(messages, mark)]
-        if found["unusable"]:
-            log.warning("%d of %d polls were unusable", found["unusable"], found["polls"])
-            writes.append(lambda: unusable.append(parsed.where("reports IS NULL"), mark))
-        published, *_ = run_together(warehouse.spark, writes)
-        seen.merge(state_after(published, polled_at="received_at"), ["station_id"], mark)
-
-    run_stream(warehouse, "publish", polls, apply_batch, every)
+    warehouse.create(catalog.STATUS_SEEN, catalog.UNUSABLE_POLLS)
+    pending = warehouse.table(catalog.PENDING_POLLS)
+    # A run that stopped with its messages out is finished before new polls join its own.
+    if warehouse.status_changes().has(_run_mark(pending)):
+        _publish_pending(warehouse)
+
+    def parse_batch(batch: DataFrame, mark: Mark, _: Scratch) -> None:
+        pending.append(status_reports(batch, with_payload=True), mark)
+
+    run_stream(warehouse, "publish", polls, parse_batch)
+    if pending.has_files():
+        _publish_pending(warehouse)
+
+
+def _run_mark(pending: Table) -> Mark:
+    return Mark("polls", pending.snapshot().version)
+
+
+def _publish_pending(warehouse: Warehouse) -> None:
+    pending, seen = warehouse.table(catalog.PENDING_POLLS), warehouse.table(catalog.STATUS_SEEN)
+    mark, polls = _run_mark(pending), pending.read()
+    n_polls, n_unusable = polls.selectExpr("count(*)", "count_if(reports IS NULL)").first()
+    messages = _changes(report_entries(polls.drop("system_id")), seen, n_polls).selectExpr(
+        "*", "xxhash64(poll_id, entry_index) AS message_id", "fetched_at AS received_at"
+    )
+    writes = [lambda: warehouse.status_changes().publish(messages, mark)]
+    if n_unusable:
+        log.warning("%d of %d polls were unusable", n_unusable, n_polls)
+        unusable = warehouse.table(catalog.UNUSABLE_POLLS)
+        writes.append(lambda: unusable.append(polls.where("reports IS NULL"), mark))
+    published, *_ = run_together(warehouse.spark, writes)
+
+    def newest(stored: DataFrame) -> DataFrame:
+        # A stored state has no poll, and so gives way to a message that was fetched with it.
+        known = stored.withColumnRenamed("seen_at", "received_at")
+        return state_after(stack(published, known), polled_at="received_at")
+
+    seen.rewrite(newest, mark=mark)
+    pending.drop_rows_of(mark.position)
+    pending.vacuum(keep_versions=0)
+
+
+def _changes(entries: DataFrame, seen: Table, n_polls: int) -> DataFrame:
+    """The entries to publish.
+
+    One that was fetched before its station's stored state comes too late to act on that state. If
+    it reports another time, it is published all the same, because its reading may be a new one.
+    """
+    if not seen.has_files():
+        return changed_entries(entries, None, slice_for(n_polls))
+    state = seen.read()
+    dated = lookup(entries, state.withColumnRenamed("last_reported", "stored"), ["station_id"])
+    late = dated.where("fetched_at < seen_at AND last_reported != stored").select(*entries.columns)
+    in_time = dated.where("(fetched_at < seen_at) IS NOT TRUE").select(*entries.columns)
+    return changed_entries(in_time, state, slice_for(n_polls)).union(late)

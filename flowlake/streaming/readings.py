@@ -8,21 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import hour_start
-from flowlake.jobs.status_fact import days_to_repair
+from flowlake.jobs.status_fact import MAX_FOLDERS_PER_DAY, days_to_repair
 from flowlake.lake import catalog
 from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
 from flowlake.operators.dedupe import greatest_per_key
-from flowlake.operators.joins import lookup, without_keys_of
+from flowlake.operators.joins import lookup, with_keys_of, without_keys_of
 from flowlake.operators.sequences import merge_spans
 from flowlake.plans.availability import FillThresholds, with_station_status
-from flowlake.plans.facts import with_gap_and_lag
+from flowlake.plans.facts import reporting_days, with_gap_and_lag
 from flowlake.plans.flow import READING_HOLDS_SECONDS
 from flowlake.plans.silver import READING_KEY, reading_precedence, with_observation_time
 from flowlake.plans.stations import current_stations
 from flowlake.streaming.runner import run_stream, run_upserts
 
+_HOLD = f"INTERVAL {READING_HOLDS_SECONDS} SECONDS"
+
 
 def maintain_board(
     warehouse: Warehouse,
@@ -52,20 +54,26 @@ def maintain_board(
 def maintain_gaps(warehouse: Warehouse, bronze: DataFrame, every: str | None = None) -> None:
     """Keep `reading_gaps`: every reading with its gap and lag, as a full rebuild would give them.
 
-    A batch rewrites the days of its readings, and those where a successor of theirs may lie.
+    A batch adds its readings, and rewrites only the files that hold a copy or a successor of one.
     """
     fact = warehouse.table(catalog.READING_GAPS).create()
     days = warehouse.table(catalog.READING_GAP_DAYS)
     precedence = reading_precedence("num_bikes_available")
     columns = [*READING_KEY, *precedence]
 
-    def apply_batch(batch: DataFrame, mark: Mark, _: Scratch) -> None:
-        def with_batch(stored: DataFrame) -> DataFrame:
-            copies = batch.union(stored.select(*columns))
-            return with_gap_and_lag(greatest_per_key(copies, READING_KEY, precedence), days.read())
-
-        changed = fact.partitions_of(batch) if fact.has_files() else None
-        fact.rewrite(with_batch, days_to_repair(days, batch, changed), mark)
+    def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
+        if not fact.has_files():
+            days.replace(reporting_days(batch))
+            readings = greatest_per_key(batch, READING_KEY, precedence)
+            fact.replace(with_gap_and_lag(readings, days.read()), mark)
+            return
+        stale, known_days = days_to_repair(days, batch, fact.partitions_of(batch))
+        reporting = batch.select("station_id").distinct()
+        stored = with_keys_of(fact.read(stale), reporting, ["station_id"])
+        readings = greatest_per_key(batch.union(stored.select(*columns)), READING_KEY, precedence)
+        changes = scratch.stage(with_gap_and_lag(readings, known_days, affected_by=batch))
+        fact.merge(changes, READING_KEY, mark, within=stale)
+        fact.compact(stale, MAX_FOLDERS_PER_DAY)
 
     run_stream(warehouse, "gaps", _identified(bronze).select(*columns), apply_batch, every)
 
@@ -79,14 +87,18 @@ def maintain_coverage(warehouse: Warehouse, bronze: DataFrame, every: str | None
     counted = warehouse.table(catalog.COVERED_READINGS)
 
     def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
-        fresh = scratch.stage(
-            without_keys_of(batch.distinct(), counted.read_near(batch), READING_KEY)
+        fresh, found = scratch.stage_measuring(
+            without_keys_of(batch.distinct(), counted.read_near(batch), READING_KEY),
+            first_day=f"string(date(min(observed_at_utc) - {_HOLD}))",
         )
+        # A session that ended before that day is out of every new reading's reach.
+        first_day = found["first_day"]
+        open_days = [day for day in sessions.partitions() if first_day and day >= first_day]
         spans = _spans(fresh, hour_start("observed_at_utc"))
-        reopened = _within_reach(sessions.read(), _spans(fresh))
+        reopened = _within_reach(sessions.read(open_days), _spans(fresh))
         joined = merge_spans(spans.union(reopened), "station_id", READING_HOLDS_SECONDS)
         key = ["station_id", "session_start"]
-        sessions.merge(joined.toDF(*reopened.columns), key, mark, replacing=reopened)
+        sessions.merge(joined.toDF(*reopened.columns), key, mark, reopened, within=open_days)
         counted.append(fresh, mark)
 
     run_stream(warehouse, "coverage", _identified(bronze).select(*READING_KEY), apply_batch, every)
@@ -110,9 +122,8 @@ def _spans(readings: DataFrame, *within: Column) -> DataFrame:
 
 
 def _within_reach(sessions: DataFrame, station_spans: DataFrame) -> DataFrame:
-    hold = f"INTERVAL {READING_HOLDS_SECONDS} SECONDS"
     return (
         lookup(sessions, station_spans, ["station_id"], "inner")
-        .where(f"session_end + {hold} >= first_at AND session_start - {hold} <= last_at")
+        .where(f"session_end + {_HOLD} >= first_at AND session_start - {_HOLD} <= last_at")
         .select(*sessions.columns)
     )

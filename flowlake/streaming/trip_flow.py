@@ -10,7 +10,6 @@ from flowlake.lake import catalog
 from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark
 from flowlake.lake.warehouse import Warehouse
-from flowlake.operators.joins import with_keys_of
 from flowlake.plans.flow import trip_events
 from flowlake.plans.silver import latest_trip_copies, with_utc_times
 from flowlake.streaming.runner import run_stream
@@ -27,12 +26,11 @@ def maintain_trip_flow(warehouse: Warehouse, bronze: DataFrame, every: str | Non
     def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
         before = rides.read()
         if rides.has_files():
-            before = scratch.stage(
-                with_keys_of(before, batch.select("ride_id").distinct(), ["ride_id"])
-            )
+            before = scratch.stage(rides.read_keys(batch.select("ride_id").distinct()))
         after = scratch.stage(latest_trip_copies(before.union(batch), through="end_station_id"))
         flow.fold_in(_contribution(after, 1).union(_contribution(before, -1)), _totals, mark)
-        rides.merge(after, ["ride_id"], mark, replacing=before)
+        within = rides.partitions_of(before) if rides.has_files() else None
+        rides.merge(after, ["ride_id"], mark, replacing=before, within=within)
 
     run_stream(warehouse, "trip-flow", bronze.select(*rides.spec.schema), apply_batch, every)
 

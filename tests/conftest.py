@@ -44,6 +44,7 @@ def thresholds(request):
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the session's zone. This one is off by half hours and has DST.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }

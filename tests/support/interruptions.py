@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,6 +52,21 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.folder.location)
 
 
+@contextmanager
+def unreadable(table: Table, partitions: Collection[str]) -> Iterator[None]:
+    """Within this block, whatever opens these partitions' files fails."""
+    paths = [Path(unquote(urlparse(url).path)) for url in table.read().inputFiles()]
+    files = {path: path.read_bytes() for path in paths if path.parent.name[-10:] in partitions}
+    assert files
+    for path, content in files.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in files.items():
+            path.write_bytes(content)
+
+
 def stop_after_commit_to(table_name: str):
     """Within this block, the first write to the table is committed and then stops its job."""
     commit = Table._commit

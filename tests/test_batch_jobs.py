@@ -15,12 +15,12 @@ from flowlake.jobs.trip_fact import merge_deliveries
 from flowlake.jobs.trip_ingest import backfill, ingest_trip_files, months_between
 from flowlake.plans.demand import demand_baseline
 from flowlake.plans.rebalancing import RebalancingPolicy
-from flowlake.queries import monitoring, star_schema
-from flowlake.queries.data import WEEK_END, Data
-from flowlake.queries.operations import FIRST_RUN
+from flowlake.queries import ingestion, monitoring, star_schema
+from flowlake.queries.data import Data
+from flowlake.queries.operations import AdviceSpan
 from flowlake.schemas import BRONZE_TRIPS
 from tests.support import plain
-from tests.support.interruptions import reopened, run_with_stops
+from tests.support.interruptions import Stopped, reopened, run_with_stops, stop_after_commit_to
 from tests.support.tables import (
     assert_has_rows,
     assert_same_rows,
@@ -66,7 +66,7 @@ def test_ingest_survives_a_stop_after_every_write(warehouse, awkward, bucket):
     originals = [
         row for row in read_table(awkward, "trip_archives") if row["source_key"] in downloads
     ]
-    assert_has_rows(warehouse.read("trip_archives").drop("etag"), originals)
+    assert_has_rows(warehouse.read("trip_archives").drop("etag", "landed_at"), originals)
 
 
 def test_ingest_takes_groups_and_periods(warehouse, bucket):
@@ -123,6 +123,23 @@ def test_closed_gate_writes_no_gold_but_records_the_checks(data):
     assert warehouse.read("test_results").count() == 7
 
 
+def test_gold_alone_is_not_built_over_failing_silver(data):
+    warehouse = data.warehouse("bronze_trips")
+    build(warehouse, "stg_trips")
+    assert build(warehouse, "gold").skipped == select_models("gold")
+    assert not warehouse.folder.exists("gold")
+
+
+def test_a_stopped_station_refresh_leaves_the_last_load(spark, awkward, warehouse, monkeypatch):
+    monkeypatch.setattr(Data, "warehouse", lambda _: warehouse)
+    with stop_after_commit_to("station_information"), pytest.raises(Stopped):
+        ingestion.station_information_refresh(spark, awkward)
+    loads = read_table(awkward, "station_loads")
+    last = max(row["_ingested_at"] for row in loads)
+    stored = warehouse.read("station_information").drop("system_id", "poll_id")
+    assert_same_rows(stored, [row for row in loads if row["_ingested_at"] == last])
+
+
 def test_quarantine_opens_the_gate_and_a_plain_build_undoes_it(data):
     warehouse = data.warehouse("bronze_trips")
     assert build(warehouse, "stg_trips", options=BuildOptions(quarantine=True)).succeeded
@@ -194,11 +211,12 @@ def test_high_water_mark_takes_everything_until_there_is_a_start_time(spark, tmp
 def test_repeating_a_recommendation_run_replaces_only_that_run(warehouse, data):
     baseline = demand_baseline(data.trips(), data.stations())
     inputs = warehouse, data.status(), data.stations(), baseline
-    record_recommendations(*inputs, FIRST_RUN, WEEK_END)
+    first_run, last_run = AdviceSpan()
+    record_recommendations(*inputs, first_run, last_run)
     before = rows_of(warehouse.read("rebalancing_recommendations"))
-    record_recommendations(*inputs, FIRST_RUN, FIRST_RUN, RebalancingPolicy(bring_below=100))
+    record_recommendations(*inputs, first_run, first_run, RebalancingPolicy(bring_below=100))
     expected = [
-        row | {"action": "REDISTRIBUTE_BIKES"} if row["run_at"] == FIRST_RUN else row
+        row | {"action": "REDISTRIBUTE_BIKES"} if row["run_at"] == first_run else row
         for row in before
     ]
     assert expected != before

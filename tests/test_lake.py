@@ -1,6 +1,7 @@
 """Tables change whole or not at all, and nothing is removed that this run didn't make."""
 
 import time
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from flowlake.lake.journal import ConcurrentWrite, Journal
 from flowlake.lake.lease import AlreadyRunning, lease
 from flowlake.lake.scratch import Scratch, shared_folder
 from flowlake.lake.table import NULL_PARTITION, DatePartition, Mark, Table, TableSpec
+from tests.support.interruptions import unreadable
 from tests.support.tables import frame
 
 COLUMNS = {"key": "string", "at": "timestamp_ntz", "value": "bigint"}
@@ -164,3 +166,33 @@ def test_lease_of_a_killed_run_expires(spark, tmp_path):
     Journal(folder, "_leases/job").write(1, {"expires": time.time() - 1})
     with lease(folder, "job"):
         pass
+
+
+def test_a_waiting_run_gets_the_lease_when_it_is_free(spark, tmp_path):
+    folder, expires = Folder(spark, str(tmp_path)), time.time() + 1
+    Journal(folder, "_leases/job").write(1, {"expires": expires})
+    with lease(folder, "job", wait=True):
+        assert time.time() >= expires
+
+
+def test_an_overtaken_append_joins_the_newer_version(spark, tmp_path, rows, monkeypatch):
+    one, other = (Table(spark, str(tmp_path), FLAT) for _ in range(2))
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        other.append(rows(("first", 1, 1)))
+        one._commit(*arguments)
+
+    monkeypatch.setattr(one, "_commit", overtaken)
+    assert one.append(rows(("second", 1, 1))) == 1
+    assert content(one.read()) == [("first", 1, 1), ("second", 1, 1)]
+
+
+def test_an_indexed_merge_opens_only_the_days_of_its_keys(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "it's a table"), replace(BY_DAY, indexed_by="key"))
+    table.replace(rows(("old", 1, 1), ("a", 2, 1), (None, None, 1)))
+    table.merge(rows(("a", 3, 2), ("b", 3, 2)), ["key"])
+    with unreadable(table, ["2025-01-01"]):
+        table.merge(rows(("a", 4, 3), (None, 4, 3)), ["key"])
+        assert content(table.read_keys(rows(("b", 1, 0), ("new", 1, 0)))) == [("b", 3, 2)]
+    assert content(table.read()) == [("a", 4, 3), ("b", 3, 2), ("old", 1, 1), (None, 4, 3)]

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from flowlake.lake.files import Folder
+from flowlake.lake.key_index import KeyIndex
 from flowlake.operators.joins import lookup
 from flowlake.queries import monitoring, operations, ridership, star_schema
 from flowlake.queries.data import Data
@@ -55,6 +57,18 @@ def test_stations_are_broadcast_only_while_they_are_small(spark, awkward, plan_o
         assert "Broadcast" not in plan_of(data.trip_fact(data.stations()))
 
 
+def test_looking_up_keys_shuffles_none_of_the_stored_ones(spark, tmp_path, plan_of):
+    index = KeyIndex(spark, Folder(spark, str(tmp_path)))
+    index.add(spark.range(1_000).selectExpr("id AS key_hash", "string(id DIV 100)"), 1, anew=True)
+    with (
+        configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        index.matches(spark.range(250, 350).toDF("key_hash")) as found,
+    ):
+        assert sorted(found.collect()) == [("2",), ("3",)]
+        stored_side = re.search(r"Join.*?FileScan.*?\n", plan_of(found), re.DOTALL)[0]
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+
+
 def test_a_hub_is_split_when_the_lookup_is_too_large_to_broadcast(spark, plan_of):
     trips = spark.range(200_000).selectExpr(
         "IF(id % 3 = 0, 0, id % 1000) AS code", "md5(string(id))"

@@ -8,7 +8,8 @@ from flowlake.lake import catalog
 from flowlake.plans.freshness import source_freshness
 from flowlake.quality import checks, suites
 from flowlake.quality.alerts import judge_freshness
-from tests.support.tables import frame, rows_of
+from flowlake.queries.monitoring import silver_checks
+from tests.support.tables import frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -28,7 +29,7 @@ def test_a_broken_check_stops_no_other_and_all_are_recorded(spark, warehouse, th
     suite = checks.Suite(
         "things", [broken, checks.not_null("name").as_warning(), checks.Check("fine", "false")]
     )
-    results = checks.run_suites(spark, [suite], lambda _: things)
+    results = checks.run_suites(spark, [suite], checks.scanning(lambda _: things))
     assert [result.status for result in results] == ["error", "warn", "pass"]
     assert not checks.all_clear(results) and checks.all_clear(results[1:])
 
@@ -39,6 +40,13 @@ def test_a_broken_check_stops_no_other_and_all_are_recorded(spark, warehouse, th
     assert all(None not in row.values() for row in stored.values())
 
 
+def test_checks_that_could_not_count_raise_instead_of_reporting_none(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {})
+    (tmp_path / "bronze_trips.parquet").write_bytes(b"made up: not a Parquet file")
+    with pytest.raises(checks.ChecksFailed, match="stg_trips"):
+        silver_checks(spark, data_dir)
+
+
 def test_enforce_raises_on_a_failure(things):
     with pytest.raises(checks.ChecksFailed, match="name_unique"):
         checks.enforce(checks.Suite("things", [checks.unique("name")]), lambda _: things)
@@ -56,7 +64,8 @@ def test_suites_catch_a_corrupted_star_schema(spark):
     def read(name):
         return frame(spark, catalog.TABLES[name].schema, tables[name])
 
-    results = checks.run_suites(spark, suites.suites_for(["dim_station", "fct_trip"]), read)
+    chosen = suites.suites_for(["dim_station", "fct_trip"])
+    results = checks.run_suites(spark, chosen, checks.scanning(read))
     assert {result.check_name: result.failures for result in results if result.message} == {
         "station_id_one_current": 1,
         "ride_id_unique": 1,

@@ -1,19 +1,23 @@
 """Streams end up with the same tables however their input is cut, ordered or interrupted."""
 
+import json
 from datetime import datetime, timedelta
 from functools import partial
+from random import Random
 
 import pytest
 
 from flowlake.jobs.live import LIVE_TABLES, maintain_live_table
 from flowlake.jobs.runs import run_status_cycle
 from flowlake.lake.lease import AlreadyRunning
+from flowlake.lake.warehouse import Warehouse
 from flowlake.queries import streams
 from flowlake.queries.data import Data
 from flowlake.schemas import STATION_LOADS
 from flowlake.session import run_together
 from flowlake.streaming import monitors, readings
 from flowlake.streaming.consume import consume_messages, drain_dead_letters
+from flowlake.streaming.landing import land_polls, landed_poll_stream
 from flowlake.streaming.publish import publish_changes
 from flowlake.streaming.trip_flow import maintain_trip_flow
 from tests.support import plain
@@ -117,12 +121,37 @@ def test_trip_flow_takes_back_corrected_rides_and_ignores_a_repeated_file(
     assert_same_rows(warehouse.read("trip_flow"), stated(awkward, "stream_trip_flow"))
 
 
-def test_changes_are_published_once_across_batches(spark, warehouse, awkward, tmp_path):
+def poll(number, **reported):
+    """A made-up poll, fetched at that minute of the week's fourth day."""
+    entries = [{"station_id": key, "last_reported": at} for key, at in reported.items()]
+    fetched_at = WEEK + timedelta(days=3, minutes=number)
+    body = json.dumps({"data": {"stations": entries}})
+    return {"poll_id": number, "system_id": "city", "fetched_at": fetched_at, "body": body}
+
+
+def test_a_late_poll_is_published_but_rolls_no_state_back(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "status_polls")
-    inbox.deliver(*pieces(plain.in_order(awkward, "status_polls", "poll_id"), 3))
-    run_with_stops(
-        warehouse, lambda w: publish_changes(w, inbox.stream()), "status_seen", "unusable_polls"
-    )
+    for polls in ([poll(1, a=100), poll(3, a=200)], [poll(2, a=150), poll(4, a=200)]):
+        inbox.deliver(polls)
+        publish_changes(warehouse, inbox.stream())
+    assert sorted(row.poll_id for row in warehouse.status_changes().read().collect()) == [1, 2, 3]
+    assert warehouse.read("status_seen").collect() == [("a", 200, poll(3)["fetched_at"])]
+
+
+def test_polls_land_once_and_unchanged(warehouse, awkward, in_three_files):
+    polls = in_three_files("status_polls")
+    run_with_stops(warehouse, lambda w: land_polls(w, polls), "status_polls")
+    assert all(url.endswith(".json.gz") for url in warehouse.read("status_polls").inputFiles())
+    replica = Warehouse.temporary(warehouse.spark)
+    land_polls(replica, landed_poll_stream(warehouse))
+    assert_same_rows(replica.read("status_polls"), read_table(awkward, "status_polls"))
+
+
+def test_changes_are_published_once_from_shuffled_files(spark, warehouse, awkward, tmp_path):
+    inbox, polls = Inbox(spark, tmp_path, "status_polls"), read_table(awkward, "status_polls")
+    inbox.deliver(*pieces(Random(0).sample(polls, len(polls)), 3))
+    stops = "pending_polls", "unusable_polls", "status_seen"
+    run_with_stops(warehouse, lambda w: publish_changes(w, inbox.stream()), *stops)
     assert_has_rows(
         warehouse.status_changes().read().drop("message_id", "payload"), plain.published(awkward)
     )
