@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,23 +19,27 @@ from flowlake.jobs.build import BuildReport, build, check
 from flowlake.jobs.live import LIVE_TABLES, maintain_live_table
 from flowlake.jobs.marts import recommend_hour, refresh_marts
 from flowlake.jobs.models import BuildOptions
+from flowlake.jobs.replay import audit_landing, replay_landing
 from flowlake.jobs.retention import RETENTION_DAYS, expire_partitions
 from flowlake.jobs.stations import refresh_station_list
 from flowlake.jobs.trip_fact import merge_deliveries
 from flowlake.lake import catalog
 from flowlake.lake.lease import AlreadyRunning
 from flowlake.lake.warehouse import Warehouse
+from flowlake.plans.freshness import Downtime
 from flowlake.quality.alerts import dead_letter_alerts, judge_freshness
 from flowlake.queries.registry import all_queries
 from flowlake.session import build_session, local_session
 from flowlake.sources.inputs import read_input, stream_input
 from flowlake.sources.listing import TripBucket
 from flowlake.streaming.consume import drain_dead_letters
+from flowlake.streaming.landing import land_polls
 
 log = logging.getLogger(__name__)
 
 TRY_AGAIN_LATER = 75
 
+_WINDOW = {"action": "append", "default": [], "nargs": 2, "metavar": ("FROM", "UNTIL")}
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the warehouse's folder or URL"},
     "--data": {"required": True, "help": "the folder of the input tables"},
@@ -49,6 +53,11 @@ _ARGUMENTS = {
     "--keep-days": {"type": int, "default": RETENTION_DAYS},
     "--high-water-mark": {"action": "store_true", "help": "take only rides later than all stored"},
     "--every": {"help": "keep running at this interval, such as '2 minutes'"},
+    "--batch-bytes": {"type": int, "help": "the most input that one micro-batch takes"},
+    "--key": {"action": "append", "help": "a landed archive; by default all"},
+    "--day": {"action": "append", "help": "a partition, as YYYY-MM-DD; by default all"},
+    "--downtime": _WINDOW | {"type": datetime.fromisoformat, "help": "a planned pause, in UTC"},
+    "--daily-downtime": _WINDOW | {"type": time.fromisoformat, "help": "one on each day, as HH:MM"},
     "--output": {"help": "a new folder for the whole result as Parquet"},
     "target": {"nargs": "?", "help": "silver, gold, or a model with its ancestors; by default all"},
     "first_period": {"help": "YYYY-MM"},
@@ -61,6 +70,7 @@ _ARGUMENTS = {
     "statement": {},
 }
 _TRIP_SOURCE = ("--warehouse", "--data", "--bucket-url", "--dataset")
+_FRESHNESS = ("--as-of", "--downtime", "--daily-downtime")
 
 
 class Invocation(argparse.Namespace):
@@ -81,7 +91,10 @@ class Invocation(argparse.Namespace):
         return TripBucket(self.bucket_url, self.dataset)
 
     def status_polls(self) -> DataFrame:
-        return stream_input(self.spark, self.data, "status_polls")
+        return stream_input(self.spark, self.data, "status_polls", self.batch_bytes)
+
+    def planned_downtime(self) -> Downtime:
+        return Downtime([*map(tuple, self.downtime)], [*map(tuple, self.daily_downtime)])
 
     def now(self) -> datetime:
         return self.as_of or utc_now()
@@ -100,7 +113,7 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("bootstrap", *_TRIP_SOURCE)
+@_command("bootstrap", *_TRIP_SOURCE, "--batch-bytes")
 def _bootstrap(call: Invocation) -> None:
     """Fill an empty warehouse from the raw sources."""
     feeds = *call.read("feed_discovery", "information_polls"), call.status_polls()
@@ -131,6 +144,24 @@ def _monthly(call: Invocation) -> bool:
     )
 
 
+@_command("replay", "--warehouse", "--key", "--output")
+def _replay(call: Invocation) -> DataFrame:
+    """Load landed trip archives again, without their source, and merge the changes into gold."""
+    return replay_landing(call.open_warehouse(), call.key)
+
+
+@_command("audit", "--warehouse", "--output")
+def _audit(call: Invocation) -> DataFrame:
+    """Show the landed archives and manifest entries that don't agree."""
+    return audit_landing(call.open_warehouse()).where("finding != 'ok'")
+
+
+@_command("land-polls", "--warehouse", "--data", "--every", "--batch-bytes")
+def _land_polls(call: Invocation) -> None:
+    """Keep the new status documents, unchanged, in the landing archive."""
+    land_polls(call.open_warehouse(), call.status_polls(), call.every)
+
+
 @_command("stations", "--warehouse", "--data")
 def _stations(call: Invocation) -> bool:
     """Replace the station list, and bring its history and dimension up to date."""
@@ -139,10 +170,11 @@ def _stations(call: Invocation) -> bool:
     return _summarise(build(warehouse, "dim_station"))
 
 
-@_command("cycle", "--warehouse", "--data", "--as-of")
+@_command("cycle", "--warehouse", "--data", "--batch-bytes", *_FRESHNESS)
 def _cycle(call: Invocation) -> bool:
     """Run one status cycle, from new polls to the status fact."""
-    return not runs.run_status_cycle(call.open_warehouse(), call.status_polls(), call.as_of).alerts
+    settings = call.as_of, call.planned_downtime(), call.batch_bytes
+    return not runs.run_status_cycle(call.open_warehouse(), call.status_polls(), *settings).alerts
 
 
 @_command("build", "target", "--warehouse", "--gate", "--quarantine", "--as-of")
@@ -179,10 +211,10 @@ def _merge_trips(call: Invocation) -> None:
     merge_deliveries(warehouse.table(fact), *inputs, call.high_water_mark)
 
 
-@_command("live", "live_table", "--warehouse", "--every")
+@_command("live", "live_table", "--warehouse", "--every", "--batch-bytes")
 def _live(call: Invocation) -> None:
     """Keep a live table current from the warehouse's status topic."""
-    maintain_live_table(call.open_warehouse(), call.live_table, call.every)
+    maintain_live_table(call.open_warehouse(), call.live_table, call.every, call.batch_bytes)
 
 
 @_command("forecast", "test_from", "test_until", "--warehouse", "--data", "--output")
@@ -196,11 +228,11 @@ def _forecast(call: Invocation) -> DataFrame:
     return forecasts.evaluate_net_flow(*inputs).orderBy("level")
 
 
-@_command("freshness", "--warehouse", "--as-of")
+@_command("freshness", "--warehouse", *_FRESHNESS)
 def _freshness(call: Invocation) -> bool:
     """Judge whether station readings are still arriving."""
     bronze, as_of = call.open_warehouse().table(catalog.STATION_STATUS), call.now()
-    _, alerts = judge_freshness(bronze.read_latest(as_of.date()), as_of)
+    _, alerts = judge_freshness(bronze.read_latest(as_of.date()), as_of, call.planned_downtime())
     return not alerts
 
 
@@ -223,11 +255,11 @@ def _expire(call: Invocation) -> DataFrame:
     return expire_partitions(table, call.now().date(), call.keep_days)
 
 
-@_command("compact", "table", "--warehouse")
+@_command("compact", "table", "--warehouse", "--day")
 def _compact(call: Invocation) -> None:
-    """Rewrite a table into well-sized files, and list the folders that it no longer uses."""
+    """Rewrite a table into well-sized files, facts by station, and list its unused folders."""
     table = call.open_warehouse().table(call.table)
-    table.compact()
+    table.compact(call.day)
     print(*table.unused_folders(), sep="\n")
 
 

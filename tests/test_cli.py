@@ -14,6 +14,10 @@ def test_from_raw_sources_to_sql(spark, dataset, tmp_path, capsys, caplog):
     assert run("bootstrap", "--data", dataset("sf0.001")) == 0
     assert run("freshness", "--as-of", "2025-03-30T16:10") == 0
     assert run("freshness", "--as-of", "2025-04-30") == 1
+    pause = "--downtime", "2025-03-30T16:20", "2025-04-29T23:00"
+    pause += "--daily-downtime", "23:00", "00:00"
+    assert run("freshness", "--as-of", "2025-04-30", *pause) == 0
+    assert run("audit") == 0
     # One station of this feed has no code.
     assert run("build", "dim_station") == 1
     assert "fail dim_station.short_name_not_null" in caplog.text

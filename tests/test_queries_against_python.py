@@ -1,5 +1,6 @@
 """The queries on documents, archives and graphs return what a row-by-row program does."""
 
+import hashlib
 import json
 import math
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ import pytest
 from flowlake.queries import ingestion, monitoring, operations, ridership, streams
 from flowlake.schemas import STATUS_FIELDS
 from tests.support import plain
+from tests.support.replayed import replayed
 from tests.support.tables import (
     assert_has_rows,
     assert_same_rows,
@@ -51,6 +53,23 @@ def test_archive_validation(spark, data_dir):
     assert_has_rows(ingestion.archive_validation(spark, data_dir), expected)
 
 
+def test_status_feed_landing(spark, data_dir):
+    expected = []
+    for poll in read_table(data_dir, "status_polls"):
+        entries = plain.parse_json(poll["body"], "data", "stations")
+        poll["entries"] = len(entries) if isinstance(entries, list) else 0
+        poll |= {"fetch_date": poll["fetched_at"].date(), "body_bytes": None, "body_md5": None}
+        if poll["body"] is not None:
+            body = poll["body"].encode()
+            poll |= {"body_bytes": len(body), "body_md5": hashlib.md5(body).hexdigest()}
+        expected.append(poll)
+    assert_has_rows(streams.status_feed_landing(spark, data_dir), expected)
+
+
+def test_landing_replay(spark, data_dir):
+    assert_same_rows(ingestion.landing_replay(spark, data_dir), replayed(data_dir).report)
+
+
 def test_trip_archive_scan(spark, data_dir):
     expected = [
         record | {"_source_file": archive["source_key"]}
