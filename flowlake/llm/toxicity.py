@@ -107,19 +107,39 @@ def _interpolate(counts, weights, history: np.ndarray, histories: int, lower):
 
 
 def _differs(expressions: Distinct, owners: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Which expressions more toxic texts use, by a G-test that allows for the number of tests."""
+    """Which expressions significantly more toxic texts use, allowing for the number of tests.
+
+    The insults of a small language would drown among all toxic texts. So the texts that no marked
+    expression explains are tested again, for as long as their best expression is significant.
+    """
     size = len(expressions.keys)
     uses = distinct(owners * size + expressions.inverse).first
-    used, use_is_toxic = expressions.inverse[uses], is_toxic[owners[uses]]
-    using = np.array([np.bincount(used[use_is_toxic == side], minlength=size) for side in (0, 1)])
-    classes = np.bincount(is_toxic, minlength=2)[:, None]
-    evidence = np.zeros(size)
-    for observed in (using, classes - using):
-        expected = observed.sum(axis=0) * classes / max(1, len(is_toxic))
+    used, user = expressions.inverse[uses], owners[uses]
+    bar = np.log(2 + np.count_nonzero(np.bincount(used) > 1))
+    ordinary = np.bincount(used[~is_toxic[user]], minlength=size)
+
+    def evidence_among(toxic: np.ndarray) -> np.ndarray:
+        using = np.array([ordinary, np.bincount(used[toxic[user]], minlength=size)])
+        return _evidence(using, np.array([[np.sum(~is_toxic)], [toxic.sum()]]))
+
+    differs, unexplained = evidence_among(is_toxic) > bar, is_toxic.copy()
+    while True:
+        unexplained[user[differs[used]]] = False
+        evidence = evidence_among(unexplained)
+        if evidence.max(initial=0) <= bar:
+            return differs
+        differs[np.argmax(evidence)] = True
+
+
+def _evidence(using: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of a G-test, where several toxic texts lean to an expression."""
+    leans = (using[1] > 2) & (using[1] * classes[0] > using[0] * classes[1])
+    evidence = np.zeros(len(leans))
+    for observed in (using[:, leans], classes - using[:, leans]):
+        expected = observed.sum(axis=0) * classes / classes.sum()
         ratio = np.divide(observed, expected, out=np.ones(expected.shape), where=observed > 0)
-        evidence += (observed * np.log(ratio)).sum(axis=0)
-    leans_toxic = using[1] * classes[0] > using[0] * classes[1]
-    return leans_toxic & (evidence > np.log(2 + np.count_nonzero(using.sum(axis=0) > 1)))
+        evidence[leans] += (observed * np.log(ratio)).sum(axis=0)
+    return evidence
 
 
 @dataclass(frozen=True)
