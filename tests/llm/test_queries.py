@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from flowlake.llm import queries
+from flowlake.llm import queries, statements
 from flowlake.llm.bpe import read_ranks
-from tests.llm.corpora import all_links, kept_words, smallest_reached, words_of
+from tests.llm.corpora import words_of
 from tests.llm.test_bpe import library
 from tests.llm.test_neighbours import brute_force
+from tests.support.tables import assert_same_rows
 
 
 @pytest.fixture
@@ -56,16 +58,19 @@ def test_the_forest_tells_junk_from_prose(spark, folder):
     assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels]) > 0.99
 
 
-def test_repeated_passages(spark, folder, texts):
-    expected = {id_: sha256(" ".join(words).encode()) for id_, words in kept_words(texts.items())}
-    rows = queries.repeated_passages(spark, folder).collect()
-    assert {row.doc_id: row.kept_sha256 for row in rows} == expected
-
-
-def test_near_duplicates(spark, folder, texts):
-    roots = smallest_reached(all_links(texts.items()))
-    rows = queries.near_duplicates(spark, folder).collect()
-    assert {row.doc_id: row.component_id for row in rows} == {id_: id_ for id_ in texts} | roots
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.repeated_passages, statements.REPEATED_PASSAGES_SQL),
+        (queries.near_duplicates, statements.NEAR_DUPLICATES_SQL),
+    ],
+    ids=["repeated_passages", "near_duplicates"],
+)
+def test_query_equals_its_statement(spark, folder, query, statement):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        expected = database.sql(statement).df().to_dict("records")
+    assert_same_rows(query(spark, folder), expected)
 
 
 def test_token_round_trip(spark, folder, texts):
