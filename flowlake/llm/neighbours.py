@@ -14,6 +14,7 @@ id, the least vector counts. A shorter vector is padded with zeros.
 from __future__ import annotations
 
 import heapq
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from flowlake.llm.frames import Workspace, ship
 from flowlake.llm.supervision import draw
 from flowlake.operators.partitioning import full_width
 
+log = logging.getLogger(__name__)
+
 # This bounds the codebooks and the table of cell sizes, which are broadcast.
 MAX_CENTROIDS = 1024
 ENTRIES_PER_CELL = 32
@@ -128,7 +131,9 @@ class MultiIndex:
         if not len(depths):
             return Effort(self.k + 1, 1.0)
         entries = max(self.k + 1, int(np.quantile(depths, recall, method="higher")))
-        return Effort(entries, float(np.mean(depths <= entries)))
+        effort = Effort(entries, float(np.mean(depths <= entries)))
+        log.info("%d entries a query give a recall of %.3f", effort.entries, effort.recall)
+        return effort
 
     def search(
         self, queries: DataFrame, entries: int | None = None, shard_entries: int = SHARD_ENTRIES

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,24 +51,44 @@ def fit_ranker(
     Without both labels there are no pairs, and all documents are equally strong.
     """
     labelled = usable_labels(labels, column).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = docs.select("doc_id", "text").join(F.broadcast(draw(labelled, max_examples)), "doc_id")
+    examples, features = _examples(docs, draw(labelled, max_examples), max_examples)
+    label, weights = examples["label"].to_numpy(), np.zeros(features.shape[1])
+    good, bad = features[label == 1], features[label == 0]
+    if len(good) and len(bad):
+        random, pairs = np.random.default_rng(0), pairs_per_example * len(features)
+        weights = fit_preferences(random.choice(good, pairs), random.choice(bad, pairs))
+    return Ranker(weights, best_cut(Ranker(weights, 0).strengths(features), 1 - label, label))
+
+
+def fit_ranker_to_pairs(docs: DataFrame, pairs: DataFrame, max_pairs: int = 10_000) -> Ranker:
+    """Learn from at most `max_pairs` judgements, each of a `winner_id` and a `loser_id`.
+
+    A pair with an unknown id is ignored. Comparisons don't tell where good ends and bad begins, so
+    this ranker rejects nothing unless `score_quality` is given a share.
+    """
+    pairs = draw(pairs.select("winner_id", "loser_id").dropna(), max_pairs)
+    named = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
+    examples, features = _examples(docs, named, 2 * max_pairs)
+    places = [pc.index_in(ids, examples["doc_id"]) for ids in pairs.toArrow().columns]
+    winners, losers = pa.table(places, names=pairs.columns).drop_null().columns
+    if not len(winners):
+        return Ranker(np.zeros(features.shape[1]), -np.inf)
+    return Ranker(fit_preferences(features[winners], features[losers]), -np.inf)
+
+
+def _examples(docs: DataFrame, chosen: DataFrame, most: int) -> tuple[pa.Table, np.ndarray]:
+    """The rows of `chosen`, of which there are at `most` so many, and their texts' features."""
 
     def described(texts):
         rows = _features(texts)
         return {"features": list_column(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))}
 
-    examples = with_results(chosen, described, "features array<double>").drop("text")
-    examples = draw(examples, max_examples).toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = with_results(texts, described, "features array<double>").drop("text")
+    # A repeated id could have multiplied the rows.
+    examples = draw(examples, most).toArrow()
     width = _features(pa.array([""])).shape[1]
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    label = examples["label"].to_numpy()
-
-    weights = np.zeros(width)
-    good, bad = features[label == 1], features[label == 0]
-    if len(good) and len(bad):
-        random, pairs = np.random.default_rng(0), pairs_per_example * len(features)
-        weights = fit_preferences(random.choice(good, pairs), random.choice(bad, pairs))
-    return Ranker(weights, best_cut(Ranker(weights, 0).strengths(features), 1 - label, label))
+    return examples, examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
 
 
 def fit_preferences(winners: np.ndarray, losers: np.ndarray, ridge: float = 1e-3) -> np.ndarray:

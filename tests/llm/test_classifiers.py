@@ -9,7 +9,12 @@ import pyarrow as pa
 import pytest
 
 from flowlake.llm.isolation_forest import IsolationForest
-from flowlake.llm.quality_ranker import fit_preferences, fit_ranker, score_quality
+from flowlake.llm.quality_ranker import (
+    fit_preferences,
+    fit_ranker,
+    fit_ranker_to_pairs,
+    score_quality,
+)
 from flowlake.llm.quality_rules import apply_rules, fit_rules, rule_statistics
 from flowlake.llm.supervision import best_cut, sigmoid
 from flowlake.llm.toxicity import ClassModels, fit_toxicity, score_toxicity
@@ -65,6 +70,13 @@ def test_quality_ranker(spark, labels):
     assert np.mean([row.predicted for row in strict]) == pytest.approx(0.6, abs=0.01)
 
 
+def test_quality_ranker_learns_from_given_pairs(spark):
+    docs, pairs = corpus(spark, junk), [(id_ + 1, id_) for id_ in range(LABELLED) if is_marked(id_)]
+    pairs = spark.createDataFrame([*pairs, (1, None), (-5, 2)], "winner_id long, loser_id long")
+    rows = score_quality(docs, fit_ranker_to_pairs(docs, pairs), reject_share=1 / 9).collect()
+    assert held_out_accuracy(rows, lambda row: not row.predicted) >= 0.98
+
+
 def test_quality_rules(spark, labels):
     statistics = rule_statistics(corpus(spark, junk))
     rows = apply_rules(statistics, fit_rules(statistics, labels)).collect()
