@@ -53,19 +53,19 @@ def _publish_pending(warehouse: Warehouse) -> None:
     messages = _changes(report_entries(polls.drop("system_id")), seen, n_polls).selectExpr(
         "*", "xxhash64(poll_id, entry_index) AS message_id", "fetched_at AS received_at"
     )
-    writes = [lambda: warehouse.status_changes().publish(messages, mark)]
-    if n_unusable:
-        log.warning("%d of %d polls were unusable", n_unusable, n_polls)
-        unusable = warehouse.table(catalog.UNUSABLE_POLLS)
-        writes.append(lambda: unusable.append(polls.where("reports IS NULL"), mark))
-    published, *_ = run_together(warehouse.spark, writes)
+    published = warehouse.status_changes().publish(messages, mark)
 
     def newest(stored: DataFrame) -> DataFrame:
         # A stored state has no poll, and so gives way to a message that was fetched with it.
         known = stored.withColumnRenamed("seen_at", "received_at")
         return state_after(stack(published, known), polled_at="received_at")
 
-    seen.rewrite(newest, mark=mark)
+    writes = [lambda: seen.rewrite(newest, mark=mark)]
+    if n_unusable:
+        log.warning("%d of %d polls were unusable", n_unusable, n_polls)
+        unusable = warehouse.table(catalog.UNUSABLE_POLLS)
+        writes.append(lambda: unusable.append(polls.where("reports IS NULL"), mark))
+    run_together(warehouse.spark, writes)
     pending.drop_rows_of(mark.position)
     pending.vacuum(keep_versions=0)
 

@@ -144,8 +144,10 @@ def test_quarantine_opens_the_gate_and_a_plain_build_undoes_it(data):
     warehouse = data.warehouse("bronze_trips")
     assert build(warehouse, "stg_trips", options=BuildOptions(quarantine=True)).succeeded
     assert not warehouse.read("rejected_trips").isEmpty()
+    first_copy = warehouse.table("stg_trips").snapshot().folders
     assert not build(warehouse, "stg_trips").succeeded
     assert warehouse.read("rejected_trips").isEmpty()
+    assert len(warehouse.table("stg_trips").unused_folders()) == len(first_copy) > 0
 
 
 def test_targets_select_layers_or_ancestors():

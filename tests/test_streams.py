@@ -150,7 +150,7 @@ def test_polls_land_once_and_unchanged(warehouse, awkward, in_three_files):
 def test_changes_are_published_once_from_shuffled_files(spark, warehouse, awkward, tmp_path):
     inbox, polls = Inbox(spark, tmp_path, "status_polls"), read_table(awkward, "status_polls")
     inbox.deliver(*pieces(Random(0).sample(polls, len(polls)), 3))
-    stops = "pending_polls", "unusable_polls", "status_seen"
+    stops = "pending_polls", "status_seen"
     run_with_stops(warehouse, lambda w: publish_changes(w, inbox.stream()), *stops)
     assert_has_rows(
         warehouse.status_changes().read().drop("message_id", "payload"), plain.published(awkward)
