@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
+from itertools import repeat
 
 import numpy as np
 from pyspark import cloudpickle
@@ -52,9 +53,10 @@ class Side:
             self._block_of[block] = number
             self._measure(number)
 
-    def remove(self, point: int) -> None:
-        number = self._block_of[point]
-        self._blocks[number] = self._blocks[number][self._blocks[number] != point]
+    def remove(self, twins: np.ndarray) -> None:
+        number = self._block_of[twins[0]]
+        block = self._blocks[number]
+        self._blocks[number] = np.delete(block, np.searchsorted(block, twins))
         self._measure(number)
 
     def best(self, cost_to: Callable[[Box], np.ndarray]) -> tuple[float, int]:
@@ -68,6 +70,19 @@ class Side:
         may_beat[likeliest] = False
         return min((cost, point), self._best_in(np.flatnonzero(may_beat), cost_to))
 
+    def twins(self, best: int, cost: float, cost_to: Callable[[Box], np.ndarray]) -> np.ndarray:
+        """The `best` point, and those just like it in its block that are sure to be best next."""
+        number = self._block_of[best]
+        block = self._blocks[number]
+        values = self.values[:, block]
+        is_twin = (values == self.values[:, best, None]).all(axis=0)
+        if is_twin.sum() > 1:
+            may_tie = cost_to((self._low, self._high)) <= cost
+            may_tie[number] = False
+            ties = block[~is_twin & (cost_to((values, values)) <= cost)]
+            is_twin &= block <= max(best, np.append(ties, self._first[may_tie]).min(initial=np.inf))
+        return block[is_twin]
+
     def _best_in(self, blocks, cost_to) -> tuple[float, int]:
         points = np.concatenate([np.zeros(0, np.int64), *(self._blocks[n] for n in blocks)])
         if not len(points):
@@ -95,7 +110,7 @@ def match_tile(sides: tuple[Side, Side], border_km: Sequence[np.ndarray], cost:
         km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord_km / (2 * EARTH_RADIUS_KM), 1))
         return cost(km, other, (own, own)) if side else cost(km, (own, own), other)
 
-    def best_of(side: int, point: int) -> tuple[float, int]:
+    def seen_from(side: int, point: int) -> Callable[[Box], np.ndarray]:
         own = sides[side].values[:, point, None]
 
         def cost_to(box: Box) -> np.ndarray:
@@ -104,30 +119,38 @@ def match_tile(sides: tuple[Side, Side], border_km: Sequence[np.ndarray], cost:
             chord_km = np.sqrt(gaps[0] + gaps[1] + gaps[2])
             return cost_from(side, chord_km, own[3:, 0], (low[3:], high[3:]))
 
-        return sides[1 - side].best(cost_to)
+        return cost_to
 
     anything = np.full((len(sides[0].values) - 3, 1), np.inf)
     least_outside = [
         cost_from(side, border_km[side], sides[side].values[3:], (-anything, anything))
         for side in (0, 1)
     ]
-    pairs, handled, still_open = [], set(), ([], [])
+    pairs, handled, still_open = [], set(), (set(), set())
+
+    def pair_off(source: int, target: int, least: float) -> None:
+        """Where many points share their spots, a whole run of pairs follows from this one."""
+        sources = sides[0].twins(source, least, seen_from(1, target))
+        targets = sides[1].twins(target, least, seen_from(0, source))[: len(sources)]
+        for side, points in enumerate((sources[: len(targets)], targets)):
+            sides[side].remove(points)
+            still_open[side].difference_update(points)
+            handled.update((side, point) for point in points)
+        pairs.extend(zip(sources, targets, repeat(least)))
+
     for start in ((side, point) for side in (0, 1) for point in range(len(border_km[side]))):
-        chain = [] if start in handled else [start]
-        while chain:
+        chain = [start]
+        while start not in handled:
             side, point = chain[-1]
-            least, choice = best_of(side, point)
+            least, choice = sides[1 - side].best(seen_from(side, point))
             chosen = (1 - side, choice)
             if least >= least_outside[side][point] or chosen in handled:
                 handled.add(chain.pop())
                 if min(least, least_outside[side][point]) < np.inf:
-                    still_open[side].append(point)
+                    still_open[side].add(point)
             elif chain[-2:-1] == [chosen]:
-                handled.update((chain.pop(), chain.pop()))
-                source, target = (choice, point) if side else (point, choice)
-                sides[0].remove(source)
-                sides[1].remove(target)
-                pairs.append((source, target, least))
+                pair_off(*((choice, point) if side else (point, choice)), least)
+                del chain[-2:]
             else:
                 chain.append(chosen)
-    return pairs, still_open
+    return pairs, [sorted(points) for points in still_open]

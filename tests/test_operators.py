@@ -233,6 +233,22 @@ def test_transfers_between_two_dense_clumps_are_exact(spark):
     assert_has_rows(pairs, plain.transfers(advice, stations))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_tile_is_matched_by_the_sequential_rule_among_many_ties(seed):
+    random = np.random.default_rng(seed)
+    sources, targets = (random.integers(0, 2 + seed, (3, size)) / 100 for size in (400, 300))
+    metres = np.floor(np.linalg.norm(sources[:, :, None] - targets[:, None], axis=0) * 1000 + 0.5)
+    expected = {}
+    for source, target in zip(*np.unravel_index(metres.argsort(None, "stable"), metres.shape)):
+        if metres[source, target] <= 20 and source not in expected:
+            if target not in expected.values():
+                expected[source] = target
+    sides, borders = (Side(sources, []), Side(targets, [])), (np.full(400, 9), np.full(300, 9))
+    pairs, still_open = match_tile(sides, borders, whole_metres(20))
+    assert {source: target for source, target, _ in pairs} == expected
+    assert still_open == [[], []]
+
+
 def test_two_dense_clumps_cost_far_less_than_their_pairs():
     def costs_computed(size):
         computed = []
