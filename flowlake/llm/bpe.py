@@ -3,8 +3,8 @@
 A sequence of tokens is what the merges make of its bytes exactly if that holds for each two
 neighbours in it. This gives a nondeterministic transducer that guesses where tokens end and checks
 each against the one before. It is determinised lazily: a state is the set of guesses that are still
-open, and an arc is built when a text first takes it. A token is emitted as soon as all guesses agree
-on it, so the lookahead is bounded by the vocabulary, not by the text.
+open, and an arc is built when a text first takes it. A token is emitted as soon as all guesses
+agree on it, so the lookahead is bounded by the vocabulary, not by the text.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Mapping
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
@@ -56,35 +57,49 @@ class Tokenizer:
         A null text has no ids, like an empty one; bytes that are not UTF-8 are read as U+FFFD. Rows
         don't affect each other, and all other columns stay, unless one is named `ids`.
         """
-        transducer, pattern = self._transducer, self._pattern
-
-        def encoded(texts):
-            ids_of = transducer.value.pieces.__getitem__
-            packed = []
-            for text in texts.cast(pa.binary()).fill_null(b"").to_pylist():
-                pieces = pattern.findall(text.decode(errors="replace"), concurrent=False)
-                packed.append(b"".join(map(ids_of, pieces)))
-            return {"ids": list_column(*binary_values(pa.array(packed, pa.large_binary()), "<i4"))}
-
-        return with_results(docs, encoded, "ids array<int>")
+        return with_results(docs, lambda texts: {"ids": self._encode(texts)}, "ids array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a column of ids; null for null. Unknown ids and broken UTF-8 give U+FFFD."""
-        vocabulary = self._vocabulary
-
-        def text_of(row: pa.Array) -> str:
-            decoder, values = StreamDecoder(vocabulary.value), row.fill_null(-1).to_numpy()
-            starts = range(0, len(values), _IDS_PER_CHUNK)
-            parts = [decoder.feed(values[start : start + _IDS_PER_CHUNK]) for start in starts]
-            return "".join(parts) + decoder.finish()
 
         @F.arrow_udf("string")
         def decoded(rows: pa.Array) -> pa.Array:
-            texts = (text_of(row.values) if row.is_valid else None for row in rows)
-            return pa.array(texts, pa.string(), size=len(rows))
+            texts = [self._decode(row.values) if row.is_valid else None for row in rows]
+            return pa.array(texts, pa.string())
 
         return decoded(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like `encode` and then `decode`, but in one pass that keeps only a record of both.
+
+        Adds `n_tokens`, `ids_sha256` (of little-endian 32-bit integers) and `decoded_sha256`.
+        """
+
+        def digests(texts):
+            rows = [row.values for row in self._encode(texts)]
+            return {
+                "n_tokens": [len(ids) for ids in rows],
+                "ids_sha256": [sha256(ids.to_numpy().astype("<u4")).hexdigest() for ids in rows],
+                "decoded_sha256": [sha256(self._decode(ids).encode()).hexdigest() for ids in rows],
+            }
+
+        added = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+        return with_results(docs, digests, added)
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        ids_of, packed = self._transducer.value.pieces.__getitem__, []
+        for text in texts.cast(pa.binary()).fill_null(b"").to_pylist():
+            pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+            packed.append(b"".join(map(ids_of, pieces)))
+        return list_column(*binary_values(pa.array(packed, pa.large_binary()), "<i4"))
+
+    def _decode(self, ids: pa.Array) -> str:
+        decoder = StreamDecoder(self._vocabulary.value)
+        values = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()
+        starts = range(0, len(values), _IDS_PER_CHUNK)
+        parts = [decoder.feed(values[start : start + _IDS_PER_CHUNK]) for start in starts]
+        return "".join(parts) + decoder.finish()
+
 
 class _Memo(dict):
     """Remembers a bounded number of a function's results."""
@@ -180,7 +195,7 @@ class Transducer:
 
 def vocabulary_of(ranks: Mapping[bytes, int]) -> pa.Array:
     """The bytes of each id, and last the replacement for unknown ones."""
-    tokens = ["�".encode()] * (max(ranks.values()) + 2)
+    tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
     for token, rank in ranks.items():
         tokens[rank] = token
     return pa.array(tokens, pa.large_binary())

@@ -11,7 +11,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -97,21 +97,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     tokenizer = Tokenizer(spark, read_ranks(RANKS_FILE, tokenizer_dir))
-    return tokenizer.encode(_documents(spark, data_dir)).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
-
-
-def _ids_digest(ids: str) -> Column:
-    @F.arrow_udf("string")
-    def digests(rows: pa.Array) -> pa.Array:
-        contents = (row.values.to_numpy().astype("<u4") for row in rows)
-        return pa.array([hashlib.sha256(content).hexdigest() for content in contents])
-
-    return digests(ids)
+    return tokenizer.round_trip(_documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
