@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_ARCS = 400_000
 MAX_REMEMBERED = 300_000
 
+_LONGEST_REMEMBERED = 64
 _IDS_PER_CHUNK = 1 << 16
 
 
@@ -102,7 +103,7 @@ class Tokenizer:
 
 
 class _Memo(dict):
-    """Remembers a bounded number of a function's results."""
+    """Remembers a function's results for a bounded number of short keys."""
 
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
@@ -110,7 +111,9 @@ class _Memo(dict):
     def __missing__(self, key):
         if len(self) >= MAX_REMEMBERED:
             self.clear()
-        result = self[key] = self._compute(key)
+        result = self._compute(key)
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = result
         return result
 
 
