@@ -7,9 +7,18 @@ import re
 from itertools import combinations
 
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+repeatable = settings(
+    max_examples=200,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.too_slow],
+)
+
 SYLLABLES = "an ber ció dé el for gu hin is ka lo mü né or pa ri st th ul ve".split()
 COMMON_WORDS = "the of and a to in is it".split()
 # Made-up insults.

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from flowlake.llm.bpe import (
     vocabulary_of,
 )
 from flowlake.llm.queries import RANKS_FILE
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -28,12 +28,12 @@ def library(ranks) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@repeatable
 @given(
     st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40),
     st.lists(st.text("abc", min_size=1, max_size=40), max_size=8),
     st.sampled_from([5, 10_000]),
 )
-@settings(deadline=None, max_examples=300)
 def test_any_ranks_and_any_cache_size_give_the_same_ids(tokens, pieces, max_arcs):
     ranks = BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
     transducer, expected = Transducer(ranks, max_arcs), library(ranks)
@@ -74,6 +74,7 @@ def test_odd_ids_broken_text_and_an_empty_table(spark):
     assert tokenizer.encode(documents(spark, [])).collect() == []
 
 
+@repeatable
 @given(st.text())
 def test_each_character_comes_out_as_soon_as_it_is_whole(text):
     decoder = StreamDecoder(vocabulary_of(BYTES))
@@ -82,6 +83,7 @@ def test_each_character_comes_out_as_soon_as_it_is_whole(text):
         assert (last, any(unfinished)) == (char, False)
 
 
+@repeatable
 @given(st.lists(st.binary(max_size=5)))
 def test_any_bytes_decode_alike_however_they_are_cut(chunks):
     decoder = StreamDecoder(vocabulary_of(BYTES))

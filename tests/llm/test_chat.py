@@ -19,12 +19,14 @@ from flowlake.llm.chat import (
     unescape,
 )
 from flowlake.llm.queries import conversation_digests
+from tests.llm.corpora import repeatable
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
 TRICKY = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\<[/s>]\n😀", "INST"])).map("".join)
 
 
+@repeatable
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | TRICKY, TRICKY)))
 def test_no_text_or_role_can_forge_a_turn(messages):
     rendered, spans = render(messages)

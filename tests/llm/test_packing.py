@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowlake.llm.packing import best_fit, pack_documents
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable, words_of
 
 BITS = st.sampled_from([0, 1, 2, 4, 1 << 70])
 
 
+@repeatable
 @given(st.lists(st.tuples(st.integers(0, 10), BITS, BITS), min_size=1))
 def test_each_item_takes_the_tightest_compatible_bin(items):
     bins = defaultdict(list)

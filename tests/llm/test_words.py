@@ -7,22 +7,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from flowlake.llm.arrays import KeyIndex, distinct, slices, varint_column, varint_values
 from flowlake.llm.text_statistics import text_counts
 from flowlake.llm.words import Words
-from tests.llm.corpora import ODD_TEXTS, shingles_of, words_of
+from tests.llm.corpora import ODD_TEXTS, repeatable, shingles_of, words_of
 
 PIECES = [" ", "\n", "\r", "\t", "a ", "A ", "b\n", "é", "\x00", "😀", "#", "<|>", "eightfold"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=60).map("".join))
 HASHES = st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([0, 1, 2, 2**64 - 1]))
 
 
+@repeatable
 @given(TEXTS)
 @example(ODD_TEXTS)
-@settings(deadline=None)
 def test_equal_words_and_only_those_hash_alike(texts):
     words = Words(pa.array(["sliced off", *texts], pa.string())[1:])
     plain = [word for text in texts for word in words_of(text)]
@@ -31,9 +31,9 @@ def test_equal_words_and_only_those_hash_alike(texts):
     assert len(set(zip(plain, hashes, strict=True))) == len(set(plain)) == len(set(hashes))
 
 
+@repeatable
 @given(TEXTS)
 @example(ODD_TEXTS)
-@settings(deadline=None)
 def test_shingle_sets_overlap_as_plain_ones_do(texts):
     hashes, bounds = Words(pa.array(texts, pa.string()), lower=True).shingles(5)
     found = [set(hashes[start:stop]) for start, stop in pairwise(bounds)]
@@ -41,9 +41,9 @@ def test_shingle_sets_overlap_as_plain_ones_do(texts):
     assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
 
 
+@repeatable
 @given(TEXTS)
 @example(ODD_TEXTS)
-@settings(deadline=None)
 def test_rule_statistics_match_their_definitions(texts):
     counts = text_counts(pa.array(texts, pa.string()))
     for row, text in enumerate(texts):
@@ -62,8 +62,8 @@ def test_rule_statistics_match_their_definitions(texts):
         assert {name: counts[name][row] for name in expected} == expected
 
 
+@repeatable
 @given(HASHES, HASHES)
-@settings(deadline=None)
 def test_distinct_keys_are_found_again(stored, others):
     keys = distinct(np.array(stored, np.uint64))
     ordered = sorted(set(stored))
@@ -73,8 +73,8 @@ def test_distinct_keys_are_found_again(stored, others):
     assert found[: len(stored)] == keys.inverse.tolist()
 
 
+@repeatable
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 20_000))))
-@settings(deadline=None)
 def test_integers_survive_being_packed(rows):
     values = np.array(rows, np.int64).reshape(-1, 2)
     column = varint_column(values, np.arange(len(rows) + 1))
