@@ -173,7 +173,7 @@ def _stations(call: Invocation) -> bool:
 @_command("cycle", "--warehouse", "--data", "--batch-bytes", *_FRESHNESS)
 def _cycle(call: Invocation) -> bool:
     """Run one status cycle, from new polls to the status fact."""
-    settings = call.as_of, call.planned_downtime(), call.batch_bytes
+    settings = call.as_of, call.planned_downtime()
     return not runs.run_status_cycle(call.open_warehouse(), call.status_polls(), *settings).alerts
 
 

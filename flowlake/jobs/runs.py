@@ -19,7 +19,7 @@ from flowlake.plans.freshness import Downtime
 from flowlake.quality.alerts import Alert, check_alerts, dead_letter_alerts, judge_freshness
 from flowlake.session import run_together
 from flowlake.sources.listing import TripBucket
-from flowlake.streaming.consume import consume_messages
+from flowlake.streaming.consume import consume_topic
 from flowlake.streaming.publish import publish_changes
 
 _SHARED_MODELS = ("station_snapshot_scd2", "dim_station", "dim_date", "dim_time")
@@ -67,16 +67,14 @@ def run_status_cycle(
     polls: DataFrame,
     as_of: datetime | None = None,
     downtime: Downtime = Downtime(),
-    batch_bytes: int | None = None,
 ) -> CycleReport:
     """From the stream's new polls to the status fact, raising alerts on the way.
 
     Failed checks and alerts hold nothing back. A cycle that starts while another is running raises
-    `AlreadyRunning`. Freshness is judged at `as_of`, by default now, leaving out planned
-    `downtime`. Messages are consumed in batches of at most `batch_bytes`.
+    `AlreadyRunning`. Freshness is judged at `as_of`, by default now, less planned `downtime`.
     """
     with warehouse.exclusive("status-cycle"):
-        loaded = _load_status(warehouse, polls, batch_bytes)
+        loaded = _load_status(warehouse, polls)
         as_of = as_of or utc_now()
         newest = warehouse.table(catalog.STATION_STATUS).read_latest(as_of.date())
         queue = warehouse.read(catalog.DEAD_LETTERS)
@@ -113,6 +111,6 @@ def bootstrap(
     )
 
 
-def _load_status(warehouse: Warehouse, polls: DataFrame, batch_bytes: int | None = None) -> int:
+def _load_status(warehouse: Warehouse, polls: DataFrame) -> int:
     publish_changes(warehouse, polls)
-    return consume_messages(warehouse, warehouse.status_changes().stream(batch_bytes))
+    return consume_topic(warehouse)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.lake.files import Folder, write_files
-from flowlake.lake.table import Mark
 from flowlake.schemas import Schema, ddl
 from flowlake.sources.inputs import stream_parquet
 
 
 class Topic:
-    """Each batch of messages appears as one subfolder, whole and only once."""
+    """Each batch of messages appears as one subfolder, whole and only once. They count from 1."""
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema) -> None:
         self._spark = spark
@@ -19,17 +21,21 @@ class Topic:
         self._folder = Folder(spark, location)
         self._messages = self._folder.make("messages")
 
-    def publish(self, messages: DataFrame, mark: Mark) -> DataFrame:
-        """Publish a batch, unless one with this mark is out already, and return that batch."""
-        name = f"messages/{mark.label}"
-        if not self.has(mark):
+    def publish(self, messages: DataFrame, number: int) -> DataFrame:
+        """Publish a batch, unless one with this number is out already, and return that batch."""
+        if not self.has(number):
             draft = self._folder.fresh_name("drafts/")
             write_files(messages.selectExpr(*self._schema), self._folder.url(draft))
-            self._folder.publish(draft, name)
-        return self._read(self._folder.url(name))
+            self._folder.publish(draft, _name(number))
+        return self._read(self._folder.url(_name(number)))
+
+    def has(self, number: int) -> bool:
+        return self._folder.exists(_name(number))
 
-    def has(self, mark: Mark) -> bool:
-        return self._folder.exists(f"messages/{mark.label}")
+    def batches_after(self, number: int) -> Iterator[tuple[int, DataFrame]]:
+        """The later batches with their numbers. Unlike a stream, this lists no earlier one."""
+        for later in takewhile(self.has, count(number + 1)):
+            yield later, self._read(self._folder.url(_name(later)))
 
     def read(self) -> DataFrame:
         """All messages so far. Reading consumes nothing."""
@@ -41,3 +47,7 @@ class Topic:
     def _read(self, location: str) -> DataFrame:
         reader = self._spark.read.schema(ddl(self._schema))
         return reader.parquet(location, recursiveFileLookup=True)
+
+
+def _name(number: int) -> str:
+    return f"messages/batch-{number:010d}"

@@ -20,6 +20,7 @@ from flowlake.streaming.runner import run_stream
 log = logging.getLogger(__name__)
 
 _DRAIN = "dead-letter-drain"
+_TOPIC = "topic"
 
 
 def consume_messages(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> int:
@@ -28,26 +29,39 @@ def consume_messages(warehouse: Warehouse, messages: DataFrame, every: str | Non
     Validation is deterministic, so a retry couldn't help and a bad message is set aside at once.
     Returns the number of messages that this call loaded.
     """
-    bronze = warehouse.table(catalog.STATION_STATUS).create()
-    queue = warehouse.table(catalog.DEAD_LETTERS).create()
-    total = 0
+    warehouse.create(catalog.STATION_STATUS, catalog.DEAD_LETTERS)
+    loaded = []
 
     def apply_batch(batch: DataFrame, mark: Mark, scratch: Scratch) -> None:
-        nonlocal total
-        judged = validate_messages(spread(batch.select("message_id", "received_at", "payload")))
-        judged = scratch.stage(judged.withColumn("payload", F.expr("nvl2(reason, payload, NULL)")))
-        loaded, diverted = run_together(
-            warehouse.spark,
-            [
-                lambda: bronze.append(_valid_readings(judged, mark.label), mark),
-                lambda: queue.append(judged.where("reason IS NOT NULL").hint("rebalance"), mark),
-            ],
-        )
-        log.info("batch %d: %d messages loaded, %d dead letters", mark.position, loaded, diverted)
-        total += loaded
+        loaded.append(_consume(warehouse, batch, mark, scratch))
 
     run_stream(warehouse, "consume", messages, apply_batch, every)
-    return total
+    return sum(loaded)
+
+
+def consume_topic(warehouse: Warehouse) -> int:
+    """`consume_messages` for the new batches of the warehouse's own topic."""
+    tables = warehouse.create(catalog.STATION_STATUS, catalog.DEAD_LETTERS)
+    consumed, loaded = min(table.position(_TOPIC) or 0 for table in tables), 0
+    for number, batch in warehouse.status_changes().batches_after(consumed):
+        with Scratch(warehouse.spark) as scratch:
+            loaded += _consume(warehouse, batch, Mark(_TOPIC, number), scratch)
+    return loaded
+
+
+def _consume(warehouse: Warehouse, batch: DataFrame, mark: Mark, scratch: Scratch) -> int:
+    bronze, queue = warehouse.table(catalog.STATION_STATUS), warehouse.table(catalog.DEAD_LETTERS)
+    judged = validate_messages(spread(batch.select("message_id", "received_at", "payload")))
+    judged = scratch.stage(judged.withColumn("payload", F.expr("nvl2(reason, payload, NULL)")))
+    loaded, diverted = run_together(
+        warehouse.spark,
+        [
+            lambda: bronze.append(_valid_readings(judged, mark.label), mark),
+            lambda: queue.append(judged.where("reason IS NOT NULL").hint("rebalance"), mark),
+        ],
+    )
+    log.info("batch %d: %d messages loaded, %d dead letters", mark.position, loaded, diverted)
+    return loaded
 
 
 def reading_stream(messages: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def publish_changes(warehouse: Warehouse, polls: DataFrame) -> None:
     warehouse.create(catalog.STATUS_SEEN, catalog.UNUSABLE_POLLS)
     pending = warehouse.table(catalog.PENDING_POLLS)
     # A run that stopped with its messages out is finished before new polls join its own.
-    if warehouse.status_changes().has(_run_mark(pending)):
+    if warehouse.status_changes().has(_run_mark(pending).position):
         _publish_pending(warehouse)
 
     def parse_batch(batch: DataFrame, mark: Mark, _: Scratch) -> None:
@@ -43,17 +43,19 @@ def publish_changes(warehouse: Warehouse, polls: DataFrame) -> None:
 
 
 def _run_mark(pending: Table) -> Mark:
-    return Mark("polls", pending.snapshot().version)
+    """The number of the topic's batch that the pending polls become."""
+    return Mark("published", (pending.position("published") or 0) + 1)
 
 
 def _publish_pending(warehouse: Warehouse) -> None:
     pending, seen = warehouse.table(catalog.PENDING_POLLS), warehouse.table(catalog.STATUS_SEEN)
-    mark, polls = _run_mark(pending), pending.read()
+    mark, version = _run_mark(pending), pending.snapshot().version
+    polls = pending.read(version=version)
     n_polls, n_unusable = polls.selectExpr("count(*)", "count_if(reports IS NULL)").first()
     messages = _changes(report_entries(polls.drop("system_id")), seen, n_polls).selectExpr(
         "*", "xxhash64(poll_id, entry_index) AS message_id", "fetched_at AS received_at"
     )
-    published = warehouse.status_changes().publish(messages, mark)
+    published = warehouse.status_changes().publish(messages, mark.position)
 
     def newest(stored: DataFrame) -> DataFrame:
         # A stored state has no poll, and so gives way to a message that was fetched with it.
@@ -66,7 +68,7 @@ def _publish_pending(warehouse: Warehouse) -> None:
         unusable = warehouse.table(catalog.UNUSABLE_POLLS)
         writes.append(lambda: unusable.append(polls.where("reports IS NULL"), mark))
     run_together(warehouse.spark, writes)
-    pending.drop_rows_of(mark.position)
+    pending.drop_rows_of(version, mark)
     pending.vacuum(keep_versions=0)
 
 
