@@ -30,7 +30,7 @@ from flowlake.llm.arrays import (
     varint_column,
     varint_values,
 )
-from flowlake.llm.frames import Workspace, text_bytes
+from flowlake.llm.frames import Workspace, text_bytes, use_small_batches
 
 # A task needs up to fifty times this much memory. Larger blocks shuffle less.
 BLOCK_BYTES = 3 * 1024**2
@@ -59,6 +59,7 @@ class Corpus:
             for rows in _cut(batches, block_bytes):
                 yield pa.record_batch({"rows": [pack(rows.sort_by("doc_id"))]})
 
+        use_small_batches(docs.sparkSession)
         blocks = docs.mapInArrow(packed, "rows binary")
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         self._blocks, self._count = space.stage_counting(blocks)

@@ -19,6 +19,7 @@ from flowlake.llm.arrays import slices
 # Texts are worked on in slices whose arrays stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -27,8 +28,18 @@ def text_bytes(texts: pa.Array):
     return pc.binary_length(texts).fill_null(0).to_numpy() + 1
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has chosen a size. No result depends on this.
+
+    The default of 10,000 rows gives large batches of texts, which both sides hold several times.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
+
+
 def with_results(docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
     """Add the columns that `compute` gives for a slice of `text`, replacing any of their names."""
+    use_small_batches(docs.sparkSession)
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
 

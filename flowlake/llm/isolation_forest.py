@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+_ROWS_AT_ONCE = 256
+
 
 def expected_depth(rows: int) -> float:
     """How many random splits it takes on average to single out one of so many rows."""
@@ -40,11 +42,15 @@ class IsolationForest:
 
     def anomaly(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1: a half for a path of the usual length, and more for shorter ones."""
-        values, firsts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        total = np.zeros(len(rows))
-        for feature, split, depth in zip(self._feature, self._split, self._depth, strict=True):
-            nodes = np.ones(len(rows), np.int64)
-            for _ in range(self._height):
-                nodes = 2 * nodes + (values[firsts + feature[nodes]] > split[nodes])
-            total += depth[nodes]
-        return 2 ** (-total / len(self._depth) / self._usual_depth)
+        chunks = np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1)
+        return 2 ** (-np.concatenate(list(map(self._mean_depth, chunks))) / self._usual_depth)
+
+    def _mean_depth(self, rows: np.ndarray) -> np.ndarray:
+        """Send all rows down all trees together."""
+        trees, size = self._depth.shape
+        roots, firsts = np.arange(trees) * size, np.arange(len(rows))[:, None] * rows.shape[1]
+        nodes = np.ones((len(rows), trees), np.int64)
+        for _ in range(self._height):
+            at = roots + nodes
+            nodes = 2 * nodes + (rows.take(firsts + self._feature.take(at)) > self._split.take(at))
+        return self._depth.take(roots + nodes).mean(axis=1)

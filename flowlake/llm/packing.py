@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.llm.arrays import binary_column, binary_values, ranges, segment_totals, slices
-from flowlake.llm.frames import SLICE_BYTES, text_bytes
+from flowlake.llm.frames import SLICE_BYTES, text_bytes, use_small_batches
 from flowlake.llm.words import Words
 
 GROUP_PIECES = 2048
@@ -68,6 +68,7 @@ def pack_documents(
             for part in slices(text_bytes(batch["text"]), SLICE_BYTES):
                 yield _pieces(batch[part], capacity)
 
+    use_small_batches(docs.sparkSession)
     return (
         docs.mapInArrow(cut, _PIECES)
         .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "text"), F.lit(groups)))

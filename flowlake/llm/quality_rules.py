@@ -37,9 +37,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     A null or empty text has counts of 0 and fails. Rows don't affect each other, and their other
     columns stay, unless they have an added column's name.
     """
-    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    counted = with_results(docs, text_counts, COUNTS_SCHEMA)
-    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
+    return with_results(docs, text_counts, COUNTS_SCHEMA).withColumn("base_failed", _base_failed())
 
 
 def fit_rules(
@@ -70,8 +68,27 @@ def fit_rules(
 
 def apply_rules(statistics: DataFrame, rules: Rules) -> DataFrame:
     """Add `anomaly`, from 0 to 1, and `kept` to `rule_statistics`. Equal texts share their fate."""
-    is_kept = ~F.col("base_failed") & (F.col("anomaly") < rules.max_anomaly)
-    return statistics.withColumn("anomaly", _anomaly(rules.forest)).withColumn("kept", is_kept)
+    return statistics.withColumn("anomaly", _anomaly(rules.forest)).withColumn("kept", _kept(rules))
+
+
+def judge_texts(docs: DataFrame, rules: Rules) -> DataFrame:
+    """`apply_rules` to the `rule_statistics` of `docs`, in a single Python worker per task."""
+
+    def judged(texts):
+        counts = text_counts(texts)
+        return counts | {"anomaly": rules.forest.anomaly(ratios(counts))}
+
+    scored = with_results(docs, judged, f"{COUNTS_SCHEMA}, anomaly double")
+    return scored.withColumn("base_failed", _base_failed()).withColumn("kept", _kept(rules))
+
+
+def _base_failed() -> Column:
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return (F.col("n_words") < MIN_WORDS) | is_repetitive
+
+
+def _kept(rules: Rules) -> Column:
+    return ~F.col("base_failed") & (F.col("anomaly") < rules.max_anomaly)
 
 
 def _anomaly(forest: IsolationForest) -> Column:
