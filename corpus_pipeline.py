@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowlake.llm.frames import Workspace
 from flowlake.llm.jaccard import near_duplicate_groups
 from flowlake.llm.packing import pack_documents
-from flowlake.llm.quality_rules import apply_rules, fit_rules, rule_statistics
+from flowlake.llm.quality_rules import fit_rules, judge_texts, rule_statistics
 from flowlake.llm.queries import read_table
 from flowlake.llm.substrings import remove_repeats
 from flowlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -28,12 +28,12 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the rules or the forest reject, null and empty texts among it."""
-    statistics = rule_statistics(docs.select(*DOCUMENT_COLUMNS))
+    docs = docs.select(*DOCUMENT_COLUMNS)
     # Counting twice costs less than storing or shuffling the texts.
     with Workspace(spark) as space:
-        labels = read_table(spark, data_dir, "labels")
-        rules = fit_rules(space.stage(statistics.drop("text")), labels)
-    return apply_rules(statistics, rules).where("kept").select(*DOCUMENT_COLUMNS)
+        statistics = space.stage(rule_statistics(docs).drop("text"))
+        rules = fit_rules(statistics, read_table(spark, data_dir, "labels"))
+    return judge_texts(docs, rules).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
