@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ class Scratch:
     It is removed when its `with` block ends or, without one, when the application does.
     """
 
+    write_options: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._shared = shared_folder(spark)
@@ -48,7 +51,7 @@ class Scratch:
         This cuts the lineage, and later joins are planned on the real size of the result.
         """
         url = self._shared.url(self._shared.fresh_name(f"{self._name}/"))
-        write_files(rows, url, partition_by)
+        write_files(rows, url, partition_by, **self.write_options)
         return self._spark.read.schema(rows.schema).parquet(url)
 
     def stage_measuring(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
