@@ -77,6 +77,8 @@ class Workspace(Scratch):
     The disk then has to hold the largest pass only, not all of them together.
     """
 
+    write_options = {"compression": "zstd"}
+
     def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         settings = rows.sparkSession.conf
         before = settings.get(_FREE_SHUFFLES)
