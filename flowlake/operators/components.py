@@ -1,4 +1,4 @@
-"""Connected components of graphs whose edges join nearby places.
+"""Connected components of chains, and of graphs whose edges join nearby cells of a grid.
 
 Each tile of the map collapses its own edges in a task. Only edges that cross a tile border are
 left, between the collapsed nodes, and they are handled in tiles that are 16 times as wide. A chain
@@ -8,7 +8,6 @@ of any length is thus resolved in at most five passes.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +19,27 @@ from flowlake.operators.joins import lookup
 from flowlake.operators.spatial import cell_of, cells_around, tile_masks
 
 
-def with_components(
-    nodes: DataFrame, node: str, edges: DataFrame, tile_bits: int, scope: Sequence[str] = ()
-) -> DataFrame:
+def with_chain_heads(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add `head`, the first node of the chain that each one is in.
+
+    `links` lead from a `source` to a `target`, at most one into each node and never in a circle.
+    Every pass of joins looks three times as far back as the one before, and no task holds a chain.
+    """
+    scratch, moved = Scratch(nodes.sparkSession), True
+    heads = links.selectExpr("target AS node", "source AS root")
+    while moved:
+        jumped = _renamed_to_roots(heads.toDF("start", "head"), "head", heads)
+        jumped = _renamed_to_roots(jumped.withColumn("before", F.col("head")), "head", heads)
+        jumped, found = scratch.stage_measuring(jumped, moved="count_if(head != before)")
+        heads, moved = jumped.selectExpr("start AS node", "head AS root"), found["moved"]
+    return _renamed_to_roots(nodes.withColumn("head", F.col(node)), "head", heads)
+
+
+def with_components(nodes: DataFrame, node: str, edges: DataFrame, tile_bits: int) -> DataFrame:
     """Add `component`, the smallest node that each one is connected to.
 
-    `edges` has `source`, `target`, their grid cells `source_cell` and `target_cell`, and the
-    `scope` columns, in which all edges of a component must agree.
+    `edges` has `source`, `target`, and their grid cells `source_cell` and `target_cell`. A task
+    holds a tile's nodes, so a cell should have only a few.
     """
     scratch = Scratch(nodes.sparkSession)
     node_type = nodes.schema[node].dataType.simpleString()
@@ -36,8 +49,8 @@ def with_components(
         edges, found = scratch.stage_measuring(edges, crossing=f"count_if({crosses})")
         roots = (
             edges.where(f"NOT {crosses}")
-            .selectExpr(*scope, f"source_cell & {mask} AS tile", "source", "target")
-            .groupBy(*scope, "tile")
+            .selectExpr(f"source_cell & {mask} AS tile", "source", "target")
+            .groupBy("tile")
             .applyInArrow(tile_tasks.find_roots, f"node {node_type}, root {node_type}")
         )
         if not found["crossing"]:

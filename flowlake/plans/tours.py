@@ -9,18 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.frames import so_far, whole
-from flowlake.functions.geo import cartesian_km, haversine_km, is_on_earth
+from flowlake.functions.geo import haversine_km, is_on_earth
 from flowlake.functions.temporal import HOUR, MINUTE, date_of, epoch_seconds, plus_seconds, to_local
 from flowlake.lake.scratch import stage
-from flowlake.operators.components import with_components
+from flowlake.operators.components import with_chain_heads
 from flowlake.operators.joins import lookup
 from flowlake.operators.matching import greedy_matching
 from flowlake.operators.mutual_best import Cost
-from flowlake.operators.spatial import cell_of
 from flowlake.plans.stations import current_stations
 
-_TILE_BITS = 5
-
 
 @dataclass(frozen=True)
 class TruckHabits:
@@ -48,11 +45,12 @@ def truck_tours(
     and, like visits to stations of unknown position, stay on their own.
     """
     shift_time = plus_seconds(to_local("to_utc"), -habits.shift_change * HOUR)
-    located = lookup(visits, _known_positions(stations, habits), ["station_id"])
+    positions = current_stations(stations, "lat", "lng").where(is_on_earth("lat", "lng"))
+    located = lookup(visits, positions, ["station_id"])
     stops = stage(
         located.withColumns(
             {
-                # Ids sort by time, so a tour is named after its first stop.
+                # Ids sort by time. A tour is named after its first stop.
                 "visit": F.expr("concat(string(to_utc), '@', station_id)"),
                 "service_date": date_of(shift_time),
             }
@@ -60,15 +58,15 @@ def truck_tours(
     )
     stops = _with_glitches(stops)
     legs = _likeliest_legs(stops.where("NOT is_glitch"), habits)
-    toured = with_components(stops, "visit", legs, _TILE_BITS, ["service_date"])
+    toured = with_chain_heads(stops, "visit", legs)
 
     # A tour's stops have strictly increasing times within one day, which bounds these windows.
-    in_order = Window.partitionBy("component").orderBy("visit")
+    in_order = Window.partitionBy("head").orderBy("visit")
     delivered = F.sum("unexplained_delta").over(so_far(in_order))
     came_from = (F.lag(name).over(in_order) for name in ("lat", "lng"))
     set_out_with = F.greatest(F.max("delivered").over(whole(in_order)), F.lit(0))
     return toured.withColumn("delivered", delivered).select(
-        F.expr("component AS tour_id"),
+        F.expr("head AS tour_id"),
         "service_date",
         F.row_number().over(in_order).alias("stop"),
         F.count("*").over(whole(in_order)).alias("tour_stops"),
@@ -83,11 +81,6 @@ def truck_tours(
     )
 
 
-def _known_positions(stations: DataFrame, habits: TruckHabits) -> DataFrame:
-    placed = current_stations(stations, "lat", "lng").where(is_on_earth("lat", "lng"))
-    return placed.withColumn("cell", cell_of(cartesian_km("lat", "lng"), habits.max_leg_km))
-
-
 def _with_glitches(stops: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("station_id", "service_date").orderBy("to_utc")
 
@@ -107,7 +100,6 @@ def _likeliest_legs(stops: DataFrame, habits: TruckHabits) -> DataFrame:
         F.explode(F.lit([True, False])).alias("is_source"),
         "lat",
         "lng",
-        "cell",
         epoch_seconds("from_utc").alias("begins"),
         epoch_seconds("to_utc").alias("ends"),
         F.expr("sign(unexplained_delta) AS direction"),
@@ -122,11 +114,7 @@ def _likeliest_legs(stops: DataFrame, habits: TruckHabits) -> DataFrame:
         "station": 0.0,
     }
     legs = greedy_matching(ends, "service_date", _leg_cost(habits), features)
-    return legs.selectExpr(
-        "service_date",
-        *(f"{end}.id AS {end}" for end in ("source", "target")),
-        *(f"{end}.cell AS {end}_cell" for end in ("source", "target")),
-    )
+    return legs.selectExpr("source.id AS source", "target.id AS target")
 
 
 def _leg_cost(habits: TruckHabits) -> Cost:
