@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions.frames import so_far, whole
+from flowlake.operators.joins import lookup
+
+# Ascending bands of values, each about 0.1% wide. All 64-bit integers fall into fewer than 90,000.
+_BAND = "sign(_value) * floor(1000 * log1p(abs(double(_value))))"
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, quantile: float) -> DataFrame:
@@ -15,18 +19,16 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, quantile: flo
 
     The percentile is interpolated linearly at position `quantile * (n - 1)`. Equal values are
     counted before the shuffle, so a group is as large as its number of distinct values. For
-    durations in whole seconds that doesn't grow with the number of rows.
+    durations in whole seconds that doesn't grow with the number of rows. Without keys, the values
+    are ranked in bands, so that no task sorts them all.
     """
-    histogram = rows.groupBy(*keys, F.col(value).alias("_value")).agg(
-        F.expr("count(*) AS _rows"), F.count(value).alias("_values")
-    )
-    ascending = Window.partitionBy(*keys).orderBy("_value")
-    ranked = histogram.withColumns(
-        {
-            "_through": F.sum("_values").over(so_far(ascending)),
-            "_position": (F.sum("_values").over(whole(ascending)) - 1) * quantile,
-        }
+    histogram = (
+        rows.groupBy(*keys, F.col(value).alias("_value"))
+        .agg(F.expr("count(*) AS _rows"))
+        .withColumn("_values", F.expr("IF(_value IS NULL, 0, _rows)"))
     )
+    ranked = _ranked(histogram, keys, "_value") if keys else _ranked_in_bands(histogram)
+    ranked = ranked.withColumn("_position", (F.col("_all") - 1) * quantile)
     below = F.expr("min(IF(_through > floor(_position), _value, NULL))")
     above = F.expr("min(IF(_through > ceil(_position), _value, NULL))")
     fraction = F.expr("max(_position - floor(_position))")
@@ -38,3 +40,19 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, quantile: flo
         (below + (above - below) * fraction).alias("percentile"),
         F.expr("max(_value) AS maximum"),
     )
+
+
+def _ranked(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the sums of `_values` up to each row, as `_through`, and over its key, as `_all`."""
+    ascending, total = Window.partitionBy(*keys).orderBy(order), F.sum("_values")
+    return counts.withColumns(
+        {"_through": total.over(so_far(ascending)), "_all": total.over(whole(ascending))}
+    )
+
+
+def _ranked_in_bands(histogram: DataFrame) -> DataFrame:
+    banded = histogram.withColumn("_band", F.expr(_BAND))
+    bands = banded.groupBy("_band").agg(F.expr("sum(_values) AS _values"))
+    bands = _ranked(bands, [], "_band").selectExpr("_band", "_through - _values AS _before", "_all")
+    ranked = lookup(_ranked(banded, ["_band"], "_value").drop("_all"), bands, ["_band"])
+    return ranked.withColumn("_through", F.expr("_before + _through"))

@@ -1,7 +1,7 @@
 """The general operators against brute force, on inputs that cross every slice and tile border."""
 
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from random import Random
 
 import numpy as np
@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowlake.operators.change_filter import changed_entries
+from flowlake.operators.components import with_chain_heads
 from flowlake.operators.dedupe import greatest_per_key
 from flowlake.operators.mutual_best import Side, match_tile
 from flowlake.operators.nearest_pairs import nearest_pairs, whole_metres
@@ -128,6 +129,24 @@ def test_percentile_is_the_interpolated_one(spark, values, quantile):
     )
 
 
+@pytest.mark.parametrize("quantile", [0.0, 0.31, 0.95, 1.0])
+def test_percentile_of_values_within_and_across_bands(spark, quantile):
+    random, centres = Random(4), [-(10**9), -3, 0, 70, 10**7]
+    values = [random.choice(centres) + random.randrange(-400, 400) / 60 for _ in range(2000)]
+    figures = distribution(frame(spark, "v double", zip([*values, None])), [], "v", quantile)
+    assert figures.first().percentile == pytest.approx(np.quantile(values, quantile), abs=1e-6)
+
+
+def test_every_node_finds_the_head_of_its_chain(spark):
+    names = iter(Random(5).sample(range(1000), 1000))
+    chains = [[next(names) for _ in range(length)] for length in (1, 2, 3, 4, 5, 28, 500)]
+    links = [link for chain in chains for link in pairwise(chain)]
+    expected = [{"id": node, "head": chain[0]} for chain in chains for node in chain]
+    nodes = frame(spark, "id int", [(row["id"],) for row in expected])
+    found = with_chain_heads(nodes, "id", frame(spark, "source int, target int", links))
+    assert_same_rows(found, expected)
+
+
 def test_running_total_splits_a_key_that_holds_most_rows(spark):
     random, totals = Random(2), {}
     rows = [
