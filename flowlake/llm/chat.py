@@ -17,16 +17,18 @@ one back exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowlake.llm.frames import use_small_batches
+
 BEGIN = "<s>"
 MARKERS = {
     "system": ("[SYS]", "[/SYS]"),
@@ -38,6 +40,7 @@ OTHER_MARKERS = ("[ROLE]", "[TEXT]", "[/ROLE]")
 CONTROL_STRINGS = (BEGIN, *(marker for pair in MARKERS.values() for marker in pair), *OTHER_MARKERS)
 
 TURNS_PER_PART = 256
+CHARS_PER_PIECE = 1 << 20
 
 _EVENT_TYPES = {
     "conv_id": "long",
@@ -49,7 +52,7 @@ _EVENT_TYPES = {
     "text": "string",
 }
 _PARTS = (
-    "conv_id long, part long, n_turns long, text string,"
+    "conv_id long, part long, piece long, n_turns long, text string,"
     " loss_spans array<struct<start: long, stop: long>>"
 )
 _LAST_PART = 2**63 - 1
@@ -71,12 +74,16 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(
+    events: DataFrame, turns_per_part: int = TURNS_PER_PART, chars_per_piece: int = CHARS_PER_PIECE
+) -> DataFrame:
     """Fold the events into final messages and render them in order.
 
-    Returns `conv_id`, `part`, `n_turns`, `text` and `loss_spans`: where in `text` the assistant's
-    words lie, in code points. A part has `turns_per_part` turn numbers, so a huge conversation
-    spreads over many tasks; its parts' texts, in order, add up to the whole.
+    Returns `conv_id`, `part`, `piece`, `n_turns`, `text` and `loss_spans`: where in `text` the
+    assistant's words lie, in code points. A part has `turns_per_part` turn numbers, so a huge
+    conversation spreads over many tasks. A piece of a part ends with the message that fills
+    `chars_per_piece`, so no task holds more, however many messages share a turn. The texts, in
+    order of part and piece, add up to the whole conversation.
 
     An event that is delivered twice counts once, and events that tie on `seq` are ordered by their
     content. Null turns, message ids and sequence numbers come last; all rows without `conv_id` are
@@ -87,29 +94,50 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     schema = StructType.fromDDL(_PARTS)
     arrow_schema = to_arrow_schema(schema)
 
-    def rendered(batches):
-        parts, chars = [], 0
-        for (conv_id, part), log in groupby(rows_of(batches), itemgetter("conv_id", "part")):
+    def pieces(batches):
+        for key, log in groupby(rows_of(batches), itemgetter("conv_id", "part")):
             folded = (fold(own) for _, own in groupby(log, itemgetter("turn", "message_id")))
-            if messages := [message for message in folded if message]:
-                text, spans = render(messages)
-                parts.append((conv_id, part, len(messages), text, spans))
-                chars += len(text)
-            if chars >= _CHARS_PER_BATCH:
-                yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(arrow_schema)))
-                parts, chars = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(arrow_schema)))
+            runs = _runs(filter(None, folded), _least_length, chars_per_piece)
+            for piece, messages in enumerate(runs):
+                yield *key, piece, len(messages), *render(messages)
 
+    def rendered(batches):
+        for rows in _runs(pieces(batches), lambda row: len(row[-2]), _CHARS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(arrow_schema)))
+
+    use_small_batches(events.sparkSession)
     typed = events.select(*(F.col(name).cast(kind) for name, kind in _EVENT_TYPES.items()))
-    part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(_LAST_PART))
     return (
-        typed.withColumn("part", part)
+        typed.withColumn("part", _part(turns_per_part))
         .repartition("conv_id", "part")
         .sortWithinPartitions(*map(F.asc_nulls_last, _EVENT_TYPES))
         .mapInArrow(rendered, schema)
     )
 
 
+def _part(turns_per_part: int) -> Column:
+    if turns_per_part < 1:
+        raise ValueError("a part has at least one turn")
+    return F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(_LAST_PART))
+
+
+def _least_length(message: tuple[str, str]) -> int:
+    return len(BEGIN) + sum(map(len, message))
+
+
+def _runs(items: Iterable, weight: Callable, limit: int) -> Iterator[list]:
+    """Consecutive lists of the items, each ending with the one that takes it to `limit`."""
+    run, total = [], 0
+    for item in items:
+        run.append(item)
+        total += weight(item)
+        if total >= limit:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()

@@ -124,7 +124,7 @@ def conversation_digests(events: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     parts = format_conversations(events).repartition("conv_id")
-    return parts.sortWithinPartitions("conv_id", "part").mapInArrow(digests, schema)
+    return parts.sortWithinPartitions("conv_id", "part", "piece").mapInArrow(digests, schema)
 
 
 def _conversation_digest(conv_id: int | None, parts) -> tuple:

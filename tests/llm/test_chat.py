@@ -76,5 +76,13 @@ def test_a_long_conversation_is_split_into_parts_that_add_up(spark):
     assert digest[3:5] == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_many_messages_of_one_turn_come_in_bounded_pieces(spark):
+    turns = [(None, None, "assistant", f"answer {number:04}") for number in range(2_000)]
+    events = events_of_turns(spark.createDataFrame(turns[::-1], TURNS))
+    pieces = format_conversations(events, chars_per_piece=1_000).orderBy("piece").collect()
+    assert max(len(piece.text) for piece in pieces) < 1_500
+    assert parse("".join(piece.text for piece in pieces)) == [turn[2:] for turn in turns]
+
+
 def test_empty_table(spark):
     assert conversation_digests(spark.createDataFrame([], EVENTS)).collect() == []
