@@ -62,13 +62,16 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _ROLE_OF_MARKER = {opening: role for role, (opening, _) in MARKERS.items()}
 
 
-def events_of_turns(turns: DataFrame) -> DataFrame:
+def events_of_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One `message` event for each row of `conv_id`, `turn`, `role` and `text`.
 
-    Rows that share a turn, even equal ones, are separate messages, in order of role and text.
+    Rows that share a turn, even equal ones, are separate messages, in order of role and text. The
+    events lie as `format_conversations` needs them, so both steps together shuffle once.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    in_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
+    names, part = ("conv_id", "turn", "role", "text"), _part(turns_per_part)
+    turns = turns.select(*(F.col(name).cast(_EVENT_TYPES[name]) for name in names))
+    turns = turns.repartition("conv_id", part)
+    in_turn = Window.partitionBy("conv_id", part, "turn").orderBy("role", "text")
     return turns.withColumns(
         {"message_id": F.row_number().over(in_turn), "seq": F.lit(0), "kind": F.lit("message")}
     )

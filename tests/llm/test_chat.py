@@ -84,5 +84,11 @@ def test_many_messages_of_one_turn_come_in_bounded_pieces(spark):
     assert parse("".join(piece.text for piece in pieces)) == [turn[2:] for turn in turns]
 
 
+def test_turns_are_numbered_and_rendered_in_one_shuffle(spark, capsys):
+    turns = spark.createDataFrame([(1, 0, "user", "Hi")], TURNS.replace("turn long", "turn int"))
+    format_conversations(events_of_turns(turns)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert conversation_digests(spark.createDataFrame([], EVENTS)).collect() == []
