@@ -39,6 +39,7 @@ SHARD_ENTRIES = 4096
 
 _KMEANS_STEPS = 10
 _ROWS_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 64
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -191,9 +192,8 @@ class MultiIndex:
         def scan(batches):
             for batch in batches:
                 ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], width)
-                for query_id, query in zip(query_ids, queries, strict=True):
-                    best, found = _top(query_id, query, ids, vectors, count + 1)
-                    yield found.append_column("cell", batch["cell"].take(best))
+                best, found = _top(query_ids, queries, ids, vectors, count + 1)
+                yield found.append_column("cell", batch["cell"].take(best))
 
         found = self._entries.mapInArrow(scan, f"{_FOUND}, cell long")
         return _best(found.where("vec_id != query_id"), count)
@@ -270,19 +270,38 @@ def _rerank(batches, width: int, count: int) -> Iterator[pa.RecordBatch]:
                 ids, cells = np.append(ids, row_ids), np.append(cells, rows["cell"])
                 vectors = np.vstack([vectors, row_vectors])
                 continue
-            for query_id, query, wanted in zip(row_ids, row_vectors, rows["cells"], strict=True):
-                wanted = wanted.values.to_numpy()
-                firsts = np.searchsorted(cells, wanted)
-                chosen = ranges(firsts, np.searchsorted(cells, wanted, "right") - firsts)
-                yield _top(query_id, query, ids[chosen], vectors.take(chosen, axis=0), count)[1]
-
-
-def _top(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int):
-    """The places and the rows of a query's best vectors."""
-    # Unlike a matrix product, this gives equal vectors the same score wherever they lie.
-    scores = np.einsum("ij,j->i", vectors, query)
-    floor = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
-    best = np.flatnonzero(scores >= floor)
-    best = best[np.lexsort((ids[best], -scores[best]))[:count]]
-    found = {"query_id": np.full(len(best), query_id), "vec_id": ids[best], "score": scores[best]}
-    return best, pa.record_batch(found)
+            for first in range(0, len(rows), _QUERIES_AT_ONCE):
+                block = slice(first, first + _QUERIES_AT_ONCE)
+                is_visited = _visited(rows["cells"][block], cells)
+                yield _top(row_ids[block], row_vectors[block], ids, vectors, count, is_visited)[1]
+
+
+def _visited(wanted: pa.ListArray, cells: np.ndarray) -> np.ndarray:
+    """For each list of wanted cells, which of the entries lie in one. `cells` is ascending."""
+    asked = wanted.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+    firsts, stops = (np.searchsorted(cells, asked, side) for side in ("left", "right"))
+    is_visited = np.zeros(len(wanted) * len(cells), bool)
+    is_visited[ranges(owners * len(cells) + firsts, stops - firsts)] = True
+    return is_visited.reshape(len(wanted), len(cells))
+
+
+def _top(query_ids, queries, ids, vectors, count: int, is_visited: np.ndarray | bool = True):
+    """The places and the rows of each query's best vectors among those that it visits.
+
+    A matrix product is fast, but its rounding depends on where a vector lies, which would break
+    ties at random. So it only picks those within rounding of the best, and these are scored again.
+    """
+    rough = np.where(is_visited, queries @ vectors.T, -np.inf)
+    floors = np.partition(rough, -count)[:, -count] if len(ids) > count else -np.inf
+    largest = np.abs(queries) @ np.abs(vectors).max(axis=0, initial=0)
+    floors = floors - 4 * queries.shape[1] * np.finfo(float).eps * largest
+    pairs = np.argwhere((rough >= floors[:, None]) & is_visited)
+    chunks = (chunk.T for chunk in np.array_split(pairs, len(pairs) // _ROWS_AT_ONCE + 1))
+    scores = np.concatenate([np.einsum("ij,ij->i", queries[i], vectors[j]) for i, j in chunks])
+
+    owners, places = pairs.T
+    best = np.lexsort((ids[places], -scores, owners))[ranges(0, np.bincount(owners)) < count]
+    owners, places = owners[best], places[best]
+    found = {"query_id": query_ids[owners], "vec_id": ids[places], "score": scores[best]}
+    return places, pa.record_batch(found)
