@@ -93,19 +93,21 @@ class MultiIndex:
         self.k, self._spark = k, vectors.sparkSession
         self._space = Workspace(self._spark)
         entries = _first(_usable(vectors), k + 1, "embedding", "vec_id").drop("rank")
-        self._entries, figures = self._space.stage_measuring(
-            entries, n_rows="count(*)", width="max(size(embedding))"
-        )
-        width = max(2, figures["width"] or 0)
-        sample = _matrix(draw(self._entries, sample_rows).toArrow()["embedding"], width)
-        count = min(MAX_CENTROIDS, math.isqrt(figures["n_rows"] // ENTRIES_PER_CELL) + 1)
-        quantiser = Quantiser(*(_kmeans(half, count) for half in np.hsplit(sample, [width // 2])))
-
-        @F.arrow_udf("long")
-        def cell_of(embeddings: pa.Array) -> pa.Array:
-            return pa.array(quantiser.cells(_matrix(embeddings, width)))
-
-        self._entries = self._space.stage(self._entries.withColumn("cell", cell_of("embedding")))
+        with Workspace(self._spark) as fitting:
+            entries, figures = fitting.stage_measuring(
+                entries, n_rows="count(*)", width="max(size(embedding))"
+            )
+            width = max(2, figures["width"] or 0)
+            sample = _matrix(draw(entries, sample_rows).toArrow()["embedding"], width)
+            count = min(MAX_CENTROIDS, math.isqrt(figures["n_rows"] // ENTRIES_PER_CELL) + 1)
+            halves = np.hsplit(sample, [width // 2])
+            quantiser = Quantiser(*(_kmeans(half, count) for half in halves))
+
+            @F.arrow_udf("long")
+            def cell_of(embeddings: pa.Array) -> pa.Array:
+                return pa.array(quantiser.cells(_matrix(embeddings, width)))
+
+            self._entries = self._space.stage(entries.withColumn("cell", cell_of("embedding")))
         filled = self._entries.groupBy("cell").count().toArrow()
         self._sizes = np.zeros(len(quantiser.first) * len(quantiser.second), np.int64)
         self._sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
