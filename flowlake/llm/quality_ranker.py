@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 from flowlake.lake.scratch import stage
 from flowlake.llm.arrays import list_column
 from flowlake.llm.frames import with_results
-from flowlake.llm.supervision import best_cut, draw, sigmoid, usable_labels
+from flowlake.llm.supervision import best_cut, draw, label_tally, sigmoid, usable_labels
 from flowlake.llm.text_statistics import ratios, text_counts
 
 # Quantiles come from a count of all strengths in steps, of which there is a bounded number.
 _STEPS_PER_UNIT = 256
 _LARGEST_STRENGTH = 200.0
+_STRENGTH_PLACES = 2
 _NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
 class Ranker:
     weights: np.ndarray
-    # The strength that best separates the labelled examples.
+    # The strength that best separates all labelled rows.
     label_cut: float
 
     def strengths(self, features: np.ndarray) -> np.ndarray:
@@ -47,17 +48,21 @@ def fit_ranker(
 ) -> Ranker:
     """Learn from random pairs in which a document labelled 1 is preferred to one labelled 0.
 
-    At most `max_examples` labelled documents are used, and only their features leave the executors.
-    Without both labels there are no pairs, and all documents are equally strong.
+    The weights come from at most `max_examples` labelled documents, of which only the features
+    leave the executors. The cut between good and bad comes from all labelled rows. Without both
+    labels there are no pairs, and all documents are equally strong.
     """
-    labelled = usable_labels(labels, column).join(docs.select("doc_id"), "doc_id", "semi")
+    labels = usable_labels(labels, column)
+    labelled = labels.join(docs.select("doc_id"), "doc_id", "semi")
     examples, features = _examples(docs, draw(labelled, max_examples), max_examples)
     label, weights = examples["label"].to_numpy(), np.zeros(features.shape[1])
     good, bad = features[label == 1], features[label == 0]
     if len(good) and len(bad):
         random, pairs = np.random.default_rng(0), pairs_per_example * len(features)
         weights = fit_preferences(random.choice(good, pairs), random.choice(bad, pairs))
-    return Ranker(weights, best_cut(Ranker(weights, 0).strengths(features), 1 - label, label))
+    ranked = _strengths(docs, Ranker(weights, 0))
+    tally = label_tally(ranked, F.col("strength"), labels, _STRENGTH_PLACES)
+    return Ranker(weights, best_cut(*tally))
 
 
 def fit_ranker_to_pairs(docs: DataFrame, pairs: DataFrame, max_pairs: int = 10_000) -> Ranker:
@@ -119,12 +124,7 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None =
     on its own, whether its id is null or repeated. Other columns are ignored. A ranker that saw
     one label only predicts that label, and one that saw none predicts 0.
     """
-    ranked = with_results(
-        docs.select("doc_id", "text"),
-        lambda texts: {"strength": ranker.strengths(_features(texts))},
-        "strength double",
-    )
-    ranked = stage(ranked.drop("text"))
+    ranked = stage(_strengths(docs, ranker))
     steps = ranked.groupBy(F.floor(F.col("strength") * _STEPS_PER_UNIT).alias("step")).count()
     steps = steps.toArrow().sort_by("step")
     middles = (steps["step"].to_numpy() + 0.5) / _STEPS_PER_UNIT
@@ -140,6 +140,13 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None =
     return ranked.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
+def _strengths(docs: DataFrame, ranker: Ranker) -> DataFrame:
+    def strengths(texts):
+        return {"strength": ranker.strengths(_features(texts))}
+
+    return with_results(docs.select("doc_id", "text"), strengths, "strength double").drop("text")
+
+
 def _features(texts: pa.Array) -> np.ndarray:
     counts = text_counts(texts)
     return np.column_stack([ratios(counts), np.log1p(counts["n_words"]), counts["n_words"] == 0])

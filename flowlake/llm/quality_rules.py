@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlake.llm.frames import with_results
 from flowlake.llm.isolation_forest import IsolationForest
-from flowlake.llm.supervision import best_cut, draw, usable_labels
+from flowlake.llm.supervision import best_cut, draw, label_tally, usable_labels
 from flowlake.llm.text_statistics import COUNTS, COUNTS_SCHEMA, ratios, text_counts
 
 MIN_WORDS = 10
@@ -58,12 +58,9 @@ def fit_rules(
     forest = IsolationForest(rows, trees, rows_per_tree)
 
     passing = statistics.where("NOT base_failed").select("doc_id", *COUNTS)
-    tally = (
-        passing.join(usable_labels(labels, column), "doc_id")
-        .groupBy(F.round(_anomaly(forest), _ANOMALY_PLACES))
-        .agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0))
-    )
-    return Rules(forest, best_cut(*(values.to_numpy() for values in tally.toArrow().columns)))
+    labels = usable_labels(labels, column)
+    levels, bad, good = label_tally(passing, _anomaly(forest), labels, _ANOMALY_PLACES)
+    return Rules(forest, best_cut(levels, good, bad))
 
 
 def apply_rules(statistics: DataFrame, rules: Rules) -> DataFrame:

@@ -24,6 +24,19 @@ def draw(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(count)
 
 
+def label_tally(
+    rows: DataFrame, value: Column, labels: DataFrame, places: int
+) -> tuple[np.ndarray, ...]:
+    """The levels of `value`, and how many rows at each have the `usable_labels` 0 and 1.
+
+    Every labelled row counts. The value must have a bounded range, so that rounding it to `places`
+    bounds the result.
+    """
+    levels = rows.join(labels, "doc_id").groupBy(F.round(value, places).alias("level"))
+    tally = levels.agg(*(F.count_if(F.col("label") == label) for label in (0, 1)))
+    return tuple(column.to_numpy() for column in tally.toArrow().sort_by("level").columns)
+
+
 def best_cut(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> float:
     """The cut that misplaces the least weight: `low` belongs under it and `high` at or over it.
 

@@ -3,7 +3,7 @@
 A text's *margin* is the difference of its two log-likelihoods per token. Two models that were
 counted apart would differ on every rare expression by chance, and on every topic and language by
 the mix of their examples. So an expression keeps counts of its own in each class only if
-significantly more toxic documents use it. All others take the counts that the classes share, and
+toxic documents use it significantly more. All others take the counts that the classes share, and
 both models back off to one shared distribution of words.
 """
 
@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from flowlake.llm.arrays import Distinct, KeyIndex, bounds_of, distinct, segment_totals
 from flowlake.llm.frames import Workspace, ship, with_results
-from flowlake.llm.supervision import best_cut, draw, sigmoid, usable_labels
+from flowlake.llm.supervision import best_cut, draw, label_tally, sigmoid, usable_labels
 from flowlake.llm.words import PUNCTUATION, WHITESPACE, Words, extend
 
 DISCOUNT = 0.75
 _STEM_BYTES = 4
 _FOLDS = 4
 _SHINGLE_WORDS = 5
+# As evidence of toxicity, one text's uses of an expression count up to this number.
+_TELLING_USES = 3
+# Labelled rows are counted by their margin, within this range and to this many places.
+_LARGEST_MARGIN = 2.0
+_MARGIN_PLACES = 4
 # The token that ends a text, and is the history of the next one's first word.
 _BOUNDARY = 1
 
@@ -107,20 +112,30 @@ def _interpolate(counts, weights, history: np.ndarray, histories: int, lower):
 
 
 def _differs(expressions: Distinct, owners: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Which expressions significantly more toxic texts use, allowing for the number of tests.
+    """Which expressions toxic texts use significantly more, allowing for the number of tests.
+
+    Uses are set against the texts' lengths, as a long text holds many rare words by chance.
+    Repeats are not independent, so they at most double the evidence of the number of texts.
 
     The insults of a small language would drown among all toxic texts. So the texts that no marked
     expression explains are tested again, for as long as their best expression is significant.
     """
     size = len(expressions.keys)
-    uses = distinct(owners * size + expressions.inverse).first
-    used, user = expressions.inverse[uses], owners[uses]
+    uses = distinct(owners * size + expressions.inverse)
+    used, user = expressions.inverse[uses.first], owners[uses.first]
+    times = np.minimum(uses.totals(), _TELLING_USES)
     bar = np.log(2 + np.count_nonzero(np.bincount(used) > 1))
-    ordinary = np.bincount(used[~is_toxic[user]], minlength=size)
+
+    def usage(chosen: np.ndarray) -> tuple:
+        own = chosen[user]
+        by_texts = np.bincount(used[own], minlength=size), [chosen.sum()]
+        return *by_texts, np.bincount(used[own], times[own], size), [times[own].sum()]
+
+    ordinary = usage(~is_toxic)
 
     def evidence_among(toxic: np.ndarray) -> np.ndarray:
-        using = np.array([ordinary, np.bincount(used[toxic[user]], minlength=size)])
-        return _evidence(using, np.array([[np.sum(~is_toxic)], [toxic.sum()]]))
+        texts, all_texts, often, all_uses = map(np.array, zip(ordinary, usage(toxic), strict=True))
+        return np.minimum(_evidence(often, all_uses), 2 * _evidence(texts, all_texts))
 
     differs, unexplained = evidence_among(is_toxic) > bar, is_toxic.copy()
     while True:
@@ -132,7 +147,7 @@ def _differs(expressions: Distinct, owners: np.ndarray, is_toxic: np.ndarray) ->
 
 
 def _evidence(using: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of a G-test, where several toxic texts lean to an expression."""
+    """The log-likelihood ratio of a G-test, where the toxic class leans to an expression."""
     leans = (using[1] > 2) & (using[1] * classes[0] > using[0] * classes[1])
     evidence = np.zeros(len(leans))
     for observed in (using[:, leans], classes - using[:, leans]):
@@ -160,35 +175,70 @@ def fit_toxicity(
     """Learn from whole labelled texts: at most `max_examples` and `max_bytes`, half per class.
 
     These bounds also bound the model, which is broadcast. The margin at which a text counts as
-    toxic is calibrated on examples that were left out in turn, weighted by all labels. If margins
-    tell nothing, as with one class or no labels, every text scores the share of toxic labels.
+    toxic is calibrated on all other labelled rows, and on the examples when left out in turn. With
+    one class or no labels, every text scores the share of toxic labels.
     """
-    texts, is_toxic, class_sizes = _examples(docs, labels, column, max_examples, max_bytes)
-    return _fit(texts, is_toxic, class_sizes)
-
-
-def _fit(texts: pa.Array, is_toxic: np.ndarray, class_sizes: np.ndarray) -> ToxicityModel:
+    docs, labels = docs.select("doc_id", "text"), usable_labels(labels, column)
+    examples = _examples(docs, labels, max_examples, max_bytes)
+    texts, is_toxic = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
     is_new = np.zeros(len(texts), bool)
     for in_class in (is_toxic, ~is_toxic):
         is_new[in_class] = _mostly_new(texts.filter(in_class))
     texts, is_toxic = texts.filter(is_new), is_toxic[is_new]
+
+    left_out = _left_out_margins(texts, is_toxic), ~is_toxic, is_toxic
+    models = ClassModels(texts, is_toxic)
+    drawn = docs.sparkSession.createDataFrame(examples.select(["doc_id"]))
+    unseen = _margin_tally(docs, models, labels.join(F.broadcast(drawn), "doc_id", "anti"))
+    tally = map(np.concatenate, zip(left_out, unseen, strict=True))
+    mean_tokens = len(_Tokens(texts).words) / len(texts) if len(texts) else 1
+    return ToxicityModel(models, *_calibrate(*tally, mean_tokens))
+
+
+def _left_out_margins(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
+    """Each example's margin under models of the other folds."""
     folds = np.argsort(np.argsort(is_toxic, kind="stable")) % _FOLDS
     margins = np.zeros(len(texts))
     for fold in np.unique(folds):
-        models = ClassModels(texts.filter(folds != fold), is_toxic[folds != fold])
-        margins[folds == fold] = models.margins(texts.filter(folds == fold))
+        seen = folds != fold
+        margins[~seen] = ClassModels(texts.filter(seen), is_toxic[seen]).margins(
+            texts.filter(~seen)
+        )
+    return margins
+
 
-    weights = class_sizes / np.maximum(np.bincount(is_toxic, minlength=2), 1)
+def _margin_tally(docs: DataFrame, models: ClassModels, labels: DataFrame) -> tuple:
+    """Count the labelled rows by margin. Scoring all rows first spares a shuffle of the texts."""
+    shipped = ship(docs.sparkSession, models)
+
+    def margins(texts):
+        return {"margin": shipped.value.margins(texts).clip(-_LARGEST_MARGIN, _LARGEST_MARGIN)}
+
+    scored = with_results(docs, margins, "margin double")
+    tally = label_tally(scored, F.col("margin"), labels, _MARGIN_PLACES)
+    shipped.destroy()
+    return tally
+
+
+def _calibrate(margins, ordinary, toxic, mean_tokens: float) -> tuple[float, float]:
+    """The slope and intercept of the log-odds, from how many rows of each class have each margin.
+
+    The odds are even at the cut that misjudges the fewest rows. If no cut helps, they are those of
+    the classes at a margin of 0. By Bayes' rule the slope would be a text's number of tokens, and
+    it stays near that unless the labels say otherwise.
+    """
     # A text that the ordinary model explains better is never toxic.
-    cut = best_cut(np.maximum(margins, 0), weights[0] * ~is_toxic, weights[1] * is_toxic)
-    models = ClassModels(texts, is_toxic)
+    cut, odds = best_cut(np.maximum(margins, 0), ordinary, toxic), 0.0
     if np.isinf(cut):
-        ordinary, toxic = class_sizes
-        return ToxicityModel(models, 0.0, float(np.log((toxic + 1) / (ordinary + 2))))
-    slopes = np.geomspace(1, 1_000, 61)
-    losses = np.logaddexp(0, np.outer(slopes, np.where(is_toxic, cut - margins, margins - cut)))
-    slope = float(slopes[np.argmin(losses @ weights[is_toxic.astype(int)])])
-    return ToxicityModel(models, slope, -slope * cut)
+        cut, odds = 0.0, np.log((toxic.sum() + 1) / (ordinary.sum() + 2))
+
+    def loss(slope: float) -> float:
+        log_odds = slope * (margins - cut) + odds
+        misfit = np.logaddexp(0, log_odds) @ ordinary + np.logaddexp(0, -log_odds) @ toxic
+        return misfit + np.log(slope / mean_tokens) ** 2 / 2
+
+    slope = float(min(np.geomspace(1, 1_000, 61), key=loss))
+    return slope, float(odds - slope * cut)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -214,23 +264,17 @@ def _mostly_new(texts: pa.Array) -> np.ndarray:
     return 2 * new >= np.diff(bounds)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, column: str, max_examples: int, max_bytes: int):
-    """The texts to learn from, which of them are toxic, and the labelled documents per class."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
+    """The `doc_id`, `label` and `text` of the documents to learn from."""
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("size", F.octet_length("text"))
     sizes = texts.groupBy("doc_id").agg(F.min("size").alias("size"))
     with Workspace(docs.sparkSession) as space:
-        labelled, counts = space.stage_measuring(
-            sizes.join(usable_labels(labels, column), "doc_id"),
-            ordinary="count_if(label = 0)",
-            toxic="count_if(label = 1)",
-        )
+        labelled = space.stage(sizes.join(labels, "doc_id"))
         fitting = labelled.where(F.col("size") <= max_bytes // 2)
         drawn = [draw(fitting.where(F.col("label") == side), max_examples // 2) for side in (0, 1)]
         in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = drawn[0].union(drawn[1]).withColumn("so_far", F.sum("size").over(in_turn))
         chosen = F.broadcast(chosen.where(F.col("so_far") <= max_bytes // 2))
         examples = texts.join(chosen, ["doc_id", "size"]).groupBy("doc_id", "label")
-        examples = examples.agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")
-    class_sizes = np.array([counts["ordinary"], counts["toxic"]])
-    return examples["text"].combine_chunks(), examples["label"].to_numpy() == 1, class_sizes
+        return examples.agg(F.min("text").alias("text")).toArrow().sort_by("doc_id")

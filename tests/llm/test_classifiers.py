@@ -77,6 +77,18 @@ def test_quality_ranker_learns_from_given_pairs(spark):
     assert held_out_accuracy(rows, lambda row: not row.predicted) >= 0.98
 
 
+def test_the_quality_cut_is_the_best_for_all_labels_not_only_the_examples(spark):
+    rng = random.Random(3)
+    lengths = [rng.randint(30, 200) for _ in range(COUNT)]
+    is_good = np.array([length + rng.gauss(0, 30) > 100 for length in lengths])
+    docs = documents(spark, [(id_, " ".join(prose(rng, n))) for id_, n in enumerate(lengths)])
+    noisy = spark.createDataFrame(enumerate(map(int, is_good)), "doc_id long, quality int")
+    ranker = fit_ranker(docs, noisy, max_examples=30)
+    levels = np.round([row.strength for row in sorted(score_quality(docs, ranker).collect())], 2)
+    errors = [np.sum((levels >= cut) != is_good) for cut in [ranker.label_cut, *levels]]
+    assert errors[0] == min(errors)
+
+
 def test_quality_rules(spark, labels):
     statistics = rule_statistics(corpus(spark, junk))
     rows = apply_rules(statistics, fit_rules(statistics, labels)).collect()
@@ -100,6 +112,29 @@ def test_toxicity(spark, labels):
     assert not any(row.predicted for row in rows if row.doc_id not in range(COUNT))
 
 
+def test_the_toxicity_cut_heeds_labelled_texts_too_long_to_be_examples(spark):
+    rng = random.Random(4)
+    toxic = [insulting(rng, 100) for _ in range(60)]
+    polite = [" ".join(prose(rng, 100)) for _ in range(60)]
+    # Long texts that quote an insulting passage are labelled as ordinary.
+    quoting = [" ".join([insulting(rng, 3_600), *prose(rng, 900)]) for _ in range(40)]
+    docs = documents(spark, list(enumerate(toxic + polite + quoting)))
+    known = docs.selectExpr("doc_id", "int(doc_id < 60) AS toxic")
+    assert min(len(text.encode()) for text in quoting) > 25_000
+    rows = score_toxicity(docs, fit_toxicity(docs, known, max_bytes=50_000)).collect()
+    assert np.mean([row.predicted == (row.doc_id < 60) for row in rows]) >= 0.95
+
+
+def test_toxicity_from_too_few_examples_to_leave_any_out(spark):
+    rng = random.Random(5)
+    # "grobnik" is a made-up insult.
+    texts = [prose(rng, 80) + ["grobnik"] * 4 * (id_ % 25 == 0) for id_ in range(150)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    known = docs.where("doc_id < 75").selectExpr("doc_id", "int(doc_id % 25 = 0) AS toxic")
+    flagged = score_toxicity(docs, fit_toxicity(docs, known)).where("predicted = 1")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(0, 150, 25))
+
+
 def test_each_class_model_is_a_distribution():
     rng = random.Random(2)
     is_toxic = np.arange(80) % 2 == 0
