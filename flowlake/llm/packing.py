@@ -16,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.llm.arrays import binary_column, binary_values, ranges, segment_totals, slices
+from flowlake.llm.arrays import binary_column, binary_values, ranges, slices
 from flowlake.llm.frames import SLICE_BYTES, text_bytes, use_small_batches
+from flowlake.llm.jaccard import near_duplicate_groups
 from flowlake.llm.words import Words
+from flowlake.operators.joins import lookup
 
 GROUP_PIECES = 2048
-_SHINGLE_WORDS = 5
 # Only for guessing the number of pieces.
 _BYTES_PER_WORD = 6
 
@@ -45,9 +46,9 @@ def pack_documents(
     `cluster`, `piece` (from 0), `first_token`, `n_tokens` and `text`.
 
     `source` names the column of sources; None lets them mix freely. A source with `n` pieces needs
-    `n` bins, so a corpus of few sources should do without. `cluster` names a column of integers,
-    such as the components of a similarity join. By default the cluster is the smallest hash of a
-    text's shingles, which copies always share and near copies usually do.
+    `n` bins, so a corpus of few sources should do without. `cluster` names a column of integers.
+    By default the cluster is the `component_id` of `near_duplicate_groups`, which all copies and
+    near copies share. That join costs more than the packing, so pass its result if you have it.
 
     A null source or cluster conflicts with nothing. A null or empty text is one piece of no tokens.
     Repeated rows and rows without an id are packed like any others. Other columns are ignored.
@@ -62,6 +63,8 @@ def pack_documents(
     )
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     groups = (rows + (size or 0) // (_BYTES_PER_WORD * capacity)) // group_pieces + 1
+    if not cluster:
+        docs = _with_clusters(docs)
 
     def cut(batches):
         for batch in batches:
@@ -102,13 +105,18 @@ def best_fit(
     return places
 
 
+def _with_clusters(docs: DataFrame) -> DataFrame:
+    # A row without an id goes by a large hash of its text, so that it is kept from its copies too.
+    # If that equals a real id, two clusters become one, which only keeps more documents apart.
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
+    docs = docs.withColumn("node", F.coalesce("doc_id", stand_in))
+    groups = near_duplicate_groups(docs.selectExpr("node AS doc_id", "text"))
+    clusters = groups.selectExpr("doc_id AS node", "component_id AS cluster").distinct()
+    return lookup(docs, clusters, ["node"]).drop("node")
+
+
 def _pieces(docs: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     words = Words(docs["text"], lower=True)
-    if "cluster" in docs.schema.names:
-        clusters = docs["cluster"]
-    else:
-        least = segment_totals(*words.shingles(_SHINGLE_WORDS), np.minimum)
-        clusters = pa.array(least.view(np.int64), mask=words.counts == 0)
     counts = np.maximum(1, -(-words.counts // capacity))
     owner, piece = np.repeat(np.arange(len(docs)), counts), ranges(0, counts)
 
@@ -121,7 +129,7 @@ def _pieces(docs: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
         {
             "doc_id": docs["doc_id"].take(owner),
             "source": docs["source"].take(owner),
-            "cluster": clusters.take(owner),
+            "cluster": docs["cluster"].take(owner),
             "piece": piece,
             "first_token": piece * capacity,
             "n_tokens": np.minimum(words.counts[owner] - piece * capacity, capacity),

@@ -10,7 +10,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowlake.llm.packing import best_fit, pack_documents
-from tests.llm.corpora import ODD_TEXTS, documents, prose, repeatable, words_of
+from flowlake.llm.queries import packed_sequences
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    all_links,
+    documents,
+    edited,
+    prose,
+    repeatable,
+    smallest_reached,
+    words_of,
+)
 
 BITS = st.sampled_from([0, 1, 2, 4, 1 << 70])
 
@@ -59,6 +69,26 @@ def test_bins_are_full_and_free_of_conflicts_despite_a_large_source(spark):
     assert Counter(again) == Counter(pieces)
 
 
+def test_no_bin_holds_two_documents_of_one_component(spark, tmp_path):
+    # Made-up chains of near copies, whose ends are linked only through the texts between them.
+    rng, texts = random.Random(2), []
+    for _ in range(8):
+        words = prose(rng, 50)
+        texts += [" ".join(words := edited(rng, words, 1)) for _ in range(6)]
+    component = smallest_reached(all_links(enumerate(texts)))
+    # Some rows have no id, and one is repeated.
+    rows = [(None if id_ % 6 == 3 else id_, text) for id_, text in enumerate(texts)]
+    rows.append(rows[0])
+    docs = documents(spark, rows).withColumn("source", F.lit(None).cast("string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    pieces = packed_sequences(spark, str(tmp_path)).collect()
+    assert Counter((piece.doc_id, piece.text) for piece in pieces) == Counter(rows)
+    places = [(piece.bin_id, component[texts.index(piece.text)]) for piece in pieces]
+    assert len(set(places)) == len(rows)
+    assert [(piece.bin_id, piece.cluster) for piece in pieces] == places
+
+
 def test_given_clusters_nulls_and_repeated_rows(spark):
     rows = [(1, "a", 9), (1, "a", 9), (2, "b", 9), (None, "c", None), (None, "c", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component long")
