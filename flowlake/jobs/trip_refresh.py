@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from flowlake.lake import catalog
 from flowlake.lake.scratch import Scratch
-from flowlake.lake.table import Mark
+from flowlake.lake.table import Mark, Table
 from flowlake.lake.warehouse import Warehouse
+from flowlake.operators.differences import unmatched_rows
 from flowlake.operators.joins import stack, without_keys_of
+from flowlake.operators.sieve import key_hash, sift
 from flowlake.plans.facts import fct_trip
 from flowlake.plans.silver import stg_trips, with_rejection_reasons
 from flowlake.plans.stations import station_codes
@@ -24,9 +26,9 @@ _SIDES = {"reasons IS NULL": catalog.STG_TRIPS, "reasons IS NOT NULL": catalog.R
 def quarantine_trips(warehouse: Warehouse, bronze: DataFrame, mark: Mark | None = None) -> None:
     """Write each ride to either `stg_trips` or, with its reasons, `rejected_trips`."""
     with Scratch(warehouse.spark) as scratch:
-        judged = scratch.stage(with_rejection_reasons(stg_trips(bronze)))
+        judged = with_rejection_reasons(stg_trips(bronze, scratch=scratch))
         writes = [
-            partial(warehouse.table(table).replace, judged.where(side), mark)
+            partial(warehouse.table(table).copy_from, judged.where(side), mark)
             for side, table in _SIDES.items()
         ]
         run_together(warehouse.spark, writes)
@@ -68,15 +70,26 @@ def refresh_trip_fact(warehouse: Warehouse) -> None:
     if fact.snapshot().covers(mark):
         return
     if not fact.has_files():
-        fact.replace(fct_trip(silver.read(), codes), mark)
+        fact.copy_from(fct_trip(silver.read(), codes), mark)
         return
     with Scratch(warehouse.spark) as scratch:
         if since is None:
-            rows = scratch.stage(fct_trip(silver.read(), codes).exceptAll(fact.read()))
-            gone = without_keys_of(fact.read(), silver.read(), ["ride_id"])
-            rides = scratch.stage(rows.union(gone).select("ride_id"))
+            _merge_differences(fact, fct_trip(silver.read(), codes), mark, scratch)
         else:
             delivered = bronze.read_written(since, mark.position)
             rides = scratch.stage(delivered.select("ride_id").distinct())
             rows = fct_trip(silver.read_keys(rides), codes)
-        fact.merge(rows, ["ride_id"], mark, replacing=rides)
+            fact.merge(rows, ["ride_id"], mark, replacing=rides)
+
+
+def _merge_differences(fact: Table, wanted: DataFrame, mark: Mark, scratch: Scratch) -> None:
+    """Merge the rides that `wanted` adds, changes or lacks."""
+    key = ["ride_id"]
+    changes = scratch.stage(unmatched_rows(fact.read(), wanted, [*key, "trip_date"]))
+    added = changes.where("is_new")
+    # An unchanged ride that the sieve catches as well just replaces itself.
+    rows, _ = sift(wanted, key, added.select(key_hash(key)), scratch)
+    outgoing = stack(changes.where("NOT is_new"), without_keys_of(rows, added, key))
+    outgoing = scratch.stage(outgoing.select(*key, "trip_date"))
+    days = fact.partitions_of(outgoing)
+    fact.merge(rows, key, mark, replacing=outgoing, within=days, gather=fact.is_scattered(rows))

@@ -22,7 +22,9 @@ _RENAMING = threading.Lock()
 def write_files(
     rows: DataFrame, url: str, partition_by: Sequence[str] = (), kind: str = "parquet", **options
 ) -> None:
-    """Write to a folder that doesn't exist yet."""
+    """Write to a folder that doesn't exist yet. Parquet is compressed with zstd by default."""
+    if kind == "parquet":
+        options.setdefault("compression", "zstd")
     rows.write.options(**_NO_SIDE_FILES, **options).partitionBy(*partition_by).save(url, kind)
 
 

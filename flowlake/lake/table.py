@@ -13,6 +13,7 @@ from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import date
 from hashlib import sha256
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from flowlake.lake.files import Folder, write_files
 from flowlake.lake.journal import ConcurrentWrite, Journal
 from flowlake.lake.key_index import KeyIndex
+from flowlake.lake.scratch import Scratch
 from flowlake.operators.joins import stack, with_keys_of, without_keys_of
+from flowlake.operators.sieve import key_hash, sift
 from flowlake.schemas import Schema, ddl
 
 # The folder name that Spark gives to the partition of null values.
@@ -30,6 +33,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How the folders of plain writes begin, and of those whose rows are clustered.
 _PLAIN, _CLUSTERED = "data/write=w", "data/write=c"
 
+# Rows count as scattered if, written from where they lie, the mean file would hold fewer.
+MIN_ROWS_PER_FILE = 1_000
+# A task sorts its rows by partition before it writes them. This many trips take about 500 MB.
+MAX_ROWS_PER_TASK = 1_500_000
+
 
 class DatePartition(NamedTuple):
     """One folder per value of `expression`. The column is hidden unless the schema names it."""
@@ -63,6 +71,20 @@ class Mark(NamedTuple):
         return f"{self.writer}-{self.position:010d}"
 
 
+class _Spread(NamedTuple):
+    """How rows lie in their tasks: whether too thinly, and how many turns the largest needs."""
+
+    is_scattered: bool = False
+    turns: int = 1
+
+    def portioned(self, rows: DataFrame) -> DataFrame:
+        """Reading the rows once for each portion is cheaper than spilling them."""
+        if self.turns == 1:
+            return rows
+        turn = F.pmod(F.hash(rows.columns[0]), F.lit(self.turns))
+        return stack(*(rows.where(turn == number) for number in range(self.turns)))
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The content of a table at one version: its own folders, and files adopted in place."""
@@ -84,7 +106,11 @@ class Snapshot:
 
 
 class Table:
-    """An append may overlap with any write. Any other fails, without effect, if it is overtaken."""
+    """An append may overlap with any write. Any other fails, without effect, if it is overtaken.
+
+    Writes shuffle their rows to `gather` each partition in few files, which takes more disk than
+    the files do. Large writes turn that off unless `is_scattered` says that it is needed.
+    """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -128,6 +154,10 @@ class Table:
         names = rows.select(_partition_name(self.spec.partition.expression))
         return {row[0] for row in names.distinct().collect()}
 
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether these rows make many small files if they aren't gathered. It reads them once."""
+        return self._spread(rows).is_scattered
+
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
@@ -190,20 +220,24 @@ class Table:
         self._commit(self.snapshot(), [], [Folder(self.spark, location).location])
         return self
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    def append(self, rows: DataFrame, mark: Mark | None = None, gather: bool = True) -> int:
         """Add rows, matching columns by name, and return how many were written."""
         if self.snapshot().covers(mark):
             return 0
-        added, written = self._store(rows)
+        added, written = self._store(self._arranged(rows, gather))
         while not (current := self.snapshot()).covers(mark):
             with suppress(ConcurrentWrite):
                 self._commit(current, [*current.folders, *added], current.adopted, mark)
                 return written
         return 0
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    def replace(self, rows: DataFrame, mark: Mark | None = None, gather: bool = True) -> int:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        return self._write(self.snapshot(), rows, [], mark)
+        return self._write(self.snapshot(), self._arranged(rows, gather), [], mark)
+
+    def copy_from(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """`replace` for rows that come straight from files; they are gathered only if scattered."""
+        return self._write(self.snapshot(), self._arranged_in_place(rows), [], mark)
 
     def replace_if_different(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Like `replace`, but the files stay if they hold these rows, and so does the `content`."""
@@ -236,7 +270,8 @@ class Table:
         """
         current = self.snapshot() if partitions is None else self.own_all_files()
         kept = _outside(current.folders, partitions)
-        return self._write(current, change(self._read(current, partitions)), kept, mark)
+        changed = change(self._read(current, partitions))
+        return self._write(current, self._arranged(changed), kept, mark)
 
     def fold_in(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark | None = None
@@ -253,29 +288,44 @@ class Table:
         mark: Mark | None = None,
         replacing: DataFrame | None = None,
         within: Collection[str] | None = None,
+        gather: bool = True,
     ) -> None:
         """Upsert: `rows` take the place of the stored rows that have their keys, nulls equal.
 
         With `replacing`, the stored rows that have its keys go instead. They are looked for
         `within` some partitions, or else where the table's index points. Only the folders that lose
-        a row are rewritten. `rows` is read more than once, so stage it if it is costly.
+        a row are rewritten, and what they keep goes from file to file without a shuffle. `rows` is
+        read more than once, so stage it if it is costly.
         """
         if self.snapshot().covers(mark):
             return
-        outgoing, incoming = rows if replacing is None else replacing, self._conform(rows)
+        outgoing = rows if replacing is None else replacing
         if not self._has_partitions():
-            self.replace(without_keys_of(self.read(), outgoing, keys).union(incoming), mark)
+            staying = without_keys_of(self.read(), outgoing, keys)
+            self.replace(staying.union(self._conform(rows)), mark, gather)
             return
-        current = self.own_all_files()
+        current = self.snapshot()
         if within is None and list(keys) == [self.spec.indexed_by]:
             within = self._partitions_with(outgoing)
-        if losing := set(current.folders) - set(_outside(current.folders, within)):
-            found = with_keys_of(self.read_folders(losing), outgoing, keys)
-            losing = {name for (name,) in found.select("_folder").distinct().collect()}
-        if losing:
-            stored = self.read_folders(losing).select(*self.spec.schema)
-            incoming = without_keys_of(stored, outgoing, keys).union(incoming)
-        self._write(current, incoming, sorted(set(current.folders) - losing), mark)
+        parts = [self._arranged(rows, gather)]
+        with Scratch(self.spark) as scratch:
+            if losing := set(current.folders) - set(_outside(current.folders, within)):
+                found = with_keys_of(self.read_folders(losing), outgoing, keys)
+                lost, figures = scratch.stage_measuring(
+                    found.select(*keys, "_folder").distinct(), folders="collect_set(_folder)"
+                )
+                losing = set(figures["folders"])
+            if losing:
+                stored = self.read_folders(losing).select(*self.spec.schema)
+                staying, spared = _remaining(stored, lost, keys, scratch)
+                staying = self._spread(staying).portioned(staying)
+                parts += [self._arranged(staying, gather=False), self._arranged(spared)]
+            if current.adopted:
+                stored = self._read(replace(current, folders=()))
+                lost = scratch.stage(with_keys_of(stored.select(*keys).distinct(), outgoing, keys))
+                staying, spared = _remaining(stored, lost, keys, scratch)
+                parts += [self._arranged_in_place(staying), self._arranged(spared)]
+            self._write(current, stack(*parts), sorted(set(current.folders) - losing), mark)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without touching the files of the others."""
@@ -305,13 +355,14 @@ class Table:
         folders = Counter(map(_partition_of, [*current.folders, *unsorted]))
         due = [day for day in partitions or folders if folders[day] > max_folders]
         if due:
-            added, _ = self._store(self._read(current, due), order)
+            rows = self._arranged(self._read(current, due), order=order)
+            added, _ = self._store(rows, _CLUSTERED if order else _PLAIN)
             self._commit(current, [*_outside(current.folders, due), *added], [])
 
     def own_all_files(self) -> Snapshot:
         """Copy adopted files in. They aren't split by partition, as work on partitions needs."""
         if self.snapshot().adopted:
-            self.replace(self.read())
+            self.copy_from(self.read())
         return self.snapshot()
 
     def vacuum(self, keep_versions: int) -> None:
@@ -400,19 +451,45 @@ class Table:
         self._commit(base, [*kept, *added], [], mark)
         return written
 
-    def _store(self, rows: DataFrame, order: str | None = None) -> tuple[list[str], int]:
-        """Write new folders that no commit names yet; return them and their number of rows."""
-        rows, layout = self._conform(rows), []
-        if self.spec.partition:
-            column, expression = self.spec.partition
-            rows, layout = rows.withColumn(column, F.expr(expression)), [column]
+    def _arranged(
+        self, rows: DataFrame, gather: bool = True, order: str | None = None
+    ) -> DataFrame:
+        """The rows with the table's columns and their partition, in the tasks that write them."""
+        rows = self._conform(rows)
+        if self.spec.partition is None:
+            return rows
+        column, expression = self.spec.partition
+        rows = rows.withColumn(column, F.expr(expression))
         if order:
             # The hash lets the rows of one frequent value span several files.
-            rows = rows.orderBy(*layout, order, F.xxhash64(*self.spec.schema))
-        elif layout:
-            # Rebalancing gives a small day one file and splits a huge day over many tasks.
-            rows = rows.hint("rebalance", *layout)
-        name = self._folder.fresh_name(_CLUSTERED if order else _PLAIN)
+            return rows.orderBy(column, order, F.xxhash64(*self.spec.schema))
+        # Rebalancing gives a small day one file and splits a huge day over many tasks.
+        return rows.hint("rebalance", column) if gather else rows
+
+    def _arranged_in_place(self, rows: DataFrame) -> DataFrame:
+        spread = self._spread(rows)
+        if spread.is_scattered:
+            return self._arranged(rows)
+        return self._arranged(spread.portioned(rows), gather=False)
+
+    def _spread(self, rows: DataFrame) -> _Spread:
+        if self.spec.partition is None:
+            return _Spread()
+        partition = F.expr(self.spec.partition.expression).alias("partition")
+        placed = rows.select(F.spark_partition_id().alias("task"), partition)
+        tasks = placed.groupBy("task").agg(
+            F.expr("count(*) AS rows"), F.expr("size(collect_set(struct(`partition`))) AS files")
+        )
+        mean, most = tasks.selectExpr("sum(rows) / sum(files)", "max(rows)").first()
+        if most is None:
+            return _Spread()
+        turns = ceil(most / MAX_ROWS_PER_TASK)
+        return _Spread(mean / turns < MIN_ROWS_PER_FILE, turns)
+
+    def _store(self, rows: DataFrame, prefix: str = _PLAIN) -> tuple[list[str], int]:
+        """Write arranged rows to folders that no commit names yet; return those and the count."""
+        layout = [self.spec.partition.column] if self.spec.partition else []
+        name = self._folder.fresh_name(prefix)
         tally = Observation()
         counted = rows.observe(tally, F.expr("count(*) AS rows"))
         url = self._folder.url(name)
@@ -442,6 +519,14 @@ class Table:
         self._superseded |= {name: base.version for name in left if self._folder.is_own(name)}
 
 
+def _remaining(
+    stored: DataFrame, lost: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows without the `lost` keys: those that stay in their task, and the few that don't."""
+    doubtful, staying = sift(stored, keys, lost.select(key_hash(keys)), scratch)
+    return staying, without_keys_of(doubtful, lost, keys)
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.lake.scratch import Scratch
+from flowlake.operators.sieve import sift_repeats
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int, place: str = "place"
@@ -22,8 +25,17 @@ def top_per_key(
     )
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by the `compare` columns, nulls lowest. Null is a key too."""
+def greatest_per_key(
+    rows: DataFrame, keys: Sequence[str], compare: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
+    """One row per key: the greatest by the `compare` columns, nulls lowest. Null is a key too.
+
+    With `scratch`, the keys that repeat are found first, by their hashes, and settled there. The
+    other rows are never shuffled. That suits wide, stored rows, as they are read three times.
+    """
+    if scratch:
+        contested, alone = sift_repeats(rows, keys, scratch)
+        return alone.unionByName(scratch.stage(greatest_per_key(contested, keys, compare)))
     if len(compare) == 1 and {*keys, *compare} == set(rows.columns):
         # With nothing to carry along, a hash aggregation spares the sorts.
         return rows.groupBy(*keys).agg(F.max(compare[0]).alias(compare[0]))

@@ -3,7 +3,8 @@
 Bronze keeps every delivery. Of several copies the one ingested last counts, and among those the
 greatest, comparing columns in table order. A column can therefore only be affected by the ones
 before it. A caller that reads nothing after some column names it as `through`, and the later ones
-are neither scanned nor shuffled.
+are neither scanned nor shuffled. A caller that stores the rows passes a `scratch`, and only those
+that have another copy are shuffled; see `greatest_per_key`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions.temporal import from_epoch_seconds, to_utc
+from flowlake.lake.scratch import Scratch
 from flowlake.operators.dedupe import greatest_per_key
 from flowlake.schemas import BRONZE_STATION_STATUS, BRONZE_TRIPS, Schema
 
@@ -36,16 +38,21 @@ _FLAGS = ("is_installed", "is_renting", "is_returning")
 
 
 def latest_trip_copies(
-    bronze: DataFrame, through: str = "_batch_id", scope: Sequence[str] = ()
+    bronze: DataFrame,
+    through: str = "_batch_id",
+    scope: Sequence[str] = (),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One bronze row per `ride_id` and value of the `scope` columns; null ids count as one."""
     keys, values = ["ride_id", *scope], _values_through(BRONZE_TRIPS, through, "ride_id")
-    return greatest_per_key(bronze.selectExpr(*keys, *values), keys, values)
+    return greatest_per_key(bronze.selectExpr(*keys, *values), keys, values, scratch)
 
 
-def stg_trips(bronze: DataFrame, through: str = "_batch_id") -> DataFrame:
+def stg_trips(
+    bronze: DataFrame, through: str = "_batch_id", scratch: Scratch | None = None
+) -> DataFrame:
     """One row per ride, with `started_at_utc` and `ended_at_utc` beside the local times."""
-    return with_utc_times(latest_trip_copies(bronze, through))
+    return with_utc_times(latest_trip_copies(bronze, through, scratch=scratch))
 
 
 def with_utc_times(trips: DataFrame) -> DataFrame:

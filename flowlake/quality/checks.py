@@ -128,21 +128,31 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
 def failures_per_group(
     rows: DataFrame, checks: Sequence[Check], group: str
 ) -> dict[str, list[int]]:
-    """`count_failures` for each of the few values of the SQL term `group` that have an offender."""
-    candidates = ", ".join(
-        f"{number}, {check.offends}, "
-        + (
-            f"{check.min_repeats}, string({check.column})"
-            if check.min_repeats
-            else "0, string(NULL)"
-        )
-        for number, check in enumerate(checks)
-    )
-    stacked = f"stack({len(checks)}, {candidates}) AS (number, offends, repeats, value)"
+    """`count_failures` for each of the few values of the SQL term `group` that have an offender.
+
+    Values that must not repeat are first shuffled as hashes, and as they are only if those repeat.
+    """
+    hashed = {number for number, check in enumerate(checks) if (check.min_repeats or 0) > 1}
+    failures = _tally(rows, checks, group, hashed)
+    if any(counts[number] for counts in failures.values() for number in hashed):
+        return _tally(rows, checks, group, set())
+    return failures
+
+
+def _tally(
+    rows: DataFrame, checks: Sequence[Check], group: str, hashed: set[int]
+) -> dict[str, list[int]]:
+    def candidate(number: int, check: Check) -> str:
+        value = f"string({check.column if check.min_repeats else 'NULL'})"
+        identity = f"string(NULL), xxhash64({value})" if number in hashed else f"{value}, 0L"
+        return f"{number}, {check.offends}, {check.min_repeats or 0}, {identity}"
+
+    candidates = ", ".join(candidate(*numbered) for numbered in enumerate(checks))
+    stacked = f"stack({len(checks)}, {candidates}) AS (number, offends, repeats, value, hash)"
     tallies = (
         rows.selectExpr(f"{group} AS part", stacked)
         .where("offends")
-        .groupBy("part", "number", "repeats", "value")
+        .groupBy("part", "number", "repeats", "value", "hash")
         .count()
         .groupBy("part", "number")
         .agg(F.expr("sum(IF(repeats = 0, count, bigint(count >= repeats)))"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlake.lake.scratch import Scratch
 from flowlake.operators.evaluation import with_column_once
 from flowlake.operators.joins import without_keys_of
 from flowlake.schemas import TRIP_FIELDS
@@ -100,9 +101,14 @@ def verdicts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def loadable_records(parsed: DataFrame) -> DataFrame:
-    """The records of the archives without any fault, with `_source_file`."""
+def loadable_records(parsed: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The records of the archives without any fault, with `_source_file`.
+
+    With `scratch`, Spark learns how few the faulty ones are before it shuffles any record.
+    """
     faulty = parsed.where("is_bad OR NOT header_ok").select("source_key").distinct()
+    if scratch:
+        faulty = scratch.stage(faulty)
     records = without_keys_of(parsed.where("is_record"), faulty, ["source_key"])
     return records.selectExpr(*TRIP_FIELDS, "source_key AS _source_file")
 
