@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from flowlake.functions.temporal import utc_now
 from flowlake.jobs import trip_refresh
 from flowlake.jobs.stations import merge_station_loads
-from flowlake.jobs.status_fact import refresh_silver_status, refresh_status_fact
+from flowlake.jobs.status_fact import (
+    rebuild_silver_status,
+    refresh_silver_status,
+    refresh_status_fact,
+)
 from flowlake.lake import catalog
+from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import Mark, TableSpec
 from flowlake.lake.warehouse import Warehouse
 from flowlake.plans import dimensions, facts, health, silver, stations
@@ -81,7 +86,8 @@ def _stg_trips(warehouse: Warehouse, options: BuildOptions) -> None:
     if options.quarantine:
         trip_refresh.quarantine_trips(warehouse, bronze)
         return
-    warehouse.table(catalog.STG_TRIPS).replace(silver.stg_trips(bronze))
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.table(catalog.STG_TRIPS).copy_from(silver.stg_trips(bronze, scratch=scratch))
     rejected = warehouse.table(catalog.REJECTED_TRIPS)
     if rejected.has_files():
         # What an earlier build set aside is back in silver now.
@@ -93,8 +99,8 @@ def _stg_station_status(warehouse: Warehouse, options: BuildOptions) -> None:
     if options.incremental:
         refresh_silver_status(warehouse)
     else:
-        readings = silver.stg_station_status(warehouse.read(catalog.STATION_STATUS))
-        warehouse.table(catalog.STG_STATION_STATUS).replace(readings)
+        bronze = warehouse.read(catalog.STATION_STATUS)
+        rebuild_silver_status(warehouse.table(catalog.STG_STATION_STATUS), bronze)
 
 
 @_model(catalog.STATION_HISTORY)
@@ -142,7 +148,7 @@ def _fct_trip(warehouse: Warehouse, options: BuildOptions) -> None:
         return
     codes = stations.station_codes(warehouse.read(catalog.DIM_STATION))
     trips = facts.fct_trip(warehouse.read(catalog.STG_TRIPS), codes)
-    warehouse.table(catalog.FCT_TRIP).replace(trips)
+    warehouse.table(catalog.FCT_TRIP).copy_from(trips)
 
 
 @_model(
@@ -157,7 +163,8 @@ def _fct_station_status(warehouse: Warehouse, options: BuildOptions) -> None:
         refresh_status_fact(warehouse)
     else:
         inputs = map(warehouse.read, (catalog.STG_STATION_STATUS, catalog.DIM_STATION))
-        warehouse.table(catalog.FCT_STATION_STATUS).replace(facts.fct_station_status(*inputs))
+        readings = facts.fct_station_status(*inputs, in_day_order=True)
+        warehouse.table(catalog.FCT_STATION_STATUS).replace(readings, gather=False)
 
 
 @_model(catalog.PLATFORM_HEALTH, catalog.FCT_TRIP, catalog.FCT_STATION_STATUS)

@@ -25,6 +25,12 @@ from flowlake.plans.silver import READING_KEY, stg_station_status
 MAX_FOLDERS_PER_DAY = 64
 
 
+def rebuild_silver_status(silver: Table, bronze: DataFrame, mark: Mark | None = None) -> None:
+    """Replace silver with the newest copy of every bronze reading."""
+    with Scratch(silver.spark) as scratch:
+        silver.copy_from(stg_station_status(bronze, scratch=scratch), mark)
+
+
 def refresh_silver_status(warehouse: Warehouse) -> None:
     """Fold the readings that bronze has gained into silver."""
     bronze = warehouse.table(catalog.STATION_STATUS)
@@ -33,7 +39,7 @@ def refresh_silver_status(warehouse: Warehouse) -> None:
     since = silver.position(mark.writer)
     ingest_days = bronze.partitions_written_since(since)
     if ingest_days is None:
-        silver.replace(stg_station_status(bronze.read(version=mark.position)), mark)
+        rebuild_silver_status(silver, bronze.read(version=mark.position), mark)
         return
     if not ingest_days:
         return
@@ -66,7 +72,8 @@ def refresh_status_fact(warehouse: Warehouse) -> None:
     changed = silver.partitions_written_since(since)
     if changed is None:
         days.replace(reporting_days(silver.read()))
-        fact.replace(fct_station_status(silver.read(), stations.read(), days.read()), mark)
+        rows = fct_station_status(silver.read(), stations.read(), days.read(), in_day_order=True)
+        fact.replace(rows, mark, gather=False)
     elif changed:
         arrived = silver.read_written(since, mark.position)
         stale, known_days = days_to_repair(days, arrived, changed)

@@ -27,11 +27,14 @@ def last_time_per_day(rows: DataFrame, key: str, time: str) -> DataFrame:
     return days.agg(F.max(time).alias("last_at")).select(key, "last_at")
 
 
-def with_previous_time(rows: DataFrame, key: str, time: str, days: DataFrame) -> DataFrame:
+def with_previous_time(
+    rows: DataFrame, key: str, time: str, days: DataFrame, in_day_order: bool = False
+) -> DataFrame:
     """Add `previous_at`, the key's latest earlier time. Rows without a time stand apart.
 
     `days` is `last_time_per_day` of the whole history; `rows` may be any whole days of it. Each
-    day's window is seeded with the last time of the key's previous day.
+    day's window is seeded with the last time of the key's previous day. With `in_day_order`, the
+    windows are dealt out in ranges, so the result can be stored by day without another shuffle.
     """
     by_day = Window.partitionBy(key).orderBy("last_at")
     seeds = days.select(
@@ -41,9 +44,11 @@ def with_previous_time(rows: DataFrame, key: str, time: str, days: DataFrame) ->
         F.lit(True).alias("_seed"),
     )
     within_day = Window.partitionBy(key, "_day").orderBy(time)
+    seeded = stack(rows.withColumn("_day", date_of(time)), seeds)
+    if in_day_order:
+        seeded = seeded.repartitionByRange("_day", key)
     return (
-        stack(rows.withColumn("_day", date_of(time)), seeds)
-        .withColumn("previous_at", F.lag(time).over(within_day))
+        seeded.withColumn("previous_at", F.lag(time).over(within_day))
         .where("_seed IS NULL")
         .drop("_day", "_seed")
     )

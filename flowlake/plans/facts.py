@@ -70,14 +70,17 @@ def reporting_days(readings: DataFrame) -> DataFrame:
 
 
 def with_gap_and_lag(
-    status: DataFrame, days: DataFrame, affected_by: DataFrame | None = None
+    status: DataFrame,
+    days: DataFrame,
+    affected_by: DataFrame | None = None,
+    in_day_order: bool = False,
 ) -> DataFrame:
     """Add `gap_minutes` since the station's previous reading, and `ingestion_lag_minutes`.
 
     `status` may be any whole days of the history whose `reporting_days` are given. With
     `affected_by`, only those readings and the ones that directly follow them are returned.
     """
-    timed = with_previous_time(status, "station_id", "observed_at_utc", days)
+    timed = with_previous_time(status, "station_id", "observed_at_utc", days, in_day_order)
     if affected_by is not None:
         new = affected_by.selectExpr("station_id", "observed_at_utc", "true AS _is_new").distinct()
         before = new.toDF("station_id", "previous_at", "_follows").where("previous_at IS NOT NULL")
@@ -97,9 +100,14 @@ def fct_station_status(
     stations: DataFrame,
     days: DataFrame | None = None,
     affected_by: DataFrame | None = None,
+    in_day_order: bool = False,
 ) -> DataFrame:
-    """One row per silver reading, with its keys, its gap and its lag; see `with_gap_and_lag`."""
-    timed = with_gap_and_lag(status, reporting_days(status) if days is None else days, affected_by)
+    """One row per silver reading, with its keys, its gap and its lag; see `with_gap_and_lag`.
+
+    Rows that come `in_day_order` need no gathering when they are stored.
+    """
+    days = reporting_days(status) if days is None else days
+    keyed = lookup(status, current_stations(stations, "station_key"), ["station_id"])
+    timed = with_gap_and_lag(keyed, days, affected_by, in_day_order)
     keys = {"date_key": date_key("observed_at_utc"), "time_key": time_key("observed_at_utc")}
-    keyed = lookup(timed, current_stations(stations, "station_key"), ["station_id"])
-    return keyed.withColumns(keys).selectExpr(*FCT_STATION_STATUS.schema)
+    return timed.withColumns(keys).selectExpr(*FCT_STATION_STATUS.schema)

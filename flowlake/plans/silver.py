@@ -82,11 +82,13 @@ def reading_precedence(through: str) -> list[str]:
     return _values_through(BRONZE_STATION_STATUS, through, "station_id", "last_reported")
 
 
-def stg_station_status(bronze: DataFrame, through: str = "_batch_id") -> DataFrame:
+def stg_station_status(
+    bronze: DataFrame, through: str = "_batch_id", scratch: Scratch | None = None
+) -> DataFrame:
     """One row per station and observation time, nulls counting as equal, with boolean flags."""
     values = reading_precedence(through)
     copies = with_observation_time(bronze).selectExpr(*READING_KEY, *values)
-    return greatest_per_key(copies, READING_KEY, values).selectExpr(
+    return greatest_per_key(copies, READING_KEY, values, scratch).selectExpr(
         "station_id",
         "observed_at_utc",
         *(

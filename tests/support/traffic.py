@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlake.schemas import STATUS_FIELDS
+
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     context = spark.sparkContext._jsc.sc()
@@ -48,3 +50,19 @@ def many_trips(spark: SparkSession) -> DataFrame:
         "make_timestamp_ntz(2025, 2 + id DIV 20000, 5, 0, 0, 0) AS _ingested_at",
         "'batch' AS _batch_id",
     )
+
+
+def many_readings(spark: SparkSession) -> DataFrame:
+    """Made-up readings of 50 stations over three days, a few of them delivered twice."""
+    readings = spark.range(40_000, numPartitions=2).selectExpr(
+        "md5(string(id % 50)) AS station_id",
+        *(
+            f"CAST(pmod(hash(id, '{name}'), 30) AS {sql_type}) AS {name}"
+            for name, sql_type in STATUS_FIELDS.items()
+            if name.startswith(("num_", "is_"))
+        ),
+        "1742601600 + id * 6 AS last_reported",
+        "TIMESTAMP_NTZ '2025-03-22 00:05:00' + make_dt_interval(0, 0, 0, id * 6) AS _ingested_at",
+        "md5(string(id DIV 50)) AS _batch_id",
+    )
+    return readings.union(readings.where("last_reported % 1000 = 0"))

@@ -12,11 +12,11 @@ from flowlake.operators.differences import differing_groups, unmatched_rows
 from flowlake.plans.facts import fct_trip
 from flowlake.plans.silver import stg_trips
 from flowlake.plans.stations import station_codes
-from flowlake.queries import ingestion
+from flowlake.queries import ingestion, star_schema
 from flowlake.queries.data import Data
 from flowlake.schemas import INPUT_TABLES
 from tests.support.tables import assert_same_rows, frame
-from tests.support.traffic import many_trips, times_shuffled
+from tests.support.traffic import many_readings, many_trips, times_shuffled
 
 
 def data_with(spark, folder, **tables):
@@ -91,3 +91,12 @@ def test_scattered_rows_are_still_gathered_into_few_files(spark, warehouse):
     assert not silver.is_scattered(trips)
     silver.copy_from(trips.repartition(50))
     assert len(silver.read().inputFiles()) <= 4
+
+
+def test_two_gated_builds_shuffle_less_than_one_copy_of_the_trips(data):
+    assert shuffles(star_schema.warehouse_gated_build, data) < 1
+
+
+def test_a_gated_build_shuffles_the_readings_only_for_their_gaps(spark, tmp_path):
+    data = data_with(spark, tmp_path, bronze_station_status=many_readings(spark))
+    assert shuffles(star_schema.warehouse_gated_build, data, "bronze_station_status") / 2 < 2
