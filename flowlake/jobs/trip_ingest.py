@@ -68,7 +68,8 @@ def ingest_trip_files(
         records = lookup(parsed.where("is_record"), sound, ["source_key"], "inner").withColumns(
             {"_source_file": F.col("source_key"), "_ingested_at": after_all_stored(bronze, now)}
         )
-        bronze.append(records, Mark(_LOADER, (bronze.position(_LOADER) or 0) + 1))
+        # The records share one time of ingestion, and so one partition.
+        bronze.append(records, Mark(_LOADER, (bronze.position(_LOADER) or 0) + 1), gather=False)
     mark_last_load(warehouse)
     return outcomes
 

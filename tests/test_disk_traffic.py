@@ -1,6 +1,8 @@
 """Jobs that store whole tables shuffle keys and contested rows, not the tables."""
 
-from datetime import date
+import io
+import zipfile
+from datetime import date, datetime
 
 import pytest
 
@@ -14,7 +16,7 @@ from flowlake.plans.silver import stg_trips
 from flowlake.plans.stations import station_codes
 from flowlake.queries import ingestion, star_schema
 from flowlake.queries.data import Data
-from flowlake.schemas import INPUT_TABLES
+from flowlake.schemas import BUCKET_LISTINGS, INPUT_TABLES, TRIP_ARCHIVES, TRIP_FIELDS
 from tests.support.tables import assert_same_rows, frame
 from tests.support.traffic import many_readings, many_trips, times_shuffled
 
@@ -100,3 +102,24 @@ def test_two_gated_builds_shuffle_less_than_one_copy_of_the_trips(data):
 def test_a_gated_build_shuffles_the_readings_only_for_their_gaps(spark, tmp_path):
     data = data_with(spark, tmp_path, bronze_station_status=many_readings(spark))
     assert shuffles(star_schema.warehouse_gated_build, data, "bronze_station_status") / 2 < 2
+
+
+def test_a_monthly_run_shuffles_new_trips_only_to_parse_them(spark, tmp_path):
+    # The archive and its listing are made up.
+    key, content = "202501-bikeshare-tripdata.zip", io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        records = many_trips(spark).select(*TRIP_FIELDS).toArrow().to_pandas()
+        archive.writestr("trips.csv", records.to_csv(index=False))
+    entry = f"<Key>{key}</Key><ETag>one</ETag><Size>{len(content.getvalue())}</Size>"
+    page = f"<ListBucketResult><Contents>{entry}</Contents></ListBucketResult>"
+    data = data_with(
+        spark,
+        tmp_path,
+        trip_archives=frame(spark, TRIP_ARCHIVES, [(key, "one", content.getvalue())]),
+        bucket_listings=frame(spark, BUCKET_LISTINGS, [(1, datetime(2025, 3, 5), page)]),
+    )
+
+    def run():
+        assert ingestion.trips_monthly_run(spark, data.folder).count() == 39_900
+
+    assert times_shuffled(many_trips(spark), run) < 2
