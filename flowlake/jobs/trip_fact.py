@@ -37,8 +37,8 @@ def merge_deliveries(
     if not runs:
         return
     with Scratch(fact.spark) as scratch:
-        # All runs' rows come from one pass over bronze, however many months there are to catch up.
-        deliveries = scratch.stage(_run_rows(pending, stations, list(runs)), "run_month")
+        # All runs' rows are made together, however many months there are to catch up.
+        deliveries = scratch.stage(_run_rows(pending, stations, list(runs), scratch), "run_month")
         for month, last_ingested in sorted(runs.items()):
             rows = deliveries.where(F.col("run_month") == month)
             if high_water_mark and fact.partitions():
@@ -47,13 +47,15 @@ def merge_deliveries(
             elif high_water_mark and fact.has_files():
                 # No stored ride has a start time, so there is no mark yet: take everything again.
                 so_far = bronze.where(F.col("_ingested_at") <= instant(last_ingested))
-                again = _run_rows(so_far.withColumn("run_month", F.lit(month)), stations, [month])
-                rows = scratch.stage(again)
+                again = so_far.withColumn("run_month", F.lit(month))
+                rows = scratch.stage(_run_rows(again, stations, [month], scratch))
             mark = Mark(_MERGED, (last_ingested - datetime.min) // _MICROSECOND)
-            fact.merge(rows, ["ride_id"], mark)
+            fact.merge(rows, ["ride_id"], mark, gather=fact.is_scattered(rows))
 
 
-def _run_rows(bronze: DataFrame, stations: DataFrame, months: list[date]) -> DataFrame:
+def _run_rows(
+    bronze: DataFrame, stations: DataFrame, months: list[date], scratch: Scratch
+) -> DataFrame:
     """The fact rows of each `run_month`, with the stations as they were when that month ended."""
     current_then = (
         stations.withColumn("run_month", F.explode(F.lit(months)))
@@ -61,5 +63,5 @@ def _run_rows(bronze: DataFrame, stations: DataFrame, months: list[date]) -> Dat
         .where("valid_from < month_end AND (valid_to IS NULL OR valid_to >= month_end)")
     )
     scope = ["run_month"]
-    trips = with_utc_times(latest_trip_copies(bronze, "member_casual", scope))
+    trips = with_utc_times(latest_trip_copies(bronze, "member_casual", scope, scratch))
     return fct_trip(trips, code_holders(current_then, scope), scope)

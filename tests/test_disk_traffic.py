@@ -123,3 +123,7 @@ def test_a_monthly_run_shuffles_new_trips_only_to_parse_them(spark, tmp_path):
         assert ingestion.trips_monthly_run(spark, data.folder).count() == 39_900
 
     assert times_shuffled(many_trips(spark), run) < 2
+
+
+def test_monthly_merges_shuffle_neither_the_new_trips_nor_the_kept_ones(data):
+    assert shuffles(star_schema.fct_trip_merge, data) < 0.5
