@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.lake import catalog
+from flowlake.lake.scratch import Scratch
 from flowlake.lake.table import TableSpec
 from flowlake.lake.warehouse import Warehouse
 from flowlake.plans import facts, silver
@@ -53,13 +54,13 @@ class Data:
     def store(self, table: TableSpec, rows: DataFrame) -> DataFrame:
         return self.warehouse().store(table, rows)
 
-    def trips(self, through: str = "_batch_id") -> DataFrame:
+    def trips(self, through: str = "_batch_id", scratch: Scratch | None = None) -> DataFrame:
         """Silver trips with the bronze columns up to `through`."""
-        return silver.stg_trips(self.read("bronze_trips"), through)
+        return silver.stg_trips(self.read("bronze_trips"), through, scratch)
 
-    def status(self, through: str = "_batch_id") -> DataFrame:
+    def status(self, through: str = "_batch_id", scratch: Scratch | None = None) -> DataFrame:
         """Silver readings with the bronze columns up to `through`."""
-        return silver.stg_station_status(self.read("bronze_station_status"), through)
+        return silver.stg_station_status(self.read("bronze_station_status"), through, scratch)
 
     def observations(self) -> DataFrame:
         """Bronze readings with their time. All copies share it, so no deduplication is needed."""
@@ -68,9 +69,11 @@ class Data:
     def stations(self) -> DataFrame:
         return dim_station(station_history(self.read("station_loads")))
 
-    def trip_fact(self, stations: DataFrame) -> DataFrame:
-        return facts.fct_trip(self.trips("member_casual"), station_codes(stations))
+    def trip_fact(self, stations: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        return facts.fct_trip(self.trips("member_casual", scratch), station_codes(stations))
 
-    def status_fact(self, stations: DataFrame) -> DataFrame:
-        days = facts.reporting_days(self.observations())
-        return facts.fct_station_status(self.status(), stations, days)
+    def status_fact(
+        self, stations: DataFrame, scratch: Scratch | None = None, in_day_order: bool = False
+    ) -> DataFrame:
+        status, days = self.status(scratch=scratch), facts.reporting_days(self.observations())
+        return facts.fct_station_status(status, stations, days, in_day_order=in_day_order)

@@ -15,8 +15,8 @@ from flowlake.jobs.stations import merge_station_loads, store_station_xref
 from flowlake.jobs.trip_fact import merge_deliveries
 from flowlake.jobs.trip_refresh import quarantine_trips
 from flowlake.lake import catalog
-from flowlake.lake.scratch import stage
-from flowlake.lake.table import TableSpec
+from flowlake.lake.scratch import Scratch, stage
+from flowlake.lake.table import Table
 from flowlake.operators.joins import stack
 from flowlake.plans import dimensions, stations
 from flowlake.quality.checks import enforce
@@ -125,16 +125,20 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both facts and cluster each day by station; where each station's rows then lie."""
     data = Data(spark, data_dir)
     warehouse, dimension = data.warehouse(), stage(data.stations())
+    trips, readings = map(warehouse.table, (catalog.FCT_TRIP, catalog.FCT_STATION_STATUS))
 
-    def clustered(table: TableSpec, rows: DataFrame) -> DataFrame:
-        warehouse.store(table, rows)
-        return cluster_fact(warehouse.table(table)).select(F.lit(table.name).alias("fact"), "*")
+    def store_trips(scratch: Scratch) -> None:
+        trips.copy_from(data.trip_fact(dimension, scratch))
 
-    jobs = [
-        partial(clustered, catalog.FCT_TRIP, data.trip_fact(dimension)),
-        partial(clustered, catalog.FCT_STATION_STATUS, data.status_fact(dimension)),
-    ]
-    return stack(*run_together(spark, jobs))
+    def store_readings(scratch: Scratch) -> None:
+        readings.replace(data.status_fact(dimension, scratch, in_day_order=True), gather=False)
+
+    def clustered(fact: Table) -> DataFrame:
+        return cluster_fact(fact).select(F.lit(fact.spec.name).alias("fact"), "*")
+
+    with Scratch(spark) as scratch:
+        run_together(spark, [partial(store, scratch) for store in (store_trips, store_readings)])
+    return stack(*run_together(spark, [partial(clustered, fact) for fact in (trips, readings)]))
 
 
 def trip_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,7 @@ def test_a_monthly_run_shuffles_new_trips_only_to_parse_them(spark, tmp_path):
 
 def test_monthly_merges_shuffle_neither_the_new_trips_nor_the_kept_ones(data):
     assert shuffles(star_schema.fct_trip_merge, data) < 0.5
+
+
+def test_storing_and_clustering_shuffles_the_trips_once(data):
+    assert shuffles(star_schema.fact_compaction, data) < 1
